@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kithnet import tables
 from kithnet.plans.refresh import refresh
+from kithnet.session import side_by_side
 from kithnet.sources.events import read_edge_stream
 from kithnet.sources.store import Snapshot
 from kithnet.streaming.live import run_daily_updates, run_live_updates
@@ -23,21 +25,29 @@ def start_live_updates(workspace: Workspace, interval: str | None = None, daily:
     return (run_daily_updates if daily else run_live_updates)(events, sink, workspace.weights)
 
 
-def refresh_beside_stream(workspace: Workspace, refreshes: Iterable[date], interval: str = "1 second") -> Snapshot:
+def refresh_beside_stream(workspace: Workspace, days: Iterable[date], pause_seconds: float = 5) -> Snapshot:
     """Run one refresh per given day while the live stream goes on, then let the stream catch up.
 
     Neither waits for the other. A refresh commits its upserts on top of whatever the stream has written, and a
     micro-batch that a refresh overtakes is worked out again from the new tables. So the outcome is always that of
-    running the commits one after another. The stream is restarted from its checkpoint for every refresh.
+    running the commits one after another. The stream stops when it has caught up, and after a pause is restarted
+    from its checkpoint.
     """
-    for as_of in refreshes:
-        stream = start_live_updates(workspace, interval)
+    refreshed = Event()
+
+    def refreshes() -> None:
         try:
-            refresh(workspace, as_of)
-            if failure := stream.exception():
-                raise failure
+            for as_of in days:
+                refresh(workspace, as_of)
         finally:
-            stream.stop()
+            refreshed.set()
+
+    def live_updates() -> None:
+        start_live_updates(workspace).awaitTermination()
+        while not refreshed.wait(pause_seconds):
+            start_live_updates(workspace).awaitTermination()
+
+    side_by_side(workspace.spark, refreshes, live_updates)
     start_live_updates(workspace).awaitTermination()
     return workspace.store().snapshot()
 

@@ -58,8 +58,11 @@ def holdout_evaluation_job(spark: SparkSession, folder: str) -> DataFrame:
     return tuning.evaluate(workspace, AS_OF)
 
 
-HOLDOUT_EVALUATION_SQL = f"""
-WITH {sql.EDGES}, {sql.SPLIT}, {sql.scored("train")}, {_targets("test")}, {_tallies(_TEN_BEST)} {_arm_means()}"""
+def _holdout_evaluation(scored: str) -> str:
+    return f"WITH {sql.EDGES}, {sql.SPLIT}, {scored}, {_targets('test')}, {_tallies(_TEN_BEST)} {_arm_means()}"
+
+
+HOLDOUT_EVALUATION_SQL = _holdout_evaluation(sql.scored("train"))
 
 
 def weight_tuning_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,9 +73,9 @@ def weight_tuning_job(spark: SparkSession, folder: str) -> DataFrame:
     return tuning.tune(workspace, evaluation.read_trials(data["weight_trials"]))
 
 
-_TEN_BEST_PER_TRIAL = """
-SELECT * FROM features, weight_trials QUALIFY 10 >= rank() OVER (PARTITION BY trial_id, user_id ORDER BY
-    round(w_mutual * mutual_friends + w_influence * 100 * pagerank + w_activity * activity + w_recency * recency, 9) DESC)"""
+_TEN_BEST_PER_TRIAL = f"""
+SELECT * FROM features, weight_trials
+QUALIFY rank() OVER (PARTITION BY trial_id, user_id ORDER BY round({sql.SCORE}, 9) DESC) <= 10"""
 
 WEIGHT_TUNING_SQL = f"""
 WITH {sql.EDGES}, {sql.SPLIT}, {sql.scored("train")}, {_targets("test")}, {_tallies(_TEN_BEST_PER_TRIAL, "trial_id, user_id")}
@@ -80,6 +83,13 @@ SELECT trial_id, coalesce(avg(hits / 10), 0) AS precision_at_k, coalesce(avg(hit
        row_number() OVER (ORDER BY sum(hits) DESC, trial_id) = 1 AS is_best
 FROM weight_trials LEFT JOIN (tallies JOIN targets USING (user_id)) USING (trial_id) GROUP BY trial_id"""
 
+TUNED_WEIGHTS_SQL = f"""
+SELECT coalesce(max(w_mutual), 0.5), coalesce(max(w_influence), 0.3),
+       coalesce(max(w_activity), 0.1), coalesce(max(w_recency), 0.1)
+FROM weight_trials JOIN ({WEIGHT_TUNING_SQL}) USING (trial_id) WHERE is_best"""
+
+TUNED_EVALUATION_SQL = _holdout_evaluation(sql.scored("train", TUNED_WEIGHTS_SQL))
+
 
 def leak_free_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Each arm's precision and recall on connections that were made after all inputs were taken."""

@@ -36,7 +36,7 @@ def edge_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each pair's rows in the history and in the events folder once the connection requests are ingested."""
     data = Dataset(spark, folder)
     workspace = trial_workspace(data, raw=["connections"])
-    ingest.ingest_edges(workspace, data["raw_lines"].where("feed = 'edges'"), RECEIVED_AT, f"{RECEIVED_AT:%Y%m%d}")
+    ingest.ingest_edges(workspace, data["raw_lines"].where("feed = 'edges'"), RECEIVED_AT, delivery=1)
     history = complete(workspace.read_raw("connections")).withColumn("in_history", F.lit(True))
     events = spark.read.json(workspace.events, schemas.CONNECTIONS, recursiveFileLookup=True)
     return (
@@ -50,7 +50,7 @@ def engagement_log_job(spark: SparkSession, folder: str) -> DataFrame:
     """The engagement log once the valid impression and click requests are appended."""
     data = Dataset(spark, folder)
     store = trial_workspace(data, stored=["engagements"]).store()
-    return ingest.append_engagements(store, data["raw_lines"].where("feed = 'engagements'"), RECEIVED_AT)
+    return ingest.append_engagements(store, data["raw_lines"].where("feed = 'engagements'"), RECEIVED_AT, delivery=1)
 
 
 def effective_weights(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,6 +55,8 @@ ENGAGEMENT_COUNTS = (
     "count(*) FILTER (interaction_type = 'click') AS clicks"
 )
 
+SCORE = "w_mutual * mutual_friends + w_influence * 100 * pagerank + w_activity * activity + w_recency * recency"
+
 IS_TEST = "('0x' || md5('42:' || least(src, dst) || ':' || greatest(src, dst))[:8])::BIGINT % 100 >= 80"
 
 SPLIT = f"train AS (SELECT * FROM edges WHERE NOT {IS_TEST}), test AS (SELECT * FROM edges WHERE {IS_TEST})"
@@ -88,19 +90,19 @@ def mutuals(edges: str = "edges", name: str = "mutuals") -> str:
     )"""
 
 
-def scored(edges: str = "edges") -> str:
-    """Defines `features` and `scored`, the friend-of-friend candidates of an edge list."""
+def scored(edges: str = "edges", control: str = "SELECT 0.5, 0.3, 0.1, 0.1") -> str:
+    """Defines `features` and `scored`, the friend-of-friend candidates of an edge list, and the `arms`."""
     return f"""{METRICS}, {ranks(edges)}, {mutuals(edges)},
+    arms(experiment_variant, w_mutual, w_influence, w_activity, w_recency) AS (
+        SELECT 'control', * FROM ({control}) UNION ALL SELECT 'treatment', 0.4, 0.4, 0.1, 0.1
+    ),
     features AS (
-        SELECT c.*, pagerank, coalesce(total_connections + post_count, 0) AS activity, coalesce(recency_score, 0) AS recency
+        SELECT c.*, pagerank, coalesce(total_connections + post_count, 0) AS activity,
+               coalesce(recency_score, 0) AS recency
         FROM mutuals c JOIN ranks r ON r.user_id = recommended_user_id
         LEFT JOIN metrics m ON m.user_id = recommended_user_id
     ),
-    scored AS (
-        SELECT *, CASE WHEN user_id % 2 = 0 THEN 0.5 * mutual_friends + 30 * pagerank
-                       ELSE 0.4 * mutual_friends + 40 * pagerank END + 0.1 * activity + 0.1 * recency AS score
-        FROM features
-    )"""
+    scored AS (SELECT *, {SCORE} AS score FROM features JOIN arms ON experiment_variant = {arm()})"""
 
 
 def overlaps(edges: str) -> str:

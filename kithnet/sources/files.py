@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 _CSV = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
@@ -18,13 +19,13 @@ _CSV = {
 
 # The reader turns a bare empty field into its null marker. With a marker other than the empty string,
 # a quoted empty field stays an empty string.
-_NULL_MARKER = "￾ null ￾"
+_NULL_MARKER = "\ufffe null \ufffe"
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False
+    spark: SparkSession, path: str | list[str], schema: StructType | None = None, multiline: bool = False
 ) -> DataFrame:
-    """Read a CSV file, or all those below a folder. Without a schema, an extra pass infers the types.
+    """Read CSV files, or all those below some folders. Without a schema, an extra pass infers the types.
 
     Set `multiline` if quoted text may hold line breaks. Such files can't be split, so deliver many.
     """

@@ -58,6 +58,10 @@ class Workspace:
     def raw_path(self, table: str) -> str:
         return f"{self.raw}/{table}.csv"
 
+    def additions_path(self, table: str) -> str:
+        """The folder of CSV rows that were appended to a raw table, which may itself be a single file."""
+        return f"{self.raw}/{table}_additions"
+
     def output_path(self, name: str) -> str:
         return f"{self.output}/{name}"
 
@@ -71,7 +75,9 @@ class Workspace:
         """A raw table. Only those with text can have line breaks in a field; the others stay splittable."""
         schema = RAW_TABLES[table]
         has_text = any(field.dataType == schemas.TEXT for field in schema)
-        return read_csv_table(self.spark, self.raw_path(table), schema, multiline=has_text)
+        additions = Location(self.spark, self.additions_path(table))
+        paths = [self.raw_path(table), *([additions.path] if additions.exists() else [])]
+        return read_csv_table(self.spark, paths, schema, multiline=has_text)
 
     def read_published(self, table: str) -> DataFrame:
         return read_snapshot(self.spark, self.output_path(table), PUBLISHED_TABLES[table])

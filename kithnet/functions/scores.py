@@ -18,14 +18,15 @@ def reaction_weight() -> Column:
     return F.coalesce(*(F.when(kind == name, weight) for name, weight in REACTION_WEIGHTS.items()))
 
 
-def ranking_features() -> list[Column]:
+def ranking_features(paths: Column | str = "mutual_friends") -> list[Column]:
     """A candidate's four features, in the order of their weights."""
-    return [F.col("mutual_friends"), F.col("pagerank") * PAGERANK_SCALE, F.col("activity"), F.col("recency")]
+    mutual = F.col(paths) if isinstance(paths, str) else paths
+    return [mutual, F.col("pagerank") * PAGERANK_SCALE, F.col("activity"), F.col("recency")]
 
 
-def ranking_score(weights: Sequence[Column | float]) -> Column:
+def ranking_score(weights: Sequence[Column | float], paths: Column | str = "mutual_friends") -> Column:
     """The weighted sum of a candidate's four features."""
-    first, *others = (feature * weight for feature, weight in zip(ranking_features(), weights, strict=True))
+    first, *others = (feature * weight for feature, weight in zip(ranking_features(paths), weights, strict=True))
     return sum(others, first)
 
 

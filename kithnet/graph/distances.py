@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kithnet.graph.edges import degrees, linked
 from kithnet.operators.skew import fan_out, lookup, rows_per_task
-from kithnet.sources.scratch import Saved, materialize
+from kithnet.sources.scratch import Saved, materialize, row_count
 
 # Social graphs are shallow. A search that outlasts so many steps is following chains, and tries longer strides.
 STEPS_PER_STRIDE = 6
@@ -47,7 +47,7 @@ def nearest_seed(edges: DataFrame, seeds: DataFrame) -> DataFrame:
                 found = found.then(everyone, frontier=F.count_if(F.col("hops") == depth))
                 if not found["frontier"]:
                     return found.rows
-        budget = max(budget, links.count)
+        budget = max(budget, row_count(links.edges))
         unused = lookup(links.edges, found.rows.selectExpr("user_id AS dst"), "dst", "left_anti")
         steps = materialize(unused.select("src", "dst", "length"))
         if (longer := _doubled(steps, budget)) is not None:

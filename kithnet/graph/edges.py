@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithnet.operators.skew import HotKeys, is_small, lookup, task_count
-from kithnet.sources.scratch import Saved
+from kithnet.sources.scratch import materialize, row_count
 
 
 def complete(connections: DataFrame) -> DataFrame:
@@ -85,7 +85,6 @@ class Links:
     """An edge list that is laid out for repeated joins on `src`. Get one from `linked`."""
 
     edges: DataFrame
-    count: int
     hubs: HotKeys
     _by_source: DataFrame
 
@@ -103,16 +102,16 @@ def linked(edges: DataFrame, cost: float = 1.0) -> Iterator[Links]:
     Only the per-account values then move between executors. A lost cache block is rebuilt from a written
     copy. `cost` is the work per edge and iteration, in units of adding up one number.
     """
-    saved = Saved(edges)
-    if cost <= 1 and is_small(saved.rows):
-        yield Links(saved.rows, saved.count, HotKeys(), saved.rows)
+    edges = materialize(edges)
+    if cost <= 1 and is_small(edges):
+        yield Links(edges, HotKeys(), edges)
         return
-    hubs = HotKeys.of(saved.rows, "src")
+    hubs = HotKeys.of(edges, "src")
     keys = hubs.join_columns("src")
-    tasks = task_count(edges.sparkSession, saved.count * cost)
-    by_source = hubs.scatter(saved.rows, "src").repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+    tasks = task_count(edges.sparkSession, row_count(edges) * cost)
+    by_source = hubs.scatter(edges, "src").repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
     try:
         by_source.count()
-        yield Links(saved.rows, saved.count, hubs, by_source)
+        yield Links(edges, hubs, by_source)
     finally:
         by_source.unpersist()

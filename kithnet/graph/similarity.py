@@ -13,16 +13,14 @@ from pyspark.sql import functions as F
 
 from kithnet.graph.edges import both_ways, neighbour_counts
 from kithnet.graph.paths import PAIR, exclude_connected
-from kithnet.operators.ranking import first_unseen, numbered, top_n
+from kithnet.operators.ranking import first_unseen, numbered
 from kithnet.operators.skew import HotKeys, fan_out, lookup, task_count
+from kithnet.operators.threshold import best_by_merit, improve_from_lists, tier
 from kithnet.sources.scratch import Saved, materialize
 
 # An account with more neighbours than this is a hub. The value changes the cost, never the result.
 HUB_DEGREE = 256
 
-# Each pass reads this many times deeper into the hubs' lists than the one before.
-SCAN_GROWTH = 8
-
 
 def _jaccard(shared: Column, degree_sum: Column) -> Column:
     return shared / (degree_sum - shared)
@@ -89,15 +87,18 @@ class _Neighbourhoods:
         if not self.hub_edges.count:
             return finished
         hopeful = _jaccard(F.least(F.col("shared") + F.col("hubs"), F.col("degree_sum") / 2), F.col("degree_sum"))
-        return finished.unionByName(self.plus_hubs(counted(seats.where("one.hubs > 0")).where(hopeful >= at_least)))
+        unfinished = counted(seats.where("one.hubs > 0")).where(hopeful >= at_least)
+        return finished.unionByName(self.plus_hubs(unfinished.withColumn("walker", F.col("src"))))
 
     def plus_hubs(self, pairs: DataFrame) -> DataFrame:
-        """Add their common hubs to `shared`, for distinct pairs whose `src` has some hubs but no more than `dst`."""
+        """Add their common hubs to the `shared` of distinct pairs, by checking those of `walker`, one of the two."""
         hub_edges = self.hub_edges.rows
-        walked = fan_out(materialize(pairs), hub_edges.selectExpr("user_id AS src", "hub"), "src", PAIR)
-        checked = walked.join(hub_edges.selectExpr("user_id AS dst", "hub", "true AS common"), ["dst", "hub"], "left")
+        walked = fan_out(materialize(pairs), hub_edges.selectExpr("user_id AS walker", "hub"), "walker", PAIR)
+        checked = walked.withColumn("user_id", F.expr("IF(walker = src, dst, src)")).join(
+            hub_edges, ["user_id", "hub"], "left"
+        )
         return checked.groupBy(*PAIR).agg(
-            F.expr("max(shared) + count(common) AS shared"), F.max("degree_sum").alias("degree_sum")
+            F.expr("max(shared) + count(hub_degree) AS shared"), F.max("degree_sum").alias("degree_sum")
         )
 
     def hub_followers(self) -> DataFrame:
@@ -109,61 +110,34 @@ class _Neighbourhoods:
         return materialize(lookup(ordered.drop("hub_degree"), self.accounts, "user_id"))
 
     def hub_only_pairs(self, meetings: DataFrame) -> DataFrame:
-        """Count the common hubs of the accounts `one` and `other`, structs of `hubs`, `user_id` and `degree`."""
-        pairs = meetings.where("one.user_id != other.user_id").selectExpr(
-            "least(one, other).user_id AS src",
-            "greatest(one, other).user_id AS dst",
-            "0L AS shared",
-            "one.degree + other.degree AS degree_sum",
-        )
-        return self.plus_hubs(pairs.distinct())
+        """Count just the common hubs of followers who meet, each with the columns that `_as_end` gives.
 
-
-_ACCOUNT = "struct(hubs, user_id, degree)"
+        That undercounts a pair which `close_pairs` has too, so callers keep the higher of the two results.
+        """
+        walker = "IF(src_hubs <= dst_hubs, src, dst) AS walker"
+        pairs = meetings.where("src != dst").selectExpr(*PAIR, "src_degree + dst_degree AS degree_sum", walker)
+        return self.plus_hubs(pairs.distinct().withColumn("shared", F.lit(0)))
 
 
-def _best_lists(pairs: DataFrame, k: int) -> DataFrame:
-    return top_n(pairs, ["src"], [F.desc("jaccard"), "dst"], k)
+def _as_end(followers: DataFrame, end: str, *keep: str) -> DataFrame:
+    facts = (f"{name} AS {end}_{name}" for name in ("degree", "hubs", "left"))
+    return followers.selectExpr(f"user_id AS {end}", *facts, *keep)
 
 
 def _offers(pairs: DataFrame, edges: DataFrame) -> DataFrame:
-    return _scored(exclude_connected(pairs, edges)).select(both_ways("src", "dst"), "jaccard")
-
-
-def _add_hub_only_candidates(graph: _Neighbourhoods, edges: DataFrame, best: Saved, k: int) -> Saved:
-    """Let every follower of a hub read on in that hub's lists for as long as the next entry could make its top k.
-
-    A hub has one list per tier of `left`, in order of degree and id, so the best possible score only falls along
-    a list. A pair that also has an ordinary neighbour in common is undercounted here, which does no harm: its
-    true score has been offered already.
-    """
-    followers = graph.hub_followers()
-    tiered = followers.withColumn("tier", F.expr("IF(left <= 4, left, bigint(pow(2, ceil(log2(left)))))"))
-    entries = materialize(
-        numbered(tiered, ["hub", "scope", "tier"], ["degree", "user_id"], "place").selectExpr(
-            "struct(hub, scope, tier) AS list", "place", f"{_ACCOUNT} AS other"
-        )
+    return _scored(exclude_connected(pairs, edges)).selectExpr(*PAIR, "jaccard AS merit")
+
+
+def _add_hub_only_candidates(graph: _Neighbourhoods, edges: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Let each follower of a hub read that hub's lists: one per tier of `left`, in order of degree and id."""
+    followers = graph.hub_followers().withColumn("list", F.struct("hub", "scope", tier("left").alias("tier")))
+    entries = materialize(_as_end(numbered(followers, ["list"], ["degree", "user_id"], "place"), "dst", "list", "place"))
+    lists = entries.where("place = 1").groupBy("list.hub", "list.scope").agg(F.collect_list("list").alias("lists"))
+    readers = _as_end(lookup(followers, lists, ["hub", "scope"]), "src", "explode(lists) AS list")
+    bound = _jaccard(F.least("src_left", "list.tier"), F.col("src_degree") + F.col("dst_degree"))
+    return improve_from_lists(
+        best, ["src"], k, readers, entries, bound, lambda meetings: _offers(graph.hub_only_pairs(meetings), edges)
     )
-    bound = _jaccard(F.least("left", "list.tier"), F.col("one.degree") + F.col("other.degree"))
-    could_enter = F.isnull("last") | (F.struct(-bound, "other.user_id") < F.struct(-F.col("last.jaccard"), "last.dst"))
-    start, end = 1, 3 * k
-    while True:
-        heads = entries.where(F.col("place") == start).groupBy("list.hub", "list.scope")
-        heads = heads.agg(F.collect_list(F.struct("list", "other")).alias("heads"))
-        last = best.rows.where(F.col("list_position") == k).selectExpr("src AS user_id", "struct(jaccard, dst) AS last")
-        readers = Saved(
-            lookup(lookup(followers, last, "user_id", "left"), heads, ["hub", "scope"])
-            .selectExpr(f"{_ACCOUNT} AS one", "left", "last", "inline(heads)")
-            .where(could_enter)
-            .drop("other")
-        )
-        if not readers.count:
-            return best
-        meetings = fan_out(readers.rows, entries.where(F.col("place").between(start, end)), "list", ["one"])
-        offers = _offers(graph.hub_only_pairs(meetings.where(could_enter)), edges)
-        merged = offers.unionByName(best.rows.drop("list_position")).groupBy(*PAIR).agg(F.max("jaccard").alias("jaccard"))
-        best = best.then(_best_lists(merged, k))
-        start, end = end + 1, end * SCAN_GROWTH
 
 
 def _zero_padding(accounts: DataFrame, edges: DataFrame, best: DataFrame, k: int) -> DataFrame:
@@ -175,7 +149,7 @@ def _zero_padding(accounts: DataFrame, edges: DataFrame, best: DataFrame, k: int
     seen = lookup(taken, short, "user_id", "left_semi").union(short.select("user_id", "user_id"))
     padding = first_unseen(short, accounts.selectExpr("user_id AS dst"), "dst", ["dst"], seen, k).join(short, "user_id")
     return padding.where(F.col("filled") + F.col("list_position") <= k).selectExpr(
-        "user_id AS src", "dst", "0D AS jaccard", "filled + list_position AS list_position"
+        "user_id AS src", "dst", "0D AS merit", "filled + list_position AS list_position"
     )
 
 
@@ -193,13 +167,13 @@ def recommend_jaccard(
     """
     if pad_zeros and scopes is not None:
         raise ValueError("lists within scopes can't be padded")
-    edges = materialize(edges.select(*PAIR))
+    edges = materialize(edges)
     graph = _Neighbourhoods.of(edges, hub_degree, scopes)
-    best = Saved(_best_lists(_offers(graph.close_pairs(), edges), k))
-    lists = (_add_hub_only_candidates(graph, edges, best, k) if graph.hub_edges.count else best).rows
+    lists = best_by_merit(_offers(graph.close_pairs(), edges).select(both_ways(*PAIR), "merit"), ["src"], k)
+    lists = _add_hub_only_candidates(graph, edges, lists, k) if graph.hub_edges.count else materialize(lists)
     if pad_zeros:
         lists = lists.unionByName(_zero_padding(graph.accounts, edges, lists, k))
-    return lists.selectExpr("src AS user_id", "list_position", "dst AS recommended_user_id", "jaccard")
+    return lists.selectExpr("src AS user_id", "list_position", "dst AS recommended_user_id", "merit AS jaccard")
 
 
 def recommend_within_communities(edges: DataFrame, communities: DataFrame, k: int = 10) -> DataFrame:
@@ -223,16 +197,11 @@ def similar_pairs(
     pairs = graph.close_pairs(threshold)
     if graph.hub_edges.count:
         followers, left, degree = graph.hub_followers(), F.col("left"), F.col("degree")
-        smaller = followers.where(_jaccard(left, 2 * degree) >= threshold)
-        larger = followers.where(left / degree >= threshold)
-        meetings = fan_out(
-            smaller.selectExpr("hub", f"{_ACCOUNT} AS one", "left"),
-            larger.selectExpr("hub", f"{_ACCOUNT} AS other", "left AS other_left"),
-            "hub",
-            keep_together=["one"],
-        )
-        bound = _jaccard(F.least("left", "other_left"), F.col("one.degree") + F.col("other.degree"))
-        pairs = pairs.unionByName(graph.hub_only_pairs(meetings.where("one.degree <= other.degree").where(bound >= threshold)))
+        smaller = _as_end(followers.where(_jaccard(left, 2 * degree) >= threshold), "src", "hub")
+        larger = _as_end(followers.where(left / degree >= threshold), "dst", "hub")
+        meetings = fan_out(smaller, larger, "hub", keep_together=["src"]).where("src_degree <= dst_degree")
+        bound = _jaccard(F.least("src_left", "dst_left"), F.col("src_degree") + F.col("dst_degree"))
+        pairs = pairs.unionByName(graph.hub_only_pairs(meetings.where(bound >= threshold)))
     return (
         _scored(pairs)
         .where(F.col("jaccard") >= threshold)

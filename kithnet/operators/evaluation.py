@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from kithnet.functions.experiment import variant_of
 from kithnet.functions.hashing import SEED, is_held_out
-from kithnet.functions.scores import comparable, or_zero, ranking_score
+from kithnet.functions.scores import or_zero
 from kithnet.graph.edges import complete
 from kithnet.graph.pagerank import PUBLISHED_ITERATIONS, pagerank
-from kithnet.operators.ranking import top_n
-from kithnet.operators.recommend import candidates, score_candidates
-from kithnet.operators.serving import PAIR, best_first, top_n_per_user
+from kithnet.operators.candidates import Candidates, Weighting, per_arm, per_trial
+from kithnet.operators.serving import PAIR, top_n_per_user
 from kithnet.operators.skew import lookup
 from kithnet.sources.scratch import Saved, materialize
 from kithnet.weights import ArmWeights, Weights
@@ -56,23 +55,14 @@ def as_truth(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("src AS user_id", "dst AS recommended_user_id")
 
 
-def _cutoffs(predictions: DataFrame, group: Sequence[str], k: int) -> DataFrame:
-    """The lowest score among each group's k best rows; null if one of them has none."""
-    lowest = F.when(F.count("score") == F.count("*"), F.min("score"))
-    return top_n(predictions, group, best_first(), k).groupBy(*group).agg(lowest.alias("cutoff"))
-
-
-def _makes_cutoff() -> Column:
-    return F.isnull("cutoff") | (F.col("score") >= F.col("cutoff"))
-
-
 def top_k_with_ties(predictions: DataFrame, k: int = K) -> DataFrame:
     """The rows that fewer than k of their user's rows beat. Null scores come last and tie.
 
     Comparing with the k-th best score, rather than ranking, keeps a huge run of ties out of any one task.
     """
-    cutoffs = _cutoffs(predictions, ["user_id"], k)
-    return lookup(predictions, cutoffs, "user_id").where(_makes_cutoff()).select(*predictions.columns)
+    lowest = F.when(F.count("score") == F.count("*"), F.min("score"))
+    cutoffs = top_n_per_user(predictions, k).groupBy("user_id").agg(lowest.alias("cutoff"))
+    return lookup(predictions, cutoffs, "user_id").where("cutoff IS NULL OR score >= cutoff").drop("cutoff")
 
 
 def _target_counts(truth: DataFrame) -> DataFrame:
@@ -146,14 +136,30 @@ class Holdout:
     Nothing here depends on the ranking weights, so one holdout serves any number of weight vectors.
     """
 
-    features: DataFrame
-    truth: DataFrame
+    candidates: Candidates
+    hidden: DataFrame
 
     @classmethod
     def of(cls, known: DataFrame, hidden: DataFrame, metrics: DataFrame) -> "Holdout":
-        truth = as_truth(hidden)
+        known = materialize(known)
         ranks = pagerank(known, PUBLISHED_ITERATIONS)
-        return cls(materialize(candidates(known, ranks, metrics, receivers=truth)), truth)
+        return cls(Candidates.of(known, ranks, metrics, receivers=hidden).materialized(), hidden)
+
+    def measure(self, weighting: Weighting, k: int) -> DataFrame:
+        """Hits, precision and recall per trial and user with a target. The arm is null for one without candidates.
+
+        A target is a hit if it scores at least as much as the user's k-th best candidate, so ties are kept
+        without ever being listed.
+        """
+        group = ["trial_id", "src"]
+        cutoffs = self.candidates.best(weighting, k).groupBy(*group).agg(F.min("merit").alias("cutoff"))
+        arm = F.when(F.col("cutoff").isNotNull(), variant_of("src")).alias("experiment_variant")
+        return (
+            lookup(self.candidates.appraise(self.hidden, weighting), cutoffs, group, "left")
+            .groupBy("trial_id", F.col("src").alias("user_id"), arm)
+            .agg(F.count("*").alias("target_count"), F.expr("count_if(merit >= cutoff) AS hits"))
+            .withColumns(_precision_and_recall(k))
+        )
 
 
 @dataclass(frozen=True)
@@ -184,9 +190,7 @@ def evaluate_holdout(
     holdout: Holdout, weights: ArmWeights | Weights = ArmWeights(), k: int = K, include_uncovered: bool = False
 ) -> DataFrame:
     """Each arm's precision and recall at k when the candidates are scored with the given weights."""
-    scored = score_candidates(holdout.features, weights)
-    predictions = scored.select(*PAIR, comparable(F.col("recommendation_score")).alias("score"))
-    return variant_precision_recall(user_precision_recall(predictions, holdout.truth, k), include_uncovered)
+    return variant_precision_recall(holdout.measure(per_arm(weights), k), include_uncovered)
 
 
 def read_trials(trials: DataFrame) -> dict[int, Weights]:
@@ -200,32 +204,12 @@ def read_trials(trials: DataFrame) -> dict[int, Weights]:
 def sweep_weights(holdout: Holdout, trials: Mapping[int, Weights], k: int = K) -> DataFrame:
     """Hits, mean precision and mean recall of each weight vector, over users with candidates and targets.
 
-    All trials share one pass over the candidates, which finds each user's k-th best score. Only the few
-    candidates that are targets then have to be compared with it.
+    All trials share one pass over the candidates.
     """
-    vectors = [F.struct(F.lit(trial_id), *map(F.lit, weights)) for trial_id, weights in trials.items()]
-    fields = ", ".join(f"{name} double" for name in Weights._fields)
-    each_trial = F.inline(F.array(*vectors).cast(f"array<struct<trial_id bigint, {fields}>>"))
-    score = comparable(ranking_score([F.col(name) for name in Weights._fields])).alias("score")
-
-    def scored(features: DataFrame) -> DataFrame:
-        return features.select("*", each_trial).select("trial_id", *PAIR, score)
-
-    group = ["trial_id", "user_id"]
-    cutoffs = materialize(_cutoffs(scored(holdout.features), group, k).join(_target_counts(holdout.truth), "user_id"))
-    hits = lookup(scored(holdout.features.join(holdout.truth, PAIR, "left_semi")), cutoffs, group)
-    tallies = (
-        hits.where(_makes_cutoff())
-        .selectExpr("trial_id", "0 AS users", "1 AS hits", "1D / target_count AS recalled")
-        .union(cutoffs.selectExpr("trial_id", "1", "0", "0D"))
-        .union(cutoffs.sparkSession.range(1).select(each_trial).selectExpr("trial_id", "0", "0", "0D"))
-    )
-    return tallies.groupBy("trial_id").agg(
-        F.sum("users").alias("evaluated_users"),
-        F.sum("hits").alias("hits"),
-        F.zeroifnull(F.try_divide(F.sum("hits"), F.sum("users") * k)).alias("precision_at_k"),
-        F.zeroifnull(F.try_divide(F.sum("recalled"), F.sum("users"))).alias("recall"),
-    )
+    measured = holdout.measure(per_trial(trials), k).where(F.col("experiment_variant").isNotNull())
+    results = measured.groupBy("trial_id").agg(F.sum("hits").alias("hits"), *_means())
+    every_trial = results.sparkSession.range(1).select(*per_trial(trials))
+    return every_trial.join(results, "trial_id", "left").select(*map(or_zero, results.columns))
 
 
 def tune_weights(holdout: Holdout, trials: Mapping[int, Weights], k: int = K) -> DataFrame:

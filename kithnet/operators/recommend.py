@@ -1,12 +1,13 @@
-"""Friend-of-friend recommendations: candidates, their scores, fallbacks and explanations."""
+"""Friend-of-friend recommendations: their scores, fallbacks and explanations."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithnet.functions.experiment import by_arm, variant_of
-from kithnet.functions.scores import comparable, or_zero, ranking_score
-from kithnet.graph.paths import PAIR, mutual_counts, paths_between, sources_with_candidates, without_loops
-from kithnet.operators.ranking import first_unseen, top_n
+from kithnet.functions.scores import ranking_score
+from kithnet.graph.paths import PAIR, paths_between, sources_with_candidates, without_loops
+from kithnet.operators.candidates import Candidates, all_candidates, per_arm
+from kithnet.operators.ranking import first_unseen
 from kithnet.operators.skew import lookup
 from kithnet.sources.scratch import materialize
 from kithnet.weights import ArmWeights, Weights
@@ -17,32 +18,9 @@ def assign_variant(rows: DataFrame, id_column: str = "user_id") -> DataFrame:
     return rows.withColumn("experiment_variant", variant_of(id_column))
 
 
-def candidate_features(pairs: DataFrame, ranks: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Add the `pagerank`, `activity` and `recency` of each row's `dst`; the last two are 0 without metrics."""
-    activity = metrics.selectExpr("user_id", "total_connections + post_count AS activity", "recency_score AS recency")
-    profiles = ranks.join(activity, "user_id", "left").select(
-        F.col("user_id").alias("dst"), "pagerank", or_zero("activity"), or_zero("recency")
-    )
-    return lookup(pairs, profiles, "dst").select(*pairs.columns, "pagerank", "activity", "recency")
-
-
-def candidates(
-    edges: DataFrame, ranks: DataFrame, metrics: DataFrame, receivers: DataFrame | None = None
-) -> DataFrame:
-    """All pairs at a distance of two, with their four ranking features; only for `receivers`, if given.
-
-    Features are attached to the second edge of each path, so that the pairs are never shuffled by candidate.
-    """
-    onward = materialize(candidate_features(edges, ranks, metrics))
-    first = onward.select("src", "dst", "weight")
-    if receivers is not None:
-        first = lookup(first, receivers.selectExpr("user_id AS src").distinct(), "src", "left_semi")
-    return mutual_counts(first, onward).withColumnsRenamed({"src": "user_id", "dst": "recommended_user_id"})
-
-
 def score_candidates(features: DataFrame, weights: ArmWeights | Weights) -> DataFrame:
     """Score each candidate with the weights of the receiver's arm. A single vector serves both arms."""
-    arms = weights if isinstance(weights, ArmWeights) else ArmWeights(weights, weights)
+    arms = ArmWeights.of(weights)
     score = by_arm("user_id", ranking_score(arms.control), ranking_score(arms.treatment))
     return features.select(
         "user_id",
@@ -54,10 +32,6 @@ def score_candidates(features: DataFrame, weights: ArmWeights | Weights) -> Data
     )
 
 
-def best_candidate_first() -> list[Column]:
-    return [comparable(F.col("recommendation_score")).desc(), F.asc("recommended_user_id")]
-
-
 def recommend(
     edges: DataFrame,
     ranks: DataFrame,
@@ -66,8 +40,19 @@ def recommend(
     limit: int | None = None,
 ) -> DataFrame:
     """Scored friend-of-friend recommendations: all of them, or each user's `limit` best with `list_position`."""
-    scored = score_candidates(candidates(edges, ranks, metrics), weights)
-    return scored if limit is None else top_n(scored, ["user_id"], best_candidate_first(), limit)
+    edges = materialize(edges)
+    if limit is None:
+        return score_candidates(all_candidates(edges, ranks, metrics), weights)
+    best = Candidates.of(edges, ranks, metrics).best(per_arm(weights), limit)
+    return best.select(
+        F.col("src").alias("user_id"),
+        F.col("dst").alias("recommended_user_id"),
+        "mutual_friends",
+        "pagerank",
+        variant_of("src"),
+        F.col("score").alias("recommendation_score"),
+        "list_position",
+    )
 
 
 def cold_start(users: DataFrame, edges: DataFrame, profiles: DataFrame, k: int = 10) -> DataFrame:

@@ -8,6 +8,7 @@ from kithnet.graph.edges import directed_edges, undirected_edges
 from kithnet.graph.pagerank import PUBLISHED_ITERATIONS, pagerank
 from kithnet.graph.similarity import recommend_jaccard, recommend_within_communities
 from kithnet.operators import recommend
+from kithnet.operators.candidates import all_candidates
 from kithnet.plans.scoring import publish_recommendations, publish_user_metrics
 from kithnet.queries import shared_sql as sql
 from kithnet.queries.influence import metrics_of
@@ -58,7 +59,7 @@ def candidate_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every friend-of-friend candidate with the four features that it is ranked by."""
     data = Dataset(spark, folder)
     edges = edges_of(data)
-    return recommend.candidates(edges, pagerank(edges, PUBLISHED_ITERATIONS), metrics_of(data))
+    return all_candidates(edges, pagerank(edges, PUBLISHED_ITERATIONS), metrics_of(data))
 
 
 CANDIDATE_FEATURES_SQL = f"WITH {sql.EDGES}, {sql.scored()} SELECT * FROM features"
@@ -142,5 +143,5 @@ FROM strangers LEFT JOIN overlap USING (src, dst) QUALIFY list_position <= 10"""
 
 def community_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's ten most similar non-neighbours within its own Louvain community."""
-    edges = undirected_edges(Dataset(spark, folder)["connections"], keep_self_loops=False)
+    edges = materialize(undirected_edges(Dataset(spark, folder)["connections"], keep_self_loops=False))
     return recommend_within_communities(edges, louvain_communities(edges))

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from kithnet.sources.filesystem import TemporaryFolder
 ITERATIONS_PER_SAVE = 5
 
 _application_folders: dict[str, str] = {}
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -81,6 +83,7 @@ class Saved:
         self.count: int = self._measured["rows"]
         self.path = self._folder.path
         self.rows = spark.read.schema(rows.schema).parquet(self.path)
+        _row_counts[self.rows] = self.count
 
     def __getitem__(self, aggregate: str) -> Any:
         return self._measured[aggregate]
@@ -96,8 +99,13 @@ class Saved:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute a DataFrame once, for use in several places."""
-    return Saved(rows).rows
+    """Compute a DataFrame once, for use in several places. An intermediate table is returned as it is."""
+    return rows if rows in _row_counts else Saved(rows).rows
+
+
+def row_count(rows: DataFrame) -> int:
+    """The number of rows, which for an intermediate table is known without a job."""
+    return _row_counts[rows] if rows in _row_counts else rows.count()
 
 
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:

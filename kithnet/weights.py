@@ -21,6 +21,11 @@ class ArmWeights(NamedTuple):
     control: Weights = Weights()
     treatment: Weights = Weights(0.4, 0.4, 0.1, 0.1)
 
+    @classmethod
+    def of(cls, weights: "ArmWeights | Weights") -> "ArmWeights":
+        """A single vector serves both arms."""
+        return weights if isinstance(weights, cls) else cls(weights, weights)
+
 
 # The interval from which tuning draws each weight, before the four are scaled to sum to 1.
 SEARCH_RANGES = {

@@ -1,3 +1 @@
 """Influence, recommendation and experiment analytics for social networks, on Spark."""
-
-__version__ = "0.1.0"

@@ -96,7 +96,8 @@ class _Division:
     def opening_moves(self) -> DataFrame:
         """From singletons, everyone moves, except that of two who choose each other the lower id stays."""
         moves = self.moves.rows
-        chosen_back = moves.where("target < user_id").selectExpr("target AS user_id", "user_id AS target", "true AS stays")
+        downward = moves.where("target < user_id")
+        chosen_back = downward.selectExpr("target AS user_id", "user_id AS target", "true AS stays")
         marked = moves.join(chosen_back, ["user_id", "target"], "left")
         return marked.selectExpr("user_id", "strength", "IF(stays, label, target) AS label")
 

@@ -1,13 +1,16 @@
 """Connected components."""
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithnet.graph.edges import name_groups
+from kithnet.graph.edges import Links, linked, name_groups
 from kithnet.operators.skew import HotKeys, lookup
-from kithnet.sources.scratch import Saved, materialize
+from kithnet.sources.scratch import iterate, materialize, row_count
+
+HOPS_PER_CONTRACTION = 4
 
 
 def relabel_edges(edges: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
@@ -27,24 +30,27 @@ def compose_labels(levels: list[DataFrame]) -> DataFrame:
     return materialize(labels)
 
 
+def _lowest_nearby(links: Links, labels: DataFrame) -> DataFrame:
+    heard = links.send(labels).selectExpr("explode(array(src, dst)) AS user_id", "label")
+    return heard.groupBy("user_id").agg(F.min("label").alias("label"))
+
+
 def connected_components(edges: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Each account's `component_id`, the smallest id in its component, and `component_size`.
 
     Takes an undirected edge list; `users` without any edge are added as components of their own.
 
-    In each step every account joins the neighbour with the lowest fresh hash, itself included, and the graph
-    is contracted (Bögeholz, Brand and Todor, 2020). The steps needed grow with the logarithm of the size,
-    however long the chains are, and each runs on a smaller graph.
+    In each step every account takes the lowest fresh hash within a few hops as its label, and the graph is
+    contracted (Bögeholz, Brand and Todor, 2020). The steps needed grow with the logarithm of the size, however
+    long the chains are, and each runs on a smaller graph. On a single 64-bit id, xxHash has no collisions.
     """
-    levels = []
-    graph = Saved(edges)
+    levels, graph = [], materialize(edges)
     for step in count():
-        options = graph.rows.selectExpr("src AS user_id", "explode(array(src, dst)) AS option")
-        choice = F.min_by("option", F.xxhash64(F.lit(step), "option")).alias("label")
-        levels.append(materialize(options.groupBy("user_id").agg(choice)))
-        contracted = relabel_edges(graph.rows, levels[-1], HotKeys.of(graph.rows, "src"))
-        graph = graph.then(contracted.where("src != dst").distinct())
-        if not graph.count:
+        with linked(graph) as links:
+            hashes = graph.select(F.col("src").alias("user_id"), F.xxhash64(F.lit(step), "src").alias("label"))
+            levels.append(iterate(hashes.distinct(), partial(_lowest_nearby, links), HOPS_PER_CONTRACTION))
+        graph = materialize(relabel_edges(graph, levels[-1], links.hubs).where("src != dst").distinct())
+        if not row_count(graph):
             break
     components = name_groups(compose_labels(levels), "component_id", "component_size")
     if users is None:

@@ -131,7 +131,8 @@ def _offers(pairs: DataFrame, edges: DataFrame) -> DataFrame:
 def _add_hub_only_candidates(graph: _Neighbourhoods, edges: DataFrame, best: DataFrame, k: int) -> DataFrame:
     """Let each follower of a hub read that hub's lists: one per tier of `left`, in order of degree and id."""
     followers = graph.hub_followers().withColumn("list", F.struct("hub", "scope", tier("left").alias("tier")))
-    entries = materialize(_as_end(numbered(followers, ["list"], ["degree", "user_id"], "place"), "dst", "list", "place"))
+    placed = numbered(followers, ["list"], ["degree", "user_id"], "place")
+    entries = materialize(_as_end(placed, "dst", "list", "place"))
     lists = entries.where("place = 1").groupBy("list.hub", "list.scope").agg(F.collect_list("list").alias("lists"))
     readers = _as_end(lookup(followers, lists, ["hub", "scope"]), "src", "explode(lists) AS list")
     bound = _jaccard(F.least("src_left", "list.tier"), F.col("src_degree") + F.col("dst_degree"))

@@ -7,6 +7,7 @@ from kithnet.functions.hashing import is_held_out
 from kithnet.graph.edges import complete
 from kithnet.graph.paths import mutual_counts
 from kithnet.models.logistic import LogisticModel
+from kithnet.operators.candidates import activity_features
 from kithnet.operators.serving import PAIR
 from kithnet.operators.skew import lookup
 from kithnet.sources.scratch import materialize
@@ -26,10 +27,11 @@ def link_features() -> dict[str, Column]:
 
 def link_candidates(edges: DataFrame, metrics: DataFrame) -> DataFrame:
     """All friend-of-friend candidates with the columns that `link_features` reads."""
-    activity = metrics.selectExpr("user_id AS dst", "total_connections + post_count AS activity", "recency_score AS recency")
+    activity = activity_features(metrics).withColumnRenamed("user_id", "dst")
     friends = edges.groupBy("src").agg(F.count("*").alias("own_friends"))
     followers = edges.selectExpr("dst AS src", "src AS dst", "true AS follows_back")
-    pairs = mutual_counts(materialize(lookup(edges, friends, "src")), materialize(lookup(edges, activity, "dst", "left").fillna(0)))
+    first, onward = lookup(edges, friends, "src"), lookup(edges, activity, "dst", "left").fillna(0)
+    pairs = mutual_counts(materialize(first), materialize(onward))
     marked = pairs.join(followers, ["src", "dst"], "left").fillna(False)
     return marked.withColumnsRenamed({"src": "user_id", "dst": "recommended_user_id"})
 

@@ -34,7 +34,8 @@ def behaviour_counts(users: DataFrame, edges: DataFrame, posts: DataFrame, inter
 def _best_fit(points: DataFrame, k: int, variance: float, seed: int) -> KMeansModel:
     fits = []
     for start in range(MAX_STARTS):
-        fits.append(KMeans(k=k, weightCol="count", predictionCol="segment", maxIter=50, tol=0.01, seed=seed + start).fit(points))
+        learner = KMeans(k=k, weightCol="count", predictionCol="segment", maxIter=50, tol=0.01, seed=seed + start)
+        fits.append(learner.fit(points))
         if fits[-1].summary.trainingCost <= GOOD_FIT * variance:
             break
     return min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -54,10 +54,14 @@ def _appraised(weighted: DataFrame) -> DataFrame:
     return scored.withColumn("merit", comparable(F.col("score")))
 
 
+def activity_features(metrics: DataFrame) -> DataFrame:
+    """Each user's `activity`, the sum of their connections and posts, and `recency`."""
+    return metrics.selectExpr("user_id", "total_connections + post_count AS activity", "recency_score AS recency")
+
+
 def candidate_features(pairs: DataFrame, ranks: DataFrame, metrics: DataFrame) -> DataFrame:
     """Add the `pagerank`, `activity` and `recency` of each row's `dst`; the last two are 0 without metrics."""
-    activity = metrics.selectExpr("user_id", "total_connections + post_count AS activity", "recency_score AS recency")
-    profiles = ranks.join(activity, "user_id", "left").select(
+    profiles = ranks.join(activity_features(metrics), "user_id", "left").select(
         F.col("user_id").alias("dst"), "pagerank", or_zero("activity"), or_zero("recency")
     )
     return lookup(pairs, profiles, "dst").select(*pairs.columns, *FEATURES)
@@ -161,4 +165,5 @@ class Candidates:
         return improve_from_lists(best, group, k, *self.junctions.reading_lists(weighting), F.col("ceiling"), appraise)
 
     def _unlisted(self, pairs: DataFrame) -> DataFrame:
-        return self.junctions.paths(materialize(exclude_connected(pairs, self.edges).join(self.listed, PAIR, "left_anti")))
+        strangers = exclude_connected(pairs, self.edges).join(self.listed, PAIR, "left_anti")
+        return self.junctions.paths(materialize(strangers))

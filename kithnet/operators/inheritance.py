@@ -15,20 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithnet.operators.live import (
-    INHERITANCE_DECIMALS,
-    INHERITED_ROWS,
-    inherit,
-    inherited_share,
-    legacies,
-    lists_read_by,
-    total_score,
-)
+from kithnet.operators.live import INHERITANCE_DECIMALS, INHERITED_ROWS, inherit, legacies, lists_read_by, total_score
 from kithnet.operators.ranking import numbered
 from kithnet.operators.serving import PAIR
 from kithnet.operators.skew import lookup, rows_per_task
 from kithnet.sources.scratch import ITERATIONS_PER_SAVE, Saved, materialize
-from kithnet.weights import ArmWeights
 
 # A wave that would settle fewer events than this isn't worth its jobs.
 MIN_WAVE = 10_000
@@ -50,7 +41,8 @@ def _settle_wave(pending: DataFrame, events: DataFrame, ledger: DataFrame, n: in
         .where("first_read = first_use")
         .drop("first_use")
     )
-    later_writes = lookup(events.selectExpr("user_a AS user_id", "turn"), readable, "user_id").where("turn >= first_read")
+    writes = events.selectExpr("user_a AS user_id", "turn")
+    later_writes = lookup(writes, readable, "user_id").where("turn >= first_read")
     next_write = later_writes.groupBy("user_id").agg(F.min("turn").alias("next_write"))
     lists = lookup(ledger, readable, "user_id").where("turn < first_read").groupBy(*PAIR).agg(total_score())
     versions = readable.join(next_write, "user_id", "left").withColumnRenamed("user_id", "user_b")
@@ -90,38 +82,38 @@ def _replayer(n: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFram
     return replay
 
 
-def _replay_oldest(pending: DataFrame, ledger: DataFrame, n: int) -> tuple[DataFrame, Saved] | None:
-    """The additions of the oldest pending events and their timeline; None if their lists are too long for a task."""
-    limit = rows_per_task(pending.sparkSession)
-    oldest = pending.orderBy("turn").limit(max(limit // ROWS_PER_REPLAYED_EVENT, 1))
-    read = oldest.groupBy(F.col("user_b").alias("user_id")).agg(F.min("turn").alias("first"), F.max("turn").alias("last"))
+def _timeline(pending: DataFrame, ledger: DataFrame, size: int) -> Saved:
+    """The oldest pending events, and all that is known of the lists they read."""
+    oldest = pending.orderBy("turn").limit(size)
+    spans = oldest.groupBy(F.col("user_b").alias("user_id"))
     known = (
-        lookup(ledger, read, "user_id")
-        .where("turn < last")
-        .groupBy(F.expr("IF(turn < first, 0, turn) AS turn"), *PAIR)
+        lookup(ledger, spans.agg(F.min("turn").alias("first_read"), F.max("turn").alias("last_read")), "user_id")
+        .where("turn < last_read")
+        .groupBy(F.expr("IF(turn < first_read, 0, turn) AS turn"), *PAIR)
         .agg(total_score(), F.lit(False).alias("is_event"))
     )
-    timeline = Saved(
-        known.union(oldest.selectExpr("turn", "user_a", "user_b", "share", "true")),
-        events=F.count_if("is_event"),
-        last_turn=F.max("turn"),
-    )
-    if timeline.count > limit:
-        return None
-    in_order = timeline.rows.coalesce(1).sortWithinPartitions("turn")
-    return materialize(in_order.mapInPandas(_replayer(n), ledger.schema)), timeline
+    timeline = known.union(oldest.selectExpr("turn", "user_a", "user_b", "share", "true"))
+    return Saved(timeline, events=F.count_if("is_event"), last_turn=F.max("turn"))
+
+
+def _bounded_timeline(pending: DataFrame, ledger: DataFrame) -> Saved | None:
+    """A timeline that one task can hold; None if even a few events read lists that are too long."""
+    limit = rows_per_task(pending.sparkSession)
+    size = limit // ROWS_PER_REPLAYED_EVENT
+    while size > 1:
+        timeline = _timeline(pending, ledger, size)
+        if timeline.count <= limit:
+            return timeline
+        size = timeline["events"] * limit // (4 * timeline.count)
+    return None
 
 
 def propagate_in_order(
-    recommendations: DataFrame,
-    events: DataFrame,
-    weights: ArmWeights = ArmWeights(),
-    n: int = INHERITED_ROWS,
-    min_wave: int = MIN_WAVE,
+    recommendations: DataFrame, events: DataFrame, n: int = INHERITED_ROWS, min_wave: int = MIN_WAVE
 ) -> DataFrame:
-    """What the events add to each pair's score when applied one after another, by `landed_at` and `event_id`."""
-    ordered = numbered(events.select("landed_at", "event_id", "user_a", "user_b"), [], ["landed_at", "event_id"], "turn")
-    queue = Saved(ordered.select("turn", "user_a", "user_b", inherited_share(weights).alias("share")))
+    """What events with a `share` add to each pair's score when applied in order of `landed_at` and `event_id`."""
+    order, facts = ["landed_at", "event_id"], ["user_a", "user_b", "share"]
+    queue = Saved(numbered(events.select(*order, *facts), [], order, "turn").select("turn", *facts))
     # The ledger holds the stored rows at turn 0, then every settled addition at the turn of its event.
     ledger = materialize(lists_read_by(queue.rows, recommendations).selectExpr("0L AS turn", *PAIR, "score"))
     pending, waiting, waves = queue.rows, queue.count, 0
@@ -130,9 +122,9 @@ def propagate_in_order(
         ledger = ledger.union(inherit(wave.rows.where("settled"), "turn"))
         pending, waiting = wave.rows.where("NOT settled").select(*pending.columns), wave["waiting"]
         thin = waiting and min(waiting, wave.count - waiting) < min_wave
-        if thin and (replayed := _replay_oldest(pending, ledger, n)):
-            additions, timeline = replayed
-            ledger = ledger.union(additions)
+        if thin and (timeline := _bounded_timeline(pending, ledger)):
+            in_order = timeline.rows.coalesce(1).sortWithinPartitions("turn")
+            ledger = ledger.union(materialize(in_order.mapInPandas(_replayer(n), ledger.schema)))
             pending, waiting = pending.where(F.col("turn") > timeline["last_turn"]), waiting - timeline["events"]
         waves += 1
         if waves % ITERATIONS_PER_SAVE == 0:

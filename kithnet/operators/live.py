@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kithnet.functions.experiment import by_arm
 from kithnet.functions.scores import comparable, or_zero
+from kithnet.functions.times import utc_date
 from kithnet.operators.parsing import OK
 from kithnet.operators.ranking import ranked
 from kithnet.operators.serving import PAIR, cache_key, top_n_per_user
@@ -28,7 +29,9 @@ def screen_events(events: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add a `status`: 'null_id', 'unknown_user' if `user_a` has no profile, or 'ok'."""
     known = profiles.selectExpr("user_id AS user_a", "true AS _known")
     status = (
-        F.when(F.isnull("user_a") | F.isnull("user_b"), "null_id").when(F.isnull("_known"), "unknown_user").otherwise(OK)
+        F.when(F.isnull("user_a") | F.isnull("user_b"), "null_id")
+        .when(F.isnull("_known"), "unknown_user")
+        .otherwise(OK)
     )
     return lookup(events, known, "user_a", "left").select(*events.columns, status.alias("status"))
 
@@ -53,9 +56,9 @@ def total_score() -> Column:
     return F.when(F.count("score") == F.count("*"), F.sum("score")).alias("score")
 
 
-def inherited_share(weights: ArmWeights) -> Column:
-    """The share of a score that `user_a` inherits: the mutual-friend weight of their arm."""
-    return by_arm("user_a", weights.control.w_mutual, weights.treatment.w_mutual)
+def with_share(events: DataFrame, weights: ArmWeights = ArmWeights()) -> DataFrame:
+    """Add the `share` of a score that `user_a` inherits: the mutual-friend weight of their arm."""
+    return events.withColumn("share", by_arm("user_a", weights.control.w_mutual, weights.treatment.w_mutual))
 
 
 def lists_read_by(events: DataFrame, recommendations: DataFrame) -> DataFrame:
@@ -76,18 +79,36 @@ def inherit(heirs: DataFrame, *keep: str) -> DataFrame:
     return rows.where("user_id != recommended_user_id").selectExpr(*keep, *PAIR, "score * share AS score")
 
 
-def propagate_recommendations(
-    recommendations: DataFrame, events: DataFrame, weights: ArmWeights = ArmWeights(), n: int = INHERITED_ROWS
-) -> DataFrame:
-    """What the events add to each pair's score if all of them inherit from the lists as given.
+def propagate_recommendations(recommendations: DataFrame, events: DataFrame, n: int = INHERITED_ROWS) -> DataFrame:
+    """What events with a `share` add to each pair's score if all of them inherit from the lists as given.
 
     For events that should see each other's effect, use `inheritance.propagate_in_order`.
     """
-    pairs = events.groupBy("user_a", "user_b").agg((F.count("*") * inherited_share(weights)).alias("share"))
+    pairs = events.groupBy("user_a", "user_b").agg(F.sum("share").alias("share"))
     heirs = lookup(pairs, legacies(lists_read_by(events, recommendations), n), "user_b")
     return inherit(heirs).groupBy(*PAIR).agg(total_score())
 
 
+def landing_day() -> Column:
+    """The UTC day of `landed_at`, counted from the epoch."""
+    return F.unix_date(utc_date("landed_at"))
+
+
+def landing_days(events: DataFrame) -> list[int]:
+    """The days on which events landed, in order."""
+    return events.agg(F.sort_array(F.collect_set(landing_day()))).first()[0]
+
+
+def propagate_by_day(recommendations: DataFrame, events: DataFrame, n: int = INHERITED_ROWS) -> DataFrame:
+    """What events with a `share` add to each pair's score if each inherits from the lists as its day began."""
+    additions = recommendations.limit(0)
+    for day in landing_days(events):
+        morning = accumulate_recommendations(recommendations, additions)
+        added = propagate_recommendations(morning, events.where(landing_day() == day), n)
+        additions = materialize(additions.unionByName(added).groupBy(*PAIR).agg(total_score()))
+    return additions
+
+
 def accumulate_recommendations(current: DataFrame, additions: DataFrame, changed_only: bool = False) -> DataFrame:
     """Add to each pair's stored score, or insert the pair. With `changed_only`, leave out untouched rows."""
     touched = current.join(additions, PAIR, "left_semi").unionByName(additions).groupBy(*PAIR).agg(total_score())

@@ -44,6 +44,11 @@ CSV_FEEDS = {
 }
 
 
+def is_ok() -> Column:
+    """Whether a row's `status` says that it passed."""
+    return F.col("status") == OK
+
+
 def _once(rows: DataFrame, value: Column, name: str) -> DataFrame:
     """Add a costly column through a generator, which stops the optimizer from copying it into filters."""
     return rows.select("*", F.explode_outer(F.array(value)).alias(name))
@@ -75,14 +80,14 @@ def parse_csv_lines(lines: DataFrame, feed: CsvFeed) -> DataFrame:
         .when(any_unreadable(schemas.TIME), "bad_time")
         .otherwise(OK)
     )
-    fields = {name: F.when(F.col("status") == OK, value) for name, value in values.items()}
+    fields = {name: F.when(is_ok(), value) for name, value in values.items()}
     return rows.withColumn("status", status).withColumns(fields).drop("_fields")
 
 
 def mark_superseded(parsed: DataFrame, key: str) -> DataFrame:
     """Of the good lines that share a key, leave only the last one 'ok'."""
     repeated = (
-        parsed.where(F.col("status") == OK)
+        parsed.where(is_ok())
         .groupBy(key)
         .agg(F.max("line_id").alias("_last"), F.count("*").alias("_lines"))
         .where("_lines > 1")
@@ -141,7 +146,7 @@ def parse_engagement_requests(lines: DataFrame) -> DataFrame:
         text = json_string(value)
         return F.when(F.length(text) <= MAX_LABEL_LENGTH, text)
 
-    readers = {"user_id": json_id, "recommended_user_id": json_id, "experiment_variant": label, "interaction_type": label}
+    readers = dict(user_id=json_id, recommended_user_id=json_id, experiment_variant=label, interaction_type=label)
     return _accept_if_complete(_json_lines(lines, **readers), list(readers))
 
 

@@ -10,7 +10,6 @@ from kithnet.functions.times import DAY, epoch_micros, instant, micros
 from kithnet.graph.edges import edge_rows
 from kithnet.operators.ranking import first_rows, top_n
 from kithnet.operators.skew import lookup
-from kithnet.sources.scratch import materialize
 
 # A post's score shrinks by a factor of e^-DECAY per day.
 DECAY = 0.1

@@ -24,8 +24,7 @@ from kithnet.weights import Weights
 from kithnet.workspace import CACHE, RECOMMENDATIONS, Workspace
 
 
-def _score_and_serve(workspace: Workspace) -> Snapshot:
-    publish_recommendations(workspace)
+def _serve(workspace: Workspace) -> Snapshot:
     served = load_serving_tables(workspace)
     export_cache(served.read(tables.RECOMMENDATIONS), workspace.output_path(CACHE))
     return served
@@ -33,8 +32,8 @@ def _score_and_serve(workspace: Workspace) -> Snapshot:
 
 def refresh(workspace: Workspace, as_of: date) -> DataFrame:
     """Publish features, ranks and recommendations, load them and export the cache. Returns everyone's list."""
-    publish_user_metrics(workspace, as_of)
-    served = _score_and_serve(workspace)
+    publish_recommendations(workspace, as_of)
+    served = _serve(workspace)
     lists = recommendations_for(served.read(tables.RECOMMENDATIONS), served.read(tables.PROFILES), decimals=9)
     return lists.select("user_id", "list_position", "recommended_user_id", "name", "pagerank_score", "score")
 
@@ -45,7 +44,8 @@ def release(workspace: Workspace, at: datetime, trials: Mapping[int, Weights]) -
     with scratch_scope(workspace.spark):
         holdout = hold_out(workspace)
         tune(workspace, trials, holdout=holdout)
-        served = _score_and_serve(workspace)
+        publish_recommendations(workspace)
+        served = _serve(workspace)
         quality = evaluate(workspace, at, holdout=holdout)
 
     arm = "experiment_variant"

@@ -69,7 +69,8 @@ def reconcile(snapshot: Snapshot, events: DataFrame) -> DataFrame:
     )
     lists = snapshot.read(tables.RECOMMENDATIONS).groupBy("user_id")
     lists = lists.agg(F.count("*").alias("stored"), F.count_distinct("recommended_user_id").alias("pairs"))
-    return snapshot.read(tables.PROFILES).join(lists, "user_id", "left").join(per_account, "user_id", "left").selectExpr(
+    accounts = snapshot.read(tables.PROFILES).join(lists, "user_id", "left").join(per_account, "user_id", "left")
+    return accounts.selectExpr(
         "user_id",
         "pagerank_score",
         "zeroifnull(stored) AS recommendations",

@@ -78,7 +78,8 @@ SELECT * FROM features, weight_trials
 QUALIFY rank() OVER (PARTITION BY trial_id, user_id ORDER BY round({sql.SCORE}, 9) DESC) <= 10"""
 
 WEIGHT_TUNING_SQL = f"""
-WITH {sql.EDGES}, {sql.SPLIT}, {sql.scored("train")}, {_targets("test")}, {_tallies(_TEN_BEST_PER_TRIAL, "trial_id, user_id")}
+WITH {sql.EDGES}, {sql.SPLIT}, {sql.scored("train")},
+{_targets("test")}, {_tallies(_TEN_BEST_PER_TRIAL, "trial_id, user_id")}
 SELECT trial_id, coalesce(avg(hits / 10), 0) AS precision_at_k, coalesce(avg(hits / target_count), 0) AS recall,
        row_number() OVER (ORDER BY sum(hits) DESC, trial_id) = 1 AS is_best
 FROM weight_trials LEFT JOIN (tallies JOIN targets USING (user_id)) USING (trial_id) GROUP BY trial_id"""
@@ -117,7 +118,8 @@ SELECT src AS user_id, dst AS recommended_user_id FROM overlap ANTI JOIN adjacen
 QUALIFY row_number() OVER (PARTITION BY src ORDER BY jaccard DESC, dst) <= 10"""
 
 JACCARD_EVALUATION_SQL = f"""
-WITH {sql.EDGES}, {sql.SPLIT}, {sql.overlaps("train")}, {_targets("test")}, {_tallies(_TEN_MOST_SIMILAR)} {_arm_means()}"""
+WITH {sql.EDGES}, {sql.SPLIT}, {sql.overlaps("train")}, {_targets("test")}, {_tallies(_TEN_MOST_SIMILAR)}
+{_arm_means()}"""
 
 
 def top_k_with_ties(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +134,8 @@ SELECT * FROM serving_recommendations QUALIFY rank() OVER (PARTITION BY user_id
 def user_precision_recall(spark: SparkSession, folder: str) -> DataFrame:
     """How well each user's stored top ten predicted the connections that they went on to make."""
     data = Dataset(spark, folder)
-    return evaluation.user_precision_recall(data["serving_recommendations"], as_truth(directed_edges(data["edge_events"])))
+    truth = as_truth(directed_edges(data["edge_events"]))
+    return evaluation.user_precision_recall(data["serving_recommendations"], truth)
 
 
 USER_PRECISION_RECALL_SQL = f"""
@@ -156,7 +159,8 @@ WITH {sql.NEW_EDGES}, {sql.LISTS}, {_targets("new_edges")}, per_user AS (
            coalesce(sum(1 / log2(list_position + 1)) FILTER (is_hit AND list_position <= k), 0) AS gain,
            (SELECT sum(1 / log2(place + 1)) FROM range(1, 11) r(place) WHERE place <= least(k, target_count)) AS ideal
     FROM (SELECT *, unnest([1, 3, 5, 10]) AS k FROM targets)
-    LEFT JOIN lists USING (user_id) LEFT JOIN truth USING (user_id, recommended_user_id) GROUP BY user_id, k, target_count
+    LEFT JOIN lists USING (user_id) LEFT JOIN truth USING (user_id, recommended_user_id)
+    GROUP BY user_id, k, target_count
 )
 SELECT {sql.arm()} AS experiment_variant, k, count(*) AS evaluated_users, count(*) FILTER (covered) AS covered_users,
        avg(hits / k) AS precision_at_k, avg(hits / target_count) AS recall, avg(gain / ideal) AS ndcg

@@ -139,7 +139,8 @@ SELECT influencer_id, user_id, sum(mass * CASE WHEN steps = 10 THEN 1 ELSE 0.15
 def weighted_interaction_graph(spark: SparkSession, folder: str) -> DataFrame:
     """The published graph in which connections, likes, comments and shares all strengthen a tie."""
     data = Dataset(spark, folder)
-    return scoring.publish_interaction_graph(data["connections"], data["posts"], data["post_interactions"], trial_path(spark))
+    inputs = data["connections"], data["posts"], data["post_interactions"]
+    return scoring.publish_interaction_graph(*inputs, trial_path(spark))
 
 
 INTERACTION_GRAPH_SQL = f"""
@@ -149,7 +150,8 @@ WITH {sql.EDGES}, {sql.REACTIONS}, contacts AS (
 )
 SELECT src, dst, count(*) FILTER (kind = 'connection') AS connection_rows, count(*) FILTER (kind = 'like') AS likes,
        count(*) FILTER (kind = 'comment') AS comments, count(*) FILTER (kind = 'share') AS shares,
-       sum(weight)::BIGINT AS weight, sum(contacts.weight) / sum(sum(contacts.weight)) OVER (PARTITION BY src) AS transition
+       sum(weight)::BIGINT AS weight,
+       sum(contacts.weight) / sum(sum(contacts.weight)) OVER (PARTITION BY src) AS transition
 FROM contacts WHERE src <> dst GROUP BY src, dst"""
 
 

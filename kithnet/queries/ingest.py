@@ -83,7 +83,9 @@ INPUT_QUALITY_SQL = " UNION ALL ".join(
         _audit_sql("connections", ["user_a", "user_b"]),
         _audit_sql("posts", ["user_id", "content", "created_at"]),
         _audit_sql("post_interactions", ["user_id", "post_id", "interaction_type", "created_at"]),
-        _audit_sql("engagements", ["user_id", "recommended_user_id", "experiment_variant", "interaction_type", "logged_at"]),
+        _audit_sql(
+            "engagements", ["user_id", "recommended_user_id", "experiment_variant", "interaction_type", "logged_at"]
+        ),
         _audit_sql("edge_events", ["landed_at", "user_a", "user_b"]),
     ]
 )

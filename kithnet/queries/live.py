@@ -1,13 +1,12 @@
 """The stream of new connections: live updates of the serving tables, and the feeds derived from it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kithnet import tables
 from kithnet.graph.edges import directed_edges
 from kithnet.graph.pagerank import PUBLISHED_ITERATIONS, pagerank
-from kithnet.operators.live import bump_influence, propagate_recommendations, score_drift, screen_events
-from kithnet.operators.parsing import OK
+from kithnet.operators.live import bump_influence, propagate_recommendations, score_drift, screen_events, with_share
+from kithnet.operators.parsing import is_ok
 from kithnet.plans import service
 from kithnet.queries import shared_sql as sql
 from kithnet.queries.trial import ALL_RAW, AS_OF, SERVING, trial_sink, trial_workspace
@@ -18,7 +17,7 @@ from kithnet.streaming.runner import Sink
 
 
 def _accepted_events(data: Dataset) -> DataFrame:
-    return screen_events(data["edge_events"], data["serving_users"]).where(F.col("status") == OK)
+    return screen_events(data["edge_events"], data["serving_users"]).where(is_ok())
 
 
 def live_update_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +37,7 @@ def live_update_daily_batches(spark: SparkSession, folder: str) -> DataFrame:
 def inherited_scores(spark: SparkSession, folder: str) -> DataFrame:
     """What the events would add to each pair if all of them inherited from the stored lists."""
     data = Dataset(spark, folder)
-    return propagate_recommendations(data["serving_recommendations"], _accepted_events(data))
+    return propagate_recommendations(data["serving_recommendations"], with_share(_accepted_events(data)))
 
 
 INHERITED_SCORES_SQL = f"""
@@ -67,7 +66,8 @@ def live_influence_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 LIVE_INFLUENCE_SQL = f"""
 WITH {sql.ACCEPTED_EVENTS}
-SELECT user_id, name, username, u.pagerank_score + 0.02 * count(user_b) AS pagerank_score, count(user_b) AS events_applied
+SELECT user_id, name, username, u.pagerank_score + 0.02 * count(user_b) AS pagerank_score,
+       count(user_b) AS events_applied
 FROM serving_users u LEFT JOIN accepted ON user_b = user_id GROUP BY user_id, name, username, u.pagerank_score"""
 
 
@@ -75,14 +75,17 @@ def live_score_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each account's live position is from the one that the next refresh would give it."""
     data = Dataset(spark, folder)
     grown = directed_edges(data["connections"].union(data["edge_events"].select("user_a", "user_b")))
-    return score_drift(bump_influence(data["serving_users"], _accepted_events(data)), pagerank(grown, PUBLISHED_ITERATIONS))
+    live_profiles = bump_influence(data["serving_users"], _accepted_events(data))
+    return score_drift(live_profiles, pagerank(grown, PUBLISHED_ITERATIONS))
 
 
 SCORE_DRIFT_SQL = f"""
-WITH {sql.EDGES}, {sql.NEW_EDGES}, grown AS (SELECT * FROM edges UNION ALL SELECT * FROM new_edges), {sql.ranks("grown")}
+WITH {sql.EDGES}, {sql.NEW_EDGES}, grown AS (SELECT * FROM edges UNION ALL SELECT * FROM new_edges),
+{sql.ranks("grown")}
 SELECT user_id, pagerank_score AS live_score, pagerank AS batch_score,
        rank() OVER (ORDER BY round(pagerank_score, 12) DESC) AS live_position,
-       rank() OVER (ORDER BY round(pagerank, 12) DESC) AS batch_position, live_position - batch_position AS position_gain
+       rank() OVER (ORDER BY round(pagerank, 12) DESC) AS batch_position,
+       live_position - batch_position AS position_gain
 FROM ({LIVE_INFLUENCE_SQL}) JOIN ranks USING (user_id) WHERE pagerank_score IS NOT NULL"""
 
 
@@ -120,7 +123,8 @@ WITH {sql.ACCEPTED_EVENTS}, steps AS (
     SELECT user_b AS user_id, time_bucket(INTERVAL 2 HOUR, landed_at, 'UTC') AS window_start, count(*) AS new_edges
     FROM accepted GROUP BY ALL
 )
-SELECT steps.*, u.pagerank_score + 0.02 * sum(new_edges) OVER (PARTITION BY user_id ORDER BY window_start) AS pagerank_score
+SELECT steps.*,
+       u.pagerank_score + 0.02 * sum(new_edges) OVER (PARTITION BY user_id ORDER BY window_start) AS pagerank_score
 FROM steps JOIN serving_users u USING (user_id)"""
 
 

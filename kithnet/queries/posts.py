@@ -42,7 +42,8 @@ def trending_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 TRENDING_POSTS_SQL = f"""
 WITH {_SCORED_POSTS}
-SELECT (row_number() OVER (ORDER BY score DESC, post_id))::INT AS list_position, * FROM scored QUALIFY list_position <= 100"""
+SELECT (row_number() OVER (ORDER BY score DESC, post_id))::INT AS list_position, *
+FROM scored QUALIFY list_position <= 100"""
 
 
 def trending_posts_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +60,8 @@ WITH {sql.REACTIONS}, totals AS (
     FROM (SELECT *, unnest([0, 6, 12, 18]) AS earlier FROM reactions)
     WHERE post_id IS NOT NULL AND created_at IS NOT NULL GROUP BY ALL
 )
-SELECT window_start, (row_number() OVER (PARTITION BY window_start ORDER BY engagement DESC, post_id))::INT AS list_position,
+SELECT window_start,
+       (row_number() OVER (PARTITION BY window_start ORDER BY engagement DESC, post_id))::INT AS list_position,
        post_id, engagement
 FROM totals QUALIFY list_position <= 10"""
 

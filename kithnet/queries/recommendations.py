@@ -9,7 +9,7 @@ from kithnet.graph.pagerank import PUBLISHED_ITERATIONS, pagerank
 from kithnet.graph.similarity import recommend_jaccard, recommend_within_communities
 from kithnet.operators import recommend
 from kithnet.operators.candidates import all_candidates
-from kithnet.plans.scoring import publish_recommendations, publish_user_metrics
+from kithnet.plans.scoring import publish_recommendations
 from kithnet.queries import shared_sql as sql
 from kithnet.queries.influence import metrics_of
 from kithnet.queries.trial import ALL_RAW, AS_OF, trial_workspace
@@ -28,12 +28,14 @@ def two_hop_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TWO_HOP_PATHS_SQL = f"""
-WITH {sql.EDGES} SELECT a.src, a.dst AS mid, b.dst, count(*) AS paths FROM edges a JOIN edges b ON a.dst = b.src GROUP BY ALL"""
+WITH {sql.EDGES}
+SELECT a.src, a.dst AS mid, b.dst, count(*) AS paths FROM edges a JOIN edges b ON a.dst = b.src GROUP BY ALL"""
 
 
 def mutual_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of two-edge paths between each pair that isn't connected yet."""
-    return paths.mutual_counts(edges_of(Dataset(spark, folder))).toDF("user_id", "recommended_user_id", "mutual_friends")
+    counts = paths.mutual_counts(edges_of(Dataset(spark, folder)))
+    return counts.toDF("user_id", "recommended_user_id", "mutual_friends")
 
 
 MUTUAL_COUNTS_SQL = f"WITH {sql.EDGES}, {sql.mutuals()} SELECT * FROM mutuals"
@@ -49,7 +51,8 @@ MUTUAL_COUNT_CHANGES_SQL = f"""
 WITH {sql.EDGES}, {sql.NEW_EDGES}, grown AS (SELECT * FROM edges UNION ALL SELECT * FROM new_edges),
 {sql.mutuals("edges", "earlier")}, {sql.mutuals("grown", "later")}
 SELECT user_id, recommended_user_id,
-       coalesce(earlier.mutual_friends, 0) AS old_mutual_friends, coalesce(later.mutual_friends, 0) AS new_mutual_friends,
+       coalesce(earlier.mutual_friends, 0) AS old_mutual_friends,
+       coalesce(later.mutual_friends, 0) AS new_mutual_friends,
        CASE WHEN old_mutual_friends = 0 THEN 'insert' WHEN new_mutual_friends = 0 THEN 'delete' ELSE 'update' END
            AS change_type
 FROM earlier FULL JOIN later USING (user_id, recommended_user_id) WHERE old_mutual_friends <> new_mutual_friends"""
@@ -67,9 +70,7 @@ CANDIDATE_FEATURES_SQL = f"WITH {sql.EDGES}, {sql.scored()} SELECT * FROM featur
 
 def recommendation_job(spark: SparkSession, folder: str) -> DataFrame:
     """All friend-of-friend recommendations, scored per arm, as published from the raw files."""
-    workspace = trial_workspace(Dataset(spark, folder), raw=ALL_RAW)
-    publish_user_metrics(workspace, AS_OF.date())
-    return publish_recommendations(workspace)
+    return publish_recommendations(trial_workspace(Dataset(spark, folder), raw=ALL_RAW), AS_OF.date())
 
 
 RECOMMENDATIONS_SQL = f"""
@@ -90,7 +91,8 @@ def people_you_may_know(spark: SparkSession, folder: str) -> DataFrame:
 PEOPLE_YOU_MAY_KNOW_SQL = f"""
 WITH {sql.EDGES}, {sql.scored()}
 SELECT user_id,
-       (row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, recommended_user_id))::INT AS list_position,
+       (row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, recommended_user_id))::INT
+           AS list_position,
        recommended_user_id, mutual_friends, score AS recommendation_score
 FROM scored QUALIFY list_position <= 10"""
 
@@ -103,7 +105,8 @@ def cold_start_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 COLD_START_SQL = f"""
 WITH {sql.EDGES}, {sql.mutuals()}, cold AS (SELECT user_id FROM users ANTI JOIN mutuals USING (user_id))
-SELECT c.user_id, (row_number() OVER (PARTITION BY c.user_id ORDER BY pagerank_score DESC, s.user_id))::INT AS list_position,
+SELECT c.user_id,
+       (row_number() OVER (PARTITION BY c.user_id ORDER BY pagerank_score DESC, s.user_id))::INT AS list_position,
        s.user_id AS recommended_user_id, pagerank_score
 FROM cold c JOIN serving_users s ON s.user_id <> c.user_id
 WHERE NOT EXISTS (SELECT 1 FROM edges WHERE src = c.user_id AND dst = s.user_id) QUALIFY list_position <= 10"""

@@ -66,7 +66,8 @@ def ranks(edges: str = "edges", iterations: int = 5) -> str:
     """Defines `ranks`, the directed PageRank of an edge list, with the iterations written out."""
     steps = (
         f"""rank_{done + 1} AS MATERIALIZED (
-            SELECT v.user_id, 0.15::DOUBLE / any_value(n) + 0.85::DOUBLE * coalesce(sum(r.pagerank * part), 0) AS pagerank
+            SELECT v.user_id,
+                   0.15::DOUBLE / any_value(n) + 0.85::DOUBLE * coalesce(sum(r.pagerank * part), 0) AS pagerank
             FROM endpoints v LEFT JOIN flows ON dst = v.user_id LEFT JOIN rank_{done} r ON r.user_id = src
             GROUP BY v.user_id
         )"""

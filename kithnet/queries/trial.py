@@ -30,7 +30,9 @@ _STORED = {
 }
 
 
-def trial_workspace(data: Dataset, raw: Sequence[str] = (), stored: Sequence[str] = (), events: bool = False) -> Workspace:
+def trial_workspace(
+    data: Dataset, raw: Sequence[str] = (), stored: Sequence[str] = (), events: bool = False
+) -> Workspace:
     """A new workspace that holds some of the tables, row for row: as raw CSV, in the store, or as event files."""
     workspace = Workspace.under(data.spark, scratch_folder(data.spark, "workspace").path).create()
     copies = [partial(export_csv, data[name], workspace.raw_path(name)) for name in raw]

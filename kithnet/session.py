@@ -27,7 +27,18 @@ def build_session(
 ) -> SparkSession:
     """Get or create a session. Leave `master` unset under spark-submit."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    safeguard(spark)
+    return spark
+
+
+def safeguard(spark: SparkSession) -> None:
+    """Turn off the one optimization that these jobs can't run under. The library's readers call this.
+
+    Spark 4.1 may skip the shuffle above a union whose inputs are partitioned alike, and then, after adaptive
+    replanning, run that union without the partitioning. A join above it fails, and a grouping may split a key.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from kithnet import schemas
+from kithnet.session import safeguard
 from kithnet.sources.files import read_snapshot
 
 TABLES = {
@@ -37,6 +38,9 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        safeguard(self.spark)
+
     def __getitem__(self, table: str) -> DataFrame:
         return read_snapshot(self.spark, f"{self.folder}/{table}.parquet", TABLES[table])
 

@@ -21,7 +21,8 @@ def read_edge_stream(spark: SparkSession, path: str, whole_backlog: bool = False
     A file may hold just `user_a` and `user_b`; its name and time then stand for `event_id` and `landed_at`.
     With `whole_backlog`, a micro-batch takes all waiting files, so that it can order their events as a whole.
     """
-    reader = spark.readStream.schema(schemas.EDGE_EVENTS).options(**_EVENT_JSON, **STRICT_JSON, recursiveFileLookup=True)
+    options = {**_EVENT_JSON, **STRICT_JSON, "recursiveFileLookup": True}
+    reader = spark.readStream.schema(schemas.EDGE_EVENTS).options(**options)
     if not whole_backlog:
         reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     file_id = F.regexp_replace("_metadata.file_name", r"^event_|\.json$", "")

@@ -14,6 +14,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kithnet.session import safeguard
 from kithnet.sources.filesystem import TemporaryFolder
 
 # So many iterations of a loop run as one plan before their result is written down.
@@ -50,6 +51,7 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """A new folder that lasts until the enclosing `scratch_scope`, or else the application, ends."""
+    safeguard(spark)
     return TemporaryFolder(spark, _scope.get() or _application_folder(spark), label)
 
 

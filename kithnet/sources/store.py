@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kithnet.session import side_by_side
+from kithnet.session import safeguard, side_by_side
 from kithnet.sources.files import empty_table
 from kithnet.sources.filesystem import Location
 from kithnet.sources.scratch import write_measured
@@ -39,6 +39,7 @@ class Table:
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
+    nullable_key: bool = False
 
 
 class Part(NamedTuple):
@@ -48,41 +49,50 @@ class Part(NamedTuple):
     rows: int
 
 
-@dataclass(frozen=True)
-class Change:
-    """Rows to add to some tables, tables to replace outright, and the writer's note of how far it has got."""
-
-    add: Mapping[Table, DataFrame] = field(default_factory=dict)
-    replace: Mapping[Table, DataFrame] = field(default_factory=dict)
-    progress: Mapping[str, Any] = field(default_factory=dict)
-
-
 @dataclass(frozen=True)
 class Snapshot:
     """The store as one commit left it. It remembers which tables were read from it."""
 
     store: "Store"
-    version: int
-    tables: Mapping[str, Sequence[Part]]
-    progress: Mapping[str, Any]
+    version: int = 0
+    folders: Mapping[str, Sequence[Part]] = field(default_factory=dict)
+    revisions: Mapping[str, int] = field(default_factory=dict)
+    progress: Mapping[str, Any] = field(default_factory=dict)
     tables_read: set[Table] = field(default_factory=set)
 
     def parts(self, table: Table) -> list[Part]:
-        return [Part(*part) for part in self.tables.get(table.name, [])]
+        return [Part(*part) for part in self.folders.get(table.name, [])]
 
-    def row_count(self, table: Table) -> int:
-        """The rows on disk: exact for a table without a key, otherwise an upper bound."""
-        return sum(part.rows for part in self.parts(table))
+    def revision(self, table: Table) -> int:
+        """How many commits have written to a table. Merging its folders doesn't count."""
+        return self.revisions.get(table.name, 0)
 
     def read(self, table: Table) -> DataFrame:
         self.tables_read.add(table)
         return self.store.scan(table, self.parts(table))
 
 
+@dataclass(frozen=True)
+class Change:
+    """Rows for some tables, and the writer's notes of how far it has got.
+
+    Rows go on top of a table's newest state, unless `onto` names an earlier one, or None for an empty table.
+    """
+
+    rows: Mapping[Table, DataFrame]
+    onto: Mapping[Table, Snapshot | None] = field(default_factory=dict)
+    progress: Mapping[str, Any] = field(default_factory=dict)
+
+    @classmethod
+    def replacing(cls, table: Table, rows: DataFrame) -> "Change":
+        return cls({table: rows}, onto={table: None})
+
+
 class Store:
     """A folder of tables. It is created by its first commit, and a table never written reads as empty."""
 
     def __init__(self, spark: SparkSession, path: str):
+        safeguard(spark)
         self.spark = spark
         self.path = path.rstrip("/")
         self._last_seen = 0
@@ -91,7 +101,7 @@ class Store:
         """The newest state, or that of an earlier version."""
         version = self._newest_version() if version is None else version
         if version == 0:
-            return Snapshot(self, 0, {}, {})
+            return Snapshot(self)
         return Snapshot(self, version, **json.loads((self._commit(version) / "manifest.json").read_text()))
 
     def read(self, table: Table) -> DataFrame:
@@ -99,7 +109,7 @@ class Store:
 
     def add(self, rows: Mapping[Table, DataFrame]) -> None:
         """Upsert or append rows to some tables in one commit. Incoming keys must be distinct."""
-        self.transact(lambda _: Change(add=rows))
+        self.transact(lambda _: Change(rows))
 
     def transact(self, plan: Callable[[Snapshot], Change | None]) -> None:
         """Commit the change that `plan` derives from the newest state; None means there is nothing to do.
@@ -114,29 +124,30 @@ class Store:
             if self._apply(basis, change):
                 break
             log.info("Another writer changed %s; planning again", self.path)
-        for table in change.add:
+        for table in change.rows:
             if len(basis.parts(table)) >= MAX_PARTS:
                 self.compact(table, recent_only=True)
 
     def compact(self, table: Table, recent_only: bool = False) -> None:
         """Merge a table's folders into one, without changing its rows or holding up other writers.
 
-        With `recent_only`, a folder that outweighs all newer ones together is left alone. A row is then
-        rewritten a logarithmic number of times however long a stream runs.
+        Files are sorted by key, so that a lookup skips most of each. With `recent_only`, a folder that outweighs
+        all newer ones together is left alone, and a row is rewritten only a logarithmic number of times.
         """
         parts = self.snapshot().parts(table)
-        start = 0
-        while recent_only and start < len(parts) and parts[start].rows > sum(p.rows for p in parts[start + 1 :]):
-            start += 1
-        if len(parts) - start < 2:
+        kept, merging = [], list(parts)
+        while recent_only and merging and 2 * merging[0].rows > sum(part.rows for part in merging):
+            kept.append(merging.pop(0))
+        if len(merging) < 2:
             return
-        merged = self._write(table, self.scan(table, parts[start:]))
+        rows = self.scan(table, merging)
+        merged = self._write(table, rows.sortWithinPartitions(table.key[0]) if table.key else rows)
         while (latest := self.snapshot()).parts(table)[: len(parts)] == parts:
-            if self._publish(latest, {table.name: parts[:start] + merged + latest.parts(table)[len(parts) :]}, {}):
+            if self._publish(latest, folders={table.name: kept + merged + latest.parts(table)[len(parts) :]}):
                 return
 
     def unused_folders(self, table: Table) -> list[str]:
-        """The folders that the newest version doesn't list, for a retention policy to expire by age."""
+        """The folders that the newest version doesn't list, for a retention policy to expire in its own time."""
         in_use = {part.folder for part in self.snapshot().parts(table)}
         home = Location(self.spark, f"{self.path}/{table.name}")
         return [f"{home.path}/{folder}" for folder in home.children() if folder not in in_use]
@@ -152,41 +163,42 @@ class Store:
             return empty_table(self.spark, table.schema)
         if not table.key or len(parts) == 1:
             return files(*parts)
-        names = table.schema.names
-        newer = files(*parts[1:])
+        names, oldest, newer = table.schema.names, files(parts[0]), files(*parts[1:])
+        # The oldest folder is by far the largest. An anti join spares it the shuffle while the rest is small.
+        same_key = [oldest[name].eqNullSafe(newer[name]) if table.nullable_key else name for name in table.key]
+        untouched = oldest.join(newer, same_key, "left_anti")
         if len(parts) > 2:
             folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
             recency = F.array_position(F.lit([part.folder for part in parts]), folder)
             latest = (F.max_by(name, "_recency").alias(name) for name in names if name not in table.key)
             newer = newer.withColumn("_recency", recency).groupBy(*table.key).agg(*latest)
-        # The oldest folder is by far the largest. An anti join spares it the shuffle while the rest is small.
-        oldest, replacing = files(parts[0]), files(*parts[1:])
-        kept = oldest.join(replacing, [oldest[name].eqNullSafe(replacing[name]) for name in table.key], "left_anti")
-        return kept.unionByName(newer).select(*names)
+        return untouched.unionByName(newer).select(*names)
 
     def _apply(self, basis: Snapshot, change: Change) -> bool:
-        rows = {**change.add, **change.replace}
-        writes = (partial(self._write, table, rows[table]) for table in rows)
-        written = dict(zip(rows, side_by_side(self.spark, *writes), strict=True))
-        latest = basis
+        writes = (partial(self._write, table, rows) for table, rows in change.rows.items())
+        written = dict(zip(change.rows, side_by_side(self.spark, *writes), strict=True))
+        latest, relied_on = basis, basis.tables_read | change.onto.keys()
         while True:
-            kept = {table: [] if table in change.replace else latest.parts(table) for table in rows}
-            if self._publish(latest, {table.name: kept[table] + written[table] for table in rows}, change.progress):
+            below = {table: change.onto.get(table, latest) or Snapshot(self) for table in written}
+            folders = {table.name: below[table].parts(table) + written[table] for table in written}
+            revisions = {table.name: latest.revision(table) + 1 for table in written}
+            if self._publish(latest, folders=folders, revisions=revisions, progress=change.progress):
                 return True
             latest = self.snapshot()
-            stale_rows = any(latest.parts(table) != basis.parts(table) for table in basis.tables_read)
+            stale_rows = any(latest.revision(table) != basis.revision(table) for table in relied_on)
             overtaken = any(latest.progress.get(name) != basis.progress.get(name) for name in change.progress)
             if stale_rows or overtaken:
                 return False
 
     def _write(self, table: Table, rows: DataFrame) -> list[Part]:
         folder = uuid4().hex
-        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in table.schema))
-        count = write_measured(typed, f"{self.path}/{table.name}/{folder}")["rows"]
+        typed = (f"CAST(`{column.name}` AS {column.dataType.simpleString()})" for column in table.schema)
+        count = write_measured(rows.selectExpr(*typed), f"{self.path}/{table.name}/{folder}")["rows"]
         return [Part(folder, count)] if count else []
 
-    def _publish(self, after: Snapshot, tables: Mapping[str, list[Part]], progress: Mapping[str, Any]) -> bool:
-        manifest = json.dumps({"tables": {**after.tables, **tables}, "progress": {**after.progress, **progress}})
+    def _publish(self, after: Snapshot, **updates: Mapping[str, Any]) -> bool:
+        sections = ("folders", "revisions", "progress")
+        manifest = json.dumps({name: {**getattr(after, name), **updates.get(name, {})} for name in sections})
         commit = self._commit(after.version + 1)
         return commit.create_once(lambda draft: (draft / "manifest.json").write_text(manifest))
 

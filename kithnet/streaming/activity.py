@@ -25,6 +25,7 @@ HOURLY_CTR = Table(
     "hourly_ctr",
     columns(window_start=TIME, experiment_variant=TEXT, impressions=LONG, clicks=LONG, ctr_percentage=DOUBLE),
     key=("window_start", ARM),
+    nullable_key=True,
 )
 SLOT_ENGAGEMENT = Table("slot_engagement", columns(slot=TIME, post_id=LONG, engagement=LONG))
 TRENDING_POSTS = Table(
@@ -40,7 +41,9 @@ ATTRIBUTED_CLICKS = Table(
 )
 SESSIONS = Table(
     "sessions",
-    columns(user_id=LONG, session_start=TIME, session_end=TIME, row_count=LONG, impressions=LONG, clicks=LONG, absorbed=FLAG),
+    columns(
+        user_id=LONG, session_start=TIME, session_end=TIME, row_count=LONG, impressions=LONG, clicks=LONG, absorbed=FLAG
+    ),
     key=("user_id", "session_start"),
 )
 
@@ -79,10 +82,12 @@ def run_trending_posts(interactions: DataFrame, sink: Sink, k: int = 10) -> Stre
         windows = fresh.unionByName(nearby).select(_windows_of_slot(), "post_id", "engagement")
         touched = lookup(windows, fresh.select(_windows_of_slot()).distinct(), "window_start", "left_semi")
         totals = touched.groupBy("window_start", "post_id").agg(total)
-        return {SLOT_ENGAGEMENT: fresh, TRENDING_POSTS: top_n(totals, ["window_start"], [F.desc("engagement"), "post_id"], k)}
+        best = top_n(totals, ["window_start"], [F.desc("engagement"), "post_id"], k)
+        return {SLOT_ENGAGEMENT: fresh, TRENDING_POSTS: best}
 
     dated = reactions(interactions).where(F.col("created_at").isNotNull())
-    slots = dated.select(slot_start("created_at", TRENDING_SLIDE).alias("slot"), "post_id", F.col("weight").alias("engagement"))
+    slot = slot_start("created_at", TRENDING_SLIDE).alias("slot")
+    slots = dated.select(slot, "post_id", F.col("weight").alias("engagement"))
     return sink.fold(slots, updates, time="slot")
 
 

@@ -9,7 +9,7 @@ from kithnet.functions.times import HOUR, slot_start
 from kithnet.graph.edges import complete, degrees, directed_edges, edge_rows
 from kithnet.graph.paths import PAIR, paths_between, without_loops
 from kithnet.operators.live import INFLUENCE_STEP, screen_events
-from kithnet.operators.parsing import OK, parse_edge_events
+from kithnet.operators.parsing import is_ok, parse_edge_events
 from kithnet.operators.skew import lookup
 from kithnet.schemas import DOUBLE, FLAG, LONG, TEXT, TIME, columns
 from kithnet.sources.scratch import materialize
@@ -44,8 +44,8 @@ def run_event_screening(lines: DataFrame, profiles: DataFrame, sink: Sink) -> St
     """Parse a stream of JSON event texts, and append usable events and rejects to separate tables."""
 
     def updates(batch: Batch, _: Snapshot) -> dict[Table, DataFrame]:
-        screened, is_ok = screen_events(batch.rows, profiles), F.col("status") == OK
-        return {USABLE_LINES: screened.where(is_ok), REJECTED_LINES: screened.where(~is_ok)}
+        screened = screen_events(batch.rows, profiles)
+        return {USABLE_LINES: screened.where(is_ok()), REJECTED_LINES: screened.where(~is_ok())}
 
     return sink.fold(parse_edge_events(lines.select("line_id", "line")), updates)
 
@@ -56,7 +56,7 @@ def run_influence_trend(events: DataFrame, profiles: DataFrame, sink: Sink) -> S
     def updates(batch: Batch, snapshot: Snapshot) -> dict[Table, DataFrame]:
         fresh = materialize(
             screen_events(batch.rows, profiles)
-            .where(F.col("status") == OK)
+            .where(is_ok())
             .groupBy(F.col("user_b").alias("user_id"), slot_start("landed_at", TREND_STEP).alias("window_start"))
             .agg(F.count("*").alias("new_edges"), F.lit(True).alias("changed"))
         )
@@ -82,7 +82,8 @@ def run_first_edges(events: DataFrame, connections: DataFrame, sink: Sink) -> St
 
     def updates(batch: Batch, snapshot: Snapshot) -> dict[Table, DataFrame]:
         earliest = F.min(F.struct("landed_at", "event_id"))
-        summary = [*(earliest[name].alias(name) for name in ("event_id", "landed_at")), F.sum("deliveries").alias("deliveries")]
+        summary = [earliest[name].alias(name) for name in ("event_id", "landed_at")]
+        summary.append(F.sum("deliveries").alias("deliveries"))
         fresh = batch.rows.withColumn("deliveries", F.lit(1)).groupBy(*ENDS).agg(*summary)
         return {FIRST_EDGES: merged(snapshot.read(FIRST_EDGES), fresh.join(history, ENDS, "left_anti"), ENDS, *summary)}
 
@@ -93,11 +94,11 @@ def run_connection_counts(events: DataFrame, users: DataFrame, connections: Data
     """Keep each user's connection count current. The first run starts the table from the history."""
 
     def start(snapshot: Snapshot) -> Change | None:
-        if CONNECTION_COUNTS.name in snapshot.tables:
+        if snapshot.revision(CONNECTION_COUNTS):
             return None
         counts = users.select("user_id").join(degrees(edge_rows(connections)), "user_id", "left")
         zeros = (F.lit(0).alias(name) for name in ("new_out_edges", "new_in_edges"))
-        return Change(add={CONNECTION_COUNTS: counts.select("user_id", *zeros, or_zero("total_connections"))})
+        return Change({CONNECTION_COUNTS: counts.select("user_id", *zeros, or_zero("total_connections"))})
 
     def updates(batch: Batch, snapshot: Snapshot) -> dict[Table, DataFrame]:
         fresh = degrees(edge_rows(batch.rows)).drop("total_connections")
@@ -114,7 +115,9 @@ def run_connection_counts(events: DataFrame, users: DataFrame, connections: Data
     return sink.fold(events, updates)
 
 
-def run_closure_tagging(events: DataFrame, connections: DataFrame, recommendations: DataFrame, sink: Sink) -> StreamingQuery:
+def run_closure_tagging(
+    events: DataFrame, connections: DataFrame, recommendations: DataFrame, sink: Sink
+) -> StreamingQuery:
     """Tag each event with its mutual friends, and whether the pair was already connected or recommended."""
     edges = materialize(directed_edges(connections))
     sizes = materialize(degrees(edges))

@@ -1,19 +1,20 @@
 """Streams that apply new connections to the serving tables."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kithnet.functions.scores import or_zero
-from kithnet.functions.times import utc_date
 from kithnet.operators import live
 from kithnet.operators.inheritance import propagate_in_order
-from kithnet.operators.parsing import OK
+from kithnet.operators.parsing import is_ok
+from kithnet.operators.serving import cache_key
 from kithnet.schemas import LONG, columns
-from kithnet.sources.scratch import materialize
+from kithnet.sources.scratch import Saved, materialize
 from kithnet.sources.store import Change, Snapshot, Table
 from kithnet.streaming.runner import Batch, Sink, merged
 from kithnet.tables import APPLIED_EVENTS, PROFILES, RECOMMENDATIONS, REJECTED_EVENTS, STALE_KEYS
@@ -22,63 +23,71 @@ from kithnet.weights import ArmWeights
 EVENT_COUNTS = Table("event_counts", columns(user_id=LONG, events_applied=LONG), key=("user_id",))
 
 
-def _screen(events: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    screened = materialize(live.screen_events(events, profiles))
-    return screened.where(F.col("status") == OK), screened.where(F.col("status") != OK)
+@dataclass(frozen=True)
+class _Updater:
+    """Applies events in the order of their `moment`, even if they are delivered out of it.
 
+    Each commit notes the `latest` moment applied, the version it built `upon` and the `revision` it gave the lists.
+    For a late event, the lists are wound back along these notes to before it, and the events since are applied
+    again with it. They are never wound back past a load, whose scores are newer than any event before it.
+    """
 
-def _effects(events: DataFrame, snapshot: Snapshot, propagate: Callable[[DataFrame], DataFrame]) -> dict[Table, DataFrame]:
-    """All rows that some events change, given how accepted events turn into score additions."""
-    profiles = snapshot.read(PROFILES)
-    accepted, rejected = _screen(events, profiles)
-    additions = propagate(accepted)
-    return {
-        RECOMMENDATIONS: live.accumulate_recommendations(snapshot.read(RECOMMENDATIONS), additions, changed_only=True),
-        PROFILES: live.bump_influence(profiles, accepted).where("events_applied > 0"),
-        STALE_KEYS: live.stale_keys(accepted),
-        APPLIED_EVENTS: accepted,
-        REJECTED_EVENTS: rejected,
-    }
+    weights: Callable[[], ArmWeights]
+    moment: Column
+    propagate: Callable[[DataFrame, DataFrame], DataFrame]
+
+    def change(self, stream_id: str, events: DataFrame, snapshot: Snapshot) -> Change:
+        name, profiles = f"{stream_id} order", snapshot.read(PROFILES)
+        screened = live.with_share(live.screen_events(events, profiles), self.weights())
+        batch = Saved(screened, earliest=F.min(self.moment), latest=F.max(self.moment))
+        accepted = batch.rows.where(is_ok()).drop("status").withColumn("applied_to", F.lit(snapshot.version))
+
+        base, latest = snapshot, batch["latest"]
+        while (note := base.progress.get(name)) and note["revision"] == base.revision(RECOMMENDATIONS):
+            if note["latest"] < batch["earliest"]:
+                break
+            base, latest = snapshot.store.snapshot(note["upon"]), max(latest, note["latest"])
+
+        due, stale = accepted, live.stale_keys(accepted)
+        if base is not snapshot:
+            again = snapshot.read(APPLIED_EVENTS).where(F.col("applied_to") >= base.version)
+            reworked = again.groupBy(cache_key("user_a")).agg(F.lit(0), F.max("landed_at"))
+            due, stale = accepted.unionByName(again), stale.union(reworked)
+
+        lists = base.read(RECOMMENDATIONS)
+        additions = materialize(self.propagate(lists, due))
+        rows = {
+            RECOMMENDATIONS: live.accumulate_recommendations(lists, additions, changed_only=True),
+            PROFILES: live.bump_influence(profiles, accepted).where("events_applied > 0"),
+            STALE_KEYS: stale,
+            APPLIED_EVENTS: accepted,
+            REJECTED_EVENTS: batch.rows.where(~is_ok()),
+        }
+        note = {"latest": latest, "upon": base.version, "revision": snapshot.revision(RECOMMENDATIONS) + 1}
+        return Change(rows, onto={RECOMMENDATIONS: base}, progress={name: note})
 
 
 def run_live_updates(events: DataFrame, sink: Sink, weights: Callable[[], ArmWeights]) -> StreamingQuery:
     """Apply events one after another, in landing order, to the stored lists, scores and stale-key feed.
 
-    Where batches are cut makes no difference, provided that they follow the landing order. An event that is
-    delivered after a later one has been committed takes effect on delivery. `weights` is called for every batch.
+    `weights` is called for every batch. A batch's changes, rejects included, are one commit.
     """
+    updater = _Updater(weights, F.unix_micros("landed_at"), propagate_in_order)
 
-    def updates(batch: Batch, snapshot: Snapshot) -> dict[Table, DataFrame]:
-        lists = snapshot.read(RECOMMENDATIONS)
-        return _effects(batch.rows, snapshot, lambda accepted: propagate_in_order(lists, accepted, weights()))
+    def handle(batch: Batch) -> None:
+        batch.commit(sink.store, partial(updater.change, batch.stream_id, batch.rows))
 
-    return sink.fold(events, updates)
+    return sink.for_each_batch(events, handle)
 
 
 def run_daily_updates(events: DataFrame, sink: Sink, weights: Callable[[], ArmWeights]) -> StreamingQuery:
-    """Apply events a UTC day at a time, all of a day inheriting from the lists as that day began.
-
-    Each day is a commit of its own. The store remembers the version at which the latest day began, so a day may
-    also arrive spread over several micro-batches.
-    """
+    """Like `run_live_updates`, but each UTC day is a batch whose events inherit from the lists as it began."""
+    updater = _Updater(weights, live.landing_day(), live.propagate_by_day)
 
     def handle(batch: Batch) -> None:
-        marker, day_no = f"{batch.stream_id} day", F.unix_date(utc_date("landed_at"))
-
-        def apply_day(day: int, snapshot: Snapshot) -> Change:
-            open_day, version = snapshot.progress.get(marker, [None, None])
-            morning = sink.store.snapshot(version) if day == open_day else snapshot
-            lists = morning.read(RECOMMENDATIONS)
-            rows = _effects(
-                batch.rows.where(day_no == day),
-                snapshot,
-                lambda accepted: live.propagate_recommendations(lists, accepted, weights()),
-            )
-            is_latest = open_day is None or day >= open_day
-            return Change(add=rows, progress={marker: [day, morning.version]} if is_latest else {})
-
-        for day in batch.rows.agg(F.sort_array(F.collect_set(day_no))).first()[0]:
-            batch.commit(sink.store, partial(apply_day, day), step=day)
+        for day in live.landing_days(batch.rows):
+            of_day = batch.rows.where(live.landing_day() == day)
+            batch.commit(sink.store, partial(updater.change, batch.stream_id, of_day), step=day)
 
     return sink.for_each_batch(events, handle)
 
@@ -88,11 +97,11 @@ def run_influence_updates(events: DataFrame, sink: Sink) -> StreamingQuery:
 
     def updates(batch: Batch, snapshot: Snapshot) -> dict[Table, DataFrame]:
         profiles = snapshot.read(PROFILES)
-        accepted, rejected = _screen(batch.rows, profiles)
-        raised = live.bump_influence(profiles, accepted).where("events_applied > 0")
+        screened = materialize(live.screen_events(batch.rows, profiles))
+        raised = live.bump_influence(profiles, screened.where(is_ok())).where("events_applied > 0")
         total = F.sum("events_applied").alias("events_applied")
         counts = merged(snapshot.read(EVENT_COUNTS), raised.select("user_id", "events_applied"), ["user_id"], total)
-        return {PROFILES: raised, EVENT_COUNTS: counts, REJECTED_EVENTS: rejected}
+        return {PROFILES: raised, EVENT_COUNTS: counts, REJECTED_EVENTS: screened.where(~is_ok())}
 
     return sink.fold(events, updates)
 
@@ -107,7 +116,7 @@ def run_stale_key_feed(events: DataFrame, profiles: DataFrame, sink: Sink) -> St
     """Append the cache keys that each batch's accepted events make stale to a change feed."""
 
     def updates(batch: Batch, _: Snapshot) -> dict[Table, DataFrame]:
-        return {STALE_KEYS: live.stale_keys(live.screen_events(batch.rows, profiles).where(F.col("status") == OK))}
+        return {STALE_KEYS: live.stale_keys(live.screen_events(batch.rows, profiles).where(is_ok()))}
 
     return sink.fold(events, updates)
 
@@ -115,4 +124,6 @@ def run_stale_key_feed(events: DataFrame, profiles: DataFrame, sink: Sink) -> St
 def stale_key_totals(snapshot: Snapshot) -> DataFrame:
     """The change feed summed up per cache key."""
     feed = snapshot.read(STALE_KEYS).groupBy("cache_key")
-    return feed.agg(F.sum("invalidations").alias("invalidations"), F.max("last_invalidated_at").alias("last_invalidated_at"))
+    return feed.agg(
+        F.sum("invalidations").alias("invalidations"), F.max("last_invalidated_at").alias("last_invalidated_at")
+    )

@@ -89,7 +89,7 @@ class Sink:
         """Start a stream that commits, for each micro-batch, the rows that `updates` derives from it and the store."""
 
         def handle(batch: Batch) -> None:
-            batch.commit(self.store, lambda snapshot: Change(add=updates(batch, snapshot)))
+            batch.commit(self.store, lambda snapshot: Change(updates(batch, snapshot)))
 
         return self.for_each_batch(stream, handle, time, mode)
 

@@ -1,7 +1,7 @@
 """The tables of the serving store that more than one job uses."""
 
 from kithnet import schemas
-from kithnet.schemas import LONG, TEXT, TIME, columns
+from kithnet.schemas import DOUBLE, LONG, TEXT, TIME, columns
 from kithnet.sources.store import Table
 
 PROFILES = Table("users", schemas.SERVING_USERS, key=("user_id",))
@@ -9,6 +9,9 @@ RECOMMENDATIONS = Table("recommendations", schemas.SERVING_RECOMMENDATIONS, key=
 ENGAGEMENTS = Table("engagements", schemas.ENGAGEMENTS)
 INFLUENCE_SCORES = Table("influence_scores", schemas.INFLUENCE_SCORES)
 
-APPLIED_EVENTS = Table("applied_events", schemas.EDGE_EVENTS)
-REJECTED_EVENTS = Table("rejected_events", columns(event_id=TEXT, landed_at=TIME, user_a=LONG, user_b=LONG, status=TEXT))
+_EVENT = {field.name: field.dataType for field in schemas.EDGE_EVENTS}
+
+# `applied_to` is the version of the store on which the event's batch was worked out.
+APPLIED_EVENTS = Table("applied_events", columns(**_EVENT, share=DOUBLE, applied_to=LONG))
+REJECTED_EVENTS = Table("rejected_events", columns(**_EVENT, status=TEXT))
 STALE_KEYS = Table("stale_keys", columns(cache_key=TEXT, invalidations=LONG, last_invalidated_at=TIME))

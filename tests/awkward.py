@@ -42,10 +42,12 @@ TEXTS = [
 _IDS = ["1", "1", '"2"', "-5", "007", " 3", "4.0", "", '""', "n/a", "+6", "٣", str(2**63 - 1), str(2**63), "-"]
 _FIELDS = ["Ann", "", '""', '"a,b"', '"say ""hi"""', '""""', " x ", "a\\", '"a\\"', 'a"b', '"torn', '"a"b', "é" * 9_000]
 _TIMES = ["2025-06-01 10:00:00", '"2024-02-29 23:59:59"', "", "2025-02-29 10:00:00", "2025-06-01 24:00:00"]
-_TIMES += ["2025-06-01 23:59:60", "2025-6-1 10:00:00", "2025-06-01T10:00:00", "2025-06-01 10:00:00 ", "1500-03-01 00:00:00"]
+_TIMES += ["2025-06-01 23:59:60", "2025-6-1 10:00:00", "2025-06-01T10:00:00", "2025-06-01 10:00:00 "]
+_TIMES += ["1500-03-01 00:00:00"]
 _JSON_IDS = ["1", "2", "7", "-3", "999", '"8"', '"-9"', '" 8"', "1.0", "1e2", "null", "true", "[1]", '{"k": 1, "k": 2}']
 _JSON_IDS += [str(2**63 - 1), str(2**63), f'"{2**63}"', "07", "NaN"]
-_JSON_LABELS = ['"control"', '""', '" Click "', '"a\\"b\\u00e9"', f'"{"😀" * 50}"', f'"{"x" * 51}"', "9", "null", '["a"]']
+_JSON_LABELS = ['"control"', '""', '" Click "', '"a\\"b\\u00e9"', f'"{"😀" * 50}"', f'"{"x" * 51}"']
+_JSON_LABELS += ["9", "null", '["a"]']
 
 
 def _json_variants(body: str, key: str) -> list[str]:
@@ -53,7 +55,7 @@ def _json_variants(body: str, key: str) -> list[str]:
     whole = f"{{{body}}}"
     return [
         *(whole + tail for tail in ("", " ", " x", ",", "]", "}", whole, "," + whole)),
-        *(f"{{{body}, {extra}}}" for extra in (f'"{key}": 3', f'"{key}": null', '"_end": 1', f'"more": {{"{key}": 4}}')),
+        *(f"{{{body}, {more}}}" for more in (f'"{key}": 3', f'"{key}": null', '"_end": 1', f'"in": {{"{key}": 4}}')),
         f'{{"{key}": "bad", {body}}}',
         f"{{{body},}}",
         f"[{whole}]",
@@ -69,7 +71,7 @@ def _raw_lines() -> list[tuple]:
     users, posts = "user_id,name,username,email", "post_id,user_id,content,created_at"
     files = {
         ("users", "u1.csv"): [users, *(f"{i},A,b,c" for i in _IDS), "", users, "1,a,b", "1,a,b,c,", ",,,"],
-        ("users", "u2.csv"): [users, *(f"{40 + n},{text},{text}," for n, text in enumerate(_FIELDS)), *["7,a,b,c"] * 40],
+        ("users", "u2.csv"): [users, *(f"{n},{text},{text}," for n, text in enumerate(_FIELDS, 40)), *["7,a,b,c"] * 40],
         ("users", "u3.csv"): ['"torn,header', "60,a,b,c"],
         ("users", "u4.csv"): ["", "61,a,b,c"],
         ("connections", "c1.csv"): ["user_a,user_b", *(f"{i},1" for i in _IDS), "1,", "1", "1,2,3", " ", '"1,2'],
@@ -107,7 +109,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
         return None if draw.random() < 0.04 else moment + timedelta(microseconds=draw.choice([0, 0, 0, 1, -1]))
 
     def some_score() -> float | None:
-        return draw.choice([None, 0.0, -0.0, 0.5, 0.5, 0.00005, -0.00001, -1.25, 1e-7, 12345678.9, *[draw.random()] * 6])
+        special = [None, 0.0, -0.0, 0.5, 0.5, 0.00005, -0.00001, -1.25, 1e-7, 12345678.9]
+        return draw.choice(special + [draw.random()] * 6)
 
     arms = ["control"] * 6 + ["treatment"] * 6 + [None, "", "Control", "treatment ", "～", "😀"]
     shown = ["impression"] * 7 + ["click"] * 4 + ["dismiss", "Click", None]
@@ -119,13 +122,20 @@ def awkward_tables() -> dict[str, list[tuple]]:
     ]
     pairs = {(someone() or 0, draw.choice([*accounts, 998])) for _ in range(300)} | {(1, 1), (HUB, HUB), (2, HUB)}
     return {
-        "users": [(i, TEXTS[n % len(TEXTS)], draw.choice(TEXTS), draw.choice(TEXTS)) for n, i in enumerate(accounts[2:])],
+        "users": [
+            (i, TEXTS[n % len(TEXTS)], draw.choice(TEXTS), draw.choice(TEXTS)) for n, i in enumerate(accounts[2:])
+        ],
         "connections": _connections(draw),
         "posts": [(i, someone(), draw.choice(TEXTS), some_time(-40)) for i in post_ids] + [(70, 3, "soon", at(31))],
-        "post_interactions": interactions + interactions[::10] + [(1, 2, "like", at(-40)), (3, 2, "share", at(1, 0, 0, -1))],
+        "post_interactions": [
+            *interactions,
+            *interactions[::10],
+            (1, 2, "like", at(-40)),
+            (3, 2, "share", at(1, microseconds=-1)),
+        ],
         "engagements": [
-            (2 * n - 9, someone(), draw.choice([HUB, HUB, 1, 2, None]), draw.choice(arms), draw.choice(shown), some_time(28))
-            for n in range(500)
+            (key, someone(), draw.choice([HUB, HUB, 1, 2, None]), draw.choice(arms), draw.choice(shown), some_time(28))
+            for key in range(-9, 991, 2)
         ]
         + [(2_000, 1, 2, "only clicks", "click", at(29))],
         "edge_events": [
@@ -141,5 +151,10 @@ def awkward_tables() -> dict[str, list[tuple]]:
             (n, text, draw.choice([None, '{\n"w_recency": -1e-2,\n"w_activity": "0.3", "w_mutual": true}']))
             for n, text in enumerate(_json_variants('"w_mutual": 0.25, "w_influence": 0', "w_mutual"))
         ],
-        "weight_trials": [(4, 0.5, 0.3, 0.1, 0.1), (2**40, 1.0, 0.0, 0.0, 0.0), (9, 1.0, 0.0, 0.0, 0.0), (5, 0.1, -0.4, 0.2, 0.3)],
+        "weight_trials": [
+            (4, 0.5, 0.3, 0.1, 0.1),
+            (2**40, 1.0, 0.0, 0.0, 0.0),
+            (9, 1.0, 0.0, 0.0, 0.0),
+            (5, 0.1, -0.4, 0.2, 0.3),
+        ],
     }

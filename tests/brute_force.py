@@ -35,7 +35,7 @@ def distances(graph: Graph, start: int) -> dict[int, int]:
     return found
 
 
-def pagerank_step(links: list[tuple[int, int]], ranks: dict[int, float], share_dangling: bool = False) -> dict[int, float]:
+def pagerank_step(links: list[tuple], ranks: dict[int, float], share_dangling: bool = False) -> dict[int, float]:
     out_degree = Counter(a for a, _ in links)
     dangling = sum(rank for v, rank in ranks.items() if not out_degree[v]) if share_dangling else 0
     following = {v: (0.15 + 0.85 * dangling) / len(ranks) for v in ranks}

@@ -54,7 +54,9 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
         return repr([str(value) for value in row if not isinstance(value, float)]), repr(row)
 
     def same(a, b) -> bool:
-        return math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-14) if isinstance(a, float) and b is not None else a == b
+        if isinstance(a, float) and b is not None:
+            return math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-14)
+        return a == b
 
     actual = sorted(rows(actual) if isinstance(actual, DataFrame) else actual, key=order)
     numbers = {place for row in actual for place, value in enumerate(row) if isinstance(value, float)}

@@ -133,7 +133,7 @@ def test_heavy_hitters(outcome):
 @result_of(serving.score_quantiles)
 def test_score_quantiles(outcome):
     arms = defaultdict(list)
-    for score, user in sorted((score, user) for user, _, score in outcome["serving_recommendations"] if score is not None):
+    for score, user in sorted((row[2], row[0]) for row in outcome["serving_recommendations"] if row[2] is not None):
         arms["treatment" if user % 2 else "control"].append(score)
     expected = [(arm, percentile, len(arms[arm])) for arm in arms for percentile in (1, 25, 50, 75, 90, 99)]
     assert_same_rows([row[:3] for row in outcome.rows], expected)
@@ -153,7 +153,8 @@ def test_learned_weights_beat_the_defaults(outcome):
 def test_link_prediction(outcome):
     made = {event[2:] for event in outcome["edge_events"]}
     candidates = [row[:2] for row in outcome.of_sql(recommendations.MUTUAL_COUNTS_SQL).rows]
-    assert_same_rows([row[:4] for row in outcome.rows], [(*pair, pair in made, held_out(pair[0])) for pair in candidates])
+    expected = [(*pair, pair in made, held_out(pair[0])) for pair in candidates]
+    assert_same_rows([row[:4] for row in outcome.rows], expected)
     assert_predictive([row[2:] for row in outcome.rows], factor=1.5)
 
 
@@ -163,8 +164,9 @@ def test_click_prediction(outcome):
     for _, user, other, _, kind, time in dated:
         if kind == "click":
             clicks[user, other].append(time)
+    window = timedelta(minutes=30)
     expected = [
-        (key, any(time <= c <= time + timedelta(minutes=30) for c in clicks[user, other]), time >= learning.CLICK_TEST_FROM)
+        (key, any(time <= click <= time + window for click in clicks[user, other]), time >= learning.CLICK_TEST_FROM)
         for key, user, other, _, kind, time in dated
         if kind == "impression"
     ]

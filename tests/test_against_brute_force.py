@@ -74,7 +74,7 @@ def test_live_updates(outcome, daily):
 
 @result_of(live.refresh_beside_live_stream)
 def test_no_event_is_lost_or_repeated_beside_refreshes(outcome):
-    served = {row[0] for row in outcome["serving_users"]} | set(plain.neighbours(outcome["connections"], self_loops=True))
+    served = {row[0] for row in outcome["serving_users"]}.union(*plain.edges(outcome["connections"]))
     delivered = Counter(event[3] for event in outcome["edge_events"])
     handled = [(user, sent, applied + rejected, sound) for user, _, _, sent, applied, rejected, sound in outcome.rows]
     assert_same_rows(handled, [(user, delivered[user], delivered[user], True) for user in served])

@@ -58,7 +58,8 @@ def test_jaccard_lists_stay_within_scopes(spark):
     connections = fans_of_many_hubs()
     graph = plain.neighbours(connections)
     scopes = spark.range(150).selectExpr("id AS user_id", "id % 2 AS scope")
-    lists = similarity.recommend_jaccard(undirected(spark, connections), 3, pad_zeros=False, scopes=scopes, hub_degree=9)
+    edges = undirected(spark, connections)
+    lists = similarity.recommend_jaccard(edges, k=3, pad_zeros=False, scopes=scopes, hub_degree=9)
     best = {user: plain.most_similar(graph, user, (v for v in graph if v % 2 == user % 2), 3) for user in graph}
     assert_same_rows(lists, [(user, *entry) for user in graph for entry in best[user] if entry[2] > 0])
 
@@ -115,6 +116,7 @@ def test_clustering_from_a_sample_of_corners(spark):
     graph = plain.neighbours(connections)
     closed = {v: sum(len(graph[v] & graph[w]) for w in graph[v]) / 2 for v in graph}
     mean = sum(2 * closed[v] / (len(graph[v]) * (len(graph[v]) - 1)) for v in graph if closed[v]) / len(graph)
-    [(_, _, count, coefficient)] = rows(triangles.estimate_clustering(undirected(spark, connections), sample_size=10_000))
+    estimate = triangles.estimate_clustering(undirected(spark, connections), sample_size=10_000)
+    [(_, _, count, coefficient)] = rows(estimate)
     assert count != sum(closed.values()) / 3
     assert count == pytest.approx(sum(closed.values()) / 3, rel=0.1) and coefficient == pytest.approx(mean, abs=0.01)

@@ -118,7 +118,8 @@ def test_a_repeated_delivery_of_connection_requests_adds_nothing(spark, workspac
 
 def test_the_engagement_log_is_created_extended_and_reported(workspace, tmp_path, capsys):
     def requests(name: str, *entries: tuple[str, str]) -> Path:
-        bodies = ({"user_id": 2, "recommended_user_id": 1, "experiment_variant": a, "interaction_type": t} for a, t in entries)
+        ids = {"user_id": 2, "recommended_user_id": 1}
+        bodies = ({**ids, "experiment_variant": arm, "interaction_type": kind} for arm, kind in entries)
         return write(tmp_path / name, "\n".join([*map(json.dumps, bodies), "[]"]))
 
     run(workspace, "log-engagements", requests("a", *[("control", "impression")] * 32, ("control", "click")), 1)
@@ -142,7 +143,8 @@ def test_the_report_says_when_the_log_is_missing_or_empty(spark, tmp_path):
 def test_a_csv_load_quarantines_bad_lines_with_their_text(spark, workspace, tmp_path):
     # Made-up users, one of them on a torn line.
     run(workspace, "load-csv", "users", write(tmp_path / "in.csv", 'header\n1,Old,a,\n2,"Torn\n1,"New, Name",a,\n'))
-    table, quarantine = (spark.read.parquet(workspace.output_path(f"loaded_users/{n}")) for n in ("table", "quarantine"))
+    folder = workspace.output_path("loaded_users")
+    table, quarantine = spark.read.parquet(f"{folder}/table"), spark.read.parquet(f"{folder}/quarantine")
     assert rows(table.select(*schemas.USERS.names)) == [(1, "New, Name", "a", None)]
     assert_same_rows(quarantine.select("line", "status"), [("1,Old,a,", "superseded"), ('2,"Torn', "malformed")])
 

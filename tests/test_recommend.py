@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, frame, rows
 ACCOUNTS, JUNCTIONS = 70, 4
 
 # With all scores tied, and with paths counting against a candidate, the bounds are at their loosest.
-TRIALS = {1: Weights(), 2: Weights(1.0, 0.0, 0.0, 0.0), 3: Weights(-0.5, 0.1, 0.01, 0.3), 4: Weights(0.0, 0.0, 0.0, 0.0)}
+TRIALS = {1: Weights(), 2: Weights(1, 0, 0, 0), 3: Weights(-0.5, 0.1, 0.01, 0.3), 4: Weights(0, 0, 0, 0)}
 
 
 @pytest.fixture(scope="module")
@@ -33,9 +33,9 @@ def listed_and_searched(spark) -> tuple[Candidates, Candidates]:
     return listed, searched
 
 
-@pytest.mark.parametrize("weighting", [lambda: per_arm(ArmWeights()), lambda: per_trial(TRIALS)], ids=["arms", "trials"])
-def test_best_candidates(listed_and_searched, weighting):
-    listed, searched = (candidates.best(weighting(), k=2) for candidates in listed_and_searched)
+@pytest.mark.parametrize(("weighting", "weights"), [(per_arm, ArmWeights()), (per_trial, TRIALS)])
+def test_best_candidates(listed_and_searched, weighting, weights):
+    listed, searched = (candidates.best(weighting(weights), k=2) for candidates in listed_and_searched)
     assert_same_rows(searched.select(*listed.columns), rows(listed))
 
 

@@ -12,7 +12,7 @@ from kithnet.session import side_by_side
 from kithnet.sources.store import MAX_PARTS, Change, Store, Table
 from tests.support import assert_same_rows, frame, rows
 
-BALANCES = Table("balances", columns(name=TEXT, amount=LONG), key=("name",))
+BALANCES = Table("balances", columns(name=TEXT, amount=LONG), key=("name",), nullable_key=True)
 NOTES = Table("notes", columns(note=TEXT))
 
 
@@ -26,7 +26,7 @@ def put(store: Store, *balances: tuple) -> None:
 
 
 def raise_all(snapshot) -> Change:
-    return Change(add={BALANCES: snapshot.read(BALANCES).withColumn("amount", F.col("amount") + 1)})
+    return Change({BALANCES: snapshot.read(BALANCES).withColumn("amount", F.col("amount") + 1)})
 
 
 def test_a_table_never_written_is_empty(store):
@@ -55,7 +55,9 @@ def test_a_failed_write_changes_no_table(store):
     assert rows(store.read(BALANCES)) == [("a", 1)] and rows(store.read(NOTES)) == []
 
 
-@pytest.mark.parametrize(("rival_table", "rival_row", "plans", "amount"), [(BALANCES, ("a", 10), 2, 11), (NOTES, ("x",), 1, 2)])
+@pytest.mark.parametrize(
+    ("rival_table", "rival_row", "plans", "amount"), [(BALANCES, ("a", 10), 2, 11), (NOTES, ("x",), 1, 2)]
+)
 def test_a_change_is_planned_again_only_if_what_it_read_has_changed(store, rival_table, rival_row, plans, amount):
     put(store, ("a", 1))
     seen = []

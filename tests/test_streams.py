@@ -3,7 +3,8 @@
 import os
 import random
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -38,11 +39,15 @@ class CrashingStore(Store):
 
 @dataclass(frozen=True)
 class Interrupted:
-    """A query that feeds a table to a stream in three deliveries, with a crash after the first."""
+    """A query that feeds a table to a stream in three deliveries, with a crash after the first.
+
+    `run` is called with the stream, then the tables named in `static`, then the sink.
+    """
 
     table: str
-    start: Callable[[DataFrame, Dataset, Sink], StreamingQuery]
+    run: Callable[..., StreamingQuery]
     result: Table | Callable[[Snapshot], DataFrame]
+    static: tuple[str, ...] = ()
     in_order: bool = False
 
     def __call__(self, spark: SparkSession, folder: str) -> DataFrame:
@@ -55,98 +60,71 @@ class Interrupted:
         else:
             random.Random(3).shuffle(values)
         stream = spark.readStream.schema(schema).parquet(f"{home}/inbox")
+        start, sink = partial(self.run, stream, *(data[name] for name in self.static)), Sink(store, f"{home}/progress")
         half = len(values) // 2
         for number, delivery in enumerate([values[:half], values[half:-3], values[-3:]]):
             pq.write_table(arrow_table(schema, delivery), home / f"inbox/{number}.parquet")
             if number == 0 and delivery:
                 with pytest.raises(StreamingQueryException, match="power cut"):
-                    self.start(stream, data, Sink(CrashingStore(spark, store.path), f"{home}/progress")).awaitTermination()
+                    start(replace(sink, store=CrashingStore(spark, store.path))).awaitTermination()
             elif delivery:
-                self.start(stream, data, Sink(store, f"{home}/progress")).awaitTermination()
+                start(sink).awaitTermination()
         return store.read(self.result) if isinstance(self.result, Table) else self.result(store.snapshot())
 
 
-STREAMS = {
-    "hourly_ctr": (
-        Interrupted("engagements", lambda s, _, sink: activity.run_hourly_ctr(s, sink), activity.HOURLY_CTR),
-        experiment.HOURLY_CTR_SQL,
-    ),
-    "click_attribution": (
-        Interrupted("engagements", lambda s, _, sink: activity.run_click_attribution(s, sink), activity.ATTRIBUTED_CLICKS),
+def on_events(run: Callable[..., StreamingQuery], result, *static: str) -> Interrupted:
+    return Interrupted("edge_events", run, result, static)
+
+
+STREAMS = [
+    (Interrupted("engagements", activity.run_hourly_ctr, activity.HOURLY_CTR), experiment.HOURLY_CTR_SQL),
+    (
+        Interrupted("engagements", activity.run_click_attribution, activity.ATTRIBUTED_CLICKS),
         experiment.ATTRIBUTED_CLICKS_SQL,
     ),
-    "sessions": (
-        Interrupted("engagements", lambda s, _, sink: activity.run_sessions(s, sink), activity.sessions),
-        experiment.SESSIONS_SQL,
-    ),
-    "trending_posts": (
-        Interrupted("post_interactions", lambda s, _, sink: activity.run_trending_posts(s, sink), activity.TRENDING_POSTS),
+    (Interrupted("engagements", activity.run_sessions, activity.sessions), experiment.SESSIONS_SQL),
+    (
+        Interrupted("post_interactions", activity.run_trending_posts, activity.TRENDING_POSTS),
         posts.TRENDING_WINDOWS_SQL,
     ),
-    "influence": (
-        Interrupted("edge_events", lambda s, _, sink: live.run_influence_updates(s, sink), live.live_profiles),
-        specified.LIVE_INFLUENCE_SQL,
-    ),
-    "stale_keys": (
-        Interrupted(
-            "edge_events",
-            lambda s, data, sink: live.run_stale_key_feed(s, data["serving_users"], sink),
-            live.stale_key_totals,
-        ),
-        specified.STALE_KEYS_SQL,
-    ),
-    "influence_trend": (
-        Interrupted(
-            "edge_events",
-            lambda s, data, sink: edges.run_influence_trend(s, data["serving_users"], sink),
-            edges.INFLUENCE_TREND,
-        ),
-        specified.INFLUENCE_TREND_SQL,
-    ),
-    "first_edges": (
-        Interrupted(
-            "edge_events", lambda s, data, sink: edges.run_first_edges(s, data["connections"], sink), edges.FIRST_EDGES
-        ),
-        specified.FIRST_EDGES_SQL,
-    ),
-    "connection_counts": (
-        Interrupted(
-            "edge_events",
-            lambda s, data, sink: edges.run_connection_counts(s, data["users"], data["connections"], sink),
-            edges.CONNECTION_COUNTS,
-        ),
+    (on_events(live.run_influence_updates, live.live_profiles), specified.LIVE_INFLUENCE_SQL),
+    (on_events(live.run_stale_key_feed, live.stale_key_totals, "serving_users"), specified.STALE_KEYS_SQL),
+    (on_events(edges.run_influence_trend, edges.INFLUENCE_TREND, "serving_users"), specified.INFLUENCE_TREND_SQL),
+    (on_events(edges.run_first_edges, edges.FIRST_EDGES, "connections"), specified.FIRST_EDGES_SQL),
+    (
+        on_events(edges.run_connection_counts, edges.CONNECTION_COUNTS, "users", "connections"),
         specified.CONNECTION_COUNTS_SQL,
     ),
-    "closure_tagging": (
-        Interrupted(
-            "edge_events",
-            lambda s, data, sink: edges.run_closure_tagging(s, data["connections"], data["serving_recommendations"], sink),
-            edges.TAGGED_EVENTS,
-        ),
+    (
+        on_events(edges.run_closure_tagging, edges.TAGGED_EVENTS, "connections", "serving_recommendations"),
         specified.TAGGED_EVENTS_SQL,
     ),
-}
+]
 
 on_awkward_tables = pytest.mark.parametrize("outcome", ["awkward"], indirect=True)
 
 
 @on_awkward_tables
-@pytest.mark.parametrize(("query", "statement"), STREAMS.values(), ids=STREAMS)
+@pytest.mark.parametrize(("query", "statement"), STREAMS, ids=[stream.run.__name__ for stream, _ in STREAMS])
 def test_late_rows_and_restarts_do_not_change_a_stream(outcome, statement):
     assert_same_rows(outcome.rows, outcome.of_sql(statement).rows)
 
 
 def updating(run: Callable, in_order: bool) -> Interrupted:
-    return Interrupted("edge_events", lambda s, _, sink: run(s, sink, ArmWeights), tables.RECOMMENDATIONS, in_order)
+    return Interrupted("edge_events", partial(run, weights=ArmWeights), tables.RECOMMENDATIONS, in_order=in_order)
 
 
 @on_awkward_tables
 @pytest.mark.parametrize(
     ("query", "daily"),
-    [(updating(live.run_live_updates, True), False), (updating(live.run_daily_updates, True), True)],
-    ids=["one_by_one", "daily"],
+    [
+        pytest.param(updating(live.run_live_updates, in_order=True), False, id="one_by_one"),
+        pytest.param(updating(live.run_live_updates, in_order=False), False, id="one_by_one_shuffled"),
+        pytest.param(updating(live.run_daily_updates, in_order=True), True, id="daily"),
+        pytest.param(updating(live.run_daily_updates, in_order=False), True, id="daily_shuffled"),
+    ],
 )
-def test_batch_boundaries_and_restarts_do_not_change_live_updates(outcome, daily):
+def test_late_events_and_restarts_do_not_change_live_updates(outcome, daily):
     known = {row[0] for row in outcome["serving_users"]}
     expected = brute_force.live_updates(outcome["serving_recommendations"], outcome["edge_events"], known, daily)
     assert_same_rows(outcome.rows, expected)
@@ -159,7 +137,8 @@ def test_event_files_update_all_serving_tables_with_the_weights_of_the_moment(sp
         os.utime(file, (at(30, hour).timestamp(),) * 2)
 
     store = workspace.store()
-    profiles = frame(spark, schemas.SERVING_USERS, [(1, "", "", 0.9), (2, "", "", 0.8), (3, "", "", 0.5), (4, "", "", None)])
+    scores = {1: 0.9, 2: 0.8, 3: 0.5, 4: None}
+    profiles = frame(spark, schemas.SERVING_USERS, [(user, "", "", score) for user, score in scores.items()])
     lists = frame(spark, schemas.SERVING_RECOMMENDATIONS, [(1, 2, 85.0), (1, 3, 40.0)])
     store.add({tables.PROFILES: profiles, tables.RECOMMENDATIONS: lists})
     land("z", 1, '{"user_a": 3, "user_b": 1}')
@@ -169,8 +148,10 @@ def test_event_files_update_all_serving_tables_with_the_weights_of_the_moment(sp
     land("w", 4, '{"user_a": 3, "us')
     start_live_updates(workspace).awaitTermination()
     assert_same_rows(store.read(tables.RECOMMENDATIONS).where("user_id > 1"), [(3, 2, 34.0), (4, 2, 17.0)])
-    assert_same_rows(store.read(tables.STALE_KEYS), [("recs:1", 1, at(30, 1)), ("recs:3", 2, at(30, 2)), ("recs:4", 1, at(30, 2))])
-    assert_same_rows(store.read(tables.REJECTED_EVENTS).select("event_id", "status"), [("x", "unknown_user"), ("w", "null_id")])
+    stale = [("recs:1", 1, at(30, 1)), ("recs:3", 2, at(30, 2)), ("recs:4", 1, at(30, 2))]
+    assert_same_rows(store.read(tables.STALE_KEYS), stale)
+    rejected = store.read(tables.REJECTED_EVENTS).select("event_id", "status")
+    assert_same_rows(rejected, [("x", "unknown_user"), ("w", "null_id")])
     assert store.snapshot().version == 2
 
     land("empty", 5, "")
@@ -182,3 +163,8 @@ def test_event_files_update_all_serving_tables_with_the_weights_of_the_moment(sp
     start_live_updates(workspace).awaitTermination()
     assert_same_rows(store.read(tables.RECOMMENDATIONS).where("user_id > 1"), [(3, 2, 51.0), (4, 2, 17.0)])
     assert_same_rows(store.read(tables.PROFILES).drop("name", "username"), [(1, 0.94), (2, 0.8), (3, 0.52), (4, None)])
+
+    store.add({tables.RECOMMENDATIONS: frame(spark, schemas.SERVING_RECOMMENDATIONS, [(3, 2, 10.0)])})
+    land("before_the_load", 0, '{"user_a": 4, "user_b": 3}')
+    start_live_updates(workspace).awaitTermination()
+    assert_same_rows(store.read(tables.RECOMMENDATIONS).where("user_id > 1"), [(3, 2, 10.0), (4, 2, 22.0)])

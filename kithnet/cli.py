@@ -15,6 +15,7 @@ from kithnet.plans import ingest, loading, scoring, service, tuning
 from kithnet.plans.refresh import refresh, release
 from kithnet.plans.reports import report_experiment
 from kithnet.session import build_session
+from kithnet.sources.database import URL_SETTING, Database
 from kithnet.sources.files import write_snapshot
 from kithnet.sources.lines import read_lines
 from kithnet.weights import random_trials
@@ -121,6 +122,12 @@ def _cache(workspace: Workspace, _: Namespace) -> None:
     loading.export_cache(workspace.store().read(tables.RECOMMENDATIONS), workspace.output_path(CACHE))
 
 
+@_command("database")
+def _database(workspace: Workspace, _: Namespace) -> None:
+    """Upsert the serving tables into the SQL database that spark.kithnet.jdbcUrl names."""
+    loading.publish_to_database(workspace.store().snapshot(), Database(workspace.spark.conf.get(URL_SETTING)))
+
+
 @_command("purge")
 def _purge(workspace: Workspace, _: Namespace) -> None:
     """Delete stored self-pairs, closed accounts and pairs that are connected by now."""

@@ -4,13 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithnet.graph.edges import Links, degrees, linked, transition_weights
-from kithnet.sources.scratch import ITERATIONS_PER_SAVE, Saved, iterate, materialize
+from kithnet.sources.scratch import Saved, iterate, materialize
 
 DAMPING = 0.85
 
 # The number of iterations behind every published score.
 PUBLISHED_ITERATIONS = 5
 
+# After so many iterations, rank that circles in a ring of two, three or six accounts is back where it was.
+RING_PERIOD = 6
+EXTRAPOLATE_AFTER = 3 * RING_PERIOD
+
 
 class NotConverged(RuntimeError):
     """The iteration limit was reached before the ranks settled."""
@@ -18,7 +22,7 @@ class NotConverged(RuntimeError):
 
 def _start(links: Links) -> Saved:
     accounts = degrees(links.edges).select("user_id", "out_degree")
-    return Saved(accounts, dangling=F.count_if(F.col("out_degree") == 0))
+    return Saved(accounts, total=F.count("user_id"), dangling=F.count_if(F.col("out_degree") == 0))
 
 
 def _advance(links: Links, ranks: DataFrame, accounts: DataFrame, restart: float, damping: float) -> DataFrame:
@@ -37,7 +41,7 @@ def _remembering(ranks: DataFrame) -> DataFrame:
 
 
 def _change() -> Column:
-    return F.abs(F.col("rank") - F.col("previous"))
+    return F.col("rank") - F.col("previous")
 
 
 def pagerank(edges: DataFrame, max_iter: int = 10, damping: float = DAMPING) -> DataFrame:
@@ -68,7 +72,7 @@ def pagerank_undirected(
         state, ranks = accounts, accounts.rows.withColumn("rank", F.lit(1 / size))
         for _ in range(max_iter):
             ranks = _advance(links, ranks, _remembering(ranks), (1 - damping) / size, damping)
-            state = state.then(ranks, change=F.sum(_change()))
+            state = state.then(ranks, change=F.sum(F.abs(_change())))
             ranks = state.rows
             if (state["change"] or 0) < size * tol:
                 return ranks.select("user_id", F.col("rank").alias("score"))
@@ -80,28 +84,31 @@ def pagerank_converged(
 ) -> DataFrame:
     """Directed `pagerank` that sums to 1, with the rank of accounts without out-edges shared among all.
 
-    Sharing that rank only scales the restart term, so the answer is the normalised solution for any
-    constant term b. If no rank moves by more than e * b in an iteration, every rank is within a factor
+    Sharing that rank only scales the restart term, so the answer is the normalised solution for any constant
+    term b. If the ranks' changes in one iteration all lie within e * b of each other, every rank is within a factor
     1 +- e of that solution, which is the stopping test. Between saves, b is set to what keeps the total.
+
+    The error in closed rings shrinks by just the damping factor each time. Once little else is left, it is
+    cancelled in one step (power extrapolation; Haveliwala et al., 2003).
     """
-    allowed = relative_error / (2 + relative_error)
+    dangling = F.sum(F.when(F.col("out_degree") == 0, F.col("rank")).otherwise(0.0))
+    measures = {"lowest": F.min(_change()), "highest": F.max(_change()), "total": F.sum("rank"), "dangling": dangling}
     with linked(edges) as links:
         accounts = _start(links)
-        ranks = accounts.rows.withColumn("rank", F.lit(1.0))
-        total, dangling, state = accounts.count, accounts["dangling"], None
-        for _ in range(0, max_iter, ITERATIONS_PER_SAVE):
-            restart = ((1 - damping) * total + damping * dangling) / max(accounts.count, 1)
-            for _ in range(ITERATIONS_PER_SAVE - 1):
+        state, ranks = accounts, accounts.rows.withColumn("rank", F.lit(1.0))
+        for done in range(RING_PERIOD, max_iter + 1, RING_PERIOD):
+            restart = ((1 - damping) * state["total"] + damping * state["dangling"]) / max(accounts.count, 1)
+            earlier = ranks
+            for _ in range(RING_PERIOD - 1):
                 ranks = _advance(links, ranks, accounts.rows, restart, damping)
-            state = (state.then if state else Saved)(
-                _advance(links, ranks, _remembering(ranks), restart, damping),
-                change=F.max(_change()),
-                total=F.sum("rank"),
-                dangling=F.sum(F.when(F.col("out_degree") == 0, F.col("rank")).otherwise(0.0)),
-            )
-            ranks, total, dangling = state.rows, state["total"], state["dangling"]
-            if not state.count or state["change"] <= allowed * restart:
-                return ranks.select("user_id", (F.col("rank") / (total or 1.0)).alias("pagerank"))
+            state = Saved(_advance(links, ranks, _remembering(ranks), restart, damping), **measures)
+            ranks = state.rows
+            if not state.count or state["highest"] - state["lowest"] <= relative_error * (restart - state["highest"]):
+                return ranks.select("user_id", (F.col("rank") / (state["total"] or 1.0)).alias("pagerank"))
+            if done == EXTRAPOLATE_AFTER:
+                left = damping**RING_PERIOD
+                both = ranks.select("user_id", "rank").join(_remembering(earlier), "user_id")
+                ranks = materialize(both.withColumn("rank", (F.col("rank") - left * F.col("previous")) / (1 - left)))
     raise NotConverged(f"PageRank did not converge in {max_iter} iterations")
 
 

@@ -6,7 +6,8 @@ degrees a and b that share c hubs score c / (a + b - c), so among a hub's neighb
 can matter, and a bound says when to stop looking.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,10 @@ def _scored(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("jaccard", _jaccard(F.col("shared"), F.col("degree_sum")))
 
 
+def _counting_pairs(circles: DataFrame) -> Saved:
+    return Saved(circles, pairs=F.expr("sum(pow(size(members), 2)) / 2"))
+
+
 @dataclass(frozen=True)
 class _Neighbourhoods:
     """A graph with its hubs set apart.
@@ -44,7 +49,9 @@ class _Neighbourhoods:
     circles: Saved
 
     @classmethod
-    def of(cls, edges: DataFrame, hub_degree: int, scopes: DataFrame | None = None, min_degree: int = 1):
+    def of(
+        cls, edges: DataFrame, hub_degree: int, scopes: DataFrame | None = None, min_degree: int = 1
+    ) -> "_Neighbourhoods":
         hot, sizes = HotKeys.of(edges, "src"), neighbour_counts(edges)
         hubs = sizes.where(F.col("degree") > hub_degree).toDF("src", "hub_degree")
         hub_edges = Saved(hot.join(edges, hubs, "src").selectExpr("dst AS user_id", "src AS hub", "hub_degree"))
@@ -62,7 +69,12 @@ class _Neighbourhoods:
             .agg(F.expr("sort_array(collect_list(struct(hubs, user_id, degree))) AS members"))
             .where("size(members) > 1")
         )
-        return cls(accounts, hub_edges, Saved(circles, pairs=F.expr("sum(pow(size(members), 2)) / 2")))
+        return cls(accounts, hub_edges, _counting_pairs(circles))
+
+    def around(self, user_ids: Sequence[int]) -> "_Neighbourhoods":
+        """Keep only the circles that hold one of the given accounts."""
+        relevant = F.exists("members", lambda member: member["user_id"].isin(list(user_ids)))
+        return replace(self, circles=_counting_pairs(self.circles.rows.where(relevant)))
 
     def close_pairs(self, at_least: float = 0.0) -> DataFrame:
         """Each pair with an ordinary neighbour in common, once: `src`, `dst`, `shared` and `degree_sum`.
@@ -128,23 +140,25 @@ def _offers(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     return _scored(exclude_connected(pairs, edges)).selectExpr(*PAIR, "jaccard AS merit")
 
 
-def _add_hub_only_candidates(graph: _Neighbourhoods, edges: DataFrame, best: DataFrame, k: int) -> DataFrame:
+def _add_hub_only_candidates(
+    graph: _Neighbourhoods, edges: DataFrame, best: DataFrame, wanted: Column, k: int
+) -> DataFrame:
     """Let each follower of a hub read that hub's lists: one per tier of `left`, in order of degree and id."""
     followers = graph.hub_followers().withColumn("list", F.struct("hub", "scope", tier("left").alias("tier")))
     placed = numbered(followers, ["list"], ["degree", "user_id"], "place")
     entries = materialize(_as_end(placed, "dst", "list", "place"))
     lists = entries.where("place = 1").groupBy("list.hub", "list.scope").agg(F.collect_list("list").alias("lists"))
-    readers = _as_end(lookup(followers, lists, ["hub", "scope"]), "src", "explode(lists) AS list")
+    readers = _as_end(lookup(followers, lists, ["hub", "scope"]), "src", "explode(lists) AS list").where(wanted)
     bound = _jaccard(F.least("src_left", "list.tier"), F.col("src_degree") + F.col("dst_degree"))
     return improve_from_lists(
         best, ["src"], k, readers, entries, bound, lambda meetings: _offers(graph.hub_only_pairs(meetings), edges)
     )
 
 
-def _zero_padding(accounts: DataFrame, edges: DataFrame, best: DataFrame, k: int) -> DataFrame:
+def _zero_padding(accounts: DataFrame, edges: DataFrame, best: DataFrame, wanted: Column, k: int) -> DataFrame:
     """The rows that fill short lists up to k with the lowest ids that have nothing in common with the user."""
-    filled = best.groupBy(F.col("src").alias("user_id")).count()
-    short = accounts.join(filled, "user_id", "left").selectExpr("user_id", "int(zeroifnull(count)) AS filled")
+    lengths = accounts.selectExpr("user_id AS src").where(wanted).join(best.groupBy("src").count(), "src", "left")
+    short = lengths.selectExpr("src AS user_id", "int(zeroifnull(count)) AS filled")
     short = materialize(short.where(F.col("filled") < k))
     taken = edges.where("src != dst").union(best.select(*PAIR)).toDF("user_id", "dst")
     seen = lookup(taken, short, "user_id", "left_semi").union(short.select("user_id", "user_id"))
@@ -156,12 +170,13 @@ def _zero_padding(accounts: DataFrame, edges: DataFrame, best: DataFrame, k: int
 
 def recommend_jaccard(
     edges: DataFrame,
+    user_ids: Sequence[int] | None = None,
     k: int = 10,
     pad_zeros: bool = True,
     scopes: DataFrame | None = None,
     hub_degree: int = HUB_DEGREE,
 ) -> DataFrame:
-    """Each account's k most similar non-neighbours; the lower id wins a tie.
+    """The k most similar non-neighbours of some accounts, or of all. The lower id wins a tie.
 
     With `pad_zeros`, accounts that share no neighbour qualify too, at a score of 0. With `scopes`, a table of
     `user_id` and `scope`, only accounts of the same scope are paired, though all neighbours count.
@@ -170,17 +185,22 @@ def recommend_jaccard(
         raise ValueError("lists within scopes can't be padded")
     edges = materialize(edges)
     graph = _Neighbourhoods.of(edges, hub_degree, scopes)
-    lists = best_by_merit(_offers(graph.close_pairs(), edges).select(both_ways(*PAIR), "merit"), ["src"], k)
-    lists = _add_hub_only_candidates(graph, edges, lists, k) if graph.hub_edges.count else materialize(lists)
+    wanted = F.lit(True)
+    if user_ids is not None:
+        graph, wanted = graph.around(user_ids), F.col("src").isin(list(user_ids))
+    offers = _offers(graph.close_pairs(), edges).select(both_ways(*PAIR), "merit")
+    lists = materialize(best_by_merit(offers.where(wanted), ["src"], k))
+    if graph.hub_edges.count:
+        lists = _add_hub_only_candidates(graph, edges, lists, wanted, k)
     if pad_zeros:
-        lists = lists.unionByName(_zero_padding(graph.accounts, edges, lists, k))
+        lists = lists.unionByName(_zero_padding(graph.accounts, edges, lists, wanted, k))
     return lists.selectExpr("src AS user_id", "list_position", "dst AS recommended_user_id", "merit AS jaccard")
 
 
 def recommend_within_communities(edges: DataFrame, communities: DataFrame, k: int = 10) -> DataFrame:
     """Each account's k most similar non-neighbours in its own community, or one row at position 0 if none."""
     members = materialize(communities.select("user_id", "community_id"))
-    lists = recommend_jaccard(edges, k, pad_zeros=False, scopes=members.toDF("user_id", "scope"))
+    lists = recommend_jaccard(edges, k=k, pad_zeros=False, scopes=members.toDF("user_id", "scope"))
     return members.join(lists, "user_id", "left").selectExpr(
         "user_id", "zeroifnull(list_position) AS list_position", "community_id", "recommended_user_id", "jaccard"
     )

@@ -11,7 +11,7 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,11 +52,14 @@ def _settle_wave(pending: DataFrame, events: DataFrame, ledger: DataFrame, n: in
     return Saved(outcomes, waiting=F.expr("count_if(NOT settled)"))
 
 
-def _replayer(n: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """A task that walks a timeline of known additions and of events, and yields what the events add."""
+def _replayer(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that walks a timeline of known additions and of events, and yields what the events add.
+
+    A null score is held as NaN, which no addition changes and which is never ranked.
+    """
     precision = 10.0**INHERITANCE_DECIMALS
 
-    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores, rankings = {}, defaultdict(list)
 
         def add(user: int, item: int, amount: float) -> None:
@@ -69,15 +72,15 @@ def _replayer(n: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFram
 
         for batch in batches:
             added = []
-            for turn, user, other, value, is_event in batch.itertuples(index=False):
+            for turn, user, other, value, is_event in zip(*batch.to_pydict().values(), strict=True):
                 if not is_event:
-                    add(user, other, value)
+                    add(user, other, math.nan if value is None else value)
                     continue
                 for item, score in [(item, scores[other, item]) for _, item in rankings[other][:n] if item != user]:
                     add(user, item, score * value)
                     added.append((turn, user, item, score * value))
             if added:
-                yield pd.DataFrame(added)
+                yield pa.record_batch(list(zip(*added, strict=True)), names=batch.schema.names[:4])
 
     return replay
 
@@ -124,7 +127,7 @@ def propagate_in_order(
         thin = waiting and min(waiting, wave.count - waiting) < min_wave
         if thin and (timeline := _bounded_timeline(pending, ledger)):
             in_order = timeline.rows.coalesce(1).sortWithinPartitions("turn")
-            ledger = ledger.union(materialize(in_order.mapInPandas(_replayer(n), ledger.schema)))
+            ledger = ledger.union(materialize(in_order.mapInArrow(_replayer(n), ledger.schema)))
             pending, waiting = pending.where(F.col("turn") > timeline["last_turn"]), waiting - timeline["events"]
         waves += 1
         if waves % ITERATIONS_PER_SAVE == 0:

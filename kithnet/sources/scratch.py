@@ -20,7 +20,7 @@ from kithnet.sources.filesystem import TemporaryFolder
 # So many iterations of a loop run as one plan before their result is written down.
 ITERATIONS_PER_SAVE = 5
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -41,12 +41,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = TemporaryFolder(spark, checkpoint_root(spark), "kithnet")
+    application, root = spark.sparkContext.applicationId, checkpoint_root(spark)
+    if (application, root) not in _application_folders:
+        folder = TemporaryFolder(spark, root, "kithnet")
         folder.remove_on_exit()
-        _application_folders[application] = folder.path
-    return _application_folders[application]
+        _application_folders[application, root] = folder.path
+    return _application_folders[application, root]
 
 
 def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:

@@ -28,13 +28,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # The tables are tiny, so the time goes into planning and compiling. These settings keep that short.
-        "spark.sql.ui.explainMode": "simple",
-        "spark.sql.maxPlanStringLength": "4096",
-        "spark.sql.ui.retainedExecutions": "20",
-        "spark.shuffle.sort.bypassMergeThreshold": "1",
-        "spark.shuffle.checksum.enabled": "false",
-        "spark.buffer.pageSize": "1m",
+        # The tables are tiny, so the time goes into planning, which the JVM's quick compiler serves best.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
     }
     session = build_session("tests", "local[*]", settings)

@@ -54,6 +54,11 @@ def test_jaccard_lists_are_exact_when_accounts_share_little_but_hubs(spark):
     assert_same_rows(lists, [(user, *entry) for user in graph for entry in plain.most_similar(graph, user, graph, 2)])
 
 
+def test_jaccard_lists_of_chosen_users_are_padded_with_zeros(spark):
+    lists = similarity.recommend_jaccard(undirected(spark, SMALL, keep_self_loops=True), user_ids=[1, 3], hub_degree=3)
+    assert_same_rows(lists, [(1, 1, 4, 1 / 2), (1, 2, 5, 1 / 3), (1, 3, 6, 0), (3, 1, 6, 1 / 2)])
+
+
 def test_jaccard_lists_stay_within_scopes(spark):
     connections = fans_of_many_hubs()
     graph = plain.neighbours(connections)

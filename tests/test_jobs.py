@@ -10,9 +10,12 @@ from pyspark.errors import AnalysisException
 from kithnet import schemas, tables
 from kithnet.cli import main
 from kithnet.operators.evaluation import split_edges
+from kithnet.operators.serving import upsert_recommendations
 from kithnet.plans import ingest
+from kithnet.plans.loading import publish_to_database
 from kithnet.plans.refresh import refresh
 from kithnet.plans.reports import report_experiment
+from kithnet.sources.database import Database, read_jdbc
 from kithnet.sources.files import empty_table
 from kithnet.weights import ArmWeights, random_trials
 from kithnet.workspace import CACHE, RANKS, RECOMMENDATIONS, USER_METRICS, Workspace
@@ -103,6 +106,18 @@ def test_a_purge_leaves_exactly_the_kept_rows(spark, workspace):
         assert_same_rows(workspace.store().read(tables.RECOMMENDATIONS), stored[3:])
 
 
+def test_the_store_and_the_database_upsert_like_the_operator(spark, workspace):
+    old, new = [(1, 2, 0.1), (1, 3, 0.2)], [(1, 3, None), (2, 3, 0.4)]
+    old, new = (frame(spark, schemas.SERVING_RECOMMENDATIONS, values) for values in (old, new))
+    store, database = workspace.store(), Database.of_session(spark)
+    for incoming in (old, new):
+        store.add({tables.RECOMMENDATIONS: incoming})
+        publish_to_database(store.snapshot(), database)
+    published = read_jdbc(spark, database, "recommendations", split_by="user_id")
+    for result in (upsert_recommendations(old, new), store.read(tables.RECOMMENDATIONS), published):
+        assert_same_rows(result, [(1, 2, 0.1), (1, 3, None), (2, 3, 0.4)])
+
+
 def test_a_repeated_delivery_of_connection_requests_adds_nothing(spark, workspace, tmp_path):
     write(workspace.raw_path("connections"), "user_a,user_b\n5,6\n")
     # The last request is torn; all are made up for the test.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithnet.graph.edges import degrees
-from kithnet.operators.skew import HotKeys, fan_out, lookup
+from kithnet.operators.skew import HotKeys, fan_out, lookup, narrowed
 from kithnet.sources.scratch import materialize
 
 PAIR = ["src", "dst"]
@@ -53,11 +53,12 @@ def paths_between(pairs: DataFrame, edges: DataFrame, sizes: DataFrame | None =
     """
     sizes = materialize(degrees(edges)) if sizes is None else sizes
     pairs = pairs.select(*PAIR)
+    in_degrees = narrowed(sizes.selectExpr("user_id AS dst", "in_degree"), pairs, "dst")
     with_out = lookup(pairs, sizes.selectExpr("user_id AS src", "out_degree"), "src")
-    sized = HotKeys.of(pairs, "dst").join(with_out, sizes.selectExpr("user_id AS dst", "in_degree"), "dst")
+    sized = HotKeys.of(pairs, "dst").join(with_out, in_degrees, "dst")
     walks = materialize(sized.selectExpr(*PAIR, "out_degree <= in_degree AS forward"))
-    first = edges.selectExpr("src", "dst AS mid", "weight AS first_weight")
-    second = edges.selectExpr("src AS mid", "dst", "weight")
+    first = narrowed(edges.selectExpr("src", "dst AS mid", "weight AS first_weight"), walks, "src")
+    second = narrowed(edges.selectExpr("src AS mid", "dst", "weight"), walks, "dst")
     forward = fan_out(walks.where("forward"), first, "src", PAIR).join(second, ["mid", "dst"])
     backward = fan_out(walks.where("NOT forward"), second, "dst", PAIR).join(first, ["src", "mid"])
     return forward.unionByName(backward).selectExpr("src", "mid", "dst", "first_weight * weight AS paths")

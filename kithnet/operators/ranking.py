@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithnet.operators.skew import is_small, lookup
-from kithnet.sources.scratch import Saved, materialize
+from kithnet.sources.scratch import Saved, materialize, row_count
 
 Order = Sequence[Column | str]
 
@@ -16,6 +16,9 @@ PARTIAL_LIMIT = 1_000
 # Up to this many leading rows of a table are gathered in one task; more are numbered in parallel.
 MAX_SINGLE_TASK_LIMIT = 100_000
 
+# A table that is known to have no more rows than this isn't worth cutting into ranges.
+_HANDFUL = 100
+
 _PAGE = 16
 
 
@@ -49,7 +52,7 @@ def _running(
         frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return aggregate(value).over(frame)
 
-    if group and is_small(rows):
+    if row_count(rows) <= _HANDFUL or (group and is_small(rows)):
         return rows.withColumn(name, so_far(*group))
 
     # Range bounds come from a sample, so they are written down before two plans rely on them.

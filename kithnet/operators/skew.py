@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithnet.sources.scratch import Saved
+from kithnet.sources.scratch import Saved, materialize
 
 ROWS_PER_TASK_SETTING = "spark.kithnet.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 2_000_000
@@ -94,14 +94,25 @@ class HotKeys:
         return rows.join(hot, same_key, "left").select(*rows.columns, slice_no.alias(SLICE))
 
 
+def narrowed(rows: DataFrame, partners: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """If a large table is about to meet a small one, drop its rows that have no partner before any shuffle.
+
+    This is what lets a micro-batch merely scan the stored tables that it is joined to.
+    """
+    if is_small(rows) or not is_small(partners):
+        return rows
+    return rows.join(F.broadcast(partners.select(*_as_list(key))), _as_list(key), "left_semi").select(*rows.columns)
+
+
 def lookup(many: DataFrame, one: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows whose key may be hot, or null, to a table with one row (or a few) per key.
 
     `how` is inner, left, left_semi or left_anti. Identical rows share a slice, so count repeats first.
     Unless one side is small, `many` is read twice.
     """
-    hot = HotKeys() if is_small(one) else HotKeys.of(many, key)
-    return hot.join(many, one, key, how)
+    if is_small(one):
+        return many.join(one, _as_list(key), how)
+    return HotKeys.of(many, key).join(many, narrowed(one, many, key), key, how)
 
 
 def fan_out(left: DataFrame, right: DataFrame, key: str, keep_together: Sequence[str]) -> DataFrame:
@@ -112,6 +123,8 @@ def fan_out(left: DataFrame, right: DataFrame, key: str, keep_together: Sequence
     partitioned by `keep_together`, which saves the shuffle of a later grouping by those columns.
     """
     spark = left.sparkSession
+    if (relevant := narrowed(right, left, key)) is not right:
+        right = materialize(relevant)
     if is_small(right):
         if is_small(left):
             left = left.repartition(spark.sparkContext.defaultParallelism, *keep_together)

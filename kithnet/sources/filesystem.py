@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -15,7 +16,8 @@ class Location:
         self._handle = self._java_class("org.apache.hadoop.fs.Path")(self.path)
         fs = self._handle.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         # Local checksum files would make a settings file unreadable once someone edits it by hand.
-        self._fs = fs.getRawFileSystem() if fs.getScheme() == "file" else fs
+        has_checksums = is_instance_of(spark.sparkContext._gateway, fs, "org.apache.hadoop.fs.ChecksumFileSystem")
+        self._fs = fs.getRawFileSystem() if has_checksums else fs
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")

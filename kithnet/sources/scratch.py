@@ -4,10 +4,13 @@ A written table outlives any executor, cuts the lineage and gives the optimizer
 estimate that comes out of a chain of joins is not.
 """
 
+import math
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from queue import Empty, SimpleQueue
+from threading import Thread
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -20,6 +23,8 @@ from kithnet.sources.filesystem import TemporaryFolder
 # So many iterations of a loop run as one plan before their result is written down.
 ITERATIONS_PER_SAVE = 5
 
+OBSERVATION_WAIT_SECONDS = 10
+
 _application_folders: dict[tuple[str, str], str] = {}
 _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -68,11 +73,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def write_measured(rows: DataFrame, path: str, **aggregates: Column) -> dict[str, Any]:
-    """Write a new Parquet folder and return `rows`, its row count, and other aggregates from that pass."""
-    observation = Observation()
-    named = (value.alias(name) for name, value in aggregates.items())
-    rows.observe(observation, F.count(F.lit(1)).alias("rows"), *named).write.parquet(path)
-    return observation.get
+    """Write a new Parquet folder and return `rows`, its row count, and other aggregates from that pass.
+
+    Observed values come by Spark's listener bus, which drops events when a large cluster floods it. If they don't
+    arrive, they are computed from the written files.
+    """
+    observation, arrived = Observation(), SimpleQueue()
+    measures = [F.expr("count(1) AS rows"), *(value.alias(name) for name, value in aggregates.items())]
+    rows.observe(observation, *measures).write.parquet(path)
+    Thread(target=lambda: arrived.put(observation.get), daemon=True).start()
+    try:
+        return arrived.get(timeout=OBSERVATION_WAIT_SECONDS)
+    except Empty:
+        return rows.sparkSession.read.schema(rows.schema).parquet(path).agg(*measures).first().asDict()
 
 
 class Saved:
@@ -105,9 +118,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows if rows in _row_counts else Saved(rows).rows
 
 
-def row_count(rows: DataFrame) -> int:
-    """The number of rows, which for an intermediate table is known without a job."""
-    return _row_counts[rows] if rows in _row_counts else rows.count()
+def row_count(rows: DataFrame) -> float:
+    """The number of rows in an intermediate table. Any other DataFrame counts as infinite."""
+    return _row_counts.get(rows, math.inf)
 
 
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:

@@ -10,7 +10,7 @@ from kithnet.graph.edges import complete, degrees, directed_edges, edge_rows
 from kithnet.graph.paths import PAIR, paths_between, without_loops
 from kithnet.operators.live import INFLUENCE_STEP, screen_events
 from kithnet.operators.parsing import is_ok, parse_edge_events
-from kithnet.operators.skew import lookup
+from kithnet.operators.skew import lookup, narrowed
 from kithnet.schemas import DOUBLE, FLAG, LONG, TEXT, TIME, columns
 from kithnet.sources.scratch import materialize
 from kithnet.sources.store import Change, Snapshot, Table
@@ -85,7 +85,8 @@ def run_first_edges(events: DataFrame, connections: DataFrame, sink: Sink) -> St
         summary = [earliest[name].alias(name) for name in ("event_id", "landed_at")]
         summary.append(F.sum("deliveries").alias("deliveries"))
         fresh = batch.rows.withColumn("deliveries", F.lit(1)).groupBy(*ENDS).agg(*summary)
-        return {FIRST_EDGES: merged(snapshot.read(FIRST_EDGES), fresh.join(history, ENDS, "left_anti"), ENDS, *summary)}
+        new = fresh.join(narrowed(history, batch.rows, ENDS), ENDS, "left_anti")
+        return {FIRST_EDGES: merged(snapshot.read(FIRST_EDGES), new, ENDS, *summary)}
 
     return sink.fold(events.where("user_a != user_b"), updates)
 

@@ -23,6 +23,11 @@ def pytest_addoption(parser):
     parser.addoption("--tables", help="a folder of Parquet tables to use as the sample")
 
 
+def pytest_collection_modifyitems(items):
+    """Leave the checks of query results for last, so that the queries run while the other tests do."""
+    items.sort(key=lambda test: "outcome" in test.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -53,7 +58,7 @@ def workspace(spark, tmp_path) -> Workspace:
     return Workspace.under(spark, str(tmp_path)).create()
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def outcomes(request, spark, crowded, tmp_path_factory):
     """The queries that the selected tests check, started several at a time to keep all cores busy."""
     cases = {

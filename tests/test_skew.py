@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithnet.operators import ranking
-from kithnet.operators.skew import HotKeys, fan_out, is_small, lookup
+from kithnet.operators.skew import HotKeys, fan_out, is_small, lookup, narrowed
 from tests.support import assert_same_rows, frame, rows
 
 HOT = 7
@@ -36,6 +36,14 @@ def test_lookup_spreads_a_hot_key(crowded, facts):
     assert largest_share(lookup(facts, names, "key", "left")) < 0.55
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_small_batch_meets_only_its_partners_in_a_large_table(spark, how):
+    batch = spark.range(-1, 3).selectExpr("nullif(id, 0) AS key", "id AS serial")
+    stored = spark.range(3_000_000).selectExpr("id * 2 AS value", "id AS key")
+    assert_same_rows(narrowed(stored, batch, "key"), [(2, 1), (4, 2)])
+    assert_same_rows(lookup(batch, stored, "key", how), rows(batch.join(stored.where("key < 9"), "key", how)))
+
+
 def test_hot_keys_get_a_slice_per_task_load(facts):
     assert_same_rows(HotKeys.of(facts, "key").slices, [(HOT, 24), (None, 3)])
 

@@ -1,11 +1,16 @@
 """Files, scratch space and databases."""
 
 import json
+import time
+from contextlib import nullcontext
 from itertools import product
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from kithnet import schemas
 from kithnet.sources import scratch
@@ -95,6 +100,20 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spar
     assert not Path(passing.path).exists() and lasting.rows.count() == 3
 
 
+def test_a_table_is_measured_even_if_its_observation_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(5)))
+    monkeypatch.setattr(scratch, "OBSERVATION_WAIT_SECONDS", 0.01)
+    saved = scratch.Saved(spark.range(4), total=F.sum("id"))
+    assert (saved.count, saved["total"]) == (4, 6)
+
+
+@pytest.mark.parametrize(("master", "allowed"), [("local[4]", True), ("local-cluster[2,1,9]", False), ("yarn", False)])
+def test_only_a_local_session_may_go_without_a_checkpoint_folder(master, allowed):
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    with nullcontext() if allowed else pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.checkpoint_root(session)
+
+
 @pytest.fixture
 def database(spark) -> Database:
     return Database.of_session(spark)

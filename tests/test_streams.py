@@ -168,3 +168,21 @@ def test_event_files_update_all_serving_tables_with_the_weights_of_the_moment(sp
     land("before_the_load", 0, '{"user_a": 4, "user_b": 3}')
     start_live_updates(workspace).awaitTermination()
     assert_same_rows(store.read(tables.RECOMMENDATIONS).where("user_id > 1"), [(3, 2, 10.0), (4, 2, 22.0)])
+
+
+def test_a_running_stream_follows_a_table_folder_and_can_close_old_hours(spark, tmp_path):
+    def deliver(key: int, time) -> None:
+        impression = frame(spark, schemas.ENGAGEMENTS, [(key, 1, 2, "control", "impression", time)])
+        impression.write.parquet(f"{tmp_path}/engagements.parquet", mode="append")
+
+    deliver(1, at(20))
+    sink = Sink(Store(spark, f"{tmp_path}/store"), f"{tmp_path}/progress", interval="100 milliseconds")
+    stream = activity.run_hourly_ctr(Dataset(spark, str(tmp_path)).stream("engagements"), sink, max_lateness="1 day")
+    try:
+        stream.processAllAvailable()
+        for key, time in [(2, at(20, minute=5)), (3, at(10))]:
+            deliver(key, time)
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_same_rows(sink.store.read(activity.HOURLY_CTR), [(at(20), "control", 2, 0, 0.0)])

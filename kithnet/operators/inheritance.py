@@ -22,7 +22,7 @@ from kithnet.operators.skew import lookup, rows_per_task
 from kithnet.sources.scratch import ITERATIONS_PER_SAVE, Saved, materialize
 
 # A wave that would settle fewer events than this isn't worth its jobs.
-MIN_WAVE = 10_000
+MIN_WAVE = 2_000
 
 # A replay leaves room for so many list rows per event.
 ROWS_PER_REPLAYED_EVENT = 20

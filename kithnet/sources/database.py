@@ -102,11 +102,11 @@ def write_jdbc(
 
 def read_jdbc(spark: SparkSession, database: Database, table: str, split_by: str) -> DataFrame:
     """Read a table in parallel, by ranges of an integer column."""
-    with database.connect(spark) as connection:
-        bounds = connection.createStatement().executeQuery(f'SELECT MIN("{split_by}"), MAX("{split_by}") FROM {table}')
-        bounds.next()
-        lowest, highest = bounds.getLong(1), bounds.getLong(2)
-    reader = spark.read.format("jdbc").options(**database.options(table))
-    return reader.load(
-        partitionColumn=split_by, lowerBound=lowest, upperBound=highest, numPartitions=database.max_connections
-    )
+
+    def read(source: str, **options) -> DataFrame:
+        return spark.read.format("jdbc").load(**database.options(source), **options)
+
+    bounds = f'(SELECT MIN("{split_by}") AS lowest, MAX("{split_by}") AS highest FROM {table}) bounds'
+    low, high = (bound or 0 for bound in read(bounds).first())
+    ranges = {"lowerBound": low, "upperBound": high, "numPartitions": database.max_connections}
+    return read(table, partitionColumn=split_by, **ranges)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kithnet.functions.scores import or_zero
+from kithnet.functions.times import DAY, slot_start
 from kithnet.operators import live
 from kithnet.operators.inheritance import propagate_in_order
 from kithnet.operators.parsing import is_ok
@@ -82,7 +83,7 @@ def run_live_updates(events: DataFrame, sink: Sink, weights: Callable[[], ArmWei
 
 def run_daily_updates(events: DataFrame, sink: Sink, weights: Callable[[], ArmWeights]) -> StreamingQuery:
     """Like `run_live_updates`, but each UTC day is a batch whose events inherit from the lists as it began."""
-    updater = _Updater(weights, live.landing_day(), live.propagate_by_day)
+    updater = _Updater(weights, F.unix_micros(slot_start("landed_at", DAY)), live.propagate_by_day)
 
     def handle(batch: Batch) -> None:
         for day in live.landing_days(batch.rows):

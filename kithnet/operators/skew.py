@@ -9,6 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +41,15 @@ def task_count(spark: SparkSession, rows: float) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`.
+
+    PySpark has no public call for the estimate. Where the private one is missing, nothing counts as small.
+    """
+    try:
+        size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    except (AttributeError, Py4JError):
+        return False
 
 
 def _own_slice(rows: DataFrame, slices: str) -> Column:
@@ -68,9 +75,17 @@ class HotKeys:
     def of(cls, rows: DataFrame, key: str | Sequence[str]) -> "HotKeys":
         if is_small(rows):
             return cls()
-        needed = F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).alias("_slices")
-        counts = rows.groupBy(*_as_list(key)).agg(needed).where(F.col("_slices") > 1)
-        hot = Saved(counts.orderBy(F.desc("_slices")).limit(MAX_SPLIT_KEYS))
+        return cls.among(rows.groupBy(*_as_list(key)).agg(F.count("*").alias("_rows")), key, "_rows")
+
+    @classmethod
+    def among(cls, counts: DataFrame, key: str | Sequence[str], count: str, most: float | None = math.inf) -> "HotKeys":
+        """The hot keys in a table that has each key's row `count` already. Knowing the `most` may save a job."""
+        budget = rows_per_task(counts.sparkSession)
+        if (most or 0) <= budget:
+            return cls()
+        needed = F.ceil(F.col(count) / budget).alias("_slices")
+        heavy = counts.where(F.col(count) > budget).select(*_as_list(key), needed)
+        hot = Saved(heavy.orderBy(F.desc("_slices")).limit(MAX_SPLIT_KEYS))
         return cls(hot.rows if hot.count else None)
 
     def join_columns(self, key: str | Sequence[str]) -> list[str]:

@@ -9,6 +9,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from queue import Empty, SimpleQueue
 from threading import Thread
 from typing import Any
@@ -91,9 +92,9 @@ def write_measured(rows: DataFrame, path: str, **aggregates: Column) -> dict[str
 class Saved:
     """An intermediate table: its `rows`, their `count`, and any aggregates asked for, by name."""
 
-    def __init__(self, rows: DataFrame, **aggregates: Column):
+    def __init__(self, rows: DataFrame, folder: TemporaryFolder | None = None, /, **aggregates: Column):
         spark = rows.sparkSession
-        self._folder = scratch_folder(spark, "table")
+        self._folder = folder or scratch_folder(spark, "table")
         self._measured = write_measured(rows, self._folder.path, **aggregates)
         self.count: int = self._measured["rows"]
         self.path = self._folder.path
@@ -118,6 +119,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows if rows in _row_counts else Saved(rows).rows
 
 
+def leaves_only_its_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator save its result and free all other tables that it wrote. Its first argument is a DataFrame."""
+
+    @wraps(operator)
+    def tidily(rows: DataFrame, /, *args: Any, **options: Any) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "table")
+        with scratch_scope(rows.sparkSession):
+            return Saved(operator(rows, *args, **options), folder).rows
+
+    return tidily
+
+
 def row_count(rows: DataFrame) -> float:
     """The number of rows in an intermediate table. Any other DataFrame counts as infinite."""
     return _row_counts.get(rows, math.inf)

@@ -6,16 +6,19 @@ Where plain SQL can state a result, that SQL stands beside the function, in Duck
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithnet.llm import byte_pairs
+from kithnet.llm import byte_pairs, quality_model, toxicity
 from kithnet.llm.corpus import read_table
 from kithnet.llm.decontamination import find_contamination
+from kithnet.llm.fitting import binary_labels, in_fold
 from kithnet.llm.jaccard_join import near_duplicate_groups
+from kithnet.llm.language import fit_language_model, identify_languages
 from kithnet.llm.quality_rules import COLUMNS as RULE_COLUMNS
 from kithnet.llm.quality_rules import apply_quality_rules
 from kithnet.llm.repeated_spans import COLUMNS as SPAN_COLUMNS
 from kithnet.llm.repeated_spans import remove_repeated_spans
 from kithnet.llm.token_counts import count_tokens
 from kithnet.llm.vocabulary import MergeTable, read_ranks, tokenizer_file
+from kithnet.sources.scratch import materialize
 
 TRAINING_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
@@ -25,6 +28,10 @@ def _digest_of_list(values: str) -> Column:
     return F.sha2(F.array_join(F.col(values).cast("array<string>"), ","), 256)
 
 
+def _predicted(threshold: float) -> Column:
+    return (F.col("score") >= threshold).cast("int").alias("predicted")
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode each document and decode it again: the number of tokens, and digests of the ids and the decoded bytes."""
     ranks = read_ranks(tokenizer_file(TRAINING_VOCABULARY))
@@ -43,6 +50,35 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's nearest language, learned from two thirds of them. `rejected` marks those too far from it."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", in_fold(3, 1))
+    identified = identify_languages(docs, fit_language_model(docs.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", F.col("nearest_lang").alias("lang_pred"), "score", "rejected")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learned from two thirds of the labels.
+
+    `predicted` cuts all scores at 0.7, and `flagged` at the `threshold` calibrated for the document's language.
+    """
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(3, 1)
+    labels = materialize(binary_labels(read_table(spark, folder, "labels").where(~held_out), "toxic"))
+    model = toxicity.fit_toxicity_model(docs, labels)
+    scored = materialize(toxicity.score_toxicity(docs, model).select("doc_id", "lang", "score"))
+    flagged = toxicity.flag_toxic(scored, toxicity.calibrate_thresholds(scored.join(labels, "doc_id")))
+    return flagged.select("doc_id", held_out.alias("held_out"), "score", _predicted(0.7), "threshold", "flagged")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is of good quality, learned from four fifths of the labels and cut at 0.3."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(5, 0)
+    described = materialize(quality_model.with_statistics(docs).select("doc_id", "statistics"))
+    labels = binary_labels(read_table(spark, folder, "labels").where(~held_out), "quality")
+    scored = quality_model.score_quality(described, quality_model.fit_quality_model(described.join(labels, "doc_id")))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", _predicted(0.3))
+
+
 def deduplicated_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the passages that the corpus has had before, and how much went."""
     return remove_repeated_spans(read_table(spark, folder, "documents")).select("doc_id", *SPAN_COLUMNS)

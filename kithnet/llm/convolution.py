@@ -1,7 +1,7 @@
 """A small convolutional network over word embeddings (Kim, 2014), with its training, in NumPy.
 
-A batch of texts is one array of embedding rows, laid end to end, and the number of words in each text. Row 0 is the
-zero vector, which stands for padding and for unknown words.
+A batch of texts is one array of their words, laid end to end, and the number of words in each text. A word is a few
+embedding rows, whose vectors are added up. Row 0 is the zero vector, which stands for padding and all that is unknown.
 """
 
 from dataclasses import dataclass
@@ -29,7 +29,7 @@ class ConvolutionalNet:
     def start(
         cls, evidence: np.ndarray, dimensions: int, widths: tuple[int, ...], per_width: int, random: np.random.Generator
     ) -> "ConvolutionalNet":
-        """An untrained net whose first embedding dimension holds each word's `evidence` for label 1.
+        """An untrained net whose first embedding dimension holds each row's `evidence` for label 1.
 
         Max pooling passes a gradient to one window per filter, so a net that starts from noise needs a great many
         texts to come upon the telling words. Half of the filters therefore begin as readers of that dimension.
@@ -58,9 +58,9 @@ class ConvolutionalNet:
         errors = ((probabilities - labels) / len(labels)).astype(self.output.dtype)
         at_peaks = errors[:, None] * self.output * (pooled > 0)
         windows = padded[peaks + np.arange(len(self.filters))[:, None, None]]
-        for_filters = np.einsum("ktfd,tf->kdf", self.embeddings[windows], at_peaks) * self.mask
+        for_filters = np.einsum("ktfd,tf->kdf", self.embeddings[windows].sum(axis=3), at_peaks) * self.mask
         for_embeddings = np.zeros_like(self.embeddings)
-        np.add.at(for_embeddings, windows, np.einsum("kdf,tf->ktfd", self.filters, at_peaks))
+        np.add.at(for_embeddings, windows, np.einsum("kdf,tf->ktfd", self.filters, at_peaks)[:, :, :, None])
         for_embeddings[0] = 0
         return [for_embeddings, for_filters, at_peaks.sum(axis=0), errors @ pooled, errors.sum(keepdims=True)]
 
@@ -68,7 +68,13 @@ class ConvolutionalNet:
         return [self.embeddings, self.filters, self.filter_biases, self.output, self.output_bias]
 
     def train(
-        self, texts: list[np.ndarray], labels: np.ndarray, steps: int, batch: int, rate: float, random: np.random.Generator
+        self,
+        texts: list[np.ndarray],
+        labels: np.ndarray,
+        steps: int,
+        batch: int,
+        rate: float,
+        random: np.random.Generator,
     ) -> None:
         """Descend on batches that hold both labels equally often.
 
@@ -90,14 +96,15 @@ class ConvolutionalNet:
     def _padded(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The words with a whole window of padding around each text, and where each text's windows start."""
         gap = len(self.filters)
-        padded = np.zeros(len(words) + gap * (len(counts) + 1) - 1, np.intp)
+        padded = np.zeros((len(words) + gap * (len(counts) + 1) - 1, words.shape[1]), np.intp)
         padded[np.arange(len(words)) + gap * np.repeat(np.arange(1, len(counts) + 1), counts)] = words
         return padded, np.cumsum(counts + gap) - counts - gap
 
     def _responses(self, padded: np.ndarray) -> np.ndarray:
         """Each filter's response to each window, one filter per row."""
-        windows = np.lib.stride_tricks.sliding_window_view(padded, len(self.filters))
-        stacked = self.embeddings.take(windows, axis=0).reshape(len(windows), -1)
+        vectors = sum(self.embeddings.take(rows, axis=0) for rows in padded.T)
+        windows = len(padded) - len(self.filters) + 1
+        stacked = np.hstack([vectors[offset : offset + windows] for offset in range(len(self.filters))])
         return self.filters.reshape(stacked.shape[1], -1).T @ stacked.T
 
     def _output(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

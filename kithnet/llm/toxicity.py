@@ -13,6 +13,9 @@ from kithnet.llm.batches import Words, hash_strings, lists, text_function
 from kithnet.llm.convolution import ConvolutionalNet
 from kithnet.llm.fitting import class_sizes, sample_per_class
 
+# A word's embedding is the sum of one for itself and one for its first letters, which its other forms share.
+STEM_LETTERS = 5
+
 SCORE_STEPS = 200
 
 
@@ -20,8 +23,8 @@ SCORE_STEPS = 200
 class Training:
     """How the classifier is built.
 
-    It learns from whole texts, at most `texts_per_label` of each label and `words_per_label` words in them. Words are
-    hashed to 32 bits, and the `vocabulary` most widespread hashes, found in `min_texts` texts or more, get embeddings.
+    It learns from whole texts, at most `texts_per_label` of each label and `words_per_label` words in them. Words and
+    stems are hashed to 32 bits, and the `vocabulary` most widespread hashes that `min_texts` texts have get embeddings.
     """
 
     texts_per_label: int = 8_000
@@ -37,9 +40,10 @@ class Training:
 
 
 def _hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The runs of letters and digits, in lower case, and the hash of each distinct one."""
+    """The runs of letters and digits, in lower case, and for each distinct one its hash and that of its stem."""
     words = Words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
-    return words, hash_strings(words.distinct).astype(np.int32)
+    stems = pc.utf8_slice_codeunits(words.distinct, 0, STEM_LETTERS)
+    return words, np.column_stack([hash_strings(words.distinct), hash_strings(stems) >> 32]).astype(np.int32)
 
 
 def _embedding_rows(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -59,7 +63,7 @@ class ToxicityModel:
 
     @classmethod
     def train(cls, texts: list[np.ndarray], labels: np.ndarray, training: Training) -> "ToxicityModel":
-        """Learn from texts that are given as arrays of word hashes."""
+        """Learn from texts that are given as the two hashes of each word."""
         random = np.random.default_rng(SEED)
         vocabulary, evidence = _word_evidence(texts, labels, training)
         net = ConvolutionalNet.start(evidence, training.dimensions, training.widths, training.filters_per_width, random)
@@ -89,7 +93,7 @@ def _word_evidence(texts: list[np.ndarray], labels: np.ndarray, training: Traini
 def _training_sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[list[np.ndarray], np.ndarray]:
     def hash_words(texts: pa.Array) -> pa.Array:
         words, hashes = _hashed_words(texts)
-        return lists(hashes[words.codes], words.counts)
+        return lists(hashes.view(np.int64)[words.codes, 0], words.counts)
 
     sizes = class_sizes(labels, "label")
     if not sizes:
@@ -97,17 +101,17 @@ def _training_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
     # The draw holds at most twice `texts_per_label` ids, so it can be broadcast and the texts stay where they are.
     drawn = sample_per_class(labels, "label", sizes, F.col("doc_id"), training.texts_per_label)
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    hashed = sample.select("label", "place", text_function(hash_words, "array<int>")(F.col("text")).alias("words"))
+    hashed = sample.select("label", "place", text_function(hash_words, "array<long>")(F.col("text")).alias("words"))
     distinct = hashed.groupBy("label", "words").agg(F.min("place").alias("place"))
     so_far = F.sum(F.size("words")).over(Window.partitionBy("label").orderBy("place"))
     usable = distinct.where(F.size("words") <= training.words_per_label).withColumn("so_far", so_far)
     found = usable.where(F.col("so_far") <= training.words_per_label).toArrow()
     found = found.sort_by([("label", "ascending"), ("place", "ascending")])
-    return list(found["words"].to_numpy()), found["label"].to_numpy()
+    return [words.view(np.int32).reshape(-1, 2) for words in found["words"].to_numpy()], found["label"].to_numpy()
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
-    """Learn from the documents for whose `doc_id` the `labels` have a `label` of 0 or 1, within the bounds of `training`.
+    """Learn, within the bounds of `training`, from the documents for whose `doc_id` there is a `label` of 0 or 1.
 
     Copies of a text count once. Without any labelled text, every score will be the same and below a half.
     """

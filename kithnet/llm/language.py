@@ -1,7 +1,7 @@
 """Language identification by the nearest of several TF-IDF centroids per language.
 
 A text is a unit vector of its hashed character n-grams. Each language's texts are clustered, so that one with several
-scripts or registers gets a centroid for each, and a text belongs to the language of the centroid with the highest cosine.
+scripts or registers gets a centroid for each. A text belongs to the language of the centroid with the highest cosine.
 """
 
 from collections.abc import Iterator
@@ -30,7 +30,13 @@ MIN_TEXTS_PER_CENTROID = 10
 LENGTH_CLASSES = 7
 MIN_TEXTS_PER_FLOOR = 5
 
-COLUMNS = {"lang_pred": "string", "nearest_lang": "string", "score": "double", "length_class": "int", "rejected": "boolean"}
+COLUMNS = {
+    "lang_pred": "string",
+    "nearest_lang": "string",
+    "score": "double",
+    "length_class": "int",
+    "rejected": "boolean",
+}
 
 _Sparse = tuple[np.ndarray, np.ndarray]
 
@@ -121,7 +127,7 @@ def _inverse_frequencies(labelled: DataFrame, total: int) -> np.ndarray:
 
 
 def _centroids(sample: DataFrame, idf: np.ndarray, wanted: int) -> pa.Table:
-    """Cluster each language's sample in a task of its own. Only vectors, whose size is bounded, are brought together."""
+    """Cluster each language's sample in a task of its own. Only vectors, of bounded size, are brought together."""
 
     def vectorize(texts: pa.Array) -> pa.StructArray:
         counted = list(ngram_counts(texts))

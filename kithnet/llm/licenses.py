@@ -1,4 +1,4 @@
-"""Which licence covers each file: its own notice, or else that of the nearest directory above it with a licence file."""
+"""Which licence covers each file: that of its own notice, or else that of the nearest licence file above it."""
 
 import math
 import re
@@ -20,7 +20,10 @@ from kithnet.sources.scratch import leaves_only_its_result, materialize
 LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying|copyright)([-_][-\w.]*|\.(txt|md|rst|lesser))?$"
 
 # A passage without any of these can't be a notice, and isn't compared.
-CUE = r"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|warrant|public domain|creative commons|\bcc(0|.by)"
+CUE = (
+    r"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|warrant"
+    r"|public domain|creative commons|\bcc(0|.by)"
+)
 
 _TOKEN = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _PARAGRAPH_BREAK = re.compile(r"\n[^\w\n]*\n")
@@ -77,8 +80,9 @@ class TemplateMatcher:
                 run = []
 
     def match(self, text: str) -> tuple[str, float] | None:
-        """The best match among a text's passages. A grant outranks "all rights reserved", which many grants also say."""
-        found = [match for match in map(self.nearest, dict.fromkeys(self.passages(text))) if match[1] >= self.min_similarity]
+        """The best match among a text's passages. A grant outranks "all rights reserved", which many grants say."""
+        matches = map(self.nearest, dict.fromkeys(self.passages(text)))
+        found = [(name, cosine) for name, cosine in matches if cosine >= self.min_similarity]
         return max(found, key=lambda match: (match[0] != NO_RIGHTS_GRANTED, match[1]), default=None)
 
     def match_all(self, texts: pa.Array) -> pa.Array:
@@ -91,7 +95,8 @@ class TemplateMatcher:
 def _nearest_license_files(scanned: DataFrame) -> DataFrame:
     """Each `directory` at or below one with a licence file, and as `above` the verdict on the nearest such file."""
     verdict = F.struct(F.col("license").isNull(), (-F.col("similarity")).alias("rank"), "path", "license", "similarity")
-    declared = scanned.where("is_license_file").groupBy(F.col("directory").alias("ancestor")).agg(F.min(verdict).alias("above"))
+    license_files = scanned.where("is_license_file").groupBy(F.col("directory").alias("ancestor"))
+    declared = license_files.agg(F.min(verdict).alias("above"))
     directories = scanned.where("directory IS NOT NULL").select("directory").distinct()
     depths = directories.withColumn("depth", F.explode(F.sequence(F.lit(1), F.size(F.split("directory", "/")))))
     ancestors = depths.withColumn("ancestor", F.expr("substring_index(directory, '/', depth)"))
@@ -125,7 +130,8 @@ def scan_licenses(files: DataFrame, matcher: TemplateMatcher | None = None) -> D
     covered = lookup(scanned, materialize(_nearest_license_files(scanned)), "directory", "left")
 
     is_own, inherits = F.col("license").isNotNull() | F.col("is_license_file"), F.col("above").isNotNull()
-    decided = {name: F.when(is_own, F.col(name)).otherwise(F.col("above")[name]) for name in ("license", "similarity", "path")}
+    facts = ("license", "similarity", "path")
+    decided = {name: F.when(is_own, F.col(name)).otherwise(F.col("above")[name]) for name in facts}
     return covered.select(
         "doc_id",
         "path",

@@ -21,7 +21,8 @@ from kithnet.llm.batches import Words, lists, records, scramble
 BLOCK_BITS = 8
 
 SKETCHED = (
-    "n_shingles long, fingerprint binary, bands array<struct<band: int, spare: int, sketch: array<long>, keys: array<long>>>"
+    "n_shingles long, fingerprint binary, "
+    "bands array<struct<band: int, spare: int, sketch: array<long>, keys: array<long>>>"
 )
 
 

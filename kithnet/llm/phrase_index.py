@@ -71,8 +71,9 @@ class PositionalIndex:
         occurrence = ["phrase_id", "doc_id", "start", "length"]
 
         def intersect(hits: DataFrame, needed: Column) -> DataFrame:
-            found = [F.size(F.collect_set("rarity")).alias("found"), F.min("position").alias("first")]
-            return hits.groupBy(*occurrence).agg(*found, F.max("position").alias("last")).where(F.col("found") == needed)
+            found = F.size(F.collect_set("rarity")).alias("found")
+            ends = F.min("position").alias("first"), F.max("position").alias("last")
+            return hits.groupBy(*occurrence).agg(found, *ends).where(F.col("found") == needed)
 
         rarest = lookup(self.postings, materialize(slots.where("rarity <= 2")), "term")
         aligned = rarest.withColumn("start", F.col("position") - F.col("offset"))
@@ -86,7 +87,7 @@ class PositionalIndex:
 
     def _slots(self, phrases: DataFrame, slop: int) -> DataFrame:
         """Each `term` of the phrases that can occur at all, with its `rarity` from 1 and each `offset` it may take."""
-        slots = phrases.select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
+        slots = phrases.selectExpr("phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
         phrase = Window.partitionBy("phrase_id")
         known = lookup(slots, self.terms, "term").withColumns(
             {"rarity": F.row_number().over(phrase.orderBy("frequency", "offset")), "known": F.count("*").over(phrase)}

@@ -139,7 +139,9 @@ def _calibration(examples: DataFrame, features: FourierFeatures, weights_without
     return Isotonic.fit(*(column.to_numpy() for column in histogram.columns))
 
 
-def fit_quality_model(examples: DataFrame, features: int = 256, bandwidth: float = 5.0, ridge: float = 0.1) -> QualityModel:
+def fit_quality_model(
+    examples: DataFrame, features: int = 256, bandwidth: float = 5.0, ridge: float = 0.1
+) -> QualityModel:
     """Learn from rows with `statistics` and a `label` of 0 or 1; rows with any other label are ignored.
 
     `bandwidth` is the kernel's, in standard deviations of the statistics. The isotonic map is fitted on out-of-fold
@@ -147,7 +149,8 @@ def fit_quality_model(examples: DataFrame, features: int = 256, bandwidth: float
     """
     spread = {}
     for at in range(len(STATISTICS)):
-        spread |= {f"mean_{at}": F.avg(F.col("statistics")[at]), f"deviation_{at}": F.stddev_pop(F.col("statistics")[at])}
+        statistic = F.col("statistics")[at]
+        spread |= {f"mean_{at}": F.avg(statistic), f"deviation_{at}": F.stddev_pop(statistic)}
     # Copies of a text share a fold, or they would vouch for each other.
     fold = draw(FOLDS, SEED, "calibration", "statistics").alias("fold")
     with scratch_scope(examples.sparkSession):

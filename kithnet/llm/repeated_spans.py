@@ -115,7 +115,8 @@ def _rewritten(text: Column, spans: Column, rule: SpanRule) -> Column:
 @leaves_only_its_result
 def _spans_seen_earlier(docs: DataFrame, rule: SpanRule) -> DataFrame:
     """Each `doc_id` with the hashes of its `spans` that a document with a lower id has too."""
-    hashed = materialize(docs.select(document_key().alias("doc_id"), _distinct_spans(F.col("text"), rule).alias("spans")))
+    hashes = _distinct_spans(F.col("text"), rule).alias("spans")
+    hashed = materialize(docs.select(document_key().alias("doc_id"), hashes))
     spans = hashed.select("doc_id", F.explode("spans").alias("span"))
     holders = spans.groupBy("span").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("holders"))
     repeated = Saved(holders.where("holders > 1"), most=F.max("holders"))
@@ -139,5 +140,6 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule(), counts:
     """
     key, spans = unused_name(docs, "key"), unused_name(docs, "spans")
     marked = docs.join(_spans_seen_earlier(docs, rule).toDF(key, spans), document_key() == F.col(key), "left")
-    rewritten = with_fields(marked, _rewritten(F.col("text"), F.col(spans), rule), list(COLUMNS) if counts else ["text"])
+    fields = list(COLUMNS) if counts else ["text"]
+    rewritten = with_fields(marked, _rewritten(F.col("text"), F.col(spans), rule), fields)
     return with_text(rewritten.drop(key, spans), F.col("text"))

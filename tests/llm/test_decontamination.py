@@ -36,7 +36,8 @@ def test_the_report_equals_a_scan(request, session):
     spark, long = request.getfixturevalue(session), texts.words(30, 1)
     items = [(2, " ".join(long)), (2, " ".join(long)), (10, " ".join(long[10:25])), (3, "Two, words!"), (4, "a " * 14)]
     items += [(None, "École"), (5, None), (6, "?!"), (7, "x"), (8, " ".join(long[:12]) + " unseen")]
-    corpus = [*ODD_TEXTS, "a " * 40, ", ".join(long).upper(), " ".join(long[:12]), " ".join(long[:12] + ["so"] + long[12:])]
+    corpus = [*ODD_TEXTS, "a " * 40, ", ".join(long).upper()]
+    corpus += [" ".join(long[:12]), " ".join(long[:12] + ["so"] + long[12:])]
     corpus += [" ".join(texts.words(padding, 2) + long[:13]) for padding in (247, 248, 20_000)]
     corpus += [" ".join(long[5:20] + texts.words(n, n) + long[5:20]) for n in range(40)]
     found = find_contamination(documents(spark, corpus), frame(spark, ITEMS, items))
@@ -53,14 +54,15 @@ def test_phrase_and_proximity_matches_equal_a_scan(spark, tmp_path, slop):
         anchor = min(range(len(phrase)), key=lambda offset: frequency[phrase[offset]])
         for doc_id, words in enumerate(corpus):
             for start in range(-anchor, len(words)):
-                places = [
-                    [at for at, word in enumerate(words) if word == term and abs(at - start - n) <= slop * (n != anchor)]
-                    for n, term in enumerate(phrase)
-                ]
+                places = []
+                for offset, term in enumerate(phrase):
+                    leeway, due = slop * (offset != anchor), start + offset
+                    places.append([at for at, word in enumerate(words) if word == term and abs(at - due) <= leeway])
                 if all(places):
                     expected.append((phrase_id, doc_id, min(map(min, places)), max(map(max, places))))
     index = PositionalIndex.build(documents(spark, map(" ".join, corpus)), str(tmp_path))
-    assert_same_rows(index.find(frame(spark, "phrase_id long, terms array<string>", enumerate(phrases)), slop), expected)
+    wanted = frame(spark, "phrase_id long, terms array<string>", enumerate(phrases))
+    assert_same_rows(index.find(wanted, slop), expected)
 
 
 def test_a_stored_index_serves_later_benchmarks(spark, tmp_path):

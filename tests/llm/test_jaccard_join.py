@@ -72,13 +72,15 @@ def test_groups_and_links_equal_a_comparison_of_all_pairs(request, corpus, sessi
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = texts.words(102, 1)
     corpus = [" ".join(words), " ".join(words[:92]), " ".join(words[11:])]
-    assert_same_rows(near_duplicate_groups(documents(spark, corpus), 3, 0.9), [(0, 100, 0, 0), (1, 90, 0, 0), (2, 89, 2, 0)])
+    found = near_duplicate_groups(documents(spark, corpus), 3, 0.9)
+    assert_same_rows(found, [(0, 100, 0, 0), (1, 90, 0, 0), (2, 89, 2, 0)])
 
 
 def test_very_long_texts_are_compared_whole(spark):
     head, tail = texts.words(60_000, 1), texts.words(30_000, 2)
     corpus = [" ".join(head + tail), " ".join(head + texts.words(30_000, 3)), " ".join(head[3_000:] + tail)]
-    assert sorted(rows(near_duplicate_groups(documents(spark, corpus)).select("doc_id", "component_id"))) == [(0, 0), (1, 1), (2, 0)]
+    found = near_duplicate_groups(documents(spark, corpus))
+    assert_same_rows(found.select("doc_id", "component_id"), [(0, 0), (1, 1), (2, 0)])
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
@@ -88,6 +90,7 @@ def test_the_least_similar_linked_sets_share_more_keys_than_either_may_ignore(th
         for large in {small, (small + scheme.largest_partner(small)) // 2, scheme.largest_partner(small)}:
             common = -(-(small + large - scheme.max_difference(small, large)) // 2)
             pool = draw.integers(0, 1 << 64, small + large - common, np.uint64)
-            (bits_a, keys_a), (bits_b, keys_b) = (scheme.sketch(own, small.bit_length()) for own in (pool[:small], pool[-large:]))
+            bits_a, keys_a = scheme.sketch(pool[:small], small.bit_length())
+            bits_b, keys_b = scheme.sketch(pool[-large:], small.bit_length())
             assert np.bitwise_count(bits_a ^ bits_b).sum() <= small + large - 2 * common
             assert len(np.intersect1d(keys_a, keys_b)) > scheme.spare_keys(scheme.smallest_partner(large))

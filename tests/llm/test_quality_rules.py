@@ -21,14 +21,16 @@ def base_counts(text: str | None) -> tuple:
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
     repeats = len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)})
-    counts = len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), repeats
+    symbols = len(re.findall("[#*$%&|<>]", text))
+    counts = len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats
     return *counts, len(words) < 50 or 100 * repeats > 50 * len(words)
 
 
 def test_counts_equal_plain_python(spark):
     half_repeated = " ".join(texts.words(25, 1) * 2 + texts.words(50, 2))
     corpus = [*ODD_TEXTS, *ODD_TEXTS, half_repeated, half_repeated.rpartition(" ")[0], texts.prose(30_000, 3)]
-    corpus += [" ".join(texts.words(count, 4)) for count in (49, 50)] + [doc["text"] for doc in texts.sample_rows("documents")]
+    corpus += [" ".join(texts.words(count, 4)) for count in (49, 50)]
+    corpus += [doc["text"] for doc in texts.sample_rows("documents")]
     found = apply_quality_rules(documents(spark, corpus)).select(*BASE)
     assert_same_rows(found, [(doc_id, *base_counts(text)) for doc_id, text in enumerate(corpus)])
 
@@ -54,7 +56,8 @@ def test_a_failing_line_goes_and_the_rest_stays(spark, rule, line):
 def test_a_document_that_loses_too_much_or_fails_the_base_is_rejected(spark):
     menu = " | ".join(texts.words(80, 1))
     found = by_id(apply_quality_rules(documents(spark, [f"{texts.prose(6, 2)}\n{menu}", texts.prose(4, 3), None])))
-    assert [(found[n]["base_failed"], found[n]["kept"]) for n in range(3)] == [(False, False), (True, False), (True, False)]
+    assert [found[n]["base_failed"] for n in range(3)] == [False, True, True]
+    assert not any(row["kept"] for row in found.values())
     assert found[2]["cleaned_text"] == ""
 
 

@@ -36,19 +36,21 @@ def test_equals_a_search_of_all_runs(request, session, rule):
     found = by_id(remove_repeated_spans(documents(request.getfixturevalue(session), map(" ".join, corpus)), rule))
     for doc_id, (before, after) in enumerate(zip(corpus, without_repeats(corpus, rule))):
         lost_words = len(" ".join(before).split()) - len(" ".join(after).split())
-        assert list(found[doc_id].values()) == [doc_id, " ".join(after), len(before), len(before) - len(after), lost_words]
+        counts = len(before), len(before) - len(after), lost_words
+        assert list(found[doc_id].values()) == [doc_id, " ".join(after), *counts]
 
 
 def test_a_passage_is_found_within_a_sentence_and_under_other_spacing(spark):
     passage = texts.sentences(6, 1)
-    corpus = [" ".join(passage), "It starts so: " + "\n".join(passage).replace(" ", "  ") + " The end.", " ".join(passage)]
+    respaced = "It starts so: " + "\n".join(passage).replace(" ", "  ") + " The end."
+    corpus = [" ".join(passage), respaced, " ".join(passage)]
     found = by_id(remove_repeated_spans(documents(spark, corpus)))
     expected = [corpus[0], "It starts so: " + passage[0].replace(" ", "  ") + "\nThe end.", ""]
     assert [found[n]["text"] for n in range(3)] == expected
 
 
 def test_odd_short_and_unique_texts_stay_as_they_are(spark):
-    corpus = [*ODD_TEXTS, *ODD_TEXTS, "Yes. No. Maybe. So.", "Yes. No. Maybe. So.", texts.prose(9_000, 1), "." * 50_000 + "x"]
+    corpus = [*ODD_TEXTS, "Yes. No. Maybe. So."] * 2 + [texts.prose(9_000, 1), "." * 50_000 + "x"]
     assert_same_rows(remove_repeated_spans(documents(spark, corpus), counts=False), enumerate(corpus))
 
 

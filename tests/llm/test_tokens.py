@@ -56,7 +56,8 @@ def test_a_merge_that_reaches_back_over_many_windows(spark):
     ranks = {bytes([value]): value for value in range(256)}
     ranks |= {word[at : at + 2].encode(): 1_000 - at for at in range(len(word) - 1)}
     found = by_id(byte_pairs.encode(documents(spark, [word, word[:-1]]), ranks))
-    assert [found[0]["token_ids"], found[1]["token_ids"]] == library_encoder(ranks).encode_ordinary_batch([word, word[:-1]])
+    expected = library_encoder(ranks).encode_ordinary_batch([word, word[:-1]])
+    assert [found[0]["token_ids"], found[1]["token_ids"]] == expected
 
 
 def test_every_code_point_is_split_as_the_library_splits_it(spark, counter):

@@ -13,7 +13,11 @@ from pyspark.sql.types import StructType
 from tests.support import arrow_table, frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-SCHEMAS = {"documents": DOCUMENTS, "labels": "doc_id long, quality int, toxic int", "benchmark": "item_id long, text string"}
+SCHEMAS = {
+    "documents": DOCUMENTS,
+    "labels": "doc_id long, quality int, toxic int",
+    "benchmark": "item_id long, text string",
+}
 
 ODD_TEXTS = [
     None,
@@ -67,10 +71,6 @@ def by_id(result: DataFrame) -> dict[int, dict]:
     return {row["doc_id"]: row for row in result.toArrow().to_pylist()}
 
 
-def assert_clutter_survives(result: DataFrame) -> None:
-    assert {row[name] for row in result.toArrow().to_pylist() for name in CLASHING} == {"mine"}
-
-
 def sample_folder(scale: str = "sf0.001") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 

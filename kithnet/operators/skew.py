@@ -21,6 +21,9 @@ DEFAULT_ROWS_PER_TASK = 2_000_000
 # Fewer rows than this don't pay for a task of their own.
 MIN_ROWS_PER_TASK = 25_000
 
+# In tiles of fewer joined rows than this, copying the inputs would outweigh the work.
+MIN_TILE = 10_000
+
 # The bound on every broadcast list of heavy keys. A key that misses the list is joined unsplit; being
 # lighter than all these, it holds under a hundred-thousandth of the work.
 MAX_SPLIT_KEYS = 100_000
@@ -130,12 +133,23 @@ def lookup(many: DataFrame, one: DataFrame, key: str | Sequence[str], how: str =
     return HotKeys.of(many, key).join(many, narrowed(one, many, key), key, how)
 
 
-def fan_out(left: DataFrame, right: DataFrame, key: str, keep_together: Sequence[str]) -> DataFrame:
+def _sized_by_output(left: DataFrame, small_right: DataFrame, key: str, cost: float) -> DataFrame:
+    """Deal a table out anew if one of its partitions would make too many rows in a broadcast join."""
+    partners = F.broadcast(small_right.groupBy(key).agg((F.count("*") * cost).alias("_partners")))
+    per_task = left.select(key, F.spark_partition_id().alias("_task")).join(partners, key).groupBy("_task")
+    total, most = per_task.agg(F.sum("_partners").alias("_made")).agg(F.sum("_made"), F.max("_made")).first()
+    if (most or 0) <= rows_per_task(left.sparkSession):
+        return left
+    return left.repartition(task_count(left.sparkSession, total), F.xxhash64(*left.columns))
+
+
+def fan_out(left: DataFrame, right: DataFrame, key: str, keep_together: Sequence[str], cost: float = 1.0) -> DataFrame:
     """Inner-join two tables that both repeat the key, balanced by the rows that come out.
 
     A key with l rows on the left and r on the right yields l * r rows. If that is too much for a task,
-    its rows are cut into a grid of tiles. A small right side is broadcast instead, and the left is then
-    partitioned by `keep_together`, which saves the shuffle of a later grouping by those columns.
+    its rows are cut into a grid of tiles. A small right side is broadcast instead. A large left side then stays where
+    it is, unless a task would make too many rows. A small one is partitioned by `keep_together`, which saves the
+    shuffle of a later grouping by those columns. `cost` is the work per joined row, in units of passing it on.
     """
     spark = left.sparkSession
     if (relevant := narrowed(right, left, key)) is not right:
@@ -143,9 +157,11 @@ def fan_out(left: DataFrame, right: DataFrame, key: str, keep_together: Sequence
     if is_small(right):
         if is_small(left):
             left = left.repartition(spark.sparkContext.defaultParallelism, *keep_together)
+        else:
+            left = _sized_by_output(left, right, key, cost)
         return left.join(F.broadcast(right), key)
 
-    budget = rows_per_task(spark)
+    budget = max(rows_per_task(spark) / cost, min(rows_per_task(spark), MIN_TILE))
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     counts = sides.groupBy(key).agg(
         F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows")
@@ -169,5 +185,5 @@ def fan_out(left: DataFrame, right: DataFrame, key: str, keep_together: Sequence
             *right.columns, _every_slice("_lefts").alias("_row"), _own_slice(right, "_rights").alias("_col")
         )
         keys += ["_row", "_col"]
-    tasks = task_count(spark, sizes["total"] or 0)
+    tasks = task_count(spark, cost * (sizes["total"] or 0))
     return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys).drop("_row", "_col")

@@ -33,6 +33,13 @@ def read_csv_table(
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
+def has_quoted_line_breaks(spark: SparkSession, path: str | list[str]) -> bool:
+    """Whether some record in CSV files spans lines, which leaves its first line with an odd number of quotes."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.agg(F.count_if(quotes % 2 == 1)).first()[0] > 0
+
+
 def export_csv(
     rows: DataFrame, path: str, limit: int | None = None, order_by: Sequence[Column | str] = ()
 ) -> None:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from kithnet import schemas
-from kithnet.sources.files import read_csv_table, read_snapshot
+from kithnet.sources.files import has_quoted_line_breaks, read_csv_table, read_snapshot
 from kithnet.sources.filesystem import Location
 from kithnet.sources.store import Store
 from kithnet.sources.weight_files import load_weights, save_weights
@@ -33,7 +33,10 @@ FOLDERS = {
 
 @dataclass(frozen=True)
 class Workspace:
-    """A session and the folders of one deployment, which may lie on any Hadoop file system."""
+    """A session and the folders of one deployment, which may lie on any Hadoop file system.
+
+    `multiline` says whether text in the raw files may hold line breaks. Left at None, a parallel scan finds out.
+    """
 
     spark: SparkSession
     raw: str
@@ -42,11 +45,14 @@ class Workspace:
     output: str
     serving: str
     checkpoints: str
+    multiline: bool | None = None
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str, **elsewhere: str | None) -> "Workspace":
+    def under(
+        cls, spark: SparkSession, root: str, multiline: bool | None = None, **elsewhere: str | None
+    ) -> "Workspace":
         """Keep each folder below `root`, unless a keyword of its name places it elsewhere."""
-        return cls(spark, **{name: elsewhere.get(name) or f"{root}/{name}" for name in FOLDERS})
+        return cls(spark, **{name: elsewhere.get(name) or f"{root}/{name}" for name in FOLDERS}, multiline=multiline)
 
     def create(self) -> "Workspace":
         """Make the events folder, and start the experiment if the treatment arm has no weights yet."""
@@ -72,12 +78,13 @@ class Workspace:
         return f"{self.checkpoints}/{stream}"
 
     def read_raw(self, table: str) -> DataFrame:
-        """A raw table. Only those with text can have line breaks in a field; the others stay splittable."""
-        schema = RAW_TABLES[table]
-        has_text = any(field.dataType == schemas.TEXT for field in schema)
-        additions = Location(self.spark, self.additions_path(table))
+        """A raw table. Its files are split over tasks, unless they have line breaks within a field."""
+        schema, additions = RAW_TABLES[table], Location(self.spark, self.additions_path(table))
         paths = [self.raw_path(table), *([additions.path] if additions.exists() else [])]
-        return read_csv_table(self.spark, paths, schema, multiline=has_text)
+        multiline = any(field.dataType == schemas.TEXT for field in schema) and self.multiline
+        if multiline is None:
+            multiline = has_quoted_line_breaks(self.spark, paths)
+        return read_csv_table(self.spark, paths, schema, multiline)
 
     def read_published(self, table: str) -> DataFrame:
         return read_snapshot(self.spark, self.output_path(table), PUBLISHED_TABLES[table])

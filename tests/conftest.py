@@ -1,11 +1,15 @@
 """Sessions, and the sets of tables on which every query is checked.
 
 `sample` is the smallest folder under TEST_DATA_DIR, or the one given with --tables. `awkward` is built to be
-difficult, and runs in a session that behaves as at scale. `empty` has no rows at all.
+difficult, and runs in a session that behaves as at scale. `empty` has no rows at all. `medium` and `large` have
+enough rows to judge estimates and learned models, and only their tests ask for them.
+
+Small Spark jobs leave most cores idle, so queries, and tests marked `concurrent`, run in a pool beside the other tests.
 """
 
+import inspect
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -18,14 +22,35 @@ from tests.support import Outcome, write_tables
 
 CONCURRENT_QUERIES = 7
 
+# A test marked `concurrent` that takes any other fixture runs in its turn after all.
+POOL_FIXTURES = {"spark", "crowded", "session", "tmp_path", "workspace"}
+STARTED = pytest.StashKey[Future]()
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="a folder of Parquet tables to use as the sample")
 
 
+def parameters(test: pytest.Function) -> dict:
+    return test.callspec.params if hasattr(test, "callspec") else {}
+
+
+def runs_in_pool(test: pytest.Function) -> bool:
+    needed = inspect.signature(test.function).parameters.keys() - parameters(test).keys()
+    return bool(test.get_closest_marker("concurrent")) and needed <= POOL_FIXTURES and "outcome" not in test.fixturenames
+
+
 def pytest_collection_modifyitems(items):
-    """Leave the checks of query results for last, so that the queries run while the other tests do."""
-    items.sort(key=lambda test: "outcome" in test.fixturenames)
+    """Leave for last the tests that only wait for the pool."""
+    items.sort(key=lambda test: ("outcome" in test.fixturenames, runs_in_pool(test)))
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem) -> bool | None:
+    if STARTED not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[STARTED].result()
+    return True
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +78,11 @@ def crowded(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(params=["spark", "crowded"])
+def session(request) -> SparkSession:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace.under(spark, str(tmp_path)).create()
@@ -63,6 +93,8 @@ def outcomes(request, spark, crowded, tmp_path_factory):
     """The queries that the selected tests check, started several at a time to keep all cores busy."""
     cases = {
         "sample": (spark, request.config.getoption("--tables") or os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")),
+        "large": (spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")),
+        "medium": (spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")),
         "awkward": (crowded, write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())),
         "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"), {})),
     }
@@ -71,9 +103,20 @@ def outcomes(request, spark, crowded, tmp_path_factory):
         session, folder = cases[case]
         return Outcome(query(session, folder).toArrow(), folder)
 
+    def arguments(test: pytest.Function) -> dict:
+        folder = tmp_path_factory.mktemp("concurrent")
+        known = {"spark": spark, "crowded": crowded, "tmp_path": folder, **parameters(test)}
+        if "workspace" in test.fixturenames:
+            known["workspace"] = Workspace.under(spark, str(folder)).create()
+        if "session" in known:
+            known["session"] = known[known["session"]]
+        return {name: known[name] for name in inspect.signature(test.function).parameters}
+
     selected = (test.callspec.params for test in request.session.items if "outcome" in test.fixturenames)
     wanted = dict.fromkeys((params["query"], params["outcome"]) for params in selected)
     pool = ThreadPoolExecutor(CONCURRENT_QUERIES)
+    for test in filter(runs_in_pool, request.session.items):
+        test.stash[STARTED] = pool.submit(test.function, **arguments(test))
     yield {key: pool.submit(run, *key) for key in wanted}
     pool.shutdown(cancel_futures=True)
 

@@ -92,3 +92,8 @@ class Outcome:
 def result_of(query: Callable[[SparkSession, str], DataFrame]) -> pytest.MarkDecorator:
     """Give a test, through the `outcome` fixture, a query's result on each set of tables."""
     return pytest.mark.parametrize("query", [query], ids=[query.__name__])
+
+
+def on_tables(*cases: str) -> pytest.MarkDecorator:
+    """Give a test the `outcome` on just these sets of tables."""
+    return pytest.mark.parametrize("outcome", cases, indirect=True)

@@ -2,12 +2,13 @@
 
 import random
 from itertools import accumulate
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from kithnet.operators import ranking
-from kithnet.operators.skew import HotKeys, fan_out, is_small, lookup, narrowed
+from kithnet.operators.skew import ROWS_PER_TASK_SETTING, HotKeys, fan_out, is_small, lookup, narrowed
 from tests.support import assert_same_rows, frame, rows
 
 HOT = 7
@@ -63,6 +64,21 @@ def test_fan_out_tiles_a_key_that_multiplies(crowded, left_rows, right_rows):
     assert largest_share(joined) < 0.6
 
 
+def test_fan_out_spreads_a_hot_key_that_meets_a_small_side(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    session.conf.set(ROWS_PER_TASK_SETTING, "5000")
+    left = session.range(4_000, numPartitions=4).selectExpr(f"IF(id < 1000, {HOT}, id) AS key", "id AS a")
+    right = session.range(40).selectExpr(f"{HOT}L AS key", "id AS b")
+    assert is_small(right) and not is_small(left) and largest_share(left.join(right, "key")) == 1
+    joined = fan_out(left, right, "key", keep_together=["a"])
+    assert joined.distinct().count() == joined.count() == 40_000 and largest_share(joined) < 0.2
+
+
+def test_a_table_without_a_size_estimate_is_not_small():
+    assert not is_small(SimpleNamespace())
+
+
 def test_running_aggregates_carry_across_ranges(crowded):
     draw = random.Random(1)
     groups = {key: [draw.randint(-9, 9) for _ in range(size)] for key, size in [(None, 90), (1, 3), (HOT, 200), (9, 1)]}

@@ -1,6 +1,7 @@
 """Communities in an undirected edge list without self-loops. Each is named by its smallest member."""
 
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +9,15 @@ from pyspark.sql import functions as F
 from kithnet.functions.hashing import SEED, draw_fraction
 from kithnet.graph.components import compose_labels, relabel_edges
 from kithnet.graph.edges import Links, linked, name_groups, with_self_loops
+from kithnet.graph.pagerank import NotConverged
 from kithnet.operators.skew import HotKeys, lookup
-from kithnet.sources.scratch import Saved, iterate, materialize
+from kithnet.sources.scratch import Saved, iterate, leaves_only_its_result, materialize
 
 # Neighbours that move at the same time can undo each other's gain, so only this share of them does.
 MOVING_SHARE = 0.85
 
-# After moves that lower the modularity, the share shrinks by this factor.
-BACKOFF = 0.6
+# After moves that lower the modularity the share shrinks by the first factor, and after others it grows by the second.
+BACKOFF, RECOVERY = 0.6, 1.1
 
 
 def label_propagation(edges: DataFrame, iterations: int = 10) -> DataFrame:
@@ -89,6 +91,7 @@ class _Division:
             inside=F.sum("weight"),
             expected=F.expr("sum(CAST(strength AS DECIMAL(18, 0)) * CAST(volume AS DECIMAL(18, 0)))"),
             gain=F.expr("sum(CAST(gain AS DECIMAL(28, 9)))"),
+            keenest=F.expr("max(struct(gain, user_id)).user_id"),
         )
         self.modularity = Fraction(self.moves["inside"] * total_weight - int(self.moves["expected"]), total_weight**2)
         self.promised_gain = 2 * float(self.moves["gain"]) / total_weight
@@ -102,7 +105,8 @@ class _Division:
         return marked.selectExpr("user_id", "strength", "IF(stays, label, target) AS label")
 
     def some_moves(self, share: float, step: str) -> DataFrame:
-        moving = draw_fraction(SEED, step, "user_id") < share
+        """The vertex with the most to gain always moves, so a small enough share is sure to raise the modularity."""
+        moving = (draw_fraction(SEED, step, "user_id") < share) | (F.col("user_id") == self.moves["keenest"])
         label = F.when(moving, F.col("target")).otherwise(F.col("label"))
         return self.moves.rows.select("user_id", "strength", label.alias("label"))
 
@@ -114,31 +118,46 @@ def _with_strengths(graph: DataFrame) -> DataFrame:
     return lookup(graph, strengths, "dst").unionByName(loops)
 
 
+def _settled(
+    links: Links, start: _Division, total_weight: int, level: int, max_steps: int, tolerance: float
+) -> _Division:
+    """Move vertices until the remaining moves promise too little."""
+    best, share, step = start, MOVING_SHARE, 0
+    while best.promised_gain > tolerance * max(best.modularity, 0):
+        if step == max_steps:
+            raise NotConverged(f"the communities did not settle in {max_steps} steps")
+        labels = best.some_moves(share, f"{level}.{step}") if step else materialize(best.opening_moves())
+        attempt = _Division(links, labels, total_weight)
+        if attempt.modularity > best.modularity:
+            best.moves.free()
+            best, share = attempt, min(share * RECOVERY, MOVING_SHARE)
+        else:
+            attempt.moves.free()
+            share *= BACKOFF
+        step += 1
+    return best
+
+
+@leaves_only_its_result
 def louvain_communities(
-    edges: DataFrame, max_levels: int = 10, max_steps: int = 12, tolerance: float = 0.02
+    edges: DataFrame, max_levels: int = 50, max_steps: int = 200, tolerance: float = 0.02
 ) -> DataFrame:
     """Communities by the Louvain method (Blondel et al., 2008), with the `modularity` of the division.
 
     Vertices move in parallel, and a step is kept only if it raises the modularity. A level ends when all
     remaining moves promise less than `tolerance` times the modularity; the communities then become the
-    vertices of the next. Hashes make every choice, so a rerun gives the same division.
+    vertices of the next, until a level has nothing to gain. Reaching either limit before that raises
+    `NotConverged`. Hashes make every choice, so a rerun gives the same division.
     """
     graph = Saved(edges.selectExpr("src", "dst", "1L AS weight"))
     total_weight, modularity, levels = graph.count, 0, []
-    for level in range(max_levels if total_weight else 0):
+    for level in count() if total_weight else ():
+        if level == max_levels:
+            raise NotConverged(f"the communities were still merging after {max_levels} levels")
         with linked(_with_strengths(graph.rows)) as links:
             singletons = links.edges.where("weight = 0").selectExpr("dst AS user_id", "strength", "dst AS label")
-            start = best = _Division(links, singletons, total_weight)
-            share = MOVING_SHARE
-            for step in range(max_steps):
-                if best.promised_gain <= tolerance * max(best.modularity, 0):
-                    break
-                labels = best.some_moves(share, f"{level}.{step}") if step else materialize(best.opening_moves())
-                attempt = _Division(links, labels, total_weight)
-                if attempt.modularity > best.modularity:
-                    best = attempt
-                else:
-                    share *= BACKOFF
+            start = _Division(links, singletons, total_weight)
+            best = _settled(links, start, total_weight, level, max_steps, tolerance)
             if best is start and levels:
                 break
             modularity = best.modularity

@@ -1,17 +1,23 @@
 """Connected components."""
 
+from collections.abc import Iterator
 from functools import partial
-from itertools import count
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithnet.graph.edges import Links, linked, name_groups
+from kithnet.graph.edges import Links, both_ways, linked, name_groups
 from kithnet.operators.skew import HotKeys, lookup
-from kithnet.sources.scratch import iterate, materialize, row_count
+from kithnet.sources.scratch import iterate, leaves_only_its_result, materialize, row_count
 
 HOPS_PER_CONTRACTION = 4
 
+# A task connects the edges in this many Arrow batches at a time, which by default are two million.
+BATCHES_IN_MEMORY = 200
+
 
 def relabel_edges(edges: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
     """Replace both ends of each undirected edge by their `label`."""
@@ -35,25 +41,55 @@ def _lowest_nearby(links: Links, labels: DataFrame) -> DataFrame:
     return heard.groupBy("user_id").agg(F.min("label").alias("label"))
 
 
-def connected_components(edges: DataFrame, users: DataFrame | None = None) -> DataFrame:
-    """Each account's `component_id`, the smallest id in its component, and `component_size`.
+def _local_roots(edges: DataFrame) -> DataFrame:
+    """Each endpoint's `root`, the smallest id that it reaches by the edges near it in the table, once per such run."""
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in batched(batches, BATCHES_IN_MEMORY):
+            ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(run).columns])
+            ids, places = np.unique(ends, return_inverse=True)
+            roots, apart = np.arange(len(ids)), places.reshape(2, len(ends) // 2)
+            while apart.size:
+                np.minimum.at(roots, apart.max(axis=0), apart.min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+                apart = roots[apart]
+                apart = apart[:, apart[0] != apart[1]]
+            yield pa.record_batch({"user_id": ids, "root": ids[roots]})
+
+    return edges.selectExpr("bigint(src)", "bigint(dst)").mapInArrow(connect, "user_id long, root long")
+
 
-    Takes an undirected edge list; `users` without any edge are added as components of their own.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each endpoint's `user_id` with a `label` that exactly its component shares. Edges count in both directions.
 
-    In each step every account takes the lowest fresh hash within a few hops as its label, and the graph is
-    contracted (Bögeholz, Brand and Todor, 2020). The steps needed grow with the logarithm of the size, however
-    long the chains are, and each runs on a smaller graph. On a single 64-bit id, xxHash has no collisions.
+    Tasks first contract the edges that they hold. Then, in each step, every vertex takes the lowest fresh hash within
+    a few hops as its label, and the graph is contracted again (Bögeholz, Brand and Todor, 2020). The steps needed grow
+    with the logarithm of the size, however long the chains are, and each runs on a smaller graph.
     """
-    levels, graph = [], materialize(edges)
-    for step in count():
+    roots = materialize(_local_roots(edges))
+    levels = [materialize(roots.groupBy("user_id").agg(F.min("root").alias("label")))]
+    if row_count(roots) == row_count(levels[0]):
+        return levels[0]
+    bridges = roots.join(levels[0], "user_id").where("root != label")
+    graph = materialize(bridges.select(both_ways("root", "label")).distinct())
+    while row_count(graph):
         with linked(graph) as links:
-            hashes = graph.select(F.col("src").alias("user_id"), F.xxhash64(F.lit(step), "src").alias("label"))
+            hashes = graph.select(F.col("src").alias("user_id"), F.xxhash64(F.lit(len(levels)), "src").alias("label"))
             levels.append(iterate(hashes.distinct(), partial(_lowest_nearby, links), HOPS_PER_CONTRACTION))
         graph = materialize(relabel_edges(graph, levels[-1], links.hubs).where("src != dst").distinct())
-        if not row_count(graph):
-            break
-    components = name_groups(compose_labels(levels), "component_id", "component_size")
+    return compose_labels(levels)
+
+
+@leaves_only_its_result
+def connected_components(edges: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """Each account's `component_id`, the smallest id in its component, and `component_size`.
+
+    Edges count in both directions; `users` without any are added as components of their own.
+    """
+    labels = component_labels(edges)
+    components = name_groups(labels, "component_id", "component_size")
     if users is None:
         return components
-    alone = users.join(levels[0], "user_id", "left_anti")
+    alone = users.join(labels, "user_id", "left_anti")
     return components.union(alone.selectExpr("user_id", "user_id", "1L"))

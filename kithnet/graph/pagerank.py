@@ -17,7 +17,7 @@ EXTRAPOLATE_AFTER = 3 * RING_PERIOD
 
 
 class NotConverged(RuntimeError):
-    """The iteration limit was reached before the ranks settled."""
+    """The iteration limit was reached before the result settled."""
 
 
 def _start(links: Links) -> Saved:

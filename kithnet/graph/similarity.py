@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from kithnet.graph.edges import both_ways, neighbour_counts
 from kithnet.graph.paths import PAIR, exclude_connected
-from kithnet.operators.ranking import first_unseen, numbered
-from kithnet.operators.skew import HotKeys, fan_out, lookup, task_count
+from kithnet.operators.ranking import first_unseen_within, numbered
+from kithnet.operators.skew import HotKeys, fan_out, lookup, narrowed, task_count
 from kithnet.operators.threshold import best_by_merit, improve_from_lists, tier
-from kithnet.sources.scratch import Saved, materialize
+from kithnet.sources.scratch import Saved, leaves_only_its_result, materialize
 
 # An account with more neighbours than this is a hub. The value changes the cost, never the result.
 HUB_DEGREE = 256
@@ -55,14 +55,14 @@ class _Neighbourhoods:
         hot, sizes = HotKeys.of(edges, "src"), neighbour_counts(edges)
         hubs = sizes.where(F.col("degree") > hub_degree).toDF("src", "hub_degree")
         hub_edges = Saved(hot.join(edges, hubs, "src").selectExpr("dst AS user_id", "src AS hub", "hub_degree"))
-        accounts = sizes.where(F.col("degree") >= min_degree)
-        accounts = accounts.withColumn("scope", F.lit(0)) if scopes is None else accounts.join(scopes, "user_id")
-        accounts = materialize(
-            accounts.join(hub_edges.rows.groupBy("user_id").count(), "user_id", "left").selectExpr(
-                "zeroifnull(count) AS hubs", "user_id", "degree", "scope"
-            )
-        )
-        ordinary = hot.join(edges, hub_edges.rows.selectExpr("hub AS src").distinct(), "src", "left_anti")
+        ends = edges.selectExpr("src AS user_id", "false AS is_hub").union(hub_edges.rows.selectExpr("user_id", "true"))
+        counts = F.count_if("is_hub").alias("hubs"), F.count_if(~F.col("is_hub")).alias("degree")
+        everyone = materialize(ends.groupBy("user_id").agg(*counts))
+        accounts = everyone.where(F.col("degree") >= min_degree).withColumn("scope", F.lit(0))
+        if scopes is not None:
+            accounts = materialize(accounts.drop("scope").join(scopes, "user_id"))
+        hub_ids = everyone.where(F.col("degree") > hub_degree).selectExpr("user_id AS src")
+        ordinary = hot.join(edges, hub_ids, "src", "left_anti")
         circles = (
             hot.join(ordinary.withColumnRenamed("dst", "user_id"), accounts, "user_id")
             .groupBy("src", "scope")
@@ -119,7 +119,7 @@ class _Neighbourhoods:
         Two accounts whose least popular common hub is this one share no more hubs than either has left.
         """
         ordered = numbered(self.hub_edges.rows, ["user_id"], [F.desc("hub_degree"), "hub"], "left")
-        return materialize(lookup(ordered.drop("hub_degree"), self.accounts, "user_id"))
+        return lookup(ordered.drop("hub_degree"), self.accounts, "user_id")
 
     def hub_only_pairs(self, meetings: DataFrame) -> DataFrame:
         """Count just the common hubs of followers who meet, each with the columns that `_as_end` gives.
@@ -144,9 +144,9 @@ def _add_hub_only_candidates(
     graph: _Neighbourhoods, edges: DataFrame, best: DataFrame, wanted: Column, k: int
 ) -> DataFrame:
     """Let each follower of a hub read that hub's lists: one per tier of `left`, in order of degree and id."""
-    followers = graph.hub_followers().withColumn("list", F.struct("hub", "scope", tier("left").alias("tier")))
-    placed = numbered(followers, ["list"], ["degree", "user_id"], "place")
-    entries = materialize(_as_end(placed, "dst", "list", "place"))
+    listed = graph.hub_followers().withColumn("list", F.struct("hub", "scope", tier("left").alias("tier")))
+    followers = materialize(numbered(materialize(listed), ["list"], ["degree", "user_id"], "place"))
+    entries = _as_end(followers, "dst", "list", "place")
     lists = entries.where("place = 1").groupBy("list.hub", "list.scope").agg(F.collect_list("list").alias("lists"))
     readers = _as_end(lookup(followers, lists, ["hub", "scope"]), "src", "explode(lists) AS list").where(wanted)
     bound = _jaccard(F.least("src_left", "list.tier"), F.col("src_degree") + F.col("dst_degree"))
@@ -155,19 +155,23 @@ def _add_hub_only_candidates(
     )
 
 
-def _zero_padding(accounts: DataFrame, edges: DataFrame, best: DataFrame, wanted: Column, k: int) -> DataFrame:
-    """The rows that fill short lists up to k with the lowest ids that have nothing in common with the user."""
-    lengths = accounts.selectExpr("user_id AS src").where(wanted).join(best.groupBy("src").count(), "src", "left")
-    short = lengths.selectExpr("src AS user_id", "int(zeroifnull(count)) AS filled")
-    short = materialize(short.where(F.col("filled") < k))
-    taken = edges.where("src != dst").union(best.select(*PAIR)).toDF("user_id", "dst")
-    seen = lookup(taken, short, "user_id", "left_semi").union(short.select("user_id", "user_id"))
-    padding = first_unseen(short, accounts.selectExpr("user_id AS dst"), "dst", ["dst"], seen, k).join(short, "user_id")
-    return padding.where(F.col("filled") + F.col("list_position") <= k).selectExpr(
-        "user_id AS src", "dst", "0D AS merit", "filled + list_position AS list_position"
+def _padded(accounts: DataFrame, edges: DataFrame, best: DataFrame, wanted: Column, k: int) -> DataFrame:
+    """Fill short lists up to k with the lowest ids that have nothing in common with the user."""
+    rows = accounts.selectExpr("user_id AS src", "degree").where(wanted).union(best.selectExpr("src", "NULL"))
+    lengths = rows.groupBy(F.col("src").alias("user_id")).agg(
+        F.expr("int(count(*) - 1) AS filled"), (F.max("degree") + 1 + k).alias("depth")
     )
+    short = Saved(lengths.where(F.col("filled") < k), deepest=F.max("depth"))
+    if not short.count:
+        return best
+    taken = short.rows.selectExpr("user_id", "user_id AS dst").union(edges.select(*PAIR)).union(best.select(*PAIR))
+    everyone = accounts.selectExpr("user_id AS dst")
+    padding = first_unseen_within(short, everyone, "dst", ["dst"], narrowed(taken, short.rows, "user_id"), k)
+    padding = padding.selectExpr("user_id AS src", "dst", "0D AS merit", "filled + list_position AS list_position")
+    return best.unionByName(padding.where(F.col("list_position") <= k))
 
 
+@leaves_only_its_result
 def recommend_jaccard(
     edges: DataFrame,
     user_ids: Sequence[int] | None = None,
@@ -193,7 +197,7 @@ def recommend_jaccard(
     if graph.hub_edges.count:
         lists = _add_hub_only_candidates(graph, edges, lists, wanted, k)
     if pad_zeros:
-        lists = lists.unionByName(_zero_padding(graph.accounts, edges, lists, wanted, k))
+        lists = _padded(graph.accounts, edges, lists, wanted, k)
     return lists.selectExpr("src AS user_id", "list_position", "dst AS recommended_user_id", "merit AS jaccard")
 
 
@@ -217,7 +221,7 @@ def similar_pairs(
     graph = _Neighbourhoods.of(materialize(edges), hub_degree, min_degree=min_degree)
     pairs = graph.close_pairs(threshold)
     if graph.hub_edges.count:
-        followers, left, degree = graph.hub_followers(), F.col("left"), F.col("degree")
+        followers, left, degree = materialize(graph.hub_followers()), F.col("left"), F.col("degree")
         smaller = _as_end(followers.where(_jaccard(left, 2 * degree) >= threshold), "src", "hub")
         larger = _as_end(followers.where(left / degree >= threshold), "dst", "hub")
         meetings = fan_out(smaller, larger, "hub", keep_together=["src"]).where("src_degree <= dst_degree")

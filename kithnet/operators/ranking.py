@@ -101,15 +101,23 @@ def first_unseen(
 ) -> DataFrame:
     """Give each `user_id` the first n catalogue rows that aren't among their distinct `seen` items.
 
-    Someone who has seen s items finds them within the first n + s rows. The head of the catalogue is cut
-    into pages, and each user is joined to just the pages they can need. With `shelf`, columns that all three
+    Someone who has seen s items finds them within the first n + s rows. With `shelf`, columns that all three
     tables have, each shelf is a catalogue of its own.
     """
     reader = ["user_id", *shelf]
-    seen = seen.select(*reader, item)
-    depth = (F.zeroifnull("count") + n).alias("_depth")
+    depth = (F.zeroifnull("count") + n).alias("depth")
     needs = users.select(*reader).join(seen.groupBy(*reader).count(), reader, "left").select(*reader, depth)
-    needs = Saved(needs, deepest=F.max("_depth"))
+    lists = first_unseen_within(Saved(needs, deepest=F.max("depth")), catalogue, item, order, seen, n, shelf)
+    return lists.select("user_id", "list_position", *catalogue.columns)
+
+
+def first_unseen_within(
+    needs: Saved, catalogue: DataFrame, item: str, order: Order, seen: DataFrame, n: int, shelf: Sequence[str] = ()
+) -> DataFrame:
+    """`first_unseen` for users with a known `depth` to read to, saved with the `deepest`. Their columns are kept.
+
+    The head of the catalogue is cut into pages, and each user is joined to just the pages they can need.
+    """
     deepest = needs["deepest"] or 0
     if shelf or deepest > MAX_SINGLE_TASK_LIMIT:
         head = numbered(catalogue, shelf, order, "_place").where(F.col("_place") <= deepest)
@@ -118,11 +126,11 @@ def first_unseen(
 
     page = F.expr(f"(_place - 1) DIV {_PAGE} AS _page")
     pages = head.groupBy(*shelf, page).agg(F.collect_list(F.struct("_place", *catalogue.columns)).alias("_entries"))
-    requests = needs.rows.withColumn("_page", F.expr(f"explode(sequence(0L, (_depth - 1) DIV {_PAGE}))"))
+    requests = needs.rows.withColumn("_page", F.expr(f"explode(sequence(0L, (depth - 1) DIV {_PAGE}))"))
     offers = (
         lookup(requests, pages, [*shelf, "_page"])
-        .select("user_id", "_depth", F.inline("_entries"))
-        .where("_place <= _depth")
-        .join(seen, ["user_id", item], "left_anti")
+        .select(*needs.rows.drop(*shelf).columns, F.inline("_entries"))
+        .where("_place <= depth")
+        .join(seen.select("user_id", item), ["user_id", item], "left_anti")
     )
-    return top_n(offers, reader, ["_place"], n).select("user_id", "list_position", *catalogue.columns)
+    return top_n(offers, ["user_id", *shelf], ["_place"], n).drop("_place")

@@ -49,7 +49,7 @@ def improve_from_lists(
         active = Saved(next_up.where(could_enter).select(*readers.columns, "last"))
         if not active.count:
             return reduce(lambda rows, more: rows.unionByName(more), settled, best)
-        unsettled = active.rows.select(*group).distinct()
+        unsettled = active.rows.select(*group)
         settled.append(best.join(unsettled, group, "left_anti"))
         meetings = fan_out(active.rows, entries.where(F.col("place").between(start, end)), "list", group)
         contenders = appraise(meetings.where(could_enter)).unionByName(

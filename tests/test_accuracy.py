@@ -11,7 +11,7 @@ import pytest
 
 from kithnet.queries import learning, posts, recommendations, serving, structure
 from tests import brute_force as plain
-from tests.support import assert_same_rows, result_of
+from tests.support import assert_same_rows, on_tables, result_of
 
 
 def held_out(*ids: int) -> bool:
@@ -38,12 +38,16 @@ def assert_good_division(graph: plain.Graph, community: dict[int, int]) -> None:
 
 
 def assert_predictive(rows: list[tuple[bool, bool, float]], factor: float) -> None:
-    """Given enough (outcome, is_test, probability) rows, the test ones are well ranked and calibrated."""
-    assert all(0 <= probability <= 1 for _, _, probability in rows)
+    """There are enough (outcome, is_test, probability) rows, and the test ones are well ranked and calibrated."""
     hits, misses = ([p for happened, is_test, p in rows if is_test and happened == side] for side in (True, False))
-    if len(hits) >= 100:
-        assert plain.auc(hits, misses) >= 0.6
-        assert 1 / factor <= sum(hits + misses) / len(hits) <= factor
+    assert len(hits) >= 100
+    assert plain.auc(hits, misses) >= 0.6
+    assert 1 / factor <= sum(hits + misses) / len(hits) <= factor
+
+
+def test_the_base_rate_is_not_predictive():
+    with pytest.raises(AssertionError, match="0.6"):
+        assert_predictive([(n % 10 == 0, True, 0.1) for n in range(2_000)], factor=1.3)
 
 
 @result_of(structure.louvain_communities)
@@ -85,14 +89,25 @@ def test_harmonic_centrality(outcome):
 
 
 @result_of(structure.betweenness_estimate)
-def test_betweenness_finds_the_brokers(outcome):
-    graph, estimate = plain.neighbours(outcome["connections"]), {user: value for user, value, _ in outcome.rows}
+def test_betweenness_follows_the_exact_values(outcome):
+    graph, estimate = plain.neighbours(outcome["connections"]), {user: value for user, value, _, _ in outcome.rows}
     assert estimate.keys() == graph.keys()
     if graph:
         exact = plain.betweenness(graph)
         assert np.corrcoef([estimate[v] for v in graph], [exact[v] for v in graph])[0, 1] > 0.85
 
 
+@on_tables("medium")
+@result_of(structure.betweenness_estimate)
+def test_betweenness_finds_the_brokers_from_a_sample(outcome):
+    exact = plain.betweenness(plain.neighbours(outcome["connections"]))
+    leaders = sorted(outcome.rows, key=lambda row: -row[1])[:50]
+    assert len(exact) > 900 and all(error > 0 for *_, error in leaders)
+    assert len({row[0] for row in leaders[:20]} & set(sorted(exact, key=exact.get)[-20:])) >= 16
+    assert np.mean([abs(value / exact[user] - 1) for user, value, _, _ in leaders]) <= 0.1
+    assert sum(abs(value - exact[user]) <= 3 * error for user, value, _, error in leaders) >= 48
+
+
 @result_of(structure.clustering_estimate)
 def test_clustering_estimate(outcome):
     exact = outcome.of_sql(structure.CLUSTERING_SQL).rows
@@ -143,10 +158,17 @@ def test_score_quantiles(outcome):
 
 
 @result_of(learning.learned_ranking_weights)
-def test_learned_weights_beat_the_defaults(outcome):
+def test_learned_weights_are_shares(outcome):
     [(*weights, evaluated, baseline, learned)] = outcome.rows
     assert min(weights) >= 0 and sum(weights) == pytest.approx(1)
-    assert learned > baseline if evaluated >= 500 else evaluated or learned == baseline == 0
+    assert evaluated or learned == baseline == 0
+
+
+@on_tables("large")
+@result_of(learning.learned_ranking_weights)
+def test_learned_weights_beat_the_defaults(outcome):
+    [(*_, evaluated, baseline, learned)] = outcome.rows
+    assert evaluated >= 500 and learned > baseline
 
 
 @result_of(learning.link_prediction_model)
@@ -155,6 +177,12 @@ def test_link_prediction(outcome):
     candidates = [row[:2] for row in outcome.of_sql(recommendations.MUTUAL_COUNTS_SQL).rows]
     expected = [(*pair, pair in made, held_out(pair[0])) for pair in candidates]
     assert_same_rows([row[:4] for row in outcome.rows], expected)
+    assert all(0 <= row[-1] <= 1 for row in outcome.rows)
+
+
+@on_tables("large")
+@result_of(learning.link_prediction_model)
+def test_links_are_predicted_well(outcome):
     assert_predictive([row[2:] for row in outcome.rows], factor=1.5)
 
 
@@ -171,11 +199,17 @@ def test_click_prediction(outcome):
         if kind == "impression"
     ]
     assert_same_rows([row[:3] for row in outcome.rows], expected)
+    assert all(0 <= row[-1] <= 1 for row in outcome.rows)
+
+
+@on_tables("large")
+@result_of(learning.click_probability_model)
+def test_clicks_are_predicted_well(outcome):
     assert_predictive([row[1:] for row in outcome.rows], factor=1.3)
 
 
-@result_of(learning.post_affinity_model)
-def test_affinity_beats_popularity(outcome):
+def lead_over_popularity(outcome) -> tuple[int, int]:
+    """Check the suggested posts, and count the held-out pairs and how many more of them they hit than popular posts."""
     known = {row[0] for row in outcome["posts"]}
     reactions = (row for row in outcome["post_interactions"] if row[2] in ("like", "comment", "share"))
     pairs = {(user, post) for user, post, _, _ in reactions if user is not None and post in known}
@@ -194,7 +228,19 @@ def test_affinity_beats_popularity(outcome):
         assert all(post in fans and (user, post) not in training for post in suggested)
         assert all(higher >= lower for higher, lower in pairwise(affinities)) and np.isfinite(affinities).all()
         lead += sum((user, post) in hidden for post in suggested) - sum((user, post) in hidden for post in baseline)
-    assert lead > 0 or len(hidden) < 1_000
+    return len(hidden), lead
+
+
+@result_of(learning.post_affinity_model)
+def test_suggested_posts_are_new_to_each_user(outcome):
+    lead_over_popularity(outcome)
+
+
+@on_tables("large")
+@result_of(learning.post_affinity_model)
+def test_affinity_beats_popularity(outcome):
+    held_out_pairs, lead = lead_over_popularity(outcome)
+    assert held_out_pairs >= 1_000 and lead > 0
 
 
 @result_of(learning.user_embeddings)

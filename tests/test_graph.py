@@ -2,15 +2,19 @@
 
 import random
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import pytest
 
 from kithnet import schemas
 from kithnet.graph import centrality, communities, components, distances, pagerank, similarity, triangles
 from kithnet.graph.edges import directed_edges, undirected_edges
+from kithnet.sources.scratch import scratch_folder, scratch_scope
 from tests import brute_force as plain
 from tests.support import assert_same_rows, frame, rows
 
+pytestmark = pytest.mark.concurrent
+
 # A repeat, a returned edge, a self-loop and an account without out-edges.
 SMALL = [(1, 2), (1, 2), (1, 3), (2, 3), (2, 4), (3, 1), (3, 4), (3, 5), (4, 4), (4, 6), (5, 6)]
 
@@ -84,9 +88,11 @@ def test_similar_pairs_include_those_that_share_only_hubs(crowded):
     assert_same_rows(found, [pair for pair in expected if pair[3] >= 0.4])
 
 
-def test_a_long_chain_is_one_component(spark):
-    found = components.connected_components(undirected(spark, pairwise(range(300))))
-    assert_same_rows(found, [(user, 0, 300) for user in range(300)])
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_long_chain_is_one_component(spark, partitions):
+    edges = undirected(spark, [*pairwise(range(300)), *pairwise(range(300, 320))]).repartition(partitions)
+    expected = [(user, 0, 300) for user in range(300)] + [(user, 300, 20) for user in range(300, 320)]
+    assert_same_rows(components.connected_components(edges), expected)
 
 
 def test_separation_strides_along_a_long_chain(spark):
@@ -102,12 +108,33 @@ def test_louvain_recovers_planted_circles_however_the_rows_are_partitioned(spark
         assert_same_rows(division, [(user, user - user % 10, 10) for user in range(50)])
 
 
+@pytest.mark.parametrize("limit", [{"max_steps": 1}, {"max_levels": 1}])
+def test_louvain_fails_rather_than_stop_with_gain_left(spark, limit):
+    with pytest.raises(pagerank.NotConverged):
+        communities.louvain_communities(undirected(spark, circles(5, 10, density=0.9)), **limit)
+
+
+@pytest.mark.parametrize(
+    "algorithm", [communities.louvain_communities, centrality.estimate_betweenness, similarity.recommend_jaccard]
+)
+def test_a_loop_leaves_only_its_result_behind(spark, algorithm):
+    with scratch_scope(spark):
+        result = algorithm(undirected(spark, SMALL))
+        [table] = Path(scratch_folder(spark, "probe").path).parent.iterdir()
+        assert all(table.name in file for file in result.inputFiles()) and result.count()
+
+
 def test_betweenness_is_exact_when_every_account_is_a_source(spark):
     connections = SMALL + [(8, 9), (9, 10)]
-    found = centrality.estimate_betweenness(undirected(spark, connections)).drop("path_share")
+    found = centrality.estimate_betweenness(undirected(spark, connections)).select("user_id", "betweenness")
     assert_same_rows(found, plain.betweenness(plain.neighbours(connections)).items())
 
 
+def test_betweenness_fails_rather_than_miss_its_error_target(spark):
+    with pytest.raises(pagerank.NotConverged, match="4 sources"):
+        centrality.estimate_betweenness(undirected(spark, circles(3, 10, density=0.5)), max_sources=4)
+
+
 def test_harmonic_centrality_from_a_sample_of_pivots(spark):
     connections = circles(40, 20, density=0.4)
     graph = plain.neighbours(connections)

@@ -6,6 +6,7 @@ connected, under the same two id columns.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from kithnet.weights import ArmWeights, Weights
 
 K = 10
 
-# Trials become literals in one plan, and each multiplies the candidates.
-MAX_TRIALS = 1_000
+# Trials become literals in a plan, and each multiplies the candidates, so a sweep takes this many at a time.
+TRIALS_PER_PASS = 50
 
 
 def is_test_pair(first: str, second: str, fraction: float = 0.2, seed: int = SEED) -> Column:
@@ -195,23 +196,31 @@ def evaluate_holdout(
 
 def read_trials(trials: DataFrame) -> dict[int, Weights]:
     """The weight vectors of a trials table, by `trial_id`."""
-    rows = trials.select("trial_id", *Weights._fields).take(MAX_TRIALS + 1)
-    if len(rows) > MAX_TRIALS:
-        raise ValueError(f"one sweep takes at most {MAX_TRIALS} trials")
+    rows = trials.select("trial_id", *Weights._fields).toLocalIterator()
     return {trial_id: Weights(*values) for trial_id, *values in rows}
 
 
-def sweep_weights(holdout: Holdout, trials: Mapping[int, Weights], k: int = K) -> DataFrame:
-    """Hits, mean precision and mean recall of each weight vector, over users with candidates and targets.
-
-    All trials share one pass over the candidates.
-    """
+def _sweep_once(holdout: Holdout, trials: Mapping[int, Weights], k: int) -> DataFrame:
     measured = holdout.measure(per_trial(trials), k).where(F.col("experiment_variant").isNotNull())
     results = measured.groupBy("trial_id").agg(F.sum("hits").alias("hits"), *_means())
     every_trial = results.sparkSession.range(1).select(*per_trial(trials))
     return every_trial.join(results, "trial_id", "left").select(*map(or_zero, results.columns))
 
 
+def sweep_weights(
+    holdout: Holdout, trials: Mapping[int, Weights], k: int = K, per_pass: int = TRIALS_PER_PASS
+) -> DataFrame:
+    """Hits, mean precision and mean recall of each weight vector, over users with candidates and targets.
+
+    There may be any number of trials, and `per_pass` of them share one pass over the candidates.
+    """
+    first, *others = map(dict, batched(trials.items(), per_pass)) if trials else [{}]
+    results = _sweep_once(holdout, first, k)
+    for chunk in others:
+        results = materialize(results).union(_sweep_once(holdout, chunk, k))
+    return results
+
+
 def tune_weights(holdout: Holdout, trials: Mapping[int, Weights], k: int = K) -> DataFrame:
     """One row per trial. `is_best` marks the one with the most hits; the earliest wins a tie."""
     place = F.row_number().over(Window.orderBy(F.desc("hits"), "trial_id"))

@@ -6,13 +6,22 @@ import pytest
 
 from kithnet import schemas
 from kithnet.graph.edges import directed_edges
-from kithnet.operators.candidates import Candidates, per_arm, per_trial
-from kithnet.operators.evaluation import Holdout, sweep_weights, user_precision_recall, variant_precision_recall
+from kithnet.models.ranking_weights import labelled_candidates
+from kithnet.operators.candidates import JUNCTION_DEGREE, Candidates, per_arm, per_trial
+from kithnet.operators.evaluation import (
+    EdgeSplit,
+    Holdout,
+    sweep_weights,
+    user_precision_recall,
+    variant_precision_recall,
+)
 from kithnet.operators.recommend import recommend
 from kithnet.sources.scratch import materialize
 from kithnet.weights import ArmWeights, Weights
 from tests.support import assert_same_rows, frame, rows
 
+pytestmark = pytest.mark.concurrent
+
 ACCOUNTS, JUNCTIONS = 70, 4
 
 # With all scores tied, and with paths counting against a candidate, the bounds are at their loosest.
@@ -45,6 +54,23 @@ def test_hits_including_ties(spark, listed_and_searched):
     assert_same_rows(searched, rows(listed))
 
 
+def test_a_sweep_in_several_passes_equals_one(spark, listed_and_searched):
+    hidden = spark.range(400).selectExpr(f"id % {ACCOUNTS} AS src", f"id * 7 % {ACCOUNTS - 1} AS dst").distinct()
+    holdout = Holdout(listed_and_searched[0], hidden)
+    assert_same_rows(sweep_weights(holdout, TRIALS, per_pass=3), rows(sweep_weights(holdout, TRIALS)))
+
+
+@pytest.mark.parametrize("fans", [JUNCTION_DEGREE, JUNCTION_DEGREE + 1])
+def test_weights_are_fitted_on_the_pairs_across_a_hub_of_any_degree(spark, fans):
+    spokes = spark.range(1, fans + 1).selectExpr("stack(2, id, 0L, 0L, id) AS (src, dst)", "1L AS weight")
+    ring = spark.range(1, fans + 1).selectExpr("id AS src", f"id % {fans} + 1 AS dst")
+    split, metrics = EdgeSplit(spokes, ring, 2 * fans, fans), frame(spark, schemas.USER_METRICS, [])
+    everyone = labelled_candidates(split, metrics)
+    assert_same_rows(everyone.groupBy("hidden").count(), [(True, fans), (False, fans * (fans - 2))])
+    sampled = rows(labelled_candidates(split, metrics, max_examples=fans * fans // 4).groupBy("src").count())
+    assert {count for _, count in sampled} == {fans - 1} and len(sampled) == pytest.approx(fans / 4, rel=0.3)
+
+
 def test_the_pairs_across_a_large_junction_are_never_all_listed(spark):
     fans = spark.range(1, 20_001)
     edges = fans.selectExpr("stack(2, id, 0L, 0L, id) AS (src, dst)", "1L AS weight")

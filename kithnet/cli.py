@@ -1,21 +1,24 @@
 """The command line: one subcommand per job."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from importlib import import_module
 
 from kithnet import tables
 from kithnet.functions.hashing import SEED
+from kithnet.graph.edges import directed_edges
 from kithnet.graph.pagerank import DAMPING, PUBLISHED_ITERATIONS
 from kithnet.operators import serving
 from kithnet.operators.parsing import CSV_FEEDS
+from kithnet.operators.posts import DECAY_TRIALS, tune_decay
 from kithnet.plans import ingest, loading, scoring, service, tuning
 from kithnet.plans.refresh import refresh, release
-from kithnet.plans.reports import report_experiment
+from kithnet.plans.reports import report_experiment, report_from_database
 from kithnet.session import build_session
 from kithnet.sources.database import URL_SETTING, Database
+from kithnet.sources.dataset import Dataset
 from kithnet.sources.files import write_snapshot
 from kithnet.sources.lines import read_lines
 from kithnet.weights import random_trials
@@ -41,6 +44,10 @@ _ARGUMENTS = {
     "--limit": {"type": int, "default": 10},
     "--interval": {"help": "keep running, with a micro-batch every so often, such as '10 seconds'"},
     "--daily": {"action": "store_true", "help": "apply each day's events together"},
+    "--database": {"action": "store_true", "help": f"use the SQL database that {URL_SETTING} names"},
+    "--stale-only": {"action": "store_true", "help": "renew only the entries whose keys are in the stale-key feed"},
+    "--decays": {"type": float, "nargs": "+", "default": DECAY_TRIALS},
+    "cut_off": {"type": _utc_time, "help": "the time for which the feeds are built"},
     "feed": {"choices": list(CSV_FEEDS)},
     "files": {"help": "a text file, or a folder of them"},
     "delivery": {"type": int, "help": "the files' serial number; sending one again adds nothing"},
@@ -60,6 +67,10 @@ def _command(name: str, *arguments: str) -> Callable[[Job], Job]:
     return register
 
 
+def _named_database(workspace: Workspace) -> Database:
+    return Database(workspace.spark.conf.get(URL_SETTING))
+
+
 @_command("init")
 def _init(workspace: Workspace, _: Namespace) -> None:
     """Make the events folder and the treatment arm's first weights."""
@@ -86,10 +97,10 @@ def _influence(workspace: Workspace, args: Namespace) -> None:
     scoring.publish_influence(workspace, args.iterations, args.damping)
 
 
-@_command("undirected-influence")
-def _undirected_influence(workspace: Workspace, _: Namespace) -> None:
+@_command("undirected-influence", "--database")
+def _undirected_influence(workspace: Workspace, args: Namespace) -> None:
     """Append converged undirected PageRank to the influence scores."""
-    scoring.publish_undirected_influence(workspace)
+    scoring.publish_undirected_influence(workspace, _named_database(workspace) if args.database else None)
 
 
 @_command("recommend")
@@ -104,6 +115,15 @@ def _tune(workspace: Workspace, args: Namespace) -> None:
     tuning.tune(workspace, random_trials(args.trials, args.seed)).show(args.trials)
 
 
+@_command("tune-feed", "tables", "cut_off", "--decays")
+def _tune_feed(workspace: Workspace, args: Namespace) -> None:
+    """Measure how well the feeds of some earlier time, under each decay constant, predicted the week after it."""
+    data = Dataset(workspace.spark, args.tables)
+    edges = directed_edges(data["connections"])
+    trials = tune_decay(edges, data["posts"], data["post_interactions"], args.cut_off, args.decays)
+    write_snapshot(trials, workspace.output_path("feed_tuning")).show(len(args.decays))
+
+
 @_command("evaluate", "--as-of")
 def _evaluate(workspace: Workspace, args: Namespace) -> None:
     """Measure both arms on held-out connections and record the result."""
@@ -116,23 +136,34 @@ def _load(workspace: Workspace, _: Namespace) -> None:
     loading.load_serving_tables(workspace)
 
 
-@_command("cache")
-def _cache(workspace: Workspace, _: Namespace) -> None:
+@_command("cache", "--stale-only")
+def _cache(workspace: Workspace, args: Namespace) -> None:
     """Export every user's five best recommendations as cache entries."""
-    loading.export_cache(workspace.store().read(tables.RECOMMENDATIONS), workspace.output_path(CACHE))
+    if args.stale_only:
+        loading.sync_cache(workspace)
+    else:
+        loading.export_cache(workspace.store().read(tables.RECOMMENDATIONS), workspace.output_path(CACHE))
 
 
 @_command("database")
 def _database(workspace: Workspace, _: Namespace) -> None:
-    """Upsert the serving tables into the SQL database that spark.kithnet.jdbcUrl names."""
-    loading.publish_to_database(workspace.store().snapshot(), Database(workspace.spark.conf.get(URL_SETTING)))
+    """Copy the serving tables and the engagement log to the SQL database that spark.kithnet.jdbcUrl names."""
+    loading.publish_to_database(workspace.store().snapshot(), _named_database(workspace))
 
 
-@_command("purge")
-def _purge(workspace: Workspace, _: Namespace) -> None:
-    """Delete stored self-pairs, closed accounts and pairs that are connected by now."""
-    verdicts = loading.purge_recommendations(workspace, workspace.read_raw("users"), workspace.read_raw("connections"))
-    verdicts.groupBy("verdict").count().show()
+@_command("purge", "--as-of")
+def _purge(workspace: Workspace, args: Namespace) -> None:
+    """Delete stored self-pairs, closed accounts and pairs that are connected by now, and mark their lists stale."""
+    users, connections = workspace.read_raw("users"), workspace.read_raw("connections")
+    loading.purge_recommendations(workspace, users, connections, args.as_of).groupBy("verdict").count().show()
+
+
+@_command("unused")
+def _unused(workspace: Workspace, _: Namespace) -> None:
+    """Print the folders of the serving users and recommendations that the newest version doesn't use."""
+    for table in (tables.PROFILES, tables.RECOMMENDATIONS):
+        for folder in workspace.store().unused_folders(table):
+            print(folder)
 
 
 @_command("refresh", "--as-of")
@@ -167,6 +198,14 @@ def _ingest_edges(workspace: Workspace, args: Namespace) -> None:
     ingest.ingest_edges(workspace, read_lines(workspace.spark, args.files, "edges"), args.as_of, args.delivery)
 
 
+@_command("serve-requests", "files", "delivery", "--as-of")
+def _serve_requests(workspace: Workspace, args: Namespace) -> None:
+    """Run ingest-edges and live, and publish the lists that users are then served."""
+    lines = read_lines(workspace.spark, args.files, "edges")
+    lists = service.serve_requests(workspace, lines, args.as_of, args.delivery)
+    write_snapshot(lists, workspace.output_path("served_lists"))
+
+
 @_command("log-engagements", "files", "delivery", "--as-of")
 def _log_engagements(workspace: Workspace, args: Namespace) -> None:
     """Append JSON impression and click requests to the engagement log."""
@@ -174,10 +213,13 @@ def _log_engagements(workspace: Workspace, args: Namespace) -> None:
     ingest.append_engagements(workspace.store(), lines, args.as_of, args.delivery)
 
 
-@_command("ab-report")
-def _ab_report(workspace: Workspace, _: Namespace) -> None:
+@_command("ab-report", "--database")
+def _ab_report(workspace: Workspace, args: Namespace) -> None:
     """Print each arm's click-through rate."""
-    report_experiment(workspace.spark, workspace.serving)
+    if args.database:
+        report_from_database(workspace.spark, _named_database(workspace))
+    else:
+        report_experiment(workspace.spark, workspace.serving)
 
 
 @_command("top-influencers", "--limit")
@@ -207,6 +249,8 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--root", required=True, help="the folder that holds all those not placed elsewhere")
     for folder, content in FOLDERS.items():
         parser.add_argument(f"--{folder}", help=f"{content} (default: ROOT/{folder})")
+    multiline = "whether text in the raw files holds line breaks (default: find out, with an extra scan)"
+    parser.add_argument("--multiline", action=BooleanOptionalAction, help=multiline)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, (job, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
@@ -221,4 +265,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("kithnet").setLevel(logging.INFO)
     folders = {folder: getattr(args, folder) for folder in FOLDERS}
-    args.job(Workspace.under(build_session(), args.root, **folders), args)
+    args.job(Workspace.under(build_session(), args.root, args.multiline, **folders), args)

@@ -2,8 +2,8 @@
 
 An event reads the list of `user_b` and writes that of `user_a`, so it waits only for earlier events that write
 the list it reads. All events that wait for nothing are settled together with joins, which releases the next
-wave. Waves shrink quickly, but end in thin chains where a wave would settle only a few events. Those chains are
-inherently sequential, and are replayed in pieces of bounded size.
+wave. Waves shrink quickly, so after each, the events still waiting are sorted into chains that share no list which one
+of them writes. A chain is inherently sequential, but all chains are replayed at once, each in a piece of bounded size.
 """
 
 import math
@@ -15,18 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithnet.graph.components import component_labels
 from kithnet.operators.live import INHERITANCE_DECIMALS, INHERITED_ROWS, inherit, legacies, lists_read_by, total_score
-from kithnet.operators.ranking import numbered
+from kithnet.operators.ranking import numbered, top_n
 from kithnet.operators.serving import PAIR
-from kithnet.operators.skew import lookup, rows_per_task
+from kithnet.operators.skew import fan_out, lookup, rows_per_task, task_count
 from kithnet.sources.scratch import ITERATIONS_PER_SAVE, Saved, materialize
 
-# A wave that would settle fewer events than this isn't worth its jobs.
-MIN_WAVE = 2_000
-
 # A replay leaves room for so many list rows per event.
 ROWS_PER_REPLAYED_EVENT = 20
 
+# Replaying a row in Python takes about as long as joining this many.
+REPLAY_COST = 20
+
 
 def _settle_wave(pending: DataFrame, events: DataFrame, ledger: DataFrame, n: int) -> Saved:
     """Mark the pending events that wait for nothing as `settled`, and give them their `legacy`.
@@ -53,14 +54,14 @@ def _settle_wave(pending: DataFrame, events: DataFrame, ledger: DataFrame, n: in
 
 
 def _replayer(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that walks a timeline of known additions and of events, and yields what the events add.
+    """A task that walks each chain's timeline of known additions and of events, and yields what the events add.
 
     A null score is held as NaN, which no addition changes and which is never ranked.
     """
     precision = 10.0**INHERITANCE_DECIMALS
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores, rankings = {}, defaultdict(list)
+        scores, rankings, current_chain = {}, defaultdict(list), None
 
         def add(user: int, item: int, amount: float) -> None:
             ranking, before = rankings[user], scores.get((user, item))
@@ -72,7 +73,9 @@ def _replayer(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
 
         for batch in batches:
             added = []
-            for turn, user, other, value, is_event in zip(*batch.to_pydict().values(), strict=True):
+            for turn, user, other, value, is_event, chain in zip(*batch.to_pydict().values(), strict=True):
+                if chain != current_chain:
+                    scores, rankings, current_chain = {}, defaultdict(list), chain
                 if not is_event:
                     add(user, other, math.nan if value is None else value)
                     continue
@@ -85,51 +88,73 @@ def _replayer(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     return replay
 
 
-def _timeline(pending: DataFrame, ledger: DataFrame, size: int) -> Saved:
-    """The oldest pending events, and all that is known of the lists they read."""
-    oldest = pending.orderBy("turn").limit(size)
-    spans = oldest.groupBy(F.col("user_b").alias("user_id"))
+def _with_chains(pending: DataFrame) -> DataFrame:
+    """Add a `chain` that each event shares with all those that it waits for."""
+    first_writes = pending.groupBy(F.col("user_a").alias("user_b")).agg(F.min("turn").alias("first_write"))
+    waits = lookup(pending, first_writes, "user_b").where("first_write < turn")
+    labels = component_labels(waits.selectExpr("user_a AS src", "user_b AS dst").distinct())
+    chained = lookup(pending, labels.toDF("user_a", "chain"), "user_a", "left")
+    return chained.withColumn("chain", F.coalesce("chain", "user_a"))
+
+
+def _saved_timelines(rows: DataFrame) -> Saved:
+    return Saved(rows.select("turn", *PAIR, "score", "is_event", "chain"), events=F.count_if("is_event"))
+
+
+def _timelines(events: DataFrame, ledger: DataFrame) -> Saved:
+    """Per chain, its given events and all that is known of the lists they read."""
+    spans = events.groupBy("chain", F.col("user_b").alias("user_id"))
+    spans = spans.agg(F.min("turn").alias("first_read"), F.max("turn").alias("last_read"))
     known = (
-        lookup(ledger, spans.agg(F.min("turn").alias("first_read"), F.max("turn").alias("last_read")), "user_id")
+        fan_out(ledger, spans, "user_id", keep_together=PAIR)
         .where("turn < last_read")
-        .groupBy(F.expr("IF(turn < first_read, 0, turn) AS turn"), *PAIR)
+        .groupBy(F.expr("IF(turn < first_read, 0, turn) AS turn"), *PAIR, "chain")
         .agg(total_score(), F.lit(False).alias("is_event"))
     )
-    timeline = known.union(oldest.selectExpr("turn", "user_a", "user_b", "share", "true"))
-    return Saved(timeline, events=F.count_if("is_event"), last_turn=F.max("turn"))
-
-
-def _bounded_timeline(pending: DataFrame, ledger: DataFrame) -> Saved | None:
-    """A timeline that one task can hold; None if even a few events read lists that are too long."""
-    limit = rows_per_task(pending.sparkSession)
-    size = limit // ROWS_PER_REPLAYED_EVENT
-    while size > 1:
-        timeline = _timeline(pending, ledger, size)
-        if timeline.count <= limit:
-            return timeline
-        size = timeline["events"] * limit // (4 * timeline.count)
-    return None
-
-
-def propagate_in_order(
-    recommendations: DataFrame, events: DataFrame, n: int = INHERITED_ROWS, min_wave: int = MIN_WAVE
-) -> DataFrame:
-    """What events with a `share` add to each pair's score when applied in order of `landed_at` and `event_id`."""
-    order, facts = ["landed_at", "event_id"], ["user_a", "user_b", "share"]
-    queue = Saved(numbered(events.select(*order, *facts), [], order, "turn").select("turn", *facts))
+    return _saved_timelines(known.union(events.selectExpr("turn", "user_a", "user_b", "chain", "share", "true")))
+
+
+def _fitting(timelines: Saved, limit: int) -> Saved:
+    """The timelines that a task can hold."""
+    if timelines.count <= limit:
+        return timelines
+    short = timelines.rows.groupBy("chain").count().where(F.col("count") <= limit)
+    return _saved_timelines(lookup(timelines.rows, short, "chain", "left_semi"))
+
+
+def additions_in_order(recommendations: DataFrame, events: DataFrame, n: int = INHERITED_ROWS) -> DataFrame:
+    """What each event with a `share` adds when they are applied in order of `landed_at` and `event_id`.
+
+    Returns one row per event and pair: the event's `landed_at`, the pair, and the added `score`.
+    """
+    spark, order, facts = events.sparkSession, ["landed_at", "event_id"], ["user_a", "user_b", "share"]
+    queue = Saved(numbered(events.select(*order, *facts), [], order, "turn").select("turn", "landed_at", *facts))
     # The ledger holds the stored rows at turn 0, then every settled addition at the turn of its event.
     ledger = materialize(lists_read_by(queue.rows, recommendations).selectExpr("0L AS turn", *PAIR, "score"))
-    pending, waiting, waves = queue.rows, queue.count, 0
+    pending, waiting, waves = queue.rows.drop("landed_at"), queue.count, 0
+    piece = max(rows_per_task(spark) // ROWS_PER_REPLAYED_EVENT, 1)
     while waiting:
         wave = _settle_wave(pending, queue.rows, ledger, n)
         ledger = ledger.union(inherit(wave.rows.where("settled"), "turn"))
         pending, waiting = wave.rows.where("NOT settled").select(*pending.columns), wave["waiting"]
-        thin = waiting and min(waiting, wave.count - waiting) < min_wave
-        if thin and (timeline := _bounded_timeline(pending, ledger)):
-            in_order = timeline.rows.coalesce(1).sortWithinPartitions("turn")
-            ledger = ledger.union(materialize(in_order.mapInArrow(_replayer(n), ledger.schema)))
-            pending, waiting = pending.where(F.col("turn") > timeline["last_turn"]), waiting - timeline["events"]
+        if not waiting:
+            break
+        chained = _with_chains(pending)
+        oldest = chained if waiting <= piece else materialize(top_n(chained, ["chain"], ["turn"], piece))
+        timelines = _timelines(oldest, ledger)
+        due = _fitting(timelines, rows_per_task(spark))
+        if due["events"] < timelines["events"]:
+            piece = max(piece // 4, 1)
+        by_chain = due.rows.repartition(task_count(spark, due.count * REPLAY_COST), "chain")
+        replayed = by_chain.sortWithinPartitions("chain", "turn").mapInArrow(_replayer(n), ledger.schema)
+        ledger = ledger.union(materialize(replayed))
+        pending, waiting = pending.join(due.rows.where("is_event"), "turn", "left_anti"), waiting - due["events"]
         waves += 1
         if waves % ITERATIONS_PER_SAVE == 0:
             ledger = materialize(ledger)
-    return ledger.where("turn > 0").groupBy(*PAIR).agg(total_score())
+    return ledger.where("turn > 0").join(queue.rows, "turn").select("landed_at", *PAIR, "score")
+
+
+def propagate_in_order(recommendations: DataFrame, events: DataFrame, n: int = INHERITED_ROWS) -> DataFrame:
+    """The sum of `additions_in_order` for each pair."""
+    return additions_in_order(recommendations, events, n).groupBy(*PAIR).agg(total_score())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kithnet.functions.experiment import by_arm
 from kithnet.functions.scores import comparable, or_zero
-from kithnet.functions.times import utc_date
+from kithnet.functions.times import DAY, EPOCH, instant, utc_date
 from kithnet.operators.parsing import OK
 from kithnet.operators.ranking import ranked
 from kithnet.operators.serving import PAIR, cache_key, top_n_per_user
@@ -99,13 +99,16 @@ def landing_days(events: DataFrame) -> list[int]:
     return events.agg(F.sort_array(F.collect_set(landing_day()))).first()[0]
 
 
-def propagate_by_day(recommendations: DataFrame, events: DataFrame, n: int = INHERITED_ROWS) -> DataFrame:
-    """What events with a `share` add to each pair's score if each inherits from the lists as its day began."""
-    additions = recommendations.limit(0)
+def additions_by_day(recommendations: DataFrame, events: DataFrame, n: int = INHERITED_ROWS) -> DataFrame:
+    """What each day's events with a `share` add if they inherit from the lists as that day began.
+
+    Returns one row per day and pair: the day's start as `landed_at`, the pair, and the added `score`.
+    """
+    additions = recommendations.limit(0).select(F.timestamp_seconds(F.lit(0)).alias("landed_at"), *PAIR, "score")
     for day in landing_days(events):
-        morning = accumulate_recommendations(recommendations, additions)
+        morning = accumulate_recommendations(recommendations, additions.drop("landed_at"))
         added = propagate_recommendations(morning, events.where(landing_day() == day), n)
-        additions = materialize(additions.unionByName(added).groupBy(*PAIR).agg(total_score()))
+        additions = materialize(additions.unionByName(added.withColumn("landed_at", instant(EPOCH + day * DAY))))
     return additions
 
 

@@ -3,7 +3,7 @@
 `lines` has one row per line of one feed: `line_id` in arrival order, `file_name`, `line_no` and `line`.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -150,9 +150,9 @@ def parse_engagement_requests(lines: DataFrame) -> DataFrame:
     return _accept_if_complete(_json_lines(lines, **readers), list(readers))
 
 
-def parse_edge_events(lines: DataFrame) -> DataFrame:
-    """Read `user_a` and `user_b` from event texts. Each is null unless it is a bare 64-bit integer."""
-    return _json_lines(lines, user_a=json_integer, user_b=json_integer)
+def parse_edge_events(lines: DataFrame, **other_keys: Callable[[Column], Column]) -> DataFrame:
+    """Read `user_a` and `user_b` from event texts. Each is null unless it is a bare 64-bit integer in one object."""
+    return _json_lines(lines, user_a=json_integer, user_b=json_integer, **other_keys)
 
 
 def effective_weights(weight_files: DataFrame) -> DataFrame:

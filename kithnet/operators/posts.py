@@ -1,8 +1,9 @@
 """What reactions to posts say about the posts, their authors and the ties between people."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithnet.functions.scores import REACTION_WEIGHTS, or_zero, reaction_weight
@@ -10,9 +11,11 @@ from kithnet.functions.times import DAY, epoch_micros, instant, micros
 from kithnet.graph.edges import edge_rows
 from kithnet.operators.ranking import first_rows, top_n
 from kithnet.operators.skew import lookup
+from kithnet.sources.scratch import Saved, leaves_only_its_result, materialize
 
 # A post's score shrinks by a factor of e^-DECAY per day.
 DECAY = 0.1
+DECAY_TRIALS = (DECAY, 0.0, 0.01, 0.3, 1.0)
 
 
 def reactions(interactions: DataFrame) -> DataFrame:
@@ -63,16 +66,24 @@ def author_engagement(posts: DataFrame, interactions: DataFrame) -> DataFrame:
     )
 
 
-def score_posts(posts: DataFrame, interactions: DataFrame, as_of: datetime, decay: float = DECAY) -> DataFrame:
-    """Score each post by its engagement, decayed with its age, from what was known at `as_of`."""
+def _aged_posts(posts: DataFrame, interactions: DataFrame, as_of: datetime) -> DataFrame:
+    """The posts known at `as_of`, with their `engagement` until then and their `age` in days."""
     known = F.col("created_at") <= instant(as_of)
-    age_in_days = (epoch_micros(as_of) - F.unix_micros("created_at")) / micros(DAY)
-    score = F.col("engagement") * F.exp(-decay * age_in_days)
+    age = (epoch_micros(as_of) - F.unix_micros("created_at")) / micros(DAY)
     return with_engagement(posts.where(known), interactions.where(known)).select(
-        "post_id", F.col("user_id").alias("author_id"), "content", "engagement", score.alias("score")
+        "post_id", F.col("user_id").alias("author_id"), "content", "engagement", age.alias("age")
     )
 
 
+def _decayed(aged: DataFrame, decay: Column | float) -> DataFrame:
+    return aged.withColumn("score", F.col("engagement") * F.exp(-decay * F.col("age"))).drop("age")
+
+
+def score_posts(posts: DataFrame, interactions: DataFrame, as_of: datetime, decay: float = DECAY) -> DataFrame:
+    """Score each post by its engagement, decayed with its age, from what was known at `as_of`."""
+    return _decayed(_aged_posts(posts, interactions, as_of), decay)
+
+
 def _best_post_first() -> list[Column]:
     return [F.desc("score"), F.asc("post_id")]
 
@@ -82,19 +93,61 @@ def trending_posts(posts: DataFrame, interactions: DataFrame, as_of: datetime, l
     return first_rows(score_posts(posts, interactions, as_of), _best_post_first(), limit)
 
 
+def _feeds(edges: DataFrame, scored: DataFrame, k: int, *variants: str) -> DataFrame:
+    """Only an author's own k best posts can reach any feed, so the join yields at most k rows per edge and variant."""
+    shelf = ["author_id", *variants]
+    best = top_n(scored.where(F.col("author_id").isNotNull()), shelf, _best_post_first(), k)
+    shelves = best.groupBy(*shelf).agg(F.collect_list(F.struct("post_id", "engagement", "score")).alias("best"))
+    offers = lookup(edges.selectExpr("src AS user_id", "dst AS author_id"), shelves, "author_id")
+    return top_n(offers.select("user_id", *shelf, F.inline("best")), ["user_id", *variants], _best_post_first(), k)
+
+
 def rank_feed(
     edges: DataFrame, posts: DataFrame, interactions: DataFrame, as_of: datetime, decay: float = DECAY, k: int = 10
 ) -> DataFrame:
-    """Each viewer's k best posts by the accounts they connect to. `edges` holds each pair once.
+    """Each viewer's k best posts by the accounts they connect to. `edges` holds each pair once."""
+    feeds = _feeds(edges, score_posts(posts, interactions, as_of, decay), k)
+    return feeds.select("user_id", "list_position", "post_id", "author_id", "engagement", "score")
 
-    Only an author's own k best can reach any feed, so the join yields at most k rows per edge.
+
+@leaves_only_its_result
+def tune_decay(
+    edges: DataFrame,
+    posts: DataFrame,
+    interactions: DataFrame,
+    cut_off: datetime,
+    decays: Sequence[float] = DECAY_TRIALS,
+    horizon: timedelta = 7 * DAY,
+    k: int = 10,
+) -> DataFrame:
+    """How well the feeds of `cut_off` predicted the reactions within `horizon` after it, for each of the `decays`.
+
+    A viewer's targets are the posts that their feed could draw on and to which they then reacted. Precision and recall
+    are means over the viewers with a target. `is_best` marks the trial with the most hits; the earliest wins a tie.
+    All trials share one pass, and feeds are built only for those viewers.
     """
-    scored = score_posts(posts, interactions, as_of, decay).where(F.col("author_id").isNotNull())
-    best = top_n(scored, ["author_id"], _best_post_first(), k)
-    shelves = best.groupBy("author_id").agg(F.collect_list(F.struct("post_id", "engagement", "score")).alias("best"))
-    offers = lookup(edges.selectExpr("src AS user_id", "dst AS author_id"), shelves, "author_id")
-    feeds = top_n(offers.select("user_id", "author_id", F.inline("best")), ["user_id"], _best_post_first(), k)
-    return feeds.select("user_id", "list_position", "post_id", "author_id", "engagement", "score")
+    aged = materialize(_aged_posts(posts, interactions, cut_off).drop("content"))
+    later = (F.col("created_at") > instant(cut_off)) & (F.col("created_at") <= instant(cut_off + horizon))
+    reacted = lookup(reactions(interactions.where(later)).select("user_id", "post_id").distinct(), aged, "post_id")
+    follows = edges.selectExpr("src AS user_id", "dst AS author_id")
+    targets = materialize(reacted.join(follows, ["user_id", "author_id"], "left_semi").select("user_id", "post_id"))
+    viewers = Saved(targets.groupBy("user_id").agg(F.count("*").alias("targets")))
+
+    numbered = (F.struct(F.lit(number), F.lit(float(decay))) for number, decay in enumerate(decays, 1))
+    trials = F.inline(F.array(*numbered).cast("array<struct<trial_id bigint, decay double>>"))
+    watched = lookup(edges, viewers.rows.selectExpr("user_id AS src"), "src", "left_semi")
+    feeds = _feeds(watched, _decayed(aged.select("*", trials), F.col("decay")), k, "trial_id")
+    hits = feeds.join(targets, ["user_id", "post_id"], "left_semi").join(viewers.rows, "user_id").groupBy("trial_id")
+    hits = hits.agg(F.count("*").alias("hits"), F.sum(1 / F.col("targets")).alias("recalled"))
+    return edges.sparkSession.range(1).select(trials).join(hits, "trial_id", "left").select(
+        "trial_id",
+        "decay",
+        F.lit(viewers.count).cast("long").alias("evaluated_users"),
+        F.zeroifnull("hits").alias("total_hits"),
+        (F.zeroifnull("hits") / (k * max(viewers.count, 1))).alias("precision_at_k"),
+        (F.zeroifnull("recalled") / max(viewers.count, 1)).alias("recall"),
+        (F.row_number().over(Window.orderBy(F.desc("hits"), "trial_id")) == 1).alias("is_best"),
+    )
 
 
 def interaction_graph(connections: DataFrame, posts: DataFrame, interactions: DataFrame) -> DataFrame:

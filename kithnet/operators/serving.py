@@ -118,6 +118,12 @@ def recommendation_payloads(
     return lists.select(cache_key("user_id"), value.alias("value"), F.lit(ttl_seconds).alias("ttl_seconds"))
 
 
+def renew_payloads(entries: DataFrame, recommendations: DataFrame, stale: DataFrame) -> DataFrame:
+    """Build the entry of each distinct stale `cache_key` anew, or drop it if no row is left. Other entries stay."""
+    affected = lookup(recommendations.select("*", cache_key("user_id")), stale, "cache_key", "left_semi")
+    return entries.join(stale, "cache_key", "left_anti").unionByName(recommendation_payloads(affected))
+
+
 def parse_payloads(entries: DataFrame) -> DataFrame:
     """Turn cache entries back into one row per list element."""
     elements = F.from_json("value", "array<struct<recommended_user_id bigint, score double>>")

@@ -15,7 +15,7 @@ from kithnet.functions.experiment import variant_of
 from kithnet.functions.scores import or_zero
 from kithnet.operators.serving import recommendations_for
 from kithnet.plans.loading import export_cache, load_serving_tables
-from kithnet.plans.scoring import publish_recommendations, publish_user_metrics
+from kithnet.plans.scoring import publish_recommendations, publish_user_metrics, read_edges
 from kithnet.plans.tuning import evaluate, hold_out, tune
 from kithnet.sources.scratch import scratch_scope
 from kithnet.sources.store import Snapshot
@@ -30,21 +30,26 @@ def _serve(workspace: Workspace) -> Snapshot:
     return served
 
 
+def served_lists(served: Snapshot) -> DataFrame:
+    """Every user's ten best stored recommendations, with the name and influence of each."""
+    lists = recommendations_for(served.read(tables.RECOMMENDATIONS), served.read(tables.PROFILES), decimals=9)
+    return lists.select("user_id", "list_position", "recommended_user_id", "name", "pagerank_score", "score")
+
+
 def refresh(workspace: Workspace, as_of: date) -> DataFrame:
     """Publish features, ranks and recommendations, load them and export the cache. Returns everyone's list."""
     publish_recommendations(workspace, as_of)
-    served = _serve(workspace)
-    lists = recommendations_for(served.read(tables.RECOMMENDATIONS), served.read(tables.PROFILES), decimals=9)
-    return lists.select("user_id", "list_position", "recommended_user_id", "name", "pagerank_score", "score")
+    return served_lists(_serve(workspace))
 
 
 def release(workspace: Workspace, at: datetime, trials: Mapping[int, Weights]) -> DataFrame:
     """A refresh that first tunes the control arm and ends with an evaluation. Returns a report per arm."""
-    publish_user_metrics(workspace, at.date())
     with scratch_scope(workspace.spark):
-        holdout = hold_out(workspace)
+        edges = read_edges(workspace)
+        publish_user_metrics(workspace, at.date(), edges)
+        holdout = hold_out(workspace, edges)
         tune(workspace, trials, holdout=holdout)
-        publish_recommendations(workspace)
+        publish_recommendations(workspace, edges=edges)
         served = _serve(workspace)
         quality = evaluate(workspace, at, holdout=holdout)
 

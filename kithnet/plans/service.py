@@ -1,7 +1,7 @@
 """Batch refreshes and live updates, side by side on the same serving tables."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime
 from threading import Event
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kithnet import tables
-from kithnet.plans.refresh import refresh
+from kithnet.plans.ingest import ingest_edges
+from kithnet.plans.refresh import refresh, served_lists
 from kithnet.session import side_by_side
 from kithnet.sources.events import read_edge_stream
 from kithnet.sources.store import Snapshot
@@ -20,11 +21,18 @@ from kithnet.workspace import Workspace
 
 def start_live_updates(workspace: Workspace, interval: str | None = None, daily: bool = False) -> StreamingQuery:
     """Start or resume applying the events folder to the serving tables, event by event or day by day."""
-    events = read_edge_stream(workspace.spark, workspace.events, whole_backlog=True)
+    events = read_edge_stream(workspace.spark, workspace.events)
     sink = Sink(workspace.store(), workspace.checkpoint("live_updates"), interval)
     return (run_daily_updates if daily else run_live_updates)(events, sink, workspace.weights)
 
 
+def serve_requests(workspace: Workspace, lines: DataFrame, at: datetime, delivery: int) -> DataFrame:
+    """Take in a delivery of connection requests, let the live stream apply them, and return everyone's list."""
+    ingest_edges(workspace, lines, at, delivery)
+    start_live_updates(workspace).awaitTermination()
+    return served_lists(workspace.store().snapshot())
+
+
 def refresh_beside_stream(workspace: Workspace, days: Iterable[date], pause_seconds: float = 5) -> Snapshot:
     """Run one refresh per given day while the live stream goes on, then let the stream catch up.
 

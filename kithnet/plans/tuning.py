@@ -20,9 +20,9 @@ from kithnet.workspace import USER_METRICS, Workspace
 log = logging.getLogger(__name__)
 
 
-def hold_out(workspace: Workspace) -> Holdout:
+def hold_out(workspace: Workspace, edges: DataFrame | None = None) -> Holdout:
     """Hide a fifth of the connections and build candidates from the rest and the published user metrics."""
-    split = EdgeSplit.of(directed_edges(workspace.read_raw("connections")))
+    split = EdgeSplit.of(directed_edges(workspace.read_raw("connections")) if edges is None else edges)
     log.info("Training on %d edges and testing on %d", split.train_count, split.test_count)
     return split.holdout(workspace.read_published(USER_METRICS))
 

@@ -9,12 +9,14 @@ from kithnet.graph.similarity import recommend_jaccard
 from kithnet.operators import evaluation
 from kithnet.operators.evaluation import Holdout, as_truth
 from kithnet.plans import tuning
-from kithnet.plans.scoring import publish_user_metrics
+from kithnet.plans.scoring import publish_user_metrics, read_edges
 from kithnet.queries import shared_sql as sql
 from kithnet.queries.influence import metrics_of
 from kithnet.queries.recommendations import edges_of
 from kithnet.queries.trial import ALL_RAW, AS_OF, trial_path, trial_workspace
 from kithnet.sources.dataset import Dataset
+from kithnet.sources.scratch import scratch_scope
+from kithnet.workspace import Workspace
 
 
 def _targets(edges: str) -> str:
@@ -51,11 +53,17 @@ SELECT src AS user_a, dst AS user_b, count(*) AS copies, CASE WHEN {sql.IS_TEST}
 FROM edges GROUP BY src, dst"""
 
 
+def _holdout_with_fresh_metrics(workspace: Workspace) -> Holdout:
+    edges = read_edges(workspace)
+    publish_user_metrics(workspace, AS_OF.date(), edges)
+    return tuning.hold_out(workspace, edges)
+
+
 def holdout_evaluation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each arm's recorded precision and recall at 10 on a held-out fifth of the connections."""
     workspace = trial_workspace(Dataset(spark, folder), raw=ALL_RAW)
-    publish_user_metrics(workspace, AS_OF.date())
-    return tuning.evaluate(workspace, AS_OF)
+    with scratch_scope(spark):
+        return tuning.evaluate(workspace, AS_OF, holdout=_holdout_with_fresh_metrics(workspace))
 
 
 def _holdout_evaluation(scored: str) -> str:
@@ -69,8 +77,9 @@ def weight_tuning_job(spark: SparkSession, folder: str) -> DataFrame:
     """The held-out precision and recall of each trial's weights, of which the best become the control arm's."""
     data = Dataset(spark, folder)
     workspace = trial_workspace(data, raw=ALL_RAW)
-    publish_user_metrics(workspace, AS_OF.date())
-    return tuning.tune(workspace, evaluation.read_trials(data["weight_trials"]))
+    trials = evaluation.read_trials(data["weight_trials"])
+    with scratch_scope(spark):
+        return tuning.tune(workspace, trials, holdout=_holdout_with_fresh_metrics(workspace))
 
 
 _TEN_BEST_PER_TRIAL = f"""

@@ -9,7 +9,7 @@ from kithnet.operators.live import bump_influence, propagate_recommendations, sc
 from kithnet.operators.parsing import is_ok
 from kithnet.plans import service
 from kithnet.queries import shared_sql as sql
-from kithnet.queries.trial import ALL_RAW, AS_OF, SERVING, trial_sink, trial_workspace
+from kithnet.queries.trial import ALL_RAW, AS_OF, RECEIVED_AT, SERVING, trial_sink, trial_workspace
 from kithnet.sources.dataset import Dataset
 from kithnet.sources.events import read_edge_stream
 from kithnet.streaming import edges, live
@@ -34,6 +34,13 @@ def live_update_daily_batches(spark: SparkSession, folder: str) -> DataFrame:
     return workspace.store().read(tables.RECOMMENDATIONS)
 
 
+def live_serving_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What users are served once the connection requests have passed validation, the stream and the live updates."""
+    data = Dataset(spark, folder)
+    workspace = trial_workspace(data, raw=["connections"], stored=SERVING)
+    return service.serve_requests(workspace, data["raw_lines"].where("feed = 'edges'"), RECEIVED_AT, delivery=1)
+
+
 def inherited_scores(spark: SparkSession, folder: str) -> DataFrame:
     """What the events would add to each pair if all of them inherited from the stored lists."""
     data = Dataset(spark, folder)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kithnet.functions.times import DAY
 from kithnet.graph.edges import directed_edges
 from kithnet.operators import posts, sketches
 from kithnet.queries import shared_sql as sql
@@ -34,6 +35,41 @@ SELECT src AS user_id, (row_number() OVER (PARTITION BY src ORDER BY score DESC,
 FROM (SELECT DISTINCT * FROM edges) JOIN scored ON author_id = dst QUALIFY list_position <= 10"""
 
 
+def feed_decay_tuning_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the feeds of a week ago, under each of five decay constants, predicted the reactions since."""
+    data = Dataset(spark, folder)
+    edges = directed_edges(data["connections"])
+    return posts.tune_decay(edges, data["posts"], data["post_interactions"], AS_OF - 7 * DAY)
+
+
+_WEEK_AGO = f"TIMESTAMPTZ '{AS_OF - 7 * DAY}'"
+
+FEED_DECAY_TRIALS_SQL = f"""
+WITH {sql.EDGES}, {sql.REACTIONS},
+trials AS (SELECT unnest(range(1, 6)) AS trial_id, unnest([0.1, 0, 0.01, 0.3, 1])::DOUBLE AS decay),
+totals AS (SELECT post_id, sum(weight)::BIGINT AS total FROM reactions WHERE created_at <= {_WEEK_AGO} GROUP BY ALL),
+offered AS (
+    SELECT src AS user_id, post_id, coalesce(total, 0) AS engagement,
+           (epoch_us({_WEEK_AGO}) - epoch_us(created_at)) / 86400000000 AS age
+    FROM (SELECT DISTINCT * FROM edges) JOIN posts ON posts.user_id = dst LEFT JOIN totals USING (post_id)
+    WHERE created_at <= {_WEEK_AGO}
+),
+later AS (SELECT * FROM reactions WHERE created_at > {_WEEK_AGO} AND created_at <= {_CUT_OFF}),
+targets AS (SELECT user_id, post_id FROM offered SEMI JOIN later USING (user_id, post_id)),
+places AS (
+    SELECT *, row_number() OVER (PARTITION BY trial_id, user_id ORDER BY engagement * exp(-decay * age) DESC, post_id) n
+    FROM offered, trials
+),
+viewers AS (
+    SELECT trial_id, count(*) FILTER (n <= 10) AS hits, count(*) AS wanted
+    FROM places JOIN targets USING (user_id, post_id) GROUP BY trial_id, user_id
+)
+SELECT trial_id, decay, count(hits) AS evaluated_users, coalesce(sum(hits), 0)::BIGINT AS total_hits,
+       coalesce(avg(hits / 10), 0) AS precision_at_k, coalesce(avg(hits / wanted), 0) AS recall,
+       row_number() OVER (ORDER BY coalesce(sum(hits), 0) DESC, trial_id) = 1 AS is_best
+FROM trials LEFT JOIN viewers USING (trial_id) GROUP BY trial_id, decay"""
+
+
 def trending_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The hundred posts with the highest time-decayed engagement."""
     data = Dataset(spark, folder)

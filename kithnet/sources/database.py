@@ -53,10 +53,22 @@ def _append(rows: DataFrame, database: Database, table: str) -> None:
     rows.write.format("jdbc").options(**options, numPartitions=database.max_connections).save(mode="append")
 
 
+def _catalog_name(connection: JavaObject, table: str) -> tuple[str | None, str]:
+    upper_case = connection.getMetaData().storesUpperCaseIdentifiers()
+    schema, _, name = (table.upper() if upper_case else table.lower()).rpartition(".")
+    return schema or None, name
+
+
 def _has_unique_index(connection: JavaObject, table: str) -> bool:
-    catalog = connection.getMetaData()
-    schema, _, name = (table.upper() if catalog.storesUpperCaseIdentifiers() else table.lower()).rpartition(".")
-    return catalog.getIndexInfo(None, schema or None, name, True, True).next()
+    return connection.getMetaData().getIndexInfo(None, *_catalog_name(connection, table), True, True).next()
+
+
+def has_table(spark: SparkSession, database: Database, table: str) -> bool:
+    with database.connect(spark) as connection:
+        schema, name = _catalog_name(connection, table)
+        # The catalog takes the name as a pattern, in which an underscore matches any character.
+        similar = connection.getMetaData().getTables(None, schema, name, None)
+        return any(similar.getString("TABLE_NAME") == name for _ in iter(similar.next, False))
 
 
 def _each(template: str, columns: Sequence[str], separator: str = ", ") -> str:
@@ -80,12 +92,9 @@ def write_jdbc(
 ) -> None:
     """Append rows to a table or, given `keys`, upsert them. A missing table is created.
 
-    An upsert loads a staging table in parallel and applies it with one MERGE, so it happens whole or not at all.
-    Columns in `insert_only` are set for new rows and left alone for existing ones.
+    The rows go to a staging table in parallel and are applied with one statement, so whole or not at all. Columns in
+    `insert_only` are set for new rows and left alone for existing ones.
     """
-    if not keys:
-        _append(rows, database, table)
-        return
     staging = f"{table}_{uuid4().hex[:12]}"
     _append(rows.limit(0), database, table)
     _append(rows.limit(0), database, staging)
@@ -93,6 +102,10 @@ def write_jdbc(
         statement = connection.createStatement()
         try:
             _append(rows, database, staging)
+            if not keys:
+                names = _each("{0}", rows.columns)
+                statement.execute(f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
+                return
             if not _has_unique_index(connection, table):
                 statement.execute(f"CREATE UNIQUE INDEX key_{uuid4().hex} ON {table} ({_each('{0}', keys)})")
             statement.execute(_merge_statement(table, staging, rows.columns, keys, insert_only))
@@ -100,13 +113,16 @@ def write_jdbc(
             statement.execute(f"DROP TABLE {staging}")
 
 
-def read_jdbc(spark: SparkSession, database: Database, table: str, split_by: str) -> DataFrame:
-    """Read a table in parallel, by ranges of an integer column."""
+def key_range(spark: SparkSession, database: Database, table: str, key: str) -> tuple[int | None, int | None]:
+    """The lowest and highest value in an integer column. Both are None if the table is missing or empty."""
+    if not has_table(spark, database, table):
+        return None, None
+    bounds = f'(SELECT MIN("{key}") AS lowest, MAX("{key}") AS highest FROM {table}) bounds'
+    return tuple(spark.read.format("jdbc").load(**database.options(bounds)).first())
 
-    def read(source: str, **options) -> DataFrame:
-        return spark.read.format("jdbc").load(**database.options(source), **options)
 
-    bounds = f'(SELECT MIN("{split_by}") AS lowest, MAX("{split_by}") AS highest FROM {table}) bounds'
-    low, high = (bound or 0 for bound in read(bounds).first())
+def read_jdbc(spark: SparkSession, database: Database, table: str, split_by: str) -> DataFrame:
+    """Read a table in parallel, by ranges of an integer column."""
+    low, high = (bound or 0 for bound in key_range(spark, database, table, split_by))
     ranges = {"lowerBound": low, "upperBound": high, "numPartitions": database.max_connections}
-    return read(table, partitionColumn=split_by, **ranges)
+    return spark.read.format("jdbc").load(**database.options(table), partitionColumn=split_by, **ranges)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithnet import schemas
-from kithnet.functions.json_text import STRICT_JSON
+from kithnet.functions.json_text import json_string, json_time
+from kithnet.operators.parsing import parse_edge_events
 from kithnet.sources.dataset import batch_bytes
 
 _EVENT_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"}
@@ -15,20 +16,16 @@ def write_edge_events(events: DataFrame, path: str) -> None:
     events.select(*schemas.EDGE_EVENTS.names).write.options(**_EVENT_JSON).json(path)
 
 
-def read_edge_stream(spark: SparkSession, path: str, whole_backlog: bool = False) -> DataFrame:
-    """Stream the events below a folder. A torn or mistyped event arrives with null ids instead of failing.
+def read_edge_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the events below a folder, one per line. A torn or mistyped one arrives with null ids, and nothing fails.
 
     A file may hold just `user_a` and `user_b`; its name and time then stand for `event_id` and `landed_at`.
-    With `whole_backlog`, a micro-batch takes all waiting files, so that it can order their events as a whole.
     """
-    options = {**_EVENT_JSON, **STRICT_JSON, "recursiveFileLookup": True}
-    reader = spark.readStream.schema(schemas.EDGE_EVENTS).options(**options)
-    if not whole_backlog:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
-    file_id = F.regexp_replace("_metadata.file_name", r"^event_|\.json$", "")
-    return reader.json(path).select(
-        F.coalesce("event_id", file_id).alias("event_id"),
-        F.coalesce("landed_at", "_metadata.file_modification_time").alias("landed_at"),
+    files = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark)).text(path, recursiveFileLookup=True)
+    lines = files.select(F.col("value").alias("line"), "_metadata.file_name", "_metadata.file_modification_time")
+    return parse_edge_events(lines, event_id=json_string, landed_at=json_time).select(
+        F.coalesce("event_id", F.regexp_replace("file_name", r"^event_|\.json$", "")).alias("event_id"),
+        F.coalesce("landed_at", "file_modification_time").alias("landed_at"),
         "user_a",
         "user_b",
     )

@@ -5,25 +5,29 @@ folders, appears under `_commits`. So a stopped job leaves the old tables whole,
 change, and a stream can record its batch number in the same step as its rows. An upsert writes only the
 incoming rows; for each key, readers take the row from the newest folder.
 
+A run removes the folders that it wrote itself once they have been out of use for the retention time. It never removes
+those of another run; `Store.unused_folders` lists them.
+
 Several writers may share a store where renaming a folder is atomic, as on HDFS. Elsewhere, run one at a time.
 """
 
 import json
 import logging
+import time
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any, NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kithnet.schemas import FLAG
 from kithnet.session import safeguard, side_by_side
 from kithnet.sources.files import empty_table
-from kithnet.sources.filesystem import Location
+from kithnet.sources.filesystem import Location, TemporaryFolder
 from kithnet.sources.scratch import write_measured
 
 log = logging.getLogger(__name__)
@@ -31,22 +35,46 @@ log = logging.getLogger(__name__)
 # Beyond this many folders in a table, the small recent ones are merged.
 MAX_PARTS = 16
 
+# How long a reader may go on using a table after it has changed.
+RETENTION_SETTING = "spark.kithnet.retentionSeconds"
+DEFAULT_RETENTION_SECONDS = 3_600
+
+# The folders that this run has written, by path, and the time at which some of them fell out of use.
+_own_folders: dict[str, TemporaryFolder] = {}
+_unused_since: dict[str, float] = {}
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. New rows replace those with the same key; without a key they are appended."""
+    """A stored table. New rows replace those with the same key; without a key they are appended.
+
+    In a `deletable` table, a new row whose column `deleted` is true takes its key away.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     nullable_key: bool = False
+    deletable: bool = False
+
+    @property
+    def stored_schema(self) -> StructType:
+        return StructType(list(self.schema)).add("deleted", FLAG) if self.deletable else self.schema
+
+    def undeleted(self, stored: DataFrame) -> DataFrame:
+        return stored.where("deleted IS NOT TRUE").drop("deleted") if self.deletable else stored
+
+    def not_replaced(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        same_key = [older[name].eqNullSafe(newer[name]) if self.nullable_key else name for name in self.key]
+        return older.join(newer, same_key, "left_anti")
 
 
 class Part(NamedTuple):
-    """One immutable folder of a table."""
+    """One immutable folder of a table. After a load, the rows that it left alone lie `beside` it in a second one."""
 
     folder: str
     rows: int
+    beside: str | None = None
 
 
 @dataclass(frozen=True)
@@ -69,24 +97,16 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         self.tables_read.add(table)
-        return self.store.scan(table, self.parts(table))
+        return table.undeleted(self.store.scan(table, self.parts(table)))
 
 
 @dataclass(frozen=True)
 class Change:
-    """Rows for some tables, and the writer's notes of how far it has got.
-
-    Rows go on top of a table's newest state, unless `onto` names an earlier one, or None for an empty table.
-    """
+    """Rows for some tables, and the writer's notes of how far it has got."""
 
     rows: Mapping[Table, DataFrame]
-    onto: Mapping[Table, Snapshot | None] = field(default_factory=dict)
     progress: Mapping[str, Any] = field(default_factory=dict)
 
-    @classmethod
-    def replacing(cls, table: Table, rows: DataFrame) -> "Change":
-        return cls({table: rows}, onto={table: None})
-
 
 class Store:
     """A folder of tables. It is created by its first commit, and a table never written reads as empty."""
@@ -111,21 +131,24 @@ class Store:
         """Upsert or append rows to some tables in one commit. Incoming keys must be distinct."""
         self.transact(lambda _: Change(rows))
 
+    def load(self, rows: Mapping[Table, DataFrame]) -> None:
+        """Like `add`, for upserts that replace much of a table. Each row of the outcome is written just once.
+
+        The commit doesn't read the old rows, so a busy stream can never make a long load start over. Afterwards, the
+        few that survive it are copied out of their folders, which thus fall out of use.
+        """
+        by_key = {table: incoming.sortWithinPartitions(table.key[0]) for table, incoming in rows.items()}
+        written = self._commit_change(lambda _: Change(by_key))
+        side_by_side(self.spark, *(partial(self._shed, table, part) for table in rows for part in written[table]))
+
     def transact(self, plan: Callable[[Snapshot], Change | None]) -> None:
         """Commit the change that `plan` derives from the newest state; None means there is nothing to do.
 
         If another writer gets in first and touches what `plan` has read, it is called again on the new state.
         """
-        while True:
-            basis = self.snapshot()
-            change = plan(basis)
-            if change is None:
-                return
-            if self._apply(basis, change):
-                break
-            log.info("Another writer changed %s; planning again", self.path)
-        for table in change.rows:
-            if len(basis.parts(table)) >= MAX_PARTS:
+        written, latest = self._commit_change(plan), self.snapshot()
+        for table in written:
+            if len(latest.parts(table)) > MAX_PARTS:
                 self.compact(table, recent_only=True)
 
     def compact(self, table: Table, recent_only: bool = False) -> None:
@@ -140,33 +163,29 @@ class Store:
             kept.append(merging.pop(0))
         if len(merging) < 2:
             return
-        rows = self.scan(table, merging)
+        rows = self.scan(table, merging) if kept else table.undeleted(self.scan(table, merging))
         merged = self._write(table, rows.sortWithinPartitions(table.key[0]) if table.key else rows)
-        while (latest := self.snapshot()).parts(table)[: len(parts)] == parts:
-            if self._publish(latest, folders={table.name: kept + merged + latest.parts(table)[len(parts) :]}):
-                return
+        self._swap(table, parts, kept + merged)
 
     def unused_folders(self, table: Table) -> list[str]:
         """The folders that the newest version doesn't list, for a retention policy to expire in its own time."""
-        in_use = {part.folder for part in self.snapshot().parts(table)}
+        in_use = self._paths(table, self.snapshot().parts(table))
         home = Location(self.spark, f"{self.path}/{table.name}")
-        return [f"{home.path}/{folder}" for folder in home.children() if folder not in in_use]
+        return [path for folder in home.children() if (path := f"{home.path}/{folder}") not in in_use]
 
     def scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        """The rows in some folders of a table, given oldest first."""
+        """The rows in some folders of a table, given oldest first, with those that mark a deletion."""
 
         def files(*chosen: Part) -> DataFrame:
-            paths = (f"{self.path}/{table.name}/{part.folder}" for part in chosen)
-            return self.spark.read.schema(table.schema).parquet(*paths)
+            return self.spark.read.schema(table.stored_schema).parquet(*self._paths(table, chosen))
 
         if not parts:
-            return empty_table(self.spark, table.schema)
+            return empty_table(self.spark, table.stored_schema)
         if not table.key or len(parts) == 1:
             return files(*parts)
-        names, oldest, newer = table.schema.names, files(parts[0]), files(*parts[1:])
+        names, newer = table.stored_schema.names, files(*parts[1:])
         # The oldest folder is by far the largest. An anti join spares it the shuffle while the rest is small.
-        same_key = [oldest[name].eqNullSafe(newer[name]) if table.nullable_key else name for name in table.key]
-        untouched = oldest.join(newer, same_key, "left_anti")
+        untouched = table.not_replaced(files(parts[0]), newer)
         if len(parts) > 2:
             folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
             recency = F.array_position(F.lit([part.folder for part in parts]), folder)
@@ -174,27 +193,72 @@ class Store:
             newer = newer.withColumn("_recency", recency).groupBy(*table.key).agg(*latest)
         return untouched.unionByName(newer).select(*names)
 
-    def _apply(self, basis: Snapshot, change: Change) -> bool:
-        writes = (partial(self._write, table, rows) for table, rows in change.rows.items())
-        written = dict(zip(change.rows, side_by_side(self.spark, *writes), strict=True))
-        latest, relied_on = basis, basis.tables_read | change.onto.keys()
+    def _commit_change(self, plan: Callable[[Snapshot], Change | None]) -> dict[Table, list[Part]]:
+        while change := plan(basis := self.snapshot()):
+            writes = (partial(self._write, table, rows) for table, rows in change.rows.items())
+            written = dict(zip(change.rows, side_by_side(self.spark, *writes), strict=True))
+            if self._append(basis, written, change.progress):
+                return written
+            log.info("Another writer changed %s; planning again", self.path)
+            self._retire(path for table, parts in written.items() for path in self._paths(table, parts))
+        return {}
+
+    def _append(self, basis: Snapshot, written: Mapping[Table, list[Part]], progress: Mapping[str, Any]) -> bool:
+        latest = basis
         while True:
-            below = {table: change.onto.get(table, latest) or Snapshot(self) for table in written}
-            folders = {table.name: below[table].parts(table) + written[table] for table in written}
+            folders = {table.name: latest.parts(table) + written[table] for table in written}
             revisions = {table.name: latest.revision(table) + 1 for table in written}
-            if self._publish(latest, folders=folders, revisions=revisions, progress=change.progress):
+            if self._publish(latest, folders=folders, revisions=revisions, progress=progress):
                 return True
             latest = self.snapshot()
-            stale_rows = any(latest.revision(table) != basis.revision(table) for table in relied_on)
-            overtaken = any(latest.progress.get(name) != basis.progress.get(name) for name in change.progress)
+            stale_rows = any(latest.revision(table) != basis.revision(table) for table in basis.tables_read)
+            overtaken = any(latest.progress.get(name) != basis.progress.get(name) for name in progress)
             if stale_rows or overtaken:
                 return False
 
+    def _shed(self, table: Table, loaded: Part) -> None:
+        """Keep, of the folders older than a load, only the rows that it hasn't replaced."""
+        parts = self.snapshot().parts(table)
+        if loaded not in parts[1:]:
+            return
+        older = parts[: parts.index(loaded)]
+        survivors = table.not_replaced(table.undeleted(self.scan(table, older)), self.scan(table, [loaded]))
+        written = self._write(table, survivors.sortWithinPartitions(table.key[0]))
+        joined = [Part(loaded.folder, loaded.rows + part.rows, part.folder) for part in written]
+        self._swap(table, [*older, loaded], joined or [loaded])
+
+    def _swap(self, table: Table, oldest: list[Part], equivalent: list[Part]) -> None:
+        """List other folders with the same rows in place of a table's oldest ones, unless those have gone already."""
+        while (latest := self.snapshot()).parts(table)[: len(oldest)] == oldest:
+            if self._publish(latest, folders={table.name: equivalent + latest.parts(table)[len(oldest) :]}):
+                break
+        in_use = self._paths(table, self.snapshot().parts(table))
+        self._retire(path for path in self._paths(table, oldest + equivalent) if path not in in_use)
+
+    def _retire(self, paths: Iterable[str]) -> None:
+        """Note that some folders are out of use, and remove those of this run that have been for long enough."""
+        now = time.monotonic()
+        retention = float(self.spark.conf.get(RETENTION_SETTING, str(DEFAULT_RETENTION_SECONDS)))
+        _unused_since.update({path: now for path in paths if path in _own_folders})
+        for path, since in _unused_since.copy().items():
+            if path.startswith(f"{self.path}/") and now - since >= retention:
+                _unused_since.pop(path, None)
+                if folder := _own_folders.pop(path, None):
+                    folder.remove()
+
+    def _paths(self, table: Table, parts: Iterable[Part]) -> list[str]:
+        return [f"{self.path}/{table.name}/{name}" for part in parts for name in (part.folder, part.beside) if name]
+
     def _write(self, table: Table, rows: DataFrame) -> list[Part]:
-        folder = uuid4().hex
-        typed = (f"CAST(`{column.name}` AS {column.dataType.simpleString()})" for column in table.schema)
-        count = write_measured(rows.selectExpr(*typed), f"{self.path}/{table.name}/{folder}")["rows"]
-        return [Part(folder, count)] if count else []
+        folder = TemporaryFolder(self.spark, f"{self.path}/{table.name}", "rows")
+        schema = table.stored_schema if "deleted" in rows.columns else table.schema
+        typed = (f"CAST(`{column.name}` AS {column.dataType.simpleString()})" for column in schema)
+        count = write_measured(rows.selectExpr(*typed), folder.path)["rows"]
+        if not count:
+            folder.remove()
+            return []
+        _own_folders[folder.path] = folder
+        return [Part(folder.path.rpartition("/")[2], count)]
 
     def _publish(self, after: Snapshot, **updates: Mapping[str, Any]) -> bool:
         sections = ("folders", "revisions", "progress")

@@ -11,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from kithnet.functions.scores import or_zero
 from kithnet.functions.times import DAY, slot_start
 from kithnet.operators import live
-from kithnet.operators.inheritance import propagate_in_order
+from kithnet.operators.inheritance import additions_in_order
 from kithnet.operators.parsing import is_ok
-from kithnet.operators.serving import cache_key
-from kithnet.schemas import LONG, columns
-from kithnet.sources.scratch import Saved, materialize
+from kithnet.operators.serving import PAIR, cache_key, upsert_recommendations
+from kithnet.operators.skew import lookup
+from kithnet.schemas import DOUBLE, LONG, columns
+from kithnet.sources.scratch import Saved, materialize, row_count
 from kithnet.sources.store import Change, Snapshot, Table
 from kithnet.streaming.runner import Batch, Sink, merged
 from kithnet.tables import APPLIED_EVENTS, PROFILES, RECOMMENDATIONS, REJECTED_EVENTS, STALE_KEYS
@@ -23,49 +24,93 @@ from kithnet.weights import ArmWeights
 
 EVENT_COUNTS = Table("event_counts", columns(user_id=LONG, events_applied=LONG), key=("user_id",))
 
+# What each batch added to each pair at each moment. A row without a moment holds the score that the batch started from.
+SCORE_JOURNAL = Table(
+    "score_journal", columns(applied_to=LONG, moment=LONG, user_id=LONG, recommended_user_id=LONG, score=DOUBLE)
+)
+
+_FOR_EVER = (1 << 63) - 1
+
+
+def _batches_past(snapshot: Snapshot, name: str, moment: int) -> dict[int, int]:
+    """The batches since the last load that got as far as a moment, by the version that they were applied to.
+
+    Each has the moment from which a later batch has redone its additions.
+    """
+    redone_from, earliest = {}, _FOR_EVER
+    while (note := snapshot.progress.get(name)) and note["revision"] == snapshot.revision(RECOMMENDATIONS):
+        if note["latest"] < moment:
+            break
+        redone_from[note["applied_to"]], earliest = earliest, min(earliest, note["earliest"])
+        snapshot = snapshot.store.snapshot(note["applied_to"])
+    return redone_from
+
+
+def _scores_before(journal: DataFrame, batches: dict[int, int], moment: int) -> DataFrame:
+    """The pairs that changed from a moment on, each with its `score` until then, or `deleted` if it wasn't stored."""
+    redone_from = F.map_from_arrays(F.lit(list(batches)), F.lit(list(batches.values()))).cast("map<long, long>")
+    stands = F.col("moment").isNull() | (F.col("moment") < redone_from[F.col("applied_to")])
+    entries, is_undone = journal.where(F.col("applied_to").isin(*batches) & stands), F.col("moment") >= moment
+    undone = entries.where(is_undone).groupBy(*PAIR).agg(F.min("applied_to").alias("applied_to"))
+    earlier = entries.where(F.col("moment").isNull() | ~is_undone).join(undone, [*PAIR, "applied_to"], "left_semi")
+    restored = earlier.groupBy(*PAIR).agg(live.total_score(), F.lit(False).alias("deleted"))
+    return undone.select(*PAIR).join(restored, PAIR, "left").fillna(True, "deleted")
+
 
 @dataclass(frozen=True)
 class _Updater:
     """Applies events in the order of their `moment`, even if they are delivered out of it.
 
-    Each commit notes the `latest` moment applied, the version it built `upon` and the `revision` it gave the lists.
-    For a late event, the lists are wound back along these notes to before it, and the events since are applied
-    again with it. They are never wound back past a load, whose scores are newer than any event before it.
+    For a late event, the journal gives the scores as they were just before it, and only the events from then on are
+    applied again. The extra work thus depends on how late the event is, not on how long the stream has run. Nothing
+    is undone past a load, whose scores are newer than any event before it.
     """
 
     weights: Callable[[], ArmWeights]
     moment: Column
-    propagate: Callable[[DataFrame, DataFrame], DataFrame]
+    additions: Callable[[DataFrame, DataFrame], DataFrame]
 
     def change(self, stream_id: str, events: DataFrame, snapshot: Snapshot) -> Change:
-        name, profiles = f"{stream_id} order", snapshot.read(PROFILES)
+        name, profiles, version = f"{stream_id} journal", snapshot.read(PROFILES), F.lit(snapshot.version)
         screened = live.with_share(live.screen_events(events, profiles), self.weights())
-        batch = Saved(screened, earliest=F.min(self.moment), latest=F.max(self.moment))
-        accepted = batch.rows.where(is_ok()).drop("status").withColumn("applied_to", F.lit(snapshot.version))
-
-        base, latest = snapshot, batch["latest"]
-        while (note := base.progress.get(name)) and note["revision"] == base.revision(RECOMMENDATIONS):
-            if note["latest"] < batch["earliest"]:
-                break
-            base, latest = snapshot.store.snapshot(note["upon"]), max(latest, note["latest"])
-
-        due, stale = accepted, live.stale_keys(accepted)
-        if base is not snapshot:
-            again = snapshot.read(APPLIED_EVENTS).where(F.col("applied_to") >= base.version)
+        batch = Saved(screened, earliest=F.min(self.moment), latest=F.max(self.moment), ok=F.count_if(is_ok()))
+        accepted = batch.rows.where(is_ok()).drop("status").withColumn("applied_to", version)
+        earliest, revision = batch["earliest"], snapshot.revision(RECOMMENDATIONS) + 1
+        note = {"earliest": earliest, "latest": batch["latest"], "events": batch["ok"]}
+
+        due, stale, restored = accepted, live.stale_keys(accepted), None
+        if overtaken := _batches_past(snapshot, name, earliest):
+            again = snapshot.read(APPLIED_EVENTS).where(F.col("applied_to").isin(*overtaken))
+            again = again.where(self.moment >= earliest)
             reworked = again.groupBy(cache_key("user_a")).agg(F.lit(0), F.max("landed_at"))
-            due, stale = accepted.unionByName(again), stale.union(reworked)
+            due, stale = materialize(accepted.unionByName(again)), stale.union(reworked)
+            restored = materialize(_scores_before(snapshot.read(SCORE_JOURNAL), overtaken, earliest))
+            note |= {"latest": max(batch["latest"], snapshot.progress[name]["latest"]), "events": row_count(due)}
 
-        lists = base.read(RECOMMENDATIONS)
-        additions = materialize(self.propagate(lists, due))
+        changed, entries = self._apply(due, snapshot.read(RECOMMENDATIONS), restored)
         rows = {
-            RECOMMENDATIONS: live.accumulate_recommendations(lists, additions, changed_only=True),
+            RECOMMENDATIONS: changed,
+            SCORE_JOURNAL: entries.withColumn("applied_to", version),
             PROFILES: live.bump_influence(profiles, accepted).where("events_applied > 0"),
             STALE_KEYS: stale,
             APPLIED_EVENTS: accepted,
             REJECTED_EVENTS: batch.rows.where(~is_ok()),
         }
-        note = {"latest": latest, "upon": base.version, "revision": snapshot.revision(RECOMMENDATIONS) + 1}
-        return Change(rows, onto={RECOMMENDATIONS: base}, progress={name: note})
+        return Change(rows, progress={name: {**note, "applied_to": snapshot.version, "revision": revision}})
+
+    def _apply(self, events: DataFrame, stored: DataFrame, restored: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """The changed rows of the lists, and the journal's new entries. The stored table is scanned once."""
+        users = events.selectExpr("explode(array(user_a, user_b)) AS user_id").distinct()
+        lists = lookup(stored, users, "user_id", "left_semi")
+        if restored is not None:
+            lists = upsert_recommendations(lists.withColumn("deleted", F.lit(False)), restored)
+            lists = RECOMMENDATIONS.undeleted(lists)
+        lists = materialize(lists)
+        added = materialize(self.additions(lists, events).select(self.moment.alias("moment"), *PAIR, "score"))
+        changed = live.accumulate_recommendations(lists, added.drop("moment"), changed_only=True)
+        if restored is not None:
+            changed = changed.unionByName(restored.join(added, PAIR, "left_anti"), allowMissingColumns=True)
+        return changed, added.unionByName(lists.join(added, PAIR, "left_semi"), allowMissingColumns=True)
 
 
 def run_live_updates(events: DataFrame, sink: Sink, weights: Callable[[], ArmWeights]) -> StreamingQuery:
@@ -73,7 +118,7 @@ def run_live_updates(events: DataFrame, sink: Sink, weights: Callable[[], ArmWei
 
     `weights` is called for every batch. A batch's changes, rejects included, are one commit.
     """
-    updater = _Updater(weights, F.unix_micros("landed_at"), propagate_in_order)
+    updater = _Updater(weights, F.unix_micros("landed_at"), additions_in_order)
 
     def handle(batch: Batch) -> None:
         batch.commit(sink.store, partial(updater.change, batch.stream_id, batch.rows))
@@ -83,7 +128,7 @@ def run_live_updates(events: DataFrame, sink: Sink, weights: Callable[[], ArmWei
 
 def run_daily_updates(events: DataFrame, sink: Sink, weights: Callable[[], ArmWeights]) -> StreamingQuery:
     """Like `run_live_updates`, but each UTC day is a batch whose events inherit from the lists as it began."""
-    updater = _Updater(weights, F.unix_micros(slot_start("landed_at", DAY)), live.propagate_by_day)
+    updater = _Updater(weights, F.unix_micros(slot_start("landed_at", DAY)), live.additions_by_day)
 
     def handle(batch: Batch) -> None:
         for day in live.landing_days(batch.rows):

@@ -5,7 +5,9 @@ from kithnet.schemas import DOUBLE, LONG, TEXT, TIME, columns
 from kithnet.sources.store import Table
 
 PROFILES = Table("users", schemas.SERVING_USERS, key=("user_id",))
-RECOMMENDATIONS = Table("recommendations", schemas.SERVING_RECOMMENDATIONS, key=("user_id", "recommended_user_id"))
+RECOMMENDATIONS = Table(
+    "recommendations", schemas.SERVING_RECOMMENDATIONS, key=("user_id", "recommended_user_id"), deletable=True
+)
 ENGAGEMENTS = Table("engagements", schemas.ENGAGEMENTS)
 INFLUENCE_SCORES = Table("influence_scores", schemas.INFLUENCE_SCORES)
 

@@ -3,10 +3,11 @@
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from re import fullmatch
+from statistics import fmean
 
 import pytest
 
-from kithnet.queries import influence, ingest, live, serving, structure
+from kithnet.queries import experiment, influence, ingest, live, serving, structure
 from kithnet.queries.trial import RECEIVED_AT
 from kithnet.weights import Weights
 from tests import brute_force as plain
@@ -18,15 +19,19 @@ def lines_of(outcome, feed: str, skip_headers: bool = False) -> list[tuple[int,
     return sorted((line_id, line) for line_id, _, _, _, line in chosen)
 
 
-@result_of(influence.undirected_influence_job)
-def test_undirected_pagerank_stops_at_the_first_small_change(outcome):
+def settled_undirected_ranks(outcome) -> dict[int, float]:
     graph = plain.neighbours(outcome["connections"], self_loops=True)
     links, ranks = [(a, b) for a in graph for b in graph[a]], {v: 1 / len(graph) for v in graph}
     while ranks:
         before, ranks = ranks, plain.pagerank_step(links, ranks)
         if sum(abs(ranks[v] - before[v]) for v in graph) < len(graph) * 1e-6:
             break
-    assert_same_rows(outcome.rows, ranks.items())
+    return ranks
+
+
+@result_of(influence.undirected_influence_job)
+def test_undirected_pagerank_stops_at_the_first_small_change(outcome):
+    assert_same_rows(outcome.rows, settled_undirected_ranks(outcome).items())
 
 
 @result_of(influence.converged_pagerank)
@@ -140,16 +145,33 @@ def test_csv_type_inference(outcome):
     assert_same_rows(outcome.rows, expected)
 
 
+def accepted_connections(outcome) -> list[tuple[int, int]]:
+    requests = (plain.json_object(line) or {} for _, line in lines_of(outcome, "edges"))
+    return plain.edges((plain.as_id(r.get("user_a")), plain.as_id(r.get("user_b"))) for r in requests)
+
+
 @result_of(ingest.edge_ingest_job)
 def test_connection_requests(outcome):
-    requests = (plain.json_object(line) or {} for _, line in lines_of(outcome, "edges"))
-    streamed = Counter(plain.edges((plain.as_id(r.get("user_a")), plain.as_id(r.get("user_b"))) for r in requests))
+    streamed = Counter(accepted_connections(outcome))
     history = Counter(plain.edges(outcome["connections"])) + streamed
     assert_same_rows(outcome.rows, [(*pair, count, streamed[pair]) for pair, count in history.items()])
 
 
-@result_of(ingest.engagement_log_job)
-def test_engagement_requests(outcome):
+@result_of(live.live_serving_job)
+def test_requests_reach_the_served_lists_in_line_order(outcome):
+    profiles = {user: (name, score) for user, name, _, score in outcome["serving_users"]}
+    events = [(place, RECEIVED_AT, *pair) for place, pair in enumerate(accepted_connections(outcome))]
+    bumps, lists = Counter(b for _, _, a, b in events if a in profiles), defaultdict(list)
+    for user, other, score in plain.live_updates(outcome["serving_recommendations"], events, set(profiles)):
+        if other in profiles:
+            name, influence_score = profiles[other]
+            raised = None if influence_score is None else influence_score + 0.02 * bumps[other]
+            lists[user].append((score is None, -round(score or 0, 9), other, name, raised, score))
+    expected = [(user, place, *row[2:]) for user in lists for place, row in enumerate(sorted(lists[user])[:10], 1)]
+    assert_same_rows(outcome.rows, expected)
+
+
+def extended_log(outcome) -> list[tuple]:
     log = list(outcome["engagements"])
     next_id = max((row[0] for row in log), default=0) + 1
     for _, line in lines_of(outcome, "engagements"):
@@ -159,16 +181,39 @@ def test_engagement_requests(outcome):
         if None not in ids and all(isinstance(label, str) and len(label) <= 50 for label in labels):
             log.append((next_id, *ids, *labels, RECEIVED_AT))
             next_id += 1
-    assert_same_rows(outcome.rows, log)
+    return log
 
 
-@result_of(live.edge_json_stream)
-def test_event_texts(outcome):
+@result_of(ingest.engagement_log_job)
+def test_engagement_requests(outcome):
+    assert_same_rows(outcome.rows, extended_log(outcome))
+
+
+@result_of(experiment.database_report_job)
+def test_the_report_from_the_database(outcome):
+    ranks, arms, expected = settled_undirected_ranks(outcome), defaultdict(list), []
+    for key, _, shown, arm, kind, time in extended_log(outcome):
+        arms[arm].append((key, time, kind, ranks.get(shown)))
+    for arm, entries in arms.items():
+        shown, clicked = ([rank for *_, kind, rank in entries if kind == wanted] for wanted in ("impression", "click"))
+        rate = (Decimal(100 * len(clicked)) / len(shown)).quantize(Decimal("0.01"), ROUND_HALF_UP) if shown else 0
+        means = (fmean(filter(None, scores)) if any(scores) else None for scores in (shown, clicked))
+        first = min((time for _, time, _, _ in entries if time), default=None)
+        expected.append((arm, len(entries), max(entries)[0], first, len(shown), len(clicked), rate, *means))
+    assert_same_rows(outcome.rows, expected)
+
+
+def screened_event_texts(outcome) -> list[tuple]:
     known, expected = {row[0] for row in outcome["serving_users"]}, []
     for line_id, line in lines_of(outcome, "edges"):
         a, b = (plain.as_id((plain.json_object(line) or {}).get(key), quoted=False) for key in ("user_a", "user_b"))
         expected.append((line_id, a, b, "null_id" if None in (a, b) else "ok" if a in known else "unknown_user"))
-    assert_same_rows(outcome.rows, expected)
+    return expected
+
+
+@result_of(live.edge_json_stream)
+def test_event_texts(outcome):
+    assert_same_rows(outcome.rows, screened_event_texts(outcome))
 
 
 @result_of(ingest.effective_weights)

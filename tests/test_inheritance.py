@@ -1,18 +1,23 @@
 """Events applied in order give the same lists whether waves, replays or both settle them."""
 
 import random
+from threading import get_ident
 
 import pytest
+from pyspark import TaskContext
 
 from kithnet import schemas
+from kithnet.operators import inheritance
 from kithnet.operators.inheritance import propagate_in_order
 from kithnet.operators.live import accumulate_recommendations, with_share
 from kithnet.operators.skew import ROWS_PER_TASK_SETTING
 from tests import brute_force
 from tests.support import assert_same_rows, at, frame
 
+pytestmark = pytest.mark.concurrent
 
-def check(spark, pairs: list[tuple[int, int]], rows_per_task: int, min_wave: int) -> None:
+
+def check(spark, pairs: list[tuple[int, int]], rows_per_task: int) -> None:
     draw, session = random.Random(8), spark.newSession()
     session.conf.set(ROWS_PER_TASK_SETTING, str(rows_per_task))
     accounts = {account for pair in pairs for account in pair}
@@ -20,16 +25,31 @@ def check(spark, pairs: list[tuple[int, int]], rows_per_task: int, min_wave: int
     stored = [(user, other, draw.choice(scores)) for user in accounts for other in draw.sample(range(12), 7)]
     events = [(f"{999 - n}", at(30, minute=n // 2), *pair) for n, pair in enumerate(pairs)]
     lists = frame(session, schemas.SERVING_RECOMMENDATIONS, stored)
-    additions = propagate_in_order(lists, with_share(frame(session, schemas.EDGE_EVENTS, events)), min_wave=min_wave)
+    additions = propagate_in_order(lists, with_share(frame(session, schemas.EDGE_EVENTS, events)))
     assert_same_rows(accumulate_recommendations(lists, additions), brute_force.live_updates(stored, events, accounts))
 
 
-def test_waves_alone(spark):
+def test_waves_alone_settle_events_whose_lists_fit_no_task(spark):
     pairs = [(1, 2), (3, 1), (1, 4), (5, 1), (2, 2), (6, 2), (7, 2), (2, 5), (4, 3), (8, 2), (8, 4), (1, 1)]
-    check(spark, pairs, rows_per_task=1_000, min_wave=0)
+    check(spark, pairs, rows_per_task=2)
 
 
 @pytest.mark.parametrize("rows_per_task", [1_000, 100_000])
 def test_a_long_chain_is_replayed_in_pieces(spark, rows_per_task):
     draw = random.Random(9)
-    check(spark, [(draw.randrange(4), draw.randrange(4)) for _ in range(130)], rows_per_task, min_wave=20)
+    check(spark, [(draw.randrange(4), draw.randrange(4)) for _ in range(130)], rows_per_task)
+
+
+def test_independent_chains_are_replayed_in_several_tasks(spark, monkeypatch, tmp_path):
+    replay, own = inheritance._replayer(5), get_ident()
+
+    def leaving_a_trace(batches):
+        for added in replay(batches):
+            (tmp_path / str(TaskContext.get().partitionId())).touch()
+            yield added
+
+    monkeypatch.setattr(inheritance, "_replayer", lambda n: leaving_a_trace if get_ident() == own else replay)
+    # All chains start by reading the same list, which nobody writes and which therefore doesn't tie them together.
+    chains = [[(start, 0), *((start + step + 1, start + step) for step in range(5))] for start in range(10, 1_000, 10)]
+    check(spark, [pair for step in zip(*chains) for pair in step], rows_per_task=100_000)
+    assert len(list(tmp_path.iterdir())) > 1

@@ -2,6 +2,7 @@
 
 import csv
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,9 +13,9 @@ from kithnet.cli import main
 from kithnet.operators.evaluation import split_edges
 from kithnet.operators.serving import upsert_recommendations
 from kithnet.plans import ingest
-from kithnet.plans.loading import publish_to_database
+from kithnet.plans.loading import copy_engagements, publish_to_database
 from kithnet.plans.refresh import refresh
-from kithnet.plans.reports import report_experiment
+from kithnet.plans.reports import report_experiment, report_from_database
 from kithnet.sources.database import Database, read_jdbc
 from kithnet.sources.files import empty_table
 from kithnet.weights import ArmWeights, random_trials
@@ -61,6 +62,7 @@ def test_a_refresh_stops_whole_and_can_be_run_again(spark, workspace):
     with pytest.raises(AnalysisException, match="posts.csv"):
         refresh(workspace, at(10).date())
     assert_same_rows(store.read(tables.RECOMMENDATIONS), stale)
+    assert not Path(workspace.output).exists()
 
     write(workspace.raw_path("posts"), RAW_FILES["posts"])
     for _ in range(2):
@@ -96,14 +98,30 @@ def test_a_release_from_the_command_line_tunes_control_and_keeps_a_record(spark,
     assert capsys.readouterr().out.count("treatment") == 3
 
 
-def test_a_purge_leaves_exactly_the_kept_rows(spark, workspace):
+def test_a_holdout_reports_its_edge_counts(spark, workspace, caplog):
+    for table, text in RAW_FILES.items():
+        write(workspace.raw_path(table), text)
+    run(workspace, "metrics")
+    run(workspace, "evaluate")
+    train, test = (side.count() for side in split_edges(workspace.read_raw("connections")))
+    assert train + test == 11 and f"Training on {train} edges and testing on {test}" in caplog.messages
+
+
+def test_a_purge_commits_its_stale_keys_with_its_deletes(spark, workspace):
     for table in ("users", "connections"):
         write(workspace.raw_path(table), RAW_FILES[table])
     stored = [(1, 1, 0.1), (1, 2, 0.2), (1, 99, 0.3), (2, 1, None), (5, 7, 0.5)]
     workspace.store().add({tables.RECOMMENDATIONS: frame(spark, schemas.SERVING_RECOMMENDATIONS, stored)})
-    for _ in range(2):
-        run(workspace, "purge")
-        assert_same_rows(workspace.store().read(tables.RECOMMENDATIONS), stored[3:])
+    run(workspace, "cache", "--stale-only")
+    assert workspace.read_published(CACHE).count() == 3
+    for version in (2, 3):
+        run(workspace, "purge", "--as-of", "2025-06-30")
+        snapshot = workspace.store().snapshot()
+        assert snapshot.version == version
+        assert_same_rows(snapshot.read(tables.RECOMMENDATIONS), stored[3:])
+        assert_same_rows(snapshot.read(tables.STALE_KEYS), [("recs:1", 3, at(30))])
+    run(workspace, "cache", "--stale-only")
+    assert_same_rows(workspace.read_published(CACHE).select("cache_key"), [("recs:2",), ("recs:5",)])
 
 
 def test_the_store_and_the_database_upsert_like_the_operator(spark, workspace):
@@ -147,6 +165,38 @@ def test_the_engagement_log_is_created_extended_and_reported(workspace, tmp_path
     assert report == [["'treatment'", "1", "1", "100.00"], ["'control'", "32", "1", "3.13"]]
 
 
+def engagement_lines(spark, *entries: tuple[str, str]):
+    ids = {"user_id": 2, "recommended_user_id": 1}
+    bodies = (json.dumps({**ids, "experiment_variant": arm, "interaction_type": kind}) for arm, kind in entries)
+    return frame(spark, schemas.RAW_LINES, [(n, "engagements", "a", n, body) for n, body in enumerate(bodies)])
+
+
+def test_deliveries_of_engagements_count_once_in_any_order(spark, workspace):
+    for delivery in (2, 1, 2):
+        lines = engagement_lines(spark, (f"arm {delivery}", "click"))
+        log = ingest.append_engagements(workspace.store(), lines, at(30), delivery)
+    assert_same_rows(log.select("id", "experiment_variant"), [(1, "arm 2"), (2, "arm 1")])
+
+
+def test_the_report_from_a_log_in_a_database(spark, workspace):
+    database, said = Database.of_session(spark), []
+    report = partial(report_from_database, spark, database, "ab_log", "ab_scores", said.append)
+    assert report().isEmpty()
+    copy_engagements(workspace.store().read(tables.ENGAGEMENTS), database, "ab_log")
+    assert report().isEmpty()
+    assert said == ["There is no engagement log in table ab_log.", "The engagement log in table ab_log is empty."]
+
+    shown = [("control", "impression"), ("treatment", "impression"), ("treatment", "impression")]
+    for delivery, entries in enumerate([shown, [("control", "click"), ("treatment", "click")]]):
+        moment = at(30, microseconds=123_456)
+        log = ingest.append_engagements(workspace.store(), engagement_lines(spark, *entries), moment, delivery)
+        copy_engagements(log, database, "ab_log")
+    assert_same_rows(read_jdbc(spark, database, "ab_log", split_by="id"), rows(log))
+    report()
+    rates = [line.split()[:4] for line in said[-2:]]
+    assert rates == [["'control'", "1", "1", "100.00"], ["'treatment'", "2", "1", "50.00"]]
+
+
 def test_the_report_says_when_the_log_is_missing_or_empty(spark, tmp_path):
     said, path = [], str(tmp_path / "log")
     assert report_experiment(spark, path, said.append).isEmpty()

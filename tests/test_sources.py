@@ -20,6 +20,7 @@ from kithnet.sources.filesystem import Location
 from kithnet.sources.lines import read_lines
 from kithnet.sources.weight_files import read_weights, save_weights
 from kithnet.weights import Weights, random_trials
+from kithnet.workspace import Workspace
 from tests.awkward import TEXTS
 from tests.support import assert_same_rows, at, frame, rows
 
@@ -44,6 +45,19 @@ def test_csv_from_other_tools_may_have_blank_lines_and_windows_line_ends(spark,
     assert_same_rows(table, [(1, 2), (3, None), (4, 5)])
 
 
+@pytest.mark.parametrize(("characters", "splittable"), [('",\\ a\x00', True), ('",\n a', False), ('"\r a', False)])
+def test_a_raw_file_is_split_over_tasks_unless_a_field_has_a_line_break(spark, tmp_path, characters, splittable):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    texts = [None, *("".join(chars) for length in range(5) for chars in product(characters, repeat=length))]
+    users = [(n, text, texts[-n], text) for n, text in enumerate(texts)]
+    workspace = Workspace.under(session, str(tmp_path))
+    export_csv(frame(session, schemas.USERS, users).coalesce(1), workspace.raw_path("users"))
+    table = workspace.read_raw("users")
+    assert (table.select(F.spark_partition_id()).distinct().count() > 1) == splittable
+    assert_same_rows(table, users)
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     split_files = spark.newSession()
     split_files.conf.set("spark.sql.files.maxPartitionBytes", "64")
@@ -133,3 +147,10 @@ def test_a_failed_upsert_changes_nothing(spark, database):
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         write_jdbc(repeated_key, database, "scores", keys=["user_id"])
     assert rows(read_jdbc(spark, database, "scores", "user_id")) == [(1, 0.5)]
+
+
+def test_a_failed_append_adds_nothing(spark, database):
+    half_bad = spark.range(8, numPartitions=8).selectExpr("id AS user_id", "1D / (7 - id) AS score")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        write_jdbc(half_bad, database, "appended")
+    assert rows(read_jdbc(spark, database, "appended", "user_id")) == []

@@ -1,5 +1,7 @@
 """Atomic commits, upserts and concurrent writers."""
 
+import shutil
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -9,9 +11,11 @@ from pyspark.sql import functions as F
 
 from kithnet.schemas import LONG, TEXT, columns
 from kithnet.session import side_by_side
-from kithnet.sources.store import MAX_PARTS, Change, Store, Table
+from kithnet.sources.store import MAX_PARTS, RETENTION_SETTING, Change, Store, Table
 from tests.support import assert_same_rows, frame, rows
 
+pytestmark = pytest.mark.concurrent
+
 BALANCES = Table("balances", columns(name=TEXT, amount=LONG), key=("name",), nullable_key=True)
 NOTES = Table("notes", columns(note=TEXT))
 
@@ -86,3 +90,37 @@ def test_small_recent_folders_are_merged_and_the_large_one_is_left_alone(store):
         put(store, (str(step % 2), step))
     assert [part == base for part in store.snapshot().parts(BALANCES)] == [True, False]
     assert_same_rows(store.read(BALANCES).where("amount >= 0"), [("0", MAX_PARTS - 2), ("1", MAX_PARTS - 1)])
+
+
+def test_a_deleted_key_stays_away_until_it_is_written_again(store):
+    table = replace(BALANCES, deletable=True)
+    store.add({table: frame(store.spark, table.schema, [("a", 1), ("b", 1), ("c", 1)])})
+    store.add({table: frame(store.spark, table.stored_schema, [("a", None, True), ("b", None, True)])})
+    store.add({table: frame(store.spark, table.schema, [("b", 2)])})
+    for _ in range(2):
+        assert_same_rows(store.read(table), [("b", 2), ("c", 1)])
+        store.compact(table)
+
+
+def stored_rows(store: Store) -> int:
+    return store.spark.read.parquet(f"{store.path}/{BALANCES.name}/*").count()
+
+
+def test_a_load_writes_each_row_once_and_spares_old_folders_for_the_retention_time(store):
+    put(store, ("a", 1), ("b", 1), (None, 1))
+    reader = store.read(BALANCES)
+    store.load({BALANCES: frame(store.spark, BALANCES.schema, [("b", 2), ("c", 2), (None, 2)])})
+    assert stored_rows(store) == 3 + 4 and reader.count() == 3
+    put(store, ("a", 3))
+    assert_same_rows(store.read(BALANCES), [("a", 3), ("b", 2), ("c", 2), (None, 2)])
+
+
+def test_repeated_loads_leave_only_the_table_and_what_other_runs_wrote(spark, store, tmp_path):
+    put(store, ("old", 0), ("a", 0))
+    session = spark.newSession()
+    session.conf.set(RETENTION_SETTING, "0")
+    inherited = Store(session, shutil.copytree(store.path, f"{tmp_path}/inherited"))
+    for amount in range(3):
+        inherited.load({BALANCES: frame(session, BALANCES.schema, [("a", amount), ("b", amount)])})
+        assert_same_rows(inherited.read(BALANCES), [("old", 0), ("a", amount), ("b", amount)])
+        assert stored_rows(inherited) == 2 + 3 and len(inherited.unused_folders(BALANCES)) == 1

@@ -1,5 +1,6 @@
 """Streams that get their rows in several deliveries, are stopped between them, and replay a batch after a crash."""
 
+import json
 import os
 import random
 from collections.abc import Callable
@@ -14,18 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kithnet import schemas, tables
-from kithnet.plans.service import start_live_updates
+from kithnet.plans.service import refresh_beside_stream, serve_requests, start_live_updates
 from kithnet.queries import experiment, posts
 from kithnet.queries import live as specified
 from kithnet.queries.trial import trial_path
 from kithnet.sources.dataset import TABLES, Dataset
+from kithnet.sources.events import write_edge_events
 from kithnet.sources.store import Snapshot, Store, Table
 from kithnet.sources.weight_files import save_weights
 from kithnet.streaming import activity, edges, live
 from kithnet.streaming.runner import Sink
 from kithnet.weights import TREATMENT, ArmWeights, Weights
 from tests import brute_force
-from tests.support import arrow_table, assert_same_rows, at, frame, rows
+from tests.support import arrow_table, assert_same_rows, at, frame, on_tables, rows
+from tests.test_against_brute_force import screened_event_texts
+from tests.test_jobs import RAW_FILES, SCORES, write
+
+pytestmark = pytest.mark.concurrent
 
 
 class CrashingStore(Store):
@@ -101,7 +107,7 @@ STREAMS = [
     ),
 ]
 
-on_awkward_tables = pytest.mark.parametrize("outcome", ["awkward"], indirect=True)
+on_awkward_tables = on_tables("awkward")
 
 
 @on_awkward_tables
@@ -110,6 +116,20 @@ def test_late_rows_and_restarts_do_not_change_a_stream(outcome, statement):
     assert_same_rows(outcome.rows, outcome.of_sql(statement).rows)
 
 
+def screen_edge_lines(lines: DataFrame, profiles: DataFrame, sink: Sink) -> StreamingQuery:
+    return edges.run_event_screening(lines.where("feed = 'edges'"), profiles, sink)
+
+
+def screened_lines(snapshot: Snapshot) -> DataFrame:
+    return snapshot.read(edges.USABLE_LINES).union(snapshot.read(edges.REJECTED_LINES).drop("line"))
+
+
+@on_awkward_tables
+@pytest.mark.parametrize("query", [Interrupted("raw_lines", screen_edge_lines, screened_lines, ("serving_users",))])
+def test_event_texts_are_screened_once_across_restarts(outcome):
+    assert_same_rows(outcome.rows, screened_event_texts(outcome))
+
+
 def updating(run: Callable, in_order: bool) -> Interrupted:
     return Interrupted("edge_events", partial(run, weights=ArmWeights), tables.RECOMMENDATIONS, in_order=in_order)
 
@@ -130,6 +150,79 @@ def test_late_events_and_restarts_do_not_change_live_updates(outcome, daily):
     assert_same_rows(outcome.rows, expected)
 
 
+def serve(workspace, users: range, lists: list[tuple]) -> Store:
+    profiles = frame(workspace.spark, schemas.SERVING_USERS, [(user, "", "", 0.0) for user in users])
+    stored = frame(workspace.spark, schemas.SERVING_RECOMMENDATIONS, lists)
+    workspace.store().add({tables.PROFILES: profiles, tables.RECOMMENDATIONS: stored})
+    return workspace.store()
+
+
+@pytest.mark.parametrize(("daily", "most"), [(False, 7), (True, 11)])
+def test_a_late_event_in_every_delivery_does_not_make_the_batches_grow(spark, workspace, daily, most):
+    draw, users = random.Random(4), range(14)
+    lists = [(user, other, draw.choice([None, 1.0, 2.0, 3.5])) for user in users for other in draw.sample(range(30), 5)]
+    store = serve(workspace, users, lists)
+    events = [(f"{n:02}", at(1 + n // 5, minute=n), draw.choice(users), draw.choice(users)) for n in range(50)]
+    arriving = list(events)
+    for boundary in range(5, 50, 5):
+        arriving[boundary - 1 : boundary + 1] = events[boundary], events[boundary - 1]
+    for start in range(0, 50, 5):
+        write_edge_events(frame(spark, schemas.EDGE_EVENTS, arriving[start : start + 5]), f"{workspace.events}/{start}")
+        start_live_updates(workspace, daily=daily).awaitTermination()
+    notes = (store.snapshot(version).progress.items() for version in range(store.snapshot().version + 1))
+    propagated = [note["events"] for progress in notes for name, note in progress if name.endswith("journal")]
+    assert len(propagated) >= 10 and max(propagated) <= most
+    assert_same_rows(store.read(tables.RECOMMENDATIONS), brute_force.live_updates(lists, events, set(users), daily))
+
+
+def test_a_late_event_can_take_back_an_inherited_pair(spark, workspace):
+    lists = [(2, 9, 1.0), *((3, other, 100.0) for other in range(10, 15))]
+    store, events = serve(workspace, range(4), lists), [("b", at(30, 2), 1, 2), ("a", at(30, 1), 2, 3)]
+    for event in events:
+        write_edge_events(frame(spark, schemas.EDGE_EVENTS, [event]), f"{workspace.events}/{event[0]}")
+        start_live_updates(workspace).awaitTermination()
+    assert_same_rows(store.read(tables.RECOMMENDATIONS).where("user_id = 1"), [(1, n, 20.0) for n in range(10, 15)])
+
+
+def test_ingested_requests_are_applied_in_line_order(spark, workspace):
+    lists, chain = [(0, 99, 4096.0)], [(user + 1, user) for user in range(20)]
+    store = serve(workspace, range(100), lists)
+    lines = [(n - 3, "edges", "a", n, json.dumps({"user_a": a, "user_b": b})) for n, (a, b) in enumerate(chain)]
+    for delivery, own in [(9, lines[:18]), (16, lines[18:])]:
+        served = serve_requests(workspace, frame(spark, schemas.RAW_LINES, own[::-1]), at(30), delivery)
+    expected = brute_force.live_updates(lists, [(n, at(30), *pair) for n, pair in enumerate(chain)], set(range(100)))
+    assert len(expected) == 21
+    for result in (store.read(tables.RECOMMENDATIONS), served.select("user_id", "recommended_user_id", "score")):
+        assert_same_rows(result, expected)
+
+
+def test_the_live_stream_rejects_all_but_one_object_with_two_bare_integers(workspace):
+    # Broken events, made up for the test.
+    good = '{"user_a": 1, "user_b": 2}'
+    texts = [good, f"[{good}, {good}]", f"[{good}]", f"{good} junk", good * 2, '{"user_a": "1", "user_b": 2}']
+    store = serve(workspace, range(3), [])
+    for name, text in enumerate(texts):
+        Path(workspace.events, f"event_{name}.json").write_text(text)
+    start_live_updates(workspace).awaitTermination()
+    assert rows(store.read(tables.APPLIED_EVENTS).select("event_id")) == [("0",)]
+    rejected = store.read(tables.REJECTED_EVENTS).select("event_id", "status")
+    assert_same_rows(rejected, [(name, "null_id") for name in "12345"])
+
+
+def test_no_score_update_is_lost_beside_refreshes(spark, workspace):
+    # The refreshes write nothing that the events read, so all orders give the same scores.
+    for table, text in RAW_FILES.items():
+        write(workspace.raw_path(table), text)
+    lists, events = [(20, 7, 8.0), (21, 7, 1.0)], [("a", at(30), 21, 20), ("b", at(30, 1), 1, 21)]
+    serve(workspace, range(22), lists)
+    write_edge_events(frame(spark, schemas.EDGE_EVENTS, events), f"{workspace.events}/backlog")
+    final = refresh_beside_stream(workspace, [at(10).date()] * 2, pause_seconds=1)
+    expected = [*SCORES, (20, 7, 8), (21, 7, 4.2), (1, 7, 1.68)]
+    assert_same_rows(final.read(tables.RECOMMENDATIONS), expected, tolerance=1e-6)
+    raised = final.read(tables.PROFILES).where("user_id >= 20").select("user_id", "pagerank_score")
+    assert_same_rows(raised, [(20, 0.02), (21, 0.02)])
+
+
 def test_event_files_update_all_serving_tables_with_the_weights_of_the_moment(spark, workspace):
     def land(name: str, hour: int, text: str) -> None:
         file = Path(workspace.events, f"event_{name}.json")

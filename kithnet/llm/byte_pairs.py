@@ -1,12 +1,12 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions. No Python runs in the tasks.
 
-A word's tokens are held as *cuts*, the byte offsets between them, both ends included. A fold starts with a cut after
-every byte and removes, step by step, the cut whose two sides make the token of the lowest rank.
+A word is held as the list of its adjacent *pairs*. Each is one integer that packs, from the top, the rank of the token
+that the pair would make, the left id and the right id. So the list's minimum is the next merge, and a fold replaces it
+and its two neighbours by two new pairs until no pair has a rank.
 """
 
 import base64
 import json
-import zlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -14,124 +14,167 @@ from pyspark.sql import functions as F
 
 from kithnet.llm.corpus import unused_name, whole_text
 from kithnet.llm.vocabulary import SPLIT_PATTERN, split_words
-from kithnet.sources.scratch import Saved, materialize
+from kithnet.sources.scratch import leaves_only_its_result, materialize, row_count
 
-# Spark searches a map from end to end, so a large map is held as an array of small ones, chosen by a hash of the key.
+# Spark searches a map from end to end, so a large one is held as an array of small ones, chosen by the key.
 KEYS_PER_BUCKET = 4
 
-# These two bound the table of encoded words that every task receives: 50 MB at worst, and about 20 MB for prose.
-SHARED_WORDS = 250_000
-MAX_SHARED_WORD_BYTES = 24
+# These two bound the table of encoded words that every task receives: beyond the vocabulary itself, 70 MB at worst.
+SHARED_WORDS = 1_000_000
+MAX_ENTRY_BYTES = 64
 
 # A long word is merged this many bytes at a time, together with the last few tokens before them.
 WINDOW_BYTES = 96
 REOPENED_TOKENS = 6
 
-_RankOf = Callable[[Column], Column]
+# The highest number of this many bits stands for no token: beyond a word's ends, or as what a pair can't merge into.
+_ID_BITS = 21
+_NONE = (1 << _ID_BITS) - 1
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
-def _rank_map(ranks: dict[bytes, int]) -> Column:
-    """The ranks as one literal, keyed by the tokens' bytes in hex. The optimizer parses the JSON, once."""
-    buckets: list[dict[str, int]] = [{} for _ in range(len(ranks) // KEYS_PER_BUCKET + 1)]
+def _literal(values: list, kind: str) -> Column:
+    """A large literal. It crosses to the JVM as one text, which the optimizer parses once."""
+    return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), kind)
+
+
+def _tokens_by_id(ranks: dict[bytes, int]) -> list[bytes]:
+    if max(ranks.values()) >= _NONE:
+        raise ValueError(f"ranks must be below {_NONE}")
+    tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
-        buckets[zlib.crc32(token) % len(buckets)][token.hex().upper()] = rank
-    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,int>>")
+        tokens[rank] = token
+    return tokens
 
 
-def _bucket(key: Column, buckets: Column | int) -> Column:
-    return (F.crc32(key) % buckets).cast("int")
+def _pieces(ranks: dict[bytes, int]) -> Column:
+    return _literal([base64.b64encode(token).decode() for token in _tokens_by_id(ranks)], "array<binary>")
 
 
-def _rank_between(rank_of: _RankOf, word: Column, cuts: Column, first: Column, last: Column) -> Column:
-    """The rank of the bytes between two cuts, counted from 0. Null if they make no token, or a cut doesn't exist."""
-    start = F.get(cuts, first)
-    return rank_of(F.substring(word, start + 1, F.get(cuts, last) - start))
+class _Merger:
+    """Builds the expression that encodes one word."""
 
+    def __init__(self, ranks: dict[bytes, int]):
+        merges = {
+            ranks[token[:cut]] << _ID_BITS | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        buckets: list[dict[int, int]] = [{} for _ in range(len(merges) // KEYS_PER_BUCKET | 1)]
+        for pair, rank in merges.items():
+            buckets[pair % len(buckets)][pair] = rank
+        self._buckets = len(buckets)
+        self._rank_map = _literal(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
+        self._byte_ids = _literal([ranks[bytes([value])] for value in range(256)], "array<long>")
+        self._lengths = _literal([*map(len, _tokens_by_id(ranks))], "array<int>")
 
-def _merged_cuts(rank_of: _RankOf, word: Column, start: Column, end: Column) -> Column:
-    """The cuts that remain between two offsets once no more neighbours merge."""
+    def ids(self, word: Column) -> Column:
+        """The ids that the merges leave of a non-empty word, joined by commas."""
+        word = word.cast("binary")
 
-    def state(cuts: Column, ranks: Column) -> Column:
-        """Beside each cut stands the rank of the token that its removal would make."""
-        return F.struct(cuts.alias("cuts"), ranks.alias("ranks"))
+        def attempts(rank_map: Column) -> Column:
+            def unless_found(ids: Column, width: Column) -> Column:
+                return F.coalesce(ids, self._windowed(rank_map, word, width))
 
-    def unmerged(cuts: Column) -> Column:
-        return state(cuts, F.transform(cuts, lambda _, at: _rank_between(rank_of, word, cuts, at - 1, at + 1)))
+            # One window as wide as the word has no seam, so the second attempt always succeeds.
+            widths = F.array(F.lit(WINDOW_BYTES), F.octet_length(word))
+            return F.aggregate(widths, F.lit(None).cast("array<long>"), unless_found)
 
-    def remove_cut(cuts: Column, ranks: Column, at: Column) -> Column:
-        beside = F.array(*(_rank_between(rank_of, word, cuts, at - back, at - back + 3) for back in (2, 1)))
-        left, right = F.slice(ranks, 1, at - 1), F.slice(ranks, at + 3, F.size(ranks))
-        return state(F.array_remove(cuts, F.get(cuts, at)), F.concat(left, beside, right))
+        return F.array_join(_let(self._rank_map, attempts).cast("array<string>"), ",")
 
-    def merge_lowest(now: Column, _: Column) -> Column:
-        lowest = F.array_position(now["ranks"], F.array_min(now["ranks"])).cast("int") - 1
-        return _let(lowest, lambda at: F.when(at.isNull(), now).otherwise(remove_cut(now["cuts"], now["ranks"], at)))
+    def _merged(self, rank_map: Column, data: Column) -> Column:
+        """The ids that remain of some bytes once no more neighbours merge."""
+        none = F.lit(_NONE).cast("long")
 
-    return F.aggregate(F.sequence(start + 1, end), _let(F.sequence(start, end), unmerged), merge_lowest)["cuts"]
+        def ranked(ids: Column) -> Column:
+            return F.shiftleft(F.coalesce(rank_map[ids % self._buckets][ids], none), 2 * _ID_BITS).bitwiseOR(ids)
 
+        def paired(ids: Column) -> Column:
+            lefts, rights = F.array_prepend(ids, none), F.array_append(ids, none)
+            return F.zip_with(lefts, rights, lambda left, right: F.shiftleft(left, _ID_BITS).bitwiseOR(right))
 
-def _windowed_cuts(rank_of: _RankOf, word: Column, width: Column) -> Column:
-    """A word's cuts, found `width` bytes at a time, or null if some window's merges reach back too far.
+        def merge_lowest(pairs: Column, _: Column) -> Column:
+            def merge(at: Column) -> Column:
+                token = F.shiftright(F.element_at(pairs, at), 2 * _ID_BITS)
+                before = pairs[at - 2].bitwiseAND(_NONE << _ID_BITS).bitwiseOR(token)
+                after = F.shiftleft(token, _ID_BITS).bitwiseOR(pairs[at].bitwiseAND(none))
+                renewed = F.transform(F.array(before, after), ranked)
+                merged = F.concat(F.slice(pairs, 1, at - 2), renewed, F.slice(pairs, at + 2, F.size(pairs)))
+                return F.when(token == none, pairs).otherwise(merged)
 
-    Tokens are a word's encoding exactly if every two neighbours are the encoding of their own bytes. That holds
-    across a seam if the first of the reopened tokens comes out as before.
-    """
+            return _let(F.array_position(pairs, F.array_min(pairs)).cast("int"), merge)
+
+        def fold(ids: Column) -> Column:
+            return F.aggregate(ids, F.transform(paired(ids), ranked), merge_lowest)
+
+        byte_ids = F.transform(F.split(F.decode(data, "ISO-8859-1"), ""), lambda byte: self._byte_ids[F.ascii(byte)])
+        return F.array_remove(F.transform(_let(byte_ids, fold), lambda pair: pair.bitwiseAND(none)), none)
 
-    def extend(cuts: Column, offset: Column) -> Column:
-        settled = F.greatest(F.size(cuts) - 1 - REOPENED_TOKENS, F.lit(0))
+    def _windowed(self, rank_map: Column, word: Column, width: Column) -> Column:
+        """A word's ids, found `width` bytes at a time, or null if some window's merges reach back too far.
 
-        def attach(fresh: Column) -> Column:
-            seam_holds = (settled == 0) | (F.get(fresh, 1) == F.get(cuts, settled + 1))
-            return F.when(seam_holds, F.concat(F.slice(cuts, 1, settled), fresh))
+        Tokens are a word's encoding exactly if every two neighbours are the encoding of their own bytes. That holds
+        across a seam if the first of the reopened tokens comes out as before.
+        """
 
-        end = F.least(offset + width, F.octet_length(word))
-        return F.when(cuts.isNotNull(), _let(_merged_cuts(rank_of, word, F.get(cuts, settled), end), attach))
+        def extend(ids: Column, offset: Column) -> Column:
+            settled = F.greatest(F.size(ids) - REOPENED_TOKENS, F.lit(0))
+            reopened = F.slice(ids, settled + 1, REOPENED_TOKENS)
 
-    return F.aggregate(F.sequence(F.lit(0), F.octet_length(word) - 1, width), F.array(F.lit(0)), extend)
+            def from_start(start: Column) -> Column:
+                return self._merged(rank_map, F.substring(word, start + 1, offset - start + width))
 
+            def attach(fresh: Column) -> Column:
+                joined = F.concat(F.slice(ids, 1, settled), fresh)
+                return F.when(settled == 0, fresh).when(fresh[0] == ids[settled], joined)
 
-def word_ids(word: Column, rank_map: Column) -> Column:
-    """The token ids of one non-empty word, given as bytes. A word that is a token is that token."""
+            fresh = F.aggregate(reopened, offset, lambda start, token: start - self._lengths[token], from_start)
+            return F.when(ids.isNotNull(), _let(fresh, attach))
 
-    def encode(buckets: Column) -> Column:
-        def rank_of(token: Column) -> Column:
-            return F.try_element_at(F.get(buckets, _bucket(token, F.size(buckets))), F.hex(token))
+        return F.aggregate(F.sequence(F.lit(0), F.octet_length(word) - 1, width), F.array().cast("array<long>"), extend)
 
-        def ids(cuts: Column) -> Column:
-            tokens = F.sequence(F.lit(1), F.size(cuts) - 1)
-            return F.transform(tokens, lambda at: _rank_between(rank_of, word, cuts, at - 1, at))
 
-        def unless_found(cuts: Column, width: Column) -> Column:
-            return F.coalesce(cuts, _windowed_cuts(rank_of, word, width))
+def _heading(word: Column) -> Column:
+    """What stands before a word's ids in a bucket: the word between two bytes that UTF-8 never uses."""
+    return F.concat(_entry_mark(), word, F.lit(b"\xfe").cast("string"))
 
-        # One window as wide as the word has no seam, so the second attempt always succeeds.
-        widths = F.array(F.lit(WINDOW_BYTES), F.octet_length(word))
-        merged = _let(F.aggregate(widths, F.lit(None).cast("array<int>"), unless_found), ids)
-        return _let(rank_of(word), lambda whole: F.when(whole.isNull(), merged).otherwise(F.array(whole)))
 
-    return _let(rank_map, encode)
+def _entry_mark() -> Column:
+    return F.lit(b"\xff").cast("string")
 
 
-def _frequent_word_ids(docs: DataFrame, words: Column, rank_map: Column, limit: int) -> DataFrame:
-    """One row with the `limit` most frequent distinct words and their ids, as an array of maps."""
-    spark = docs.sparkSession
-    short = docs.select(F.explode(words).alias("word")).where(F.octet_length("word") <= MAX_SHARED_WORD_BYTES)
-    counts = short.groupBy("word").count().where("count > 1")
-    frequent = Saved(counts.orderBy(F.desc("count")).limit(limit).select("word"))
-    buckets, word = frequent.count // KEYS_PER_BUCKET + 1, F.col("word").cast("binary")
-    placed = frequent.rows.select(_bucket(word, buckets).alias("bucket"), "word")
-    vacant = spark.range(buckets, numPartitions=1).selectExpr("int(id)", "NULL")
-    grouped = placed.union(vacant).repartition(spark.sparkContext.defaultParallelism, "bucket").groupBy("bucket")
-    ids = F.transform("words", lambda each: word_ids(each.cast("binary"), rank_map))
-    encoded = grouped.agg(F.collect_list("word").alias("words")).select("bucket", "words", ids.alias("ids"))
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "words", "ids")))
-    maps = F.transform(in_order, lambda bucket: F.map_from_arrays(bucket["words"], bucket["ids"]))
-    return materialize(encoded).agg(maps.alias("known"))
+@leaves_only_its_result
+def _encoded_words(words: DataFrame, ranks: dict[bytes, int], merger: _Merger, limit: int) -> DataFrame:
+    """Each `bucket` with its `entries`, for the tokens themselves and at most `limit` of the most frequent words."""
+    spark = words.sparkSession
+    counts = words.where(F.octet_length("word") < MAX_ENTRY_BYTES).groupBy("word").count().where("count > 1")
+    repeated = materialize(counts.select("word", F.floor(8 * F.log2("count")).alias("tier")))
+    chosen, lowest_tier = 0, None
+    for tier, size in sorted(repeated.groupBy("tier").count().collect(), reverse=True):
+        if chosen + size > limit:
+            break
+        chosen, lowest_tier = chosen + size, tier
+
+    pieces = spark.range(1, numPartitions=1).select(F.posexplode(_pieces(ranks)))
+    tokens = pieces.selectExpr("string(col) AS word", "string(pos) AS ids").where("is_valid_utf8(word) AND word != ''")
+    buckets = (chosen + len(ranks)) // KEYS_PER_BUCKET
+    listed = tokens.union(repeated.where(F.col("tier") >= lowest_tier).selectExpr("word", "NULL"))
+    vacant = spark.range(buckets).selectExpr("NULL AS word", "'' AS ids", "id AS bucket")
+    placed = listed.withColumn("bucket", F.crc32("word") % buckets).union(vacant)
+    spread = placed.repartition(spark.sparkContext.defaultParallelism, "bucket")
+    distinct = spread.groupBy("bucket", "word").agg(F.max("ids").alias("ids"))
+
+    def unless_too_long(entry: Column) -> Column:
+        return F.when(F.col("ids").isNotNull() | (F.octet_length(entry) <= MAX_ENTRY_BYTES), entry)
+
+    entry = _let(F.concat(_heading(F.col("word")), F.coalesce("ids", merger.ids(F.col("word")))), unless_too_long)
+    encoded = distinct.select("bucket", entry.alias("entry"))
+    return encoded.groupBy("bucket").agg(F.array_join(F.collect_list("entry"), "").alias("entries"))
 
 
 def encode(
@@ -139,27 +182,32 @@ def encode(
 ) -> DataFrame:
     """Add `token_ids`, each text's encoding under the given ranks. Special strings are ordinary text.
 
-    Each match of `pattern` is encoded separately, and of equally ranked pairs the leftmost merges first. A first
-    pass counts the distinct words, folds the `shared_words` most frequent ones once, and hands their ids to all tasks.
-    The second looks each word up and folds the others where they stand, so `shared_words` affects only the speed,
-    and no text or token is ever shuffled.
+    Each match of `pattern` is encoded separately. One that is a token is that token, and otherwise the leftmost of
+    equally ranked pairs merges first. A first pass counts the distinct words, folds up to `shared_words` of the most
+    frequent once, and hands their ids to all tasks. The second looks each word up and folds the others where they
+    stand. So `shared_words` affects only the speed, and no text or token is ever shuffled.
 
     A null or empty text has no ids. Texts and words of any length are encoded whole. Repeated rows are each encoded,
     and an empty table stays empty. Other columns pass through, nulls included; a `token_ids` among them is replaced.
     """
-    rank_map, words = _rank_map(ranks), split_words(whole_text(), pattern)
+    merger, words = _Merger(ranks), split_words(whole_text(), pattern)
+    table = _encoded_words(docs.select(F.explode(words).alias("word")), ranks, merger, shared_words)
 
-    def text_ids(known: Column) -> Column:
+    def listed_ids(buckets: Column) -> Column:
         def ids(word: Column) -> Column:
-            bucket = F.get(known, _bucket(word.cast("binary"), F.size(known)))
-            return F.coalesce(F.try_element_at(bucket, word), word_ids(word.cast("binary"), rank_map))
+            bucket = buckets[F.crc32(word) % row_count(table)]
+            # Without the heading, this is the whole bucket, which starts with a mark and so gives no ids.
+            rest = F.call_function("substring_index", bucket, _heading(word), F.lit(-1))
+            found = F.call_function("substring_index", rest, _entry_mark(), F.lit(1))
+            return _let(found, lambda known: F.when(known == "", merger.ids(word)).otherwise(known))
 
-        return F.flatten(F.transform(words, ids))
+        return F.concat_ws(",", F.transform(words, ids))
 
     # A lambda may not hold a subquery, so it comes in as a column. Being used once, it is inlined, not stored in rows.
     known = unused_name(docs, "known")
-    docs = docs.withColumn(known, _frequent_word_ids(docs, words, rank_map, shared_words).scalar())
-    return docs.withColumn("token_ids", _let(F.col(known), text_ids)).drop(known)
+    in_one_row = table.agg(F.sort_array(F.collect_list(F.struct("bucket", "entries")))["entries"])
+    ids = F.from_json(F.concat(F.lit("["), _let(F.col(known), listed_ids), F.lit("]")), "array<int>")
+    return docs.withColumn(known, in_one_row.scalar()).withColumn("token_ids", ids).drop(known)
 
 
 def decoded_bytes(token_ids: Column, ranks: dict[bytes, int]) -> Column:
@@ -167,10 +215,7 @@ def decoded_bytes(token_ids: Column, ranks: dict[bytes, int]) -> Column:
 
     No ids give no bytes, and a null list gives null. An id that is null or not in the vocabulary is left out.
     """
-    pieces: list[str | None] = [None] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        pieces[rank] = base64.b64encode(token).decode()
-    table = F.from_json(F.lit(json.dumps(pieces)), "array<binary>")
+    pieces = _pieces(ranks)
     # Casts between binary and string leave the bytes alone, also where a piece ends within a character.
-    parts = F.transform(token_ids, lambda token_id: F.get(table, token_id).cast("string"))
+    parts = F.transform(token_ids, lambda token_id: F.get(pieces, token_id)).cast("array<string>")
     return F.array_join(parts, "").cast("binary")

@@ -24,10 +24,6 @@ TRAINING_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
 
 
-def _digest_of_list(values: str) -> Column:
-    return F.sha2(F.array_join(F.col(values).cast("array<string>"), ","), 256)
-
-
 def _predicted(threshold: float) -> Column:
     return (F.col("score") >= threshold).cast("int").alias("predicted")
 
@@ -38,7 +34,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return byte_pairs.encode(read_table(spark, folder, "documents"), ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        _digest_of_list("token_ids").alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2(byte_pairs.decoded_bytes(F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
     )
 
@@ -92,10 +88,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 NEAR_DUPLICATES_SQL = r"""
 WITH RECURSIVE words AS (
     SELECT doc_id, regexp_extract_all(
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') w
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') w
     FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(w[i:i + 2], ' ') FOR i IN range(1, greatest(len(w) - 1, 2))]) shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(w[i:i + 2], ' ') FOR i IN range(1, greatest(len(w) - 1, 2))]) shingle
     FROM words WHERE len(w) > 0),
 sizes AS (SELECT doc_id, count(shingle) n FROM words LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 pairs AS (
@@ -119,8 +117,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in 13-word quotations of the benchmark, and of which items."""
     report = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
-    items = [F.size("item_ids").cast("long").alias("n_items"), _digest_of_list("item_ids").alias("items_sha256")]
-    return report.select("doc_id", "n_words", "n_hit", *items, "contaminated")
+    n_items = F.size("item_ids").cast("long").alias("n_items")
+    digest = F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
+    return report.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
 
 
 BENCHMARK_CONTAMINATION_SQL = r"""
@@ -139,7 +138,7 @@ runs AS (
     FROM words, (SELECT DISTINCT width FROM windows) WHERE NOT is_item),
 hits AS (
     SELECT doc_id, count(DISTINCT word_no) n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) items
-    FROM (SELECT doc_id, item_id, unnest(range(place, place + width)) word_no FROM runs JOIN windows USING (width, phrase))
+    FROM (SELECT *, unnest(range(place, place + width)) word_no FROM runs JOIN windows USING (width, phrase))
     GROUP BY doc_id)
 SELECT id doc_id, len(w) n_words, coalesce(n_hit, 0) n_hit, coalesce(len(items), 0) n_items,
     sha256(coalesce(array_to_string(items, ','), '')) items_sha256, coalesce(20 * n_hit >= len(w), false) contaminated

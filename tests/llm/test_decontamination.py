@@ -12,6 +12,8 @@ from tests.llm import texts
 from tests.llm.texts import ODD_TEXTS, documents
 from tests.support import assert_same_rows, frame
 
+pytestmark = pytest.mark.concurrent
+
 ITEMS = "item_id long, text string"
 
 
@@ -31,16 +33,15 @@ def report(text: str | None, items: list[tuple]) -> tuple:
     return len(words), len(hit), sorted(quoted), bool(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize("session", ["spark", "crowded"])
-def test_the_report_equals_a_scan(request, session):
-    spark, long = request.getfixturevalue(session), texts.words(30, 1)
+def test_the_report_equals_a_scan(session):
+    long = texts.words(30, 1)
     items = [(2, " ".join(long)), (2, " ".join(long)), (10, " ".join(long[10:25])), (3, "Two, words!"), (4, "a " * 14)]
     items += [(None, "École"), (5, None), (6, "?!"), (7, "x"), (8, " ".join(long[:12]) + " unseen")]
     corpus = [*ODD_TEXTS, "a " * 40, ", ".join(long).upper()]
     corpus += [" ".join(long[:12]), " ".join(long[:12] + ["so"] + long[12:])]
     corpus += [" ".join(texts.words(padding, 2) + long[:13]) for padding in (247, 248, 20_000)]
     corpus += [" ".join(long[5:20] + texts.words(n, n) + long[5:20]) for n in range(40)]
-    found = find_contamination(documents(spark, corpus), frame(spark, ITEMS, items))
+    found = find_contamination(documents(session, corpus), frame(session, ITEMS, items))
     assert_same_rows(found, [(doc_id, *report(text, items)) for doc_id, text in enumerate(corpus)])
 
 

@@ -15,6 +15,8 @@ from tests.llm import texts
 from tests.llm.texts import ODD_TEXTS, documents
 from tests.support import assert_same_rows, rows
 
+pytestmark = pytest.mark.concurrent
+
 
 def shingles(text: str | None, width: int) -> frozenset:
     words = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
@@ -44,8 +46,7 @@ def edited(words: list[str], edits: int, draw: random.Random) -> list[str]:
     return words
 
 
-@pytest.fixture(scope="module")
-def corpus() -> list[str | None]:
+def hard_corpus() -> list[str | None]:
     """Families of texts around both thresholds and across size bands, a drifting chain, and a common passage."""
     draw, found = random.Random(5), []
     for length in (6, 12, 20, 34, 66, 130, 260, 1_030):
@@ -59,9 +60,12 @@ def corpus() -> list[str | None]:
     return draw.sample(found, len(found))
 
 
-@pytest.mark.parametrize(("session", "width", "threshold"), [("spark", 3, 0.9), ("crowded", 5, 0.8), ("spark", 1, 0.4)])
-def test_groups_and_links_equal_a_comparison_of_all_pairs(request, corpus, session, width, threshold):
-    join = JaccardJoin(documents(request.getfixturevalue(session), corpus), width, threshold)
+@pytest.mark.parametrize(
+    ("session", "width", "threshold"), [("spark", 3, 0.9), ("crowded", 5, 0.8), ("spark", 1, 0.4)], indirect=["session"]
+)
+def test_groups_and_links_equal_a_comparison_of_all_pairs(session, width, threshold):
+    corpus = hard_corpus()
+    join = JaccardJoin(documents(session, corpus), width, threshold)
     found = join.components().select("doc_id", "n_shingles", "component_id", "n_copies")
     assert_same_rows(found, groups(corpus, width, threshold))
     sets = [shingles(text, width) for text in corpus]

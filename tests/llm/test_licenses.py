@@ -10,6 +10,8 @@ from kithnet.llm.licenses import TemplateMatcher, scan_licenses
 from tests.llm import texts
 from tests.support import assert_same_rows, frame
 
+pytestmark = pytest.mark.concurrent
+
 FILES = "doc_id long, path string, text string"
 MATCHER = TemplateMatcher()
 
@@ -49,8 +51,7 @@ def test_the_sparse_cosine_equals_a_comparison_with_each_template():
     assert MATCHER.nearest(passage) == (name, pytest.approx(cosine))
 
 
-@pytest.mark.parametrize("session", ["spark", "crowded"])
-def test_inheritance_equals_a_walk_up_each_path(request, session):
+def test_inheritance_equals_a_walk_up_each_path(session):
     draw = random.Random(3)
     folders = sorted({"/".join(draw.choices("ab", k=draw.randint(1, 6))) for _ in range(80)})
     declared = {folder: draw.choice(["MIT", "ISC", "MPL-2.0"]) for folder in draw.sample(folders, 9)}
@@ -62,7 +63,7 @@ def test_inheritance_equals_a_walk_up_each_path(request, session):
             folder = folder.rpartition("/")[0]
         verdict = (declared[folder], "inherited", f"{folder}/LICENSE.md") if folder else (None, "none", None)
         expected.append((*files[-1][:2], *verdict))
-    assert_same_rows(scan_licenses(frame(request.getfixturevalue(session), FILES, files)).drop("similarity"), expected)
+    assert_same_rows(scan_licenses(frame(session, FILES, files)).drop("similarity"), expected)
 
 
 def test_own_notices_unknown_licences_ties_and_odd_paths(spark):

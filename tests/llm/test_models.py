@@ -15,6 +15,8 @@ from tests.llm import texts
 from tests.llm.texts import ODD_TEXTS, by_id, documents
 from tests.support import assert_same_rows, frame, rows
 
+pytestmark = pytest.mark.concurrent
+
 # Two made-up languages, the second of which is written in two scripts.
 SYLLABLES = [("aa", "ba de fi go lu ma"), ("bb", "kry zwe tch sky wyx"), ("bb", "кры зве тч ски вых")]
 
@@ -141,13 +143,13 @@ def test_a_sample_is_bounded_per_class_however_the_rows_are_partitioned(spark):
     ("query", "folds", "fold"),
     [(queries.languages, 3, 1), (queries.toxicity_scores, 3, 1), (queries.quality_scores, 5, 0)],
 )
-def test_held_out_labels_change_no_score(spark, tmp_path_factory, query, folds, fold):
+def test_held_out_labels_change_no_score(spark, tmp_path, query, folds, fold):
     def scores(falsify: bool) -> list[tuple]:
         kinds = [(n + (falsify and zlib.crc32(str(n).encode()) % folds == fold)) % 2 for n in range(60)]
         corpus = [texts.prose(3, n, syllables=SYLLABLES[n % 2][1]) for n in range(60)]
         docs = [(n, corpus[n], str(kind), None, None) for n, kind in enumerate(kinds)]
         labels = [(n, kind, kind) for n, kind in enumerate(kinds)]
-        folder = texts.write_corpus(tmp_path_factory.mktemp("corpus"), documents=docs, labels=labels)
+        folder = texts.write_corpus(tmp_path / str(falsify), documents=docs, labels=labels)
         return rows(query(spark, folder).select("doc_id", "score"))
 
     assert_same_rows(scores(falsify=True), scores(falsify=False))

@@ -2,6 +2,8 @@
 
 from functools import partial
 
+import pytest
+
 import corpus_pipeline
 from kithnet.llm.queries import TRAINING_VOCABULARY
 from kithnet.llm.vocabulary import read_ranks, tokenizer_file
@@ -12,6 +14,8 @@ from tests.llm.test_tokens import library_encoder
 from tests.llm.texts import by_id, prose
 from tests.support import frame
 
+pytestmark = pytest.mark.concurrent
+
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     passage, item = prose(6, 100), prose(2, 101)

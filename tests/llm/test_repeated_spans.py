@@ -9,6 +9,8 @@ from tests.llm import texts
 from tests.llm.texts import ODD_TEXTS, by_id, documents
 from tests.support import assert_same_rows, frame
 
+pytestmark = pytest.mark.concurrent
+
 
 def without_repeats(corpus: list[list[str]], rule: SpanRule) -> list[list[str]]:
     seen, kept = set(), []
@@ -25,15 +27,15 @@ def without_repeats(corpus: list[list[str]], rule: SpanRule) -> list[list[str]]:
     return kept
 
 
-@pytest.mark.parametrize(("session", "rule"), [("spark", SpanRule()), ("crowded", SpanRule(2, 1, 100))])
-def test_equals_a_search_of_all_runs(request, session, rule):
+@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(2, 1, 100)])
+def test_equals_a_search_of_all_runs(session, rule):
     draw = random.Random(1)
     stock = [texts.sentences(1, n, draw.choice([1, 2, 5, 9, 14, 40]))[0] for n in range(150)]
     corpus = []
     for n in range(90):
         runs = [stock[start : start + draw.randint(1, 7)] for start in draw.sample(range(150), 2)]
         corpus.append([*runs[0], *texts.sentences(2, 1_000 + n), *runs[1], *stock[:6] * (n % 3)])
-    found = by_id(remove_repeated_spans(documents(request.getfixturevalue(session), map(" ".join, corpus)), rule))
+    found = by_id(remove_repeated_spans(documents(session, map(" ".join, corpus)), rule))
     for doc_id, (before, after) in enumerate(zip(corpus, without_repeats(corpus, rule))):
         lost_words = len(" ".join(before).split()) - len(" ".join(after).split())
         counts = len(before), len(before) - len(after), lost_words

@@ -15,8 +15,14 @@ from tests.llm import texts
 from tests.llm.texts import ODD_TEXTS, by_id, documents
 from tests.support import frame, rows
 
+pytestmark = pytest.mark.concurrent
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+RANKS = read_ranks(tokenizer_file(queries.TRAINING_VOCABULARY))
+MERGES = MergeTable.read(tokenizer_file(queries.COUNTING_VOCABULARY))
+COUNTER = Tokenizer.from_file(str(tokenizer_file(queries.COUNTING_VOCABULARY)))
+
 LONG_WORDS = ["x" * 20_001, "".join(texts.words(900, 1)), "=" * 1_500, " " * 700 + "end", "数据" * 400, "9" * 333]
 HARD_TEXTS = [*ODD_TEXTS, *LONG_WORDS, texts.prose(3_000, 2), texts.prose(5, 3), texts.prose(5, 3)]
 
@@ -25,26 +31,11 @@ def library_encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-@pytest.fixture(scope="module")
-def ranks() -> dict[bytes, int]:
-    return read_ranks(tokenizer_file(queries.TRAINING_VOCABULARY))
-
-
-@pytest.fixture(scope="module")
-def table() -> MergeTable:
-    return MergeTable.read(tokenizer_file(queries.COUNTING_VOCABULARY))
-
-
-@pytest.fixture(scope="module")
-def counter() -> Tokenizer:
-    return Tokenizer.from_file(str(tokenizer_file(queries.COUNTING_VOCABULARY)))
-
-
 @pytest.mark.parametrize("shared_words", [0, 50, byte_pairs.SHARED_WORDS])
-def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks, shared_words):
-    encoded = byte_pairs.encode(documents(spark, HARD_TEXTS), ranks, shared_words=shared_words)
-    found = by_id(encoded.withColumn("decoded", byte_pairs.decoded_bytes(F.col("token_ids"), ranks)))
-    encoder = library_encoder(ranks)
+def test_ids_equal_the_library_and_decode_to_the_text(spark, shared_words):
+    encoded = byte_pairs.encode(documents(spark, HARD_TEXTS), RANKS, shared_words=shared_words)
+    found = by_id(encoded.withColumn("decoded", byte_pairs.decoded_bytes(F.col("token_ids"), RANKS)))
+    encoder = library_encoder(RANKS)
     for doc_id, text in enumerate(HARD_TEXTS):
         assert found[doc_id]["token_ids"] == encoder.encode_ordinary(text or "")
         assert found[doc_id]["decoded"] == (text or "").encode()
@@ -60,27 +51,27 @@ def test_a_merge_that_reaches_back_over_many_windows(spark):
     assert [found[0]["token_ids"], found[1]["token_ids"]] == expected
 
 
-def test_every_code_point_is_split_as_the_library_splits_it(spark, counter):
+def test_every_code_point_is_split_as_the_library_splits_it(spark):
     everything = "".join(chr(code) for code in range(0x33500) if not 0xD800 <= code < 0xE000)
     [(found,)] = rows(documents(spark, [everything]).select(split_words(F.col("text"))))
-    assert found == [everything[start:end] for _, (start, end) in counter.pre_tokenizer.pre_tokenize_str(everything)]
+    assert found == [everything[start:end] for _, (start, end) in COUNTER.pre_tokenizer.pre_tokenize_str(everything)]
 
 
-def test_unknown_ids_decode_to_nothing(spark, ranks):
-    lists = frame(spark, "ids array<int>", [([ranks[b"a"], None, -1, 10**6, ranks[b"b"]],), ([],), (None,)])
-    assert rows(lists.select(byte_pairs.decoded_bytes(F.col("ids"), ranks))) == [(b"ab",), (b"",), (None,)]
+def test_unknown_ids_decode_to_nothing(spark):
+    lists = frame(spark, "ids array<int>", [([RANKS[b"a"], None, -1, 10**6, RANKS[b"b"]],), ([],), (None,)])
+    assert rows(lists.select(byte_pairs.decoded_bytes(F.col("ids"), RANKS))) == [(b"ab",), (b"",), (None,)]
 
 
-def test_encoding_neither_shuffles_texts_nor_stores_the_word_table_in_rows(spark, ranks, capsys):
-    byte_pairs.encode(spark.read.parquet(f"{texts.sample_folder()}/documents.parquet"), ranks).explain("formatted")
+def test_encoding_neither_shuffles_texts_nor_stores_the_word_table_in_rows(spark, capsys):
+    byte_pairs.encode(spark.read.parquet(f"{texts.sample_folder()}/documents.parquet"), RANKS).explain("formatted")
     plan = capsys.readouterr().out.partition("Subqueries")[0]
     assert re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE) == ["Scan", "Project", "AdaptiveSparkPlan"]
 
 
-def test_counts_equal_the_library(spark, table, counter):
-    found = by_id(count_tokens(documents(spark, HARD_TEXTS), table, limit=12))
+def test_counts_equal_the_library(spark):
+    found = by_id(count_tokens(documents(spark, HARD_TEXTS), MERGES, limit=12))
     for doc_id, text in enumerate(HARD_TEXTS):
-        tokens = len(counter.encode(text or "", add_special_tokens=False))
+        tokens = len(COUNTER.encode(text or "", add_special_tokens=False))
         expected = {"n_bytes": len((text or "").encode()), "n_tokens": tokens, "over_limit": tokens > 12}
         assert found[doc_id] == {"doc_id": doc_id, "text": text, **expected}
 
@@ -90,13 +81,13 @@ def test_other_kinds_of_tokenizer_are_refused():
         MergeTable.read(tokenizer_file("word_bpe_49k.json"))
 
 
-def test_the_queries_on_sample_documents(spark, ranks, counter):
+def test_the_queries_on_sample_documents(spark):
     encoded = by_id(queries.token_round_trip(spark, texts.sample_folder()))
     counted = by_id(queries.token_counts(spark, texts.sample_folder()))
-    encoder = library_encoder(ranks)
+    encoder = library_encoder(RANKS)
     for doc in texts.sample_rows("documents"):
         ids, data = encoder.encode_ordinary(doc["text"]), doc["text"].encode()
         digests = [hashlib.sha256(value).hexdigest() for value in (",".join(map(str, ids)).encode(), data)]
         assert list(encoded[doc["doc_id"]].values()) == [doc["doc_id"], len(ids), *digests]
-        tokens = len(counter.encode(doc["text"], add_special_tokens=False))
+        tokens = len(COUNTER.encode(doc["text"], add_special_tokens=False))
         assert list(counted[doc["doc_id"]].values()) == [doc["doc_id"], len(data), tokens, tokens > 512]

@@ -82,6 +82,7 @@ def sample_rows(table: str, scale: str = "sf0.001") -> list[dict]:
 def write_corpus(folder: Path, texts: Iterable[str | None] = (), **tables: list[tuple]) -> str:
     """A folder of corpus tables; those not given are empty."""
     tables.setdefault("documents", [(n, text, None, None, text and len(text) or None) for n, text in enumerate(texts)])
+    folder.mkdir(exist_ok=True)
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(StructType.fromDDL(schema), tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)

@@ -43,18 +43,26 @@ def task_count(spark: SparkSession, rows: float) -> int:
     return min(wanted, max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`.
-
-    PySpark has no public call for the estimate. Where the private one is missing, nothing counts as small.
-    """
+def _is_within(rows: DataFrame, size_setting: str) -> bool:
+    """PySpark has no public call for a size estimate. Where the private one is missing, a table counts as large."""
     try:
         size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+        return int(str(size)) <= getattr(rows.sparkSession._jconf, size_setting)()
     except (AttributeError, Py4JError):
         return False
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    return _is_within(rows, "autoBroadcastJoinThreshold")
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a table that is smaller than one input split, before costly work on each row. Leave any other alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _is_within(rows, "filesMaxPartitionBytes") else rows
+
+
 def _own_slice(rows: DataFrame, slices: str) -> Column:
     """One of a key's slices, chosen by the row's values so that a retried task chooses the same."""
     return F.pmod(F.xxhash64(*rows.columns), F.coalesce(slices, F.lit(1))).cast("int")

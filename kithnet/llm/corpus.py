@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithnet.operators.skew import on_all_cores
 from kithnet.session import safeguard
 from kithnet.sources.files import read_snapshot
 
@@ -15,6 +16,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_snapshot(spark, f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Scan a folder's `documents`. A small table is often one row group, which a single task would get."""
+    return on_all_cores(read_table(spark, folder, "documents"))
+
+
 def whole_text() -> Column:
     """The `text` column, with null read as the empty text."""
     return F.coalesce(F.col("text"), F.lit(""))

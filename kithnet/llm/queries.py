@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithnet.llm import byte_pairs, quality_model, toxicity
-from kithnet.llm.corpus import read_table
+from kithnet.llm.corpus import read_documents, read_table
 from kithnet.llm.decontamination import find_contamination
 from kithnet.llm.fitting import binary_labels, in_fold
 from kithnet.llm.jaccard_join import near_duplicate_groups
@@ -31,7 +31,7 @@ def _predicted(threshold: float) -> Column:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode each document and decode it again: the number of tokens, and digests of the ids and the decoded bytes."""
     ranks = read_ranks(tokenizer_file(TRAINING_VOCABULARY))
-    return byte_pairs.encode(read_table(spark, folder, "documents"), ranks).select(
+    return byte_pairs.encode(read_documents(spark, folder), ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
@@ -42,13 +42,13 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds a context of 512 tokens."""
     table = MergeTable.read(tokenizer_file(COUNTING_VOCABULARY))
-    counted = count_tokens(read_table(spark, folder, "documents"), table, limit=512)
+    counted = count_tokens(read_documents(spark, folder), table, limit=512)
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's nearest language, learned from two thirds of them. `rejected` marks those too far from it."""
-    docs = read_table(spark, folder, "documents").withColumn("held_out", in_fold(3, 1))
+    docs = read_documents(spark, folder).withColumn("held_out", in_fold(3, 1))
     identified = identify_languages(docs, fit_language_model(docs.where("NOT held_out")))
     return identified.select("doc_id", "held_out", F.col("nearest_lang").alias("lang_pred"), "score", "rejected")
 
@@ -58,7 +58,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     `predicted` cuts all scores at 0.7, and `flagged` at the `threshold` calibrated for the document's language.
     """
-    docs, held_out = read_table(spark, folder, "documents"), in_fold(3, 1)
+    docs, held_out = read_documents(spark, folder), in_fold(3, 1)
     labels = materialize(binary_labels(read_table(spark, folder, "labels").where(~held_out), "toxic"))
     model = toxicity.fit_toxicity_model(docs, labels)
     scored = materialize(toxicity.score_toxicity(docs, model).select("doc_id", "lang", "score"))
@@ -68,7 +68,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is of good quality, learned from four fifths of the labels and cut at 0.3."""
-    docs, held_out = read_table(spark, folder, "documents"), in_fold(5, 0)
+    docs, held_out = read_documents(spark, folder), in_fold(5, 0)
     described = materialize(quality_model.with_statistics(docs).select("doc_id", "statistics"))
     labels = binary_labels(read_table(spark, folder, "labels").where(~held_out), "quality")
     scored = quality_model.score_quality(described, quality_model.fit_quality_model(described.join(labels, "doc_id")))
@@ -77,12 +77,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the passages that the corpus has had before, and how much went."""
-    return remove_repeated_spans(read_table(spark, folder, "documents")).select("doc_id", *SPAN_COLUMNS)
+    return remove_repeated_spans(read_documents(spark, folder)).select("doc_id", *SPAN_COLUMNS)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, linked by a Jaccard similarity of 0.9 on three-word shingles."""
-    return near_duplicate_groups(read_table(spark, folder, "documents"), width=3, threshold=0.9)
+    return near_duplicate_groups(read_documents(spark, folder), width=3, threshold=0.9)
 
 
 NEAR_DUPLICATES_SQL = r"""
@@ -111,12 +111,12 @@ FROM sizes
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word and line counts, its text without the lines that fail a rule, and whether it is kept."""
-    return apply_quality_rules(read_table(spark, folder, "documents")).select("doc_id", *RULE_COLUMNS)
+    return apply_quality_rules(read_documents(spark, folder)).select("doc_id", *RULE_COLUMNS)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in 13-word quotations of the benchmark, and of which items."""
-    report = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    report = find_contamination(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
     n_items = F.size("item_ids").cast("long").alias("n_items")
     digest = F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
     return report.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")

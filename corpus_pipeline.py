@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithnet.llm import byte_pairs
-from kithnet.llm.corpus import read_table, whole_text, without
+from kithnet.llm.corpus import read_documents, read_table, whole_text, without
 from kithnet.llm.decontamination import find_contamination
 from kithnet.llm.jaccard_join import near_duplicate_groups
 from kithnet.llm.quality_rules import keep_cleaned
@@ -62,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Each result is written as Parquet and read by the next stage."""
-    docs, saved = read_table(spark, sf_dir, "documents"), None
+    docs, saved = read_documents(spark, sf_dir), None
     for _, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         saved = saved.then(result) if saved else Saved(result)

@@ -122,6 +122,14 @@ def _fitting(timelines: Saved, limit: int) -> Saved:
     return _saved_timelines(lookup(timelines.rows, short, "chain", "left_semi"))
 
 
+def _replayed(timelines: Saved, n: int) -> DataFrame:
+    """What the timelines' events add, worked out by as many tasks as their size calls for."""
+    rows = timelines.rows
+    by_chain = rows.repartition(task_count(rows.sparkSession, timelines.count * REPLAY_COST), "chain")
+    additions = rows.select("turn", *PAIR, "score").schema
+    return materialize(by_chain.sortWithinPartitions("chain", "turn").mapInArrow(_replayer(n), additions))
+
+
 def additions_in_order(recommendations: DataFrame, events: DataFrame, n: int = INHERITED_ROWS) -> DataFrame:
     """What each event with a `share` adds when they are applied in order of `landed_at` and `event_id`.
 
@@ -132,23 +140,21 @@ def additions_in_order(recommendations: DataFrame, events: DataFrame, n: int = I
     # The ledger holds the stored rows at turn 0, then every settled addition at the turn of its event.
     ledger = materialize(lists_read_by(queue.rows, recommendations).selectExpr("0L AS turn", *PAIR, "score"))
     pending, waiting, waves = queue.rows.drop("landed_at"), queue.count, 0
-    piece = max(rows_per_task(spark) // ROWS_PER_REPLAYED_EVENT, 1)
+    piece = rows_per_task(spark) // ROWS_PER_REPLAYED_EVENT
     while waiting:
         wave = _settle_wave(pending, queue.rows, ledger, n)
         ledger = ledger.union(inherit(wave.rows.where("settled"), "turn"))
         pending, waiting = wave.rows.where("NOT settled").select(*pending.columns), wave["waiting"]
-        if not waiting:
-            break
-        chained = _with_chains(pending)
-        oldest = chained if waiting <= piece else materialize(top_n(chained, ["chain"], ["turn"], piece))
-        timelines = _timelines(oldest, ledger)
-        due = _fitting(timelines, rows_per_task(spark))
-        if due["events"] < timelines["events"]:
-            piece = max(piece // 4, 1)
-        by_chain = due.rows.repartition(task_count(spark, due.count * REPLAY_COST), "chain")
-        replayed = by_chain.sortWithinPartitions("chain", "turn").mapInArrow(_replayer(n), ledger.schema)
-        ledger = ledger.union(materialize(replayed))
-        pending, waiting = pending.join(due.rows.where("is_event"), "turn", "left_anti"), waiting - due["events"]
+        # The next wave settles each chain's oldest event anyway.
+        if waiting and piece > 1:
+            chained = _with_chains(pending)
+            oldest = chained if waiting <= piece else materialize(top_n(chained, ["chain"], ["turn"], piece))
+            timelines = _timelines(oldest, ledger)
+            due = _fitting(timelines, rows_per_task(spark))
+            if due["events"] < timelines["events"]:
+                piece //= 4
+            ledger = ledger.union(_replayed(due, n))
+            pending, waiting = pending.join(due.rows.where("is_event"), "turn", "left_anti"), waiting - due["events"]
         waves += 1
         if waves % ITERATIONS_PER_SAVE == 0:
             ledger = materialize(ledger)

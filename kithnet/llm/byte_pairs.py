@@ -8,6 +8,8 @@ and its two neighbours by two new pairs until no pair has a rank.
 import base64
 import json
 from collections.abc import Callable
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +19,13 @@ from kithnet.llm.vocabulary import SPLIT_PATTERN, split_words
 from kithnet.sources.scratch import leaves_only_its_result, materialize, row_count
 
 # Spark searches a map from end to end, so a large one is held as an array of small ones, chosen by the key.
-KEYS_PER_BUCKET = 4
+PAIRS_PER_BUCKET = 5
+WORDS_PER_BUCKET = 8
 
-# These two bound the table of encoded words that every task receives: beyond the vocabulary itself, 70 MB at worst.
-SHARED_WORDS = 1_000_000
-MAX_ENTRY_BYTES = 64
+# These three bound the table of encoded words that every task receives: 50 MB at worst, and about 20 MB for prose.
+SHARED_WORDS = 700_000
+MAX_SHARED_BYTES = 24
+MAX_SHARED_TOKENS = 8
 
 # A long word is merged this many bytes at a time, together with the last few tokens before them.
 WINDOW_BYTES = 96
@@ -31,20 +35,24 @@ REOPENED_TOKENS = 6
 _ID_BITS = 21
 _NONE = (1 << _ID_BITS) - 1
 
+# A list of ids is stored compactly as a text with one character each. These code points aren't characters.
+_SURROGATES = range(0xD800, 0xE000)
+MAX_RANK = 1_000_000
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` uses it."""
     return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
-def _literal(values: list, kind: str) -> Column:
+def _literal(values: list | dict, kind: str) -> Column:
     """A large literal. It crosses to the JVM as one text, which the optimizer parses once."""
     return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), kind)
 
 
 def _tokens_by_id(ranks: dict[bytes, int]) -> list[bytes]:
-    if max(ranks.values()) >= _NONE:
-        raise ValueError(f"ranks must be below {_NONE}")
+    if max(ranks.values()) > MAX_RANK:
+        raise ValueError(f"ranks may not exceed {MAX_RANK}")
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
@@ -55,17 +63,25 @@ def _pieces(ranks: dict[bytes, int]) -> Column:
     return _literal([base64.b64encode(token).decode() for token in _tokens_by_id(ranks)], "array<binary>")
 
 
+def _last_merge(token: bytes, ranks: dict[bytes, int]) -> int | None:
+    """The two packed ids from which a token is made, wherever it occurs. None if no merges lead to it."""
+    parts = [token[at : at + 1] for at in range(len(token))]
+    while len(parts) > 2:
+        rank, at = min((ranks.get(left + right, _NONE), at) for at, (left, right) in enumerate(pairwise(parts)))
+        if rank == _NONE:
+            return None
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return ranks[parts[0]] << _ID_BITS | ranks[parts[1]]
+
+
 class _Merger:
     """Builds the expression that encodes one word."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        merges = {
-            ranks[token[:cut]] << _ID_BITS | ranks[token[cut:]]: rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
-        buckets: list[dict[int, int]] = [{} for _ in range(len(merges) // KEYS_PER_BUCKET | 1)]
+        origins = {token: _last_merge(token, ranks) for token in ranks if len(token) > 1}
+        merges = {pair: ranks[token] for token, pair in origins.items() if pair is not None}
+        self._whole_words = {token.hex().upper(): [ranks[token]] for token, pair in origins.items() if pair is None}
+        buckets: list[dict[int, int]] = [{} for _ in range(len(merges) // PAIRS_PER_BUCKET | 1)]
         for pair, rank in merges.items():
             buckets[pair % len(buckets)][pair] = rank
         self._buckets = len(buckets)
@@ -74,7 +90,7 @@ class _Merger:
         self._lengths = _literal([*map(len, _tokens_by_id(ranks))], "array<int>")
 
     def ids(self, word: Column) -> Column:
-        """The ids that the merges leave of a non-empty word, joined by commas."""
+        """The ids of a non-empty word."""
         word = word.cast("binary")
 
         def attempts(rank_map: Column) -> Column:
@@ -85,7 +101,10 @@ class _Merger:
             widths = F.array(F.lit(WINDOW_BYTES), F.octet_length(word))
             return F.aggregate(widths, F.lit(None).cast("array<long>"), unless_found)
 
-        return F.array_join(_let(self._rank_map, attempts).cast("array<string>"), ",")
+        merged = _let(self._rank_map, attempts).cast("array<int>")
+        if not self._whole_words:
+            return merged
+        return F.coalesce(_literal(self._whole_words, "map<string, array<int>>")[F.hex(word)], merged)
 
     def _merged(self, rank_map: Column, data: Column) -> Column:
         """The ids that remain of some bytes once no more neighbours merge."""
@@ -139,42 +158,81 @@ class _Merger:
         return F.aggregate(F.sequence(F.lit(0), F.octet_length(word) - 1, width), F.array().cast("array<long>"), extend)
 
 
-def _heading(word: Column) -> Column:
-    """What stands before a word's ids in a bucket: the word between two bytes that UTF-8 never uses."""
-    return F.concat(_entry_mark(), word, F.lit(b"\xfe").cast("string"))
+def _frequent_words(words: DataFrame, limit: int) -> tuple[DataFrame, int]:
+    """At most `limit` of the most frequent distinct words, with their `count`, and how many they are."""
+    counts = words.where(F.octet_length("word") <= MAX_SHARED_BYTES).groupBy("word").count().where("count > 1")
+    repeated, tier = materialize(counts), F.floor(8 * F.log2("count"))
+    chosen, lowest_tier = 0, None
+    for own_tier, size in sorted(repeated.groupBy(tier).agg(F.count("*")).collect(), reverse=True):
+        if chosen + size > limit:
+            break
+        chosen, lowest_tier = chosen + size, own_tier
+    return repeated.where(tier >= lowest_tier), chosen
+
+
+def _as_characters(ids: Column) -> Column:
+    def utf32(token: Column) -> Column:
+        return F.lpad(F.hex(F.when(token < _SURROGATES.start, token).otherwise(token + len(_SURROGATES))), 8, "0")
+
+    # The decoder takes a byte order mark off the front, so it is given one of its own.
+    return F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.array_join(F.transform(ids, utf32), ""))), "UTF-32")
+
+
+def _from_characters(text: Column) -> Column:
+    codes = F.transform(F.split(text, ""), lambda character: F.ascii(character))
+    return F.transform(codes, lambda code: F.when(code < _SURROGATES.start, code).otherwise(code - len(_SURROGATES)))
 
 
-def _entry_mark() -> Column:
-    return F.lit(b"\xff").cast("string")
+def _mark(byte: int) -> Column:
+    """A separator that no text holds: UTF-8 never uses the bytes 254 and 255."""
+    return F.lit(bytes([byte])).cast("string")
 
 
 @leaves_only_its_result
-def _encoded_words(words: DataFrame, ranks: dict[bytes, int], merger: _Merger, limit: int) -> DataFrame:
-    """Each `bucket` with its `entries`, for the tokens themselves and at most `limit` of the most frequent words."""
+def _encoded_words(words: DataFrame, merger: _Merger, limit: int) -> DataFrame:
+    """A hash table of the frequent words. Each `bucket` has its commonest `word` with its `ids`, ready for use.
+
+    Its `others` are packed into one text, as each word between two marks and then its ids.
+    """
     spark = words.sparkSession
-    counts = words.where(F.octet_length("word") < MAX_ENTRY_BYTES).groupBy("word").count().where("count > 1")
-    repeated = materialize(counts.select("word", F.floor(8 * F.log2("count")).alias("tier")))
-    chosen, lowest_tier = 0, None
-    for tier, size in sorted(repeated.groupBy("tier").count().collect(), reverse=True):
-        if chosen + size > limit:
-            break
-        chosen, lowest_tier = chosen + size, tier
+    frequent, chosen = _frequent_words(words, limit)
+    buckets = chosen // WORDS_PER_BUCKET + 1
+    placed = frequent.withColumn("bucket", F.crc32("word") % buckets)
+    with_vacant = placed.unionByName(spark.range(buckets).toDF("bucket"), allowMissingColumns=True)
+    spread = with_vacant.repartition(spark.sparkContext.defaultParallelism, "bucket")
+
+    def entry(ids: Column) -> Column:
+        return F.when(F.size(ids) <= MAX_SHARED_TOKENS, F.struct("count", "word", ids.alias("ids")))
+
+    def packed(other: Column) -> Column:
+        return F.concat(_mark(255), other["word"], _mark(254), _as_characters(other["ids"]))
+
+    encoded = spread.withColumn("entry", F.when(F.col("word").isNotNull(), _let(merger.ids(F.col("word")), entry)))
+    filled = encoded.groupBy("bucket").agg(F.sort_array(F.collect_list("entry"), asc=False).alias("entries"))
+    others = F.array_join(F.transform(F.slice("entries", 2, F.size("entries")), packed), "").alias("others")
+    return filled.select("bucket", *(F.get("entries", 0)[name].alias(name) for name in ("word", "ids")), others)
+
+
+def _looked_up(words: Column, table: Column, buckets: int, merger: _Merger) -> Column:
+    """The ids of a list of words. `table` has the columns of `_encoded_words` as arrays."""
 
-    pieces = spark.range(1, numPartitions=1).select(F.posexplode(_pieces(ranks)))
-    tokens = pieces.selectExpr("string(col) AS word", "string(pos) AS ids").where("is_valid_utf8(word) AND word != ''")
-    buckets = (chosen + len(ranks)) // KEYS_PER_BUCKET
-    listed = tokens.union(repeated.where(F.col("tier") >= lowest_tier).selectExpr("word", "NULL"))
-    vacant = spark.range(buckets).selectExpr("NULL AS word", "'' AS ids", "id AS bucket")
-    placed = listed.withColumn("bucket", F.crc32("word") % buckets).union(vacant)
-    spread = placed.repartition(spark.sparkContext.defaultParallelism, "bucket")
-    distinct = spread.groupBy("bucket", "word").agg(F.max("ids").alias("ids"))
+    def from_arrays(commonest: Column, their_ids: Column, others: Column) -> Column:
+        def ids(word: Column) -> Column:
+            def in_bucket(at: Column) -> Column:
+                # If the word is missing this is the whole text, which starts with a mark and so gives no ids.
+                rest = F.call_function("substring_index", others[at], F.concat(_mark(255), word, _mark(254)), F.lit(-1))
+                found = F.call_function("substring_index", rest, _mark(255), F.lit(1))
+                rarer = _let(found, lambda text: F.when(text == "", merger.ids(word)).otherwise(_from_characters(text)))
+                return F.when(commonest[at] == word, their_ids[at]).otherwise(rarer)
+
+            return _let(F.crc32(word) % buckets, in_bucket)
 
-    def unless_too_long(entry: Column) -> Column:
-        return F.when(F.col("ids").isNotNull() | (F.octet_length(entry) <= MAX_ENTRY_BYTES), entry)
+        return F.flatten(F.transform(words, ids))
 
-    entry = _let(F.concat(_heading(F.col("word")), F.coalesce("ids", merger.ids(F.col("word")))), unless_too_long)
-    encoded = distinct.select("bucket", entry.alias("entry"))
-    return encoded.groupBy("bucket").agg(F.array_join(F.collect_list("entry"), "").alias("entries"))
+    def with_words(commonest: Column) -> Column:
+        return _let(table["ids"], lambda ids: _let(table["others"], partial(from_arrays, commonest, ids)))
+
+    return _let(table["word"], with_words)
 
 
 def encode(
@@ -182,7 +240,7 @@ def encode(
 ) -> DataFrame:
     """Add `token_ids`, each text's encoding under the given ranks. Special strings are ordinary text.
 
-    Each match of `pattern` is encoded separately. One that is a token is that token, and otherwise the leftmost of
+    Each match of `pattern`, never empty, is encoded alone. One that is a token is that token, and otherwise the leftmost of
     equally ranked pairs merges first. A first pass counts the distinct words, folds up to `shared_words` of the most
     frequent once, and hands their ids to all tasks. The second looks each word up and folds the others where they
     stand. So `shared_words` affects only the speed, and no text or token is ever shuffled.
@@ -191,22 +249,12 @@ def encode(
     and an empty table stays empty. Other columns pass through, nulls included; a `token_ids` among them is replaced.
     """
     merger, words = _Merger(ranks), split_words(whole_text(), pattern)
-    table = _encoded_words(docs.select(F.explode(words).alias("word")), ranks, merger, shared_words)
-
-    def listed_ids(buckets: Column) -> Column:
-        def ids(word: Column) -> Column:
-            bucket = buckets[F.crc32(word) % row_count(table)]
-            # Without the heading, this is the whole bucket, which starts with a mark and so gives no ids.
-            rest = F.call_function("substring_index", bucket, _heading(word), F.lit(-1))
-            found = F.call_function("substring_index", rest, _entry_mark(), F.lit(1))
-            return _let(found, lambda known: F.when(known == "", merger.ids(word)).otherwise(known))
-
-        return F.concat_ws(",", F.transform(words, ids))
-
+    table = _encoded_words(docs.select(F.explode(words).alias("word")), merger, shared_words)
+    in_order = table.agg(F.sort_array(F.collect_list(F.struct(*table.columns))).alias("rows"))
+    in_one_row = in_order.select(F.struct(*(F.col("rows")[name].alias(name) for name in ("word", "ids", "others"))))
     # A lambda may not hold a subquery, so it comes in as a column. Being used once, it is inlined, not stored in rows.
     known = unused_name(docs, "known")
-    in_one_row = table.agg(F.sort_array(F.collect_list(F.struct("bucket", "entries")))["entries"])
-    ids = F.from_json(F.concat(F.lit("["), _let(F.col(known), listed_ids), F.lit("]")), "array<int>")
+    ids = _let(F.col(known), lambda arrays: _looked_up(words, arrays, row_count(table), merger))
     return docs.withColumn(known, in_one_row.scalar()).withColumn("token_ids", ids).drop(known)
 
 

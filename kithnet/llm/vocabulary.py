@@ -35,8 +35,14 @@ def _category(name: str, recent: str) -> str:
 
 _LETTER, _NUMBER = _category("L", _RECENT_LETTERS), _category("N", _RECENT_NUMBERS)
 
-# The split pattern of Radford et al. (2019), in Java's syntax and with the most common case first.
-SPLIT_PATTERN = rf"(?U) ?{_LETTER}+|'(?:s|t|re|ve|m|ll|d)| ?{_NUMBER}+| ?[^\s{_LETTER}{_NUMBER}]+|\s+(?!\S)|\s+"
+# Java tests a list of single Latin-1 characters with one lookup, far faster than a category.
+_LATIN_LETTER = f"[{''.join(filter(str.isalpha, map(chr, range(256))))}]"
+
+# The split pattern of Radford et al. (2019) in Java's syntax. The first case is only a short cut for the third.
+SPLIT_PATTERN = (
+    rf"(?U) ?{_LATIN_LETTER}+{_LETTER}*"
+    rf"|'(?:s|t|re|ve|m|ll|d)| ?{_LETTER}+| ?{_NUMBER}+| ?[^\s{_LETTER}{_NUMBER}]+|\s+(?!\S)|\s+"
+)
 
 
 def split_words(text: Column, pattern: str = SPLIT_PATTERN) -> Column:

@@ -240,10 +240,10 @@ def encode(
 ) -> DataFrame:
     """Add `token_ids`, each text's encoding under the given ranks. Special strings are ordinary text.
 
-    Each match of `pattern`, never empty, is encoded alone. One that is a token is that token, and otherwise the leftmost of
-    equally ranked pairs merges first. A first pass counts the distinct words, folds up to `shared_words` of the most
-    frequent once, and hands their ids to all tasks. The second looks each word up and folds the others where they
-    stand. So `shared_words` affects only the speed, and no text or token is ever shuffled.
+    Each match of `pattern`, which may not be empty, is encoded separately. One that is a token is that token, and
+    otherwise the leftmost of equally ranked pairs merges first. A first pass counts the distinct words, folds up to
+    `shared_words` of the most frequent once, and hands their ids to all tasks. The second looks each word up and folds
+    the others where they stand. So `shared_words` affects only the speed, and no text or token is ever shuffled.
 
     A null or empty text has no ids. Texts and words of any length are encoded whole. Repeated rows are each encoded,
     and an empty table stays empty. Other columns pass through, nulls included; a `token_ids` among them is replaced.

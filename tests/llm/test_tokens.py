@@ -51,6 +51,14 @@ def test_a_merge_that_reaches_back_over_many_windows(spark):
     assert [found[0]["token_ids"], found[1]["token_ids"]] == expected
 
 
+def test_high_ids_and_a_token_that_no_merge_leads_to(spark):
+    ranks = {bytes([value]): value for value in range(256)}
+    ranks |= {b"ab": 0xD7FF, b"cd": 0xD800, b"ef": 0xF6FF, b"gh": 0xFEFF, b"abcd": 200_000, b"xyz": byte_pairs.MAX_RANK}
+    corpus = ["efab\ncdef\nghab\nabcdef\nxyz\nxyzxyz\n\x00"] * 2 + ["xyz abgh"]
+    found = by_id(byte_pairs.encode(documents(spark, corpus), ranks))
+    assert [found[n]["token_ids"] for n in range(3)] == library_encoder(ranks).encode_ordinary_batch(corpus)
+
+
 def test_every_code_point_is_split_as_the_library_splits_it(spark):
     everything = "".join(chr(code) for code in range(0x33500) if not 0xD800 <= code < 0xE000)
     [(found,)] = rows(documents(spark, [everything]).select(split_words(F.col("text"))))

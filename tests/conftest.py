@@ -37,7 +37,8 @@ def parameters(test: pytest.Function) -> dict:
 
 def runs_in_pool(test: pytest.Function) -> bool:
     needed = inspect.signature(test.function).parameters.keys() - parameters(test).keys()
-    return bool(test.get_closest_marker("concurrent")) and needed <= POOL_FIXTURES and "outcome" not in test.fixturenames
+    is_marked = test.get_closest_marker("concurrent") is not None
+    return is_marked and needed <= POOL_FIXTURES and "outcome" not in test.fixturenames
 
 
 def pytest_collection_modifyitems(items):

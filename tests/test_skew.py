@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithnet.operators import ranking
-from kithnet.operators.skew import ROWS_PER_TASK_SETTING, HotKeys, fan_out, is_small, lookup, narrowed
+from kithnet.operators.skew import ROWS_PER_TASK_SETTING, HotKeys, fan_out, is_small, lookup, narrowed, on_all_cores
 from tests.support import assert_same_rows, frame, rows
 
 HOT = 7
@@ -75,6 +75,13 @@ def test_fan_out_spreads_a_hot_key_that_meets_a_small_side(spark):
     assert joined.distinct().count() == joined.count() == 40_000 and largest_share(joined) < 0.2
 
 
+def test_only_a_table_smaller_than_a_split_is_dealt_out(spark):
+    large = spark.range(10**9)
+    assert on_all_cores(large) is large
+    dealt = on_all_cores(spark.range(1_000, numPartitions=1))
+    assert dealt.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+
+
 def test_a_table_without_a_size_estimate_is_not_small():
     assert not is_small(SimpleNamespace())
 

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithnet.llm.corpus import unused_name, whole_text
@@ -50,6 +50,12 @@ def _literal(values: list | dict, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), kind)
 
 
+def _shorten_plan_descriptions(spark: SparkSession) -> None:
+    """Spark writes a literal out in full in every description of a plan, and keeps those of past queries in memory."""
+    if spark.conf.get("spark.sql.maxPlanStringLength", None) is None:
+        spark.conf.set("spark.sql.maxPlanStringLength", "100000")
+
+
 def _tokens_by_id(ranks: dict[bytes, int]) -> list[bytes]:
     if max(ranks.values()) > MAX_RANK:
         raise ValueError(f"ranks may not exceed {MAX_RANK}")
@@ -247,7 +253,9 @@ def encode(
 
     A null or empty text has no ids. Texts and words of any length are encoded whole. Repeated rows are each encoded,
     and an empty table stays empty. Other columns pass through, nulls included; a `token_ids` among them is replaced.
+    Unless the session has set `spark.sql.maxPlanStringLength`, it is given a limit, as the plan holds the vocabulary.
     """
+    _shorten_plan_descriptions(docs.sparkSession)
     merger, words = _Merger(ranks), split_words(whole_text(), pattern)
     table = _encoded_words(docs.select(F.explode(words).alias("word")), merger, shared_words)
     in_order = table.agg(F.sort_array(F.collect_list(F.struct(*table.columns))).alias("rows"))

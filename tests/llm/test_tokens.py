@@ -72,8 +72,8 @@ def test_unknown_ids_decode_to_nothing(spark):
 
 def test_encoding_neither_shuffles_texts_nor_stores_the_word_table_in_rows(spark, capsys):
     byte_pairs.encode(spark.read.parquet(f"{texts.sample_folder()}/documents.parquet"), RANKS).explain("formatted")
-    plan = capsys.readouterr().out.partition("Subqueries")[0]
-    assert re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE) == ["Scan", "Project", "AdaptiveSparkPlan"]
+    outline = capsys.readouterr().out.partition("\n\n")[0]
+    assert re.findall(r"([A-Z]\w+).*\(\d+\)$", outline, re.MULTILINE) == ["AdaptiveSparkPlan", "Project", "Scan"]
 
 
 def test_counts_equal_the_library(spark):

@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithnet.graph.components import connected_components
-from kithnet.graph.edges import both_ways
 from kithnet.llm.batches import text_function
 from kithnet.llm.corpus import document_key
 from kithnet.llm.parity_sketch import SKETCHED, ParityScheme
 from kithnet.operators.skew import HotKeys, fan_out, lookup
 from kithnet.sources.scratch import Saved, leaves_only_its_result, materialize
 
+# Comparing two sketches takes about as long as joining this many rows.
+SCREENING_COST = 100
+
 
 def _side(rows: DataFrame, side: str, *shared: str) -> DataFrame:
     """Mark all but the shared columns as belonging to one side of a pair."""
@@ -70,7 +72,8 @@ class JaccardJoin:
 
         involved = materialize(self._circles.select(F.col("node").alias("doc_id")).distinct())
         shingles = text_function(scheme.sets, "array<long>")(F.col("text")).alias("shingles")
-        self._sets = materialize(docs.join(involved, "doc_id", "left_semi").select(F.col("doc_id").alias("node"), shingles))
+        texts = docs.join(involved, "doc_id", "left_semi")
+        self._sets = materialize(texts.select(F.col("doc_id").alias("node"), shingles))
 
     def links(self) -> DataFrame:
         """Every pair of linked nodes once: `node_a`, the larger `node_b`, and their `similarity`.
@@ -91,8 +94,8 @@ class JaccardJoin:
         pivots = self._circles.where("node = pivot").drop("pivot")
         spokes = lookup(_side(members, "a", "circle"), _side(pivots, "b", "circle"), "circle")
         nearest = F.max(F.struct("typicality_b", "node_b"))["node_b"].alias("node_b")
-        spokes = spokes.where((F.col("node_a") != F.col("node_b")) & self._sketches_agree()).groupBy("node_a").agg(nearest)
-        first_links = materialize(self._verified(spokes))
+        spokes = spokes.where((F.col("node_a") != F.col("node_b")) & self._sketches_agree())
+        first_links = materialize(self._verified(spokes.groupBy("node_a").agg(nearest)))
 
         labelled = self._labelled(self._circles, first_links)
         of_pivots = labelled.where("node = pivot").selectExpr("circle", "component_id AS of_pivot")
@@ -115,8 +118,8 @@ class JaccardJoin:
     @staticmethod
     def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
         """Add the smallest id that the links lead to from each `node`."""
-        components = connected_components(links.select(both_ways("node_a", "node_b")))
-        labelled = lookup(rows, materialize(components.selectExpr("user_id AS node", "component_id")), "node", "left")
+        components = connected_components(links.selectExpr("node_a AS src", "node_b AS dst"))
+        labelled = lookup(rows, components.selectExpr("user_id AS node", "component_id"), "node", "left")
         return materialize(labelled.withColumn("component_id", F.coalesce("component_id", "node")))
 
     def _sketches_agree(self) -> Column:
@@ -129,7 +132,7 @@ class JaccardJoin:
 
     def _screened(self, left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
         """The wanted pairs within circles whose sketches agree. A large circle is compared in tiles, by many tasks."""
-        met = fan_out(_side(left, "a", "circle"), _side(right, "b", "circle"), "circle", keep_together=["node_a"])
+        met = fan_out(_side(left, "a", "circle"), _side(right, "b", "circle"), "circle", ["node_a"], SCREENING_COST)
         return met.where(wanted & self._sketches_agree()).select("node_a", "node_b").distinct()
 
     def _verified(self, pairs: DataFrame) -> DataFrame:

@@ -45,6 +45,10 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
+def _let_all(values: list[Column], body: Callable[..., Column]) -> Column:
+    return _let(values[0], lambda first: _let_all(values[1:], partial(body, first))) if values else body()
+
+
 def _literal(values: list | dict, kind: str) -> Column:
     """A large literal. It crosses to the JVM as one text, which the optimizer parses once."""
     return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), kind)
@@ -190,8 +194,11 @@ def _from_characters(text: Column) -> Column:
 
 
 def _mark(byte: int) -> Column:
-    """A separator that no text holds: UTF-8 never uses the bytes 254 and 255."""
-    return F.lit(bytes([byte])).cast("string")
+    """A separator that no text holds: UTF-8 never uses the bytes 254 and 255.
+
+    It is kept from becoming a string literal, which would double the size of every text that describes the plan.
+    """
+    return _let(F.lit(bytes([byte])), lambda value: value.cast("string"))
 
 
 @leaves_only_its_result
@@ -222,12 +229,12 @@ def _encoded_words(words: DataFrame, merger: _Merger, limit: int) -> DataFrame:
 def _looked_up(words: Column, table: Column, buckets: int, merger: _Merger) -> Column:
     """The ids of a list of words. `table` has the columns of `_encoded_words` as arrays."""
 
-    def from_arrays(commonest: Column, their_ids: Column, others: Column) -> Column:
+    def from_arrays(commonest: Column, their_ids: Column, others: Column, opening: Column, closing: Column) -> Column:
         def ids(word: Column) -> Column:
             def in_bucket(at: Column) -> Column:
                 # If the word is missing this is the whole text, which starts with a mark and so gives no ids.
-                rest = F.call_function("substring_index", others[at], F.concat(_mark(255), word, _mark(254)), F.lit(-1))
-                found = F.call_function("substring_index", rest, _mark(255), F.lit(1))
+                rest = F.call_function("substring_index", others[at], F.concat(opening, word, closing), F.lit(-1))
+                found = F.call_function("substring_index", rest, opening, F.lit(1))
                 rarer = _let(found, lambda text: F.when(text == "", merger.ids(word)).otherwise(_from_characters(text)))
                 return F.when(commonest[at] == word, their_ids[at]).otherwise(rarer)
 
@@ -235,10 +242,7 @@ def _looked_up(words: Column, table: Column, buckets: int, merger: _Merger) -> C
 
         return F.flatten(F.transform(words, ids))
 
-    def with_words(commonest: Column) -> Column:
-        return _let(table["ids"], lambda ids: _let(table["others"], partial(from_arrays, commonest, ids)))
-
-    return _let(table["word"], with_words)
+    return _let_all([table["word"], table["ids"], table["others"], _mark(255), _mark(254)], from_arrays)
 
 
 def encode(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithnet.llm import byte_pairs
-from kithnet.llm.corpus import read_documents, read_table, whole_text, without
+from kithnet.llm.corpus import read_documents, read_table, unused_name, whole_text, without
 from kithnet.llm.decontamination import find_contamination
 from kithnet.llm.jaccard_join import near_duplicate_groups
 from kithnet.llm.quality_rules import keep_cleaned
@@ -46,9 +46,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `token_ids`, `n_tokens`, and `round_trips`, whether the ids decode to the text. Null counts as empty."""
     ranks = read_ranks(tokenizer_file(TRAINING_VOCABULARY))
-    round_trips = byte_pairs.decoded_bytes(F.col("token_ids"), ranks) == whole_text().cast("binary")
+    decoded = unused_name(docs, "decoded")
+    round_trips = F.col(decoded) == whole_text().cast("binary")
     added = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips}
-    return byte_pairs.encode(docs, ranks).withColumns(added)
+    return byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks, decoded).withColumns(added).drop(decoded)
 
 
 STAGES = [

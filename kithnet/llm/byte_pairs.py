@@ -8,13 +8,14 @@ and its two neighbours by two new pairs until no pair has a rank.
 import base64
 import json
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithnet.llm.corpus import unused_name, whole_text
+from kithnet.llm.corpus import unused_name, whole_text, with_fields
 from kithnet.llm.vocabulary import SPLIT_PATTERN, split_words
 from kithnet.sources.scratch import leaves_only_its_result, materialize, row_count
 
@@ -54,10 +55,29 @@ def _literal(values: list | dict, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), kind)
 
 
-def _shorten_plan_descriptions(spark: SparkSession) -> None:
-    """Spark writes a literal out in full in every description of a plan, and keeps those of past queries in memory."""
-    if spark.conf.get("spark.sql.maxPlanStringLength", None) is None:
-        spark.conf.set("spark.sql.maxPlanStringLength", "100000")
+def _inline_table(spark: SparkSession, literal: Column) -> DataFrame:
+    """A literal as a table of one value, which plans name without spelling it out.
+
+    Within an expression it would be written out at every level of nesting, each time that Spark describes the plan.
+    """
+    return spark.sql("VALUES (0)").select(literal.alias("value"))
+
+
+def _derived(
+    rows: DataFrame, source: str, target: str, tables: list[DataFrame], compute: Callable[..., Column]
+) -> DataFrame:
+    """Add `target`, computed from `source` and the only value of each of `tables`, which a task receives once.
+
+    A lambda may not hold a subquery, so the values come in as columns. Spark inlines them, and doesn't copy them into
+    every row, provided that no computed column is read twice. Hence `source` is read once and handed back.
+    """
+    held = {unused_name(rows, f"table{number}"): table.scalar() for number, table in enumerate(tables)}
+
+    def record(value: Column, *values: Column) -> Column:
+        return F.struct(value.alias(source), compute(value, *values).alias(target))
+
+    both = _let_all([F.col(name) for name in (source, *held)], record)
+    return with_fields(rows.withColumns(held), both, [source, target]).drop(*held)
 
 
 def _tokens_by_id(ranks: dict[bytes, int]) -> list[bytes]:
@@ -70,7 +90,9 @@ def _tokens_by_id(ranks: dict[bytes, int]) -> list[bytes]:
 
 
 def _pieces(ranks: dict[bytes, int]) -> Column:
-    return _literal([base64.b64encode(token).decode() for token in _tokens_by_id(ranks)], "array<binary>")
+    """Each id's bytes. Casts between binary and string leave them alone, also where they end within a character."""
+    pieces = [base64.b64encode(token).decode() for token in _tokens_by_id(ranks)]
+    return _literal(pieces, "array<binary>").cast("array<string>")
 
 
 def _last_merge(token: bytes, ranks: dict[bytes, int]) -> int | None:
@@ -84,44 +106,51 @@ def _last_merge(token: bytes, ranks: dict[bytes, int]) -> int | None:
     return ranks[parts[0]] << _ID_BITS | ranks[parts[1]]
 
 
-class _Merger:
-    """Builds the expression that encodes one word."""
+class _Vocabulary:
+    """The literals that encoding needs. The two large ones, the rank map and the tokens' lengths, are `tables`."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, spark: SparkSession, ranks: dict[bytes, int]):
         origins = {token: _last_merge(token, ranks) for token in ranks if len(token) > 1}
         merges = {pair: ranks[token] for token, pair in origins.items() if pair is not None}
-        self._whole_words = {token.hex().upper(): [ranks[token]] for token, pair in origins.items() if pair is None}
+        self.whole_words = {token.hex().upper(): [ranks[token]] for token, pair in origins.items() if pair is None}
         buckets: list[dict[int, int]] = [{} for _ in range(len(merges) // PAIRS_PER_BUCKET | 1)]
         for pair, rank in merges.items():
             buckets[pair % len(buckets)][pair] = rank
-        self._buckets = len(buckets)
-        self._rank_map = _literal(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
-        self._byte_ids = _literal([ranks[bytes([value])] for value in range(256)], "array<long>")
-        self._lengths = _literal([*map(len, _tokens_by_id(ranks))], "array<int>")
+        self.buckets = len(buckets)
+        self.byte_ids = _literal([ranks[bytes([value])] for value in range(256)], "array<long>")
+        rank_map = _literal(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
+        lengths = _literal([*map(len, _tokens_by_id(ranks))], "array<int>")
+        self.tables = [_inline_table(spark, rank_map), _inline_table(spark, lengths)]
+
+
+@dataclass(frozen=True)
+class _Merger:
+    """Builds the expression that encodes one word, given the values of a vocabulary's tables."""
+
+    vocabulary: _Vocabulary
+    rank_map: Column
+    lengths: Column
 
     def ids(self, word: Column) -> Column:
         """The ids of a non-empty word."""
         word = word.cast("binary")
 
-        def attempts(rank_map: Column) -> Column:
-            def unless_found(ids: Column, width: Column) -> Column:
-                return F.coalesce(ids, self._windowed(rank_map, word, width))
-
-            # One window as wide as the word has no seam, so the second attempt always succeeds.
-            widths = F.array(F.lit(WINDOW_BYTES), F.octet_length(word))
-            return F.aggregate(widths, F.lit(None).cast("array<long>"), unless_found)
+        def unless_found(ids: Column, width: Column) -> Column:
+            return F.coalesce(ids, self._windowed(word, width))
 
-        merged = _let(self._rank_map, attempts).cast("array<int>")
-        if not self._whole_words:
+        # One window as wide as the word has no seam, so the second attempt always succeeds.
+        widths = F.array(F.lit(WINDOW_BYTES), F.octet_length(word))
+        merged = F.aggregate(widths, F.lit(None).cast("array<long>"), unless_found).cast("array<int>")
+        if not self.vocabulary.whole_words:
             return merged
-        return F.coalesce(_literal(self._whole_words, "map<string, array<int>>")[F.hex(word)], merged)
+        return F.coalesce(_literal(self.vocabulary.whole_words, "map<string, array<int>>")[F.hex(word)], merged)
 
-    def _merged(self, rank_map: Column, data: Column) -> Column:
+    def _merged(self, data: Column) -> Column:
         """The ids that remain of some bytes once no more neighbours merge."""
-        none = F.lit(_NONE).cast("long")
+        none, buckets, of_byte = F.lit(_NONE).cast("long"), self.vocabulary.buckets, self.vocabulary.byte_ids
 
         def ranked(ids: Column) -> Column:
-            return F.shiftleft(F.coalesce(rank_map[ids % self._buckets][ids], none), 2 * _ID_BITS).bitwiseOR(ids)
+            return F.shiftleft(F.coalesce(self.rank_map[ids % buckets][ids], none), 2 * _ID_BITS).bitwiseOR(ids)
 
         def paired(ids: Column) -> Column:
             lefts, rights = F.array_prepend(ids, none), F.array_append(ids, none)
@@ -141,10 +170,10 @@ class _Merger:
         def fold(ids: Column) -> Column:
             return F.aggregate(ids, F.transform(paired(ids), ranked), merge_lowest)
 
-        byte_ids = F.transform(F.split(F.decode(data, "ISO-8859-1"), ""), lambda byte: self._byte_ids[F.ascii(byte)])
+        byte_ids = F.transform(F.split(F.decode(data, "ISO-8859-1"), ""), lambda byte: of_byte[F.ascii(byte)])
         return F.array_remove(F.transform(_let(byte_ids, fold), lambda pair: pair.bitwiseAND(none)), none)
 
-    def _windowed(self, rank_map: Column, word: Column, width: Column) -> Column:
+    def _windowed(self, word: Column, width: Column) -> Column:
         """A word's ids, found `width` bytes at a time, or null if some window's merges reach back too far.
 
         Tokens are a word's encoding exactly if every two neighbours are the encoding of their own bytes. That holds
@@ -156,13 +185,13 @@ class _Merger:
             reopened = F.slice(ids, settled + 1, REOPENED_TOKENS)
 
             def from_start(start: Column) -> Column:
-                return self._merged(rank_map, F.substring(word, start + 1, offset - start + width))
+                return self._merged(F.substring(word, start + 1, offset - start + width))
 
             def attach(fresh: Column) -> Column:
                 joined = F.concat(F.slice(ids, 1, settled), fresh)
                 return F.when(settled == 0, fresh).when(fresh[0] == ids[settled], joined)
 
-            fresh = F.aggregate(reopened, offset, lambda start, token: start - self._lengths[token], from_start)
+            fresh = F.aggregate(reopened, offset, lambda start, token: start - self.lengths[token], from_start)
             return F.when(ids.isNotNull(), _let(fresh, attach))
 
         return F.aggregate(F.sequence(F.lit(0), F.octet_length(word) - 1, width), F.array().cast("array<long>"), extend)
@@ -202,7 +231,7 @@ def _mark(byte: int) -> Column:
 
 
 @leaves_only_its_result
-def _encoded_words(words: DataFrame, merger: _Merger, limit: int) -> DataFrame:
+def _encoded_words(words: DataFrame, vocabulary: _Vocabulary, limit: int) -> DataFrame:
     """A hash table of the frequent words. Each `bucket` has its commonest `word` with its `ids`, ready for use.
 
     Its `others` are packed into one text, as each word between two marks and then its ids.
@@ -214,14 +243,16 @@ def _encoded_words(words: DataFrame, merger: _Merger, limit: int) -> DataFrame:
     with_vacant = placed.unionByName(spark.range(buckets).toDF("bucket"), allowMissingColumns=True)
     spread = with_vacant.repartition(spark.sparkContext.defaultParallelism, "bucket")
 
-    def entry(ids: Column) -> Column:
-        return F.when(F.size(ids) <= MAX_SHARED_TOKENS, F.struct("count", "word", ids.alias("ids")))
+    def short_ids(word: Column, *values: Column) -> Column:
+        ids = F.when(word.isNotNull(), _Merger(vocabulary, *values).ids(word))
+        return _let(ids, lambda found: F.when(F.size(found) <= MAX_SHARED_TOKENS, found))
 
     def packed(other: Column) -> Column:
         return F.concat(_mark(255), other["word"], _mark(254), _as_characters(other["ids"]))
 
-    encoded = spread.withColumn("entry", F.when(F.col("word").isNotNull(), _let(merger.ids(F.col("word")), entry)))
-    filled = encoded.groupBy("bucket").agg(F.sort_array(F.collect_list("entry"), asc=False).alias("entries"))
+    encoded = _derived(spread, "word", "ids", vocabulary.tables, short_ids)
+    entry = F.when(F.col("ids").isNotNull(), F.struct("count", "word", "ids"))
+    filled = encoded.groupBy("bucket").agg(F.sort_array(F.collect_list(entry), asc=False).alias("entries"))
     others = F.array_join(F.transform(F.slice("entries", 2, F.size("entries")), packed), "").alias("others")
     return filled.select("bucket", *(F.get("entries", 0)[name].alias(name) for name in ("word", "ids")), others)
 
@@ -257,25 +288,28 @@ def encode(
 
     A null or empty text has no ids. Texts and words of any length are encoded whole. Repeated rows are each encoded,
     and an empty table stays empty. Other columns pass through, nulls included; a `token_ids` among them is replaced.
-    Unless the session has set `spark.sql.maxPlanStringLength`, it is given a limit, as the plan holds the vocabulary.
     """
-    _shorten_plan_descriptions(docs.sparkSession)
-    merger, words = _Merger(ranks), split_words(whole_text(), pattern)
-    table = _encoded_words(docs.select(F.explode(words).alias("word")), merger, shared_words)
+    vocabulary = _Vocabulary(docs.sparkSession, ranks)
+    words = docs.select(F.explode(split_words(whole_text(), pattern)).alias("word"))
+    table = _encoded_words(words, vocabulary, shared_words)
     in_order = table.agg(F.sort_array(F.collect_list(F.struct(*table.columns))).alias("rows"))
     in_one_row = in_order.select(F.struct(*(F.col("rows")[name].alias(name) for name in ("word", "ids", "others"))))
-    # A lambda may not hold a subquery, so it comes in as a column. Being used once, it is inlined, not stored in rows.
-    known = unused_name(docs, "known")
-    ids = _let(F.col(known), lambda arrays: _looked_up(words, arrays, row_count(table), merger))
-    return docs.withColumn(known, in_one_row.scalar()).withColumn("token_ids", ids).drop(known)
 
+    def ids(text: Column, known: Column, *values: Column) -> Column:
+        own_words = split_words(F.coalesce(text, F.lit("")), pattern)
+        return _looked_up(own_words, known, row_count(table), _Merger(vocabulary, *values))
 
-def decoded_bytes(token_ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes that a list of ids stands for. Cast them to a string to get the text.
+    return _derived(docs, "text", "token_ids", [in_one_row, *vocabulary.tables], ids)
 
-    No ids give no bytes, and a null list gives null. An id that is null or not in the vocabulary is left out.
+
+def decode(encoded: DataFrame, ranks: dict[bytes, int], column: str = "decoded") -> DataFrame:
+    """Add `column`, the bytes that each row's `token_ids` stand for. Cast them to a string to get the text.
+
+    No ids give no bytes, and a null list gives null. An id that is null or not in the vocabulary is left out. Rows
+    and other columns pass through as in `encode`; one named like `column` is replaced.
     """
-    pieces = _pieces(ranks)
-    # Casts between binary and string leave the bytes alone, also where a piece ends within a character.
-    parts = F.transform(token_ids, lambda token_id: F.get(pieces, token_id)).cast("array<string>")
-    return F.array_join(parts, "").cast("binary")
+
+    def joined(token_ids: Column, pieces: Column) -> Column:
+        return F.array_join(F.transform(token_ids, lambda token_id: F.get(pieces, token_id)), "").cast("binary")
+
+    return _derived(encoded, "token_ids", "decoded", [_inline_table(encoded.sparkSession, _pieces(ranks))], joined)

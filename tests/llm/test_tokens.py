@@ -34,7 +34,7 @@ def library_encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
 @pytest.mark.parametrize("shared_words", [0, 50, byte_pairs.SHARED_WORDS])
 def test_ids_equal_the_library_and_decode_to_the_text(spark, shared_words):
     encoded = byte_pairs.encode(documents(spark, HARD_TEXTS), RANKS, shared_words=shared_words)
-    found = by_id(encoded.withColumn("decoded", byte_pairs.decoded_bytes(F.col("token_ids"), RANKS)))
+    found = by_id(byte_pairs.decode(encoded, RANKS))
     encoder = library_encoder(RANKS)
     for doc_id, text in enumerate(HARD_TEXTS):
         assert found[doc_id]["token_ids"] == encoder.encode_ordinary(text or "")
@@ -67,13 +67,18 @@ def test_every_code_point_is_split_as_the_library_splits_it(spark):
 
 def test_unknown_ids_decode_to_nothing(spark):
     lists = frame(spark, "ids array<int>", [([RANKS[b"a"], None, -1, 10**6, RANKS[b"b"]],), ([],), (None,)])
-    assert rows(lists.select(byte_pairs.decoded_bytes(F.col("ids"), RANKS))) == [(b"ab",), (b"",), (None,)]
-
-
-def test_encoding_neither_shuffles_texts_nor_stores_the_word_table_in_rows(spark, capsys):
-    byte_pairs.encode(spark.read.parquet(f"{texts.sample_folder()}/documents.parquet"), RANKS).explain("formatted")
-    outline = capsys.readouterr().out.partition("\n\n")[0]
-    assert re.findall(r"([A-Z]\w+).*\(\d+\)$", outline, re.MULTILINE) == ["AdaptiveSparkPlan", "Project", "Scan"]
+    assert rows(byte_pairs.decode(lists.toDF("token_ids"), RANKS).select("decoded")) == [(b"ab",), (b"",), (None,)]
+
+
+@pytest.mark.parametrize("text", ["text", "upper(text)"])
+def test_encoding_neither_shuffles_texts_nor_copies_its_tables_into_rows_or_plans(spark, capsys, text):
+    docs = spark.read.parquet(f"{texts.sample_folder()}/documents.parquet").withColumn("text", F.expr(text))
+    byte_pairs.decode(byte_pairs.encode(docs, RANKS), RANKS).explain("formatted")
+    plan = capsys.readouterr().out
+    steps = re.findall(r"([A-Z]\w+).*\(\d+\)$", plan.partition("\n\n")[0], re.MULTILINE)
+    assert steps == ["AdaptiveSparkPlan", "Project", "Project", "Project", "Scan"]
+    assert not re.search(r"\btable\d+#", plan)
+    assert len(plan) < 100_000
 
 
 def test_counts_equal_the_library(spark):

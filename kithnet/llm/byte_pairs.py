@@ -20,10 +20,10 @@ from kithnet.llm.vocabulary import SPLIT_PATTERN, split_words
 from kithnet.sources.scratch import leaves_only_its_result, materialize, row_count
 
 # Spark searches a map from end to end, so a large one is held as an array of small ones, chosen by the key.
-PAIRS_PER_BUCKET = 5
+PAIRS_PER_BUCKET = 2
 WORDS_PER_BUCKET = 8
 
-# These three bound the table of encoded words that every task receives: 50 MB at worst, and about 20 MB for prose.
+# These three bound the table of encoded words that every task receives: 70 MB at worst, and about 25 MB for prose.
 SHARED_WORDS = 700_000
 MAX_SHARED_BYTES = 24
 MAX_SHARED_TOKENS = 8
@@ -35,9 +35,9 @@ REOPENED_TOKENS = 6
 # The highest number of this many bits stands for no token: beyond a word's ends, or as what a pair can't merge into.
 _ID_BITS = 21
 _NONE = (1 << _ID_BITS) - 1
+_NO_BYTE = 256
 
-# A list of ids is stored compactly as a text with one character each. These code points aren't characters.
-_SURROGATES = range(0xD800, 0xE000)
+# This bounds the tables that have an entry for each id.
 MAX_RANK = 1_000_000
 
 
@@ -107,20 +107,22 @@ def _last_merge(token: bytes, ranks: dict[bytes, int]) -> int | None:
 
 
 class _Vocabulary:
-    """The literals that encoding needs. The two large ones, the rank map and the tokens' lengths, are `tables`."""
+    """The literals for encoding. `tables` are the rank map, the pair of any two bytes, and the tokens' lengths."""
 
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int]):
         origins = {token: _last_merge(token, ranks) for token in ranks if len(token) > 1}
         merges = {pair: ranks[token] for token, pair in origins.items() if pair is not None}
-        self.whole_words = {token.hex().upper(): [ranks[token]] for token, pair in origins.items() if pair is None}
+        self.whole_words = {token.hex().upper(): str(ranks[token]) for token, pair in origins.items() if pair is None}
         buckets: list[dict[int, int]] = [{} for _ in range(len(merges) // PAIRS_PER_BUCKET | 1)]
         for pair, rank in merges.items():
             buckets[pair % len(buckets)][pair] = rank
         self.buckets = len(buckets)
-        self.byte_ids = _literal([ranks[bytes([value])] for value in range(256)], "array<long>")
+        byte_ids = [*(ranks[bytes([value])] for value in range(_NO_BYTE)), _NONE]
+        neighbours = (left << _ID_BITS | right for left in byte_ids for right in byte_ids)
+        first_pairs = _literal([merges.get(ids, _NONE) << 2 * _ID_BITS | ids for ids in neighbours], "array<long>")
         rank_map = _literal(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
         lengths = _literal([*map(len, _tokens_by_id(ranks))], "array<int>")
-        self.tables = [_inline_table(spark, rank_map), _inline_table(spark, lengths)]
+        self.tables = [_inline_table(spark, literal) for literal in (rank_map, first_pairs, lengths)]
 
 
 @dataclass(frozen=True)
@@ -129,10 +131,11 @@ class _Merger:
 
     vocabulary: _Vocabulary
     rank_map: Column
+    first_pairs: Column
     lengths: Column
 
     def ids(self, word: Column) -> Column:
-        """The ids of a non-empty word."""
+        """The ids of a non-empty word, as text with commas between them."""
         word = word.cast("binary")
 
         def unless_found(ids: Column, width: Column) -> Column:
@@ -140,38 +143,39 @@ class _Merger:
 
         # One window as wide as the word has no seam, so the second attempt always succeeds.
         widths = F.array(F.lit(WINDOW_BYTES), F.octet_length(word))
-        merged = F.aggregate(widths, F.lit(None).cast("array<long>"), unless_found).cast("array<int>")
+        found = F.aggregate(widths, F.lit(None).cast("array<long>"), unless_found)
+        merged = F.array_join(found.cast("array<string>"), ",")
         if not self.vocabulary.whole_words:
             return merged
-        return F.coalesce(_literal(self.vocabulary.whole_words, "map<string, array<int>>")[F.hex(word)], merged)
+        return F.coalesce(_literal(self.vocabulary.whole_words, "map<string, string>")[F.hex(word)], merged)
 
     def _merged(self, data: Column) -> Column:
         """The ids that remain of some bytes once no more neighbours merge."""
-        none, buckets, of_byte = F.lit(_NONE).cast("long"), self.vocabulary.buckets, self.vocabulary.byte_ids
+        none, buckets = F.lit(_NONE).cast("long"), self.vocabulary.buckets
 
         def ranked(ids: Column) -> Column:
             return F.shiftleft(F.coalesce(self.rank_map[ids % buckets][ids], none), 2 * _ID_BITS).bitwiseOR(ids)
 
-        def paired(ids: Column) -> Column:
-            lefts, rights = F.array_prepend(ids, none), F.array_append(ids, none)
-            return F.zip_with(lefts, rights, lambda left, right: F.shiftleft(left, _ID_BITS).bitwiseOR(right))
+        def paired(values: Column) -> Column:
+            lefts, rights = F.array_prepend(values, _NO_BYTE), F.array_append(values, _NO_BYTE)
+            return F.zip_with(lefts, rights, lambda left, right: self.first_pairs[left * (_NO_BYTE + 1) + right])
 
-        def merge_lowest(pairs: Column, _: Column) -> Column:
-            def merge(at: Column) -> Column:
-                token = F.shiftright(F.element_at(pairs, at), 2 * _ID_BITS)
-                before = pairs[at - 2].bitwiseAND(_NONE << _ID_BITS).bitwiseOR(token)
-                after = F.shiftleft(token, _ID_BITS).bitwiseOR(pairs[at].bitwiseAND(none))
-                renewed = F.transform(F.array(before, after), ranked)
-                merged = F.concat(F.slice(pairs, 1, at - 2), renewed, F.slice(pairs, at + 2, F.size(pairs)))
-                return F.when(token == none, pairs).otherwise(merged)
+        def merge(pairs: Column, token: Column, at: Column) -> Column:
+            before = pairs[at - 2].bitwiseAND(_NONE << _ID_BITS).bitwiseOR(token)
+            after = F.shiftleft(token, _ID_BITS).bitwiseOR(pairs[at].bitwiseAND(none))
+            renewed = F.transform(F.array(before, after), ranked)
+            return F.flatten(F.array(F.slice(pairs, 1, at - 2), renewed, F.slice(pairs, at + 2, F.size(pairs))))
 
-            return _let(F.array_position(pairs, F.array_min(pairs)).cast("int"), merge)
+        def merge_lowest(pairs: Column, _: Column) -> Column:
+            def if_ranked(lowest: Column) -> Column:
+                token, at = F.shiftright(lowest, 2 * _ID_BITS), F.array_position(pairs, lowest).cast("int")
+                return F.when(token == none, pairs).otherwise(_let(at, lambda place: merge(pairs, token, place)))
 
-        def fold(ids: Column) -> Column:
-            return F.aggregate(ids, F.transform(paired(ids), ranked), merge_lowest)
+            return _let(F.array_min(pairs), if_ranked)
 
-        byte_ids = F.transform(F.split(F.decode(data, "ISO-8859-1"), ""), lambda byte: of_byte[F.ascii(byte)])
-        return F.array_remove(F.transform(_let(byte_ids, fold), lambda pair: pair.bitwiseAND(none)), none)
+        values = F.transform(F.split(F.decode(data, "ISO-8859-1"), ""), lambda byte: F.ascii(byte))
+        folded = _let(values, lambda own: F.aggregate(own, paired(own), merge_lowest))
+        return F.array_remove(F.transform(folded, lambda pair: pair.bitwiseAND(none)), none)
 
     def _windowed(self, word: Column, width: Column) -> Column:
         """A word's ids, found `width` bytes at a time, or null if some window's merges reach back too far.
@@ -209,19 +213,6 @@ def _frequent_words(words: DataFrame, limit: int) -> tuple[DataFrame, int]:
     return repeated.where(tier >= lowest_tier), chosen
 
 
-def _as_characters(ids: Column) -> Column:
-    def utf32(token: Column) -> Column:
-        return F.lpad(F.hex(F.when(token < _SURROGATES.start, token).otherwise(token + len(_SURROGATES))), 8, "0")
-
-    # The decoder takes a byte order mark off the front, so it is given one of its own.
-    return F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.array_join(F.transform(ids, utf32), ""))), "UTF-32")
-
-
-def _from_characters(text: Column) -> Column:
-    codes = F.transform(F.split(text, ""), lambda character: F.ascii(character))
-    return F.transform(codes, lambda code: F.when(code < _SURROGATES.start, code).otherwise(code - len(_SURROGATES)))
-
-
 def _mark(byte: int) -> Column:
     """A separator that no text holds: UTF-8 never uses the bytes 254 and 255.
 
@@ -232,7 +223,7 @@ def _mark(byte: int) -> Column:
 
 @leaves_only_its_result
 def _encoded_words(words: DataFrame, vocabulary: _Vocabulary, limit: int) -> DataFrame:
-    """A hash table of the frequent words. Each `bucket` has its commonest `word` with its `ids`, ready for use.
+    """A hash table of the frequent words. Each `bucket` has its commonest `word` with its `ids`.
 
     Its `others` are packed into one text, as each word between two marks and then its ids.
     """
@@ -245,10 +236,10 @@ def _encoded_words(words: DataFrame, vocabulary: _Vocabulary, limit: int) -> Dat
 
     def short_ids(word: Column, *values: Column) -> Column:
         ids = F.when(word.isNotNull(), _Merger(vocabulary, *values).ids(word))
-        return _let(ids, lambda found: F.when(F.size(found) <= MAX_SHARED_TOKENS, found))
+        return _let(ids, lambda found: F.when(F.size(F.split(found, ",")) <= MAX_SHARED_TOKENS, found))
 
     def packed(other: Column) -> Column:
-        return F.concat(_mark(255), other["word"], _mark(254), _as_characters(other["ids"]))
+        return F.concat(_mark(255), other["word"], _mark(254), other["ids"])
 
     encoded = _derived(spread, "word", "ids", vocabulary.tables, short_ids)
     entry = F.when(F.col("ids").isNotNull(), F.struct("count", "word", "ids"))
@@ -258,22 +249,26 @@ def _encoded_words(words: DataFrame, vocabulary: _Vocabulary, limit: int) -> Dat
 
 
 def _looked_up(words: Column, table: Column, buckets: int, merger: _Merger) -> Column:
-    """The ids of a list of words. `table` has the columns of `_encoded_words` as arrays."""
+    """The ids of a list of words. `table` is the array of the rows of `_encoded_words`.
+
+    The words' ids are joined as text and parsed together, which is much cheaper than an array for each word.
+    """
 
-    def from_arrays(commonest: Column, their_ids: Column, others: Column, opening: Column, closing: Column) -> Column:
+    def between_marks(opening: Column, closing: Column) -> Column:
         def ids(word: Column) -> Column:
-            def in_bucket(at: Column) -> Column:
+            def in_bucket(bucket: Column) -> Column:
                 # If the word is missing this is the whole text, which starts with a mark and so gives no ids.
-                rest = F.call_function("substring_index", others[at], F.concat(opening, word, closing), F.lit(-1))
+                rest = F.call_function("substring_index", bucket["others"], F.concat(opening, word, closing), F.lit(-1))
                 found = F.call_function("substring_index", rest, opening, F.lit(1))
-                rarer = _let(found, lambda text: F.when(text == "", merger.ids(word)).otherwise(_from_characters(text)))
-                return F.when(commonest[at] == word, their_ids[at]).otherwise(rarer)
+                rarer = _let(found, lambda text: F.when(text == "", merger.ids(word)).otherwise(text))
+                return F.when(bucket["word"] == word, bucket["ids"]).otherwise(rarer)
 
-            return _let(F.crc32(word) % buckets, in_bucket)
+            return _let(table[F.crc32(word) % buckets], in_bucket)
 
-        return F.flatten(F.transform(words, ids))
+        return F.array_join(F.transform(words, ids), ",")
 
-    return _let_all([table["word"], table["ids"], table["others"], _mark(255), _mark(254)], from_arrays)
+    listed = _let_all([_mark(255), _mark(254)], between_marks)
+    return F.from_json(F.concat(F.lit("["), listed, F.lit("]")), "array<int>", {"mode": "FAILFAST"})
 
 
 def encode(
@@ -292,8 +287,7 @@ def encode(
     vocabulary = _Vocabulary(docs.sparkSession, ranks)
     words = docs.select(F.explode(split_words(whole_text(), pattern)).alias("word"))
     table = _encoded_words(words, vocabulary, shared_words)
-    in_order = table.agg(F.sort_array(F.collect_list(F.struct(*table.columns))).alias("rows"))
-    in_one_row = in_order.select(F.struct(*(F.col("rows")[name].alias(name) for name in ("word", "ids", "others"))))
+    in_one_row = table.agg(F.sort_array(F.collect_list(F.struct(*table.columns))).alias("buckets"))
 
     def ids(text: Column, known: Column, *values: Column) -> Column:
         own_words = split_words(F.coalesce(text, F.lit("")), pattern)

@@ -31,10 +31,11 @@ def _predicted(threshold: float) -> Column:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode each document and decode it again: the number of tokens, and digests of the ids and the decoded bytes."""
     ranks = read_ranks(tokenizer_file(TRAINING_VOCABULARY))
-    return byte_pairs.decode(byte_pairs.encode(read_documents(spark, folder), ranks), ranks).select(
+    decoded = byte_pairs.decode(byte_pairs.encode(read_documents(spark, folder), ranks), ranks)
+    return decoded.withColumn("bracketed", F.to_json("token_ids").cast("binary")).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2(F.substring("bracketed", 2, F.length("bracketed") - 2), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -21,7 +21,7 @@ from kithnet.sources.scratch import leaves_only_its_result, materialize, row_cou
 
 # Spark searches a map from end to end, so a large one is held as an array of small ones, chosen by the key.
 PAIRS_PER_BUCKET = 2
-WORDS_PER_BUCKET = 8
+WORDS_PER_BUCKET = 4
 
 # These three bound the table of encoded words that every task receives: 70 MB at worst, and about 25 MB for prose.
 SHARED_WORDS = 700_000
@@ -90,9 +90,7 @@ def _tokens_by_id(ranks: dict[bytes, int]) -> list[bytes]:
 
 
 def _pieces(ranks: dict[bytes, int]) -> Column:
-    """Each id's bytes. Casts between binary and string leave them alone, also where they end within a character."""
-    pieces = [base64.b64encode(token).decode() for token in _tokens_by_id(ranks)]
-    return _literal(pieces, "array<binary>").cast("array<string>")
+    return _literal([base64.b64encode(token).decode() for token in _tokens_by_id(ranks)], "array<binary>")
 
 
 def _last_merge(token: bytes, ranks: dict[bytes, int]) -> int | None:
@@ -203,7 +201,9 @@ class _Merger:
 
 def _frequent_words(words: DataFrame, limit: int) -> tuple[DataFrame, int]:
     """At most `limit` of the most frequent distinct words, with their `count`, and how many they are."""
-    counts = words.where(F.octet_length("word") <= MAX_SHARED_BYTES).groupBy("word").count().where("count > 1")
+    # String keys would first be tried in a small hash map, which so many distinct words overflow at once.
+    short = words.where(F.octet_length("word") <= MAX_SHARED_BYTES).select(F.col("word").cast("binary"))
+    counts = short.groupBy("word").count().where("count > 1").withColumn("word", F.col("word").cast("string"))
     repeated, tier = materialize(counts), F.floor(8 * F.log2("count"))
     chosen, lowest_tier = 0, None
     for own_tier, size in sorted(repeated.groupBy(tier).agg(F.count("*")).collect(), reverse=True):
@@ -223,14 +223,14 @@ def _mark(byte: int) -> Column:
 
 @leaves_only_its_result
 def _encoded_words(words: DataFrame, vocabulary: _Vocabulary, limit: int) -> DataFrame:
-    """A hash table of the frequent words. Each `bucket` has its commonest `word` with its `ids`.
+    """A hash table of the frequent words, with a row for each `bucket`. Their number is a power of two.
 
-    Its `others` are packed into one text, as each word between two marks and then its ids.
+    `entries` is one text: a closing mark, then each word between two marks and followed by its ids, the commonest last.
     """
     spark = words.sparkSession
     frequent, chosen = _frequent_words(words, limit)
-    buckets = chosen // WORDS_PER_BUCKET + 1
-    placed = frequent.withColumn("bucket", F.crc32("word") % buckets)
+    buckets = 1 << (chosen // WORDS_PER_BUCKET).bit_length()
+    placed = frequent.withColumn("bucket", F.crc32("word").bitwiseAND(buckets - 1))
     with_vacant = placed.unionByName(spark.range(buckets).toDF("bucket"), allowMissingColumns=True)
     spread = with_vacant.repartition(spark.sparkContext.defaultParallelism, "bucket")
 
@@ -238,32 +238,28 @@ def _encoded_words(words: DataFrame, vocabulary: _Vocabulary, limit: int) -> Dat
         ids = F.when(word.isNotNull(), _Merger(vocabulary, *values).ids(word))
         return _let(ids, lambda found: F.when(F.size(F.split(found, ",")) <= MAX_SHARED_TOKENS, found))
 
-    def packed(other: Column) -> Column:
-        return F.concat(_mark(255), other["word"], _mark(254), other["ids"])
+    def packed(entry: Column) -> Column:
+        return F.concat(_mark(255), entry["word"], _mark(254), entry["ids"])
 
     encoded = _derived(spread, "word", "ids", vocabulary.tables, short_ids)
     entry = F.when(F.col("ids").isNotNull(), F.struct("count", "word", "ids"))
-    filled = encoded.groupBy("bucket").agg(F.sort_array(F.collect_list(entry), asc=False).alias("entries"))
-    others = F.array_join(F.transform(F.slice("entries", 2, F.size("entries")), packed), "").alias("others")
-    return filled.select("bucket", *(F.get("entries", 0)[name].alias(name) for name in ("word", "ids")), others)
+    entries = F.array_join(F.transform(F.sort_array(F.collect_list(entry)), packed), "")
+    return encoded.groupBy("bucket").agg(F.concat(_mark(254), entries).alias("entries"))
 
 
 def _looked_up(words: Column, table: Column, buckets: int, merger: _Merger) -> Column:
-    """The ids of a list of words. `table` is the array of the rows of `_encoded_words`.
+    """The ids of a list of words. `table` is the array of the `entries` of `_encoded_words`.
 
     The words' ids are joined as text and parsed together, which is much cheaper than an array for each word.
     """
 
     def between_marks(opening: Column, closing: Column) -> Column:
         def ids(word: Column) -> Column:
-            def in_bucket(bucket: Column) -> Column:
-                # If the word is missing this is the whole text, which starts with a mark and so gives no ids.
-                rest = F.call_function("substring_index", bucket["others"], F.concat(opening, word, closing), F.lit(-1))
-                found = F.call_function("substring_index", rest, opening, F.lit(1))
-                rarer = _let(found, lambda text: F.when(text == "", merger.ids(word)).otherwise(text))
-                return F.when(bucket["word"] == word, bucket["ids"]).otherwise(rarer)
-
-            return _let(table[F.crc32(word) % buckets], in_bucket)
+            entries = table[F.crc32(word).bitwiseAND(buckets - 1)]
+            rest = F.call_function("substring_index", entries, F.concat(opening, word, closing), F.lit(-1))
+            # If the word is missing this is the bucket's first mark, which is no valid text.
+            found = F.call_function("substring_index", rest, opening, F.lit(1))
+            return F.coalesce(F.try_validate_utf8(found), merger.ids(word))
 
         return F.array_join(F.transform(words, ids), ",")
 
@@ -287,7 +283,7 @@ def encode(
     vocabulary = _Vocabulary(docs.sparkSession, ranks)
     words = docs.select(F.explode(split_words(whole_text(), pattern)).alias("word"))
     table = _encoded_words(words, vocabulary, shared_words)
-    in_one_row = table.agg(F.sort_array(F.collect_list(F.struct(*table.columns))).alias("buckets"))
+    in_one_row = table.agg(F.sort_array(F.collect_list(F.struct("bucket", "entries")))["entries"].alias("entries"))
 
     def ids(text: Column, known: Column, *values: Column) -> Column:
         own_words = split_words(F.coalesce(text, F.lit("")), pattern)
@@ -304,6 +300,8 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], column: str = "decoded")
     """
 
     def joined(token_ids: Column, pieces: Column) -> Column:
-        return F.array_join(F.transform(token_ids, lambda token_id: F.get(pieces, token_id)), "").cast("binary")
+        # Casts between binary and string leave the bytes alone, also where a piece ends within a character.
+        parts = F.transform(token_ids, lambda token_id: F.get(pieces, token_id)).cast("array<string>")
+        return F.array_join(parts, "").cast("binary")
 
     return _derived(encoded, "token_ids", "decoded", [_inline_table(encoded.sparkSession, _pieces(ranks))], joined)

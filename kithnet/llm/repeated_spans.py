@@ -1,7 +1,10 @@
-"""Removing passages that the corpus has already had, by sliding spans of sentences (Raffel et al., 2020)."""
+"""Removing passages that the corpus has already had, by sliding spans of sentences (Raffel et al., 2020).
+
+Sliding windows of words find the long passages, wherever in a sentence they start and end.
+"""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import compress
 
@@ -11,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithnet.llm.batches import lists, scramble, text_function
+from kithnet.llm.batches import lists, records, scramble, text_function
 from kithnet.llm.corpus import document_key, unused_name, with_fields, with_text
 from kithnet.operators.skew import HotKeys
 from kithnet.sources.scratch import Saved, leaves_only_its_result, materialize
@@ -21,6 +24,7 @@ SENTENCE = re.compile(
     r"""(?=.) \s*+ (?: [^.!?…。！？\n]++ | [.!?…]++ ["'”’»)\]]*+ (?=\S) )*+ [.!?…。！？]*+ ["'”’»)\]]*+ \s*+""",
     re.VERBOSE | re.DOTALL,
 )
+WORD = re.compile(r"\s*+\S++\s*+")
 
 COLUMNS = {"text": "string", "n_sentences": "long", "n_removed_sentences": "long", "n_removed_words": "long"}
 
@@ -35,20 +39,65 @@ class SpanRule:
     """A run of consecutive sentences is a span once it has `sentences` sentences and `min_words` words.
 
     The floor on words keeps short stock sentences from matching by chance. Fewer sentences do if they have
-    `enough_words`, so that a passage of one or two very long sentences is found too.
+    `enough_words`, so that a passage of one or two very long sentences is found too. Whatever its sentences, any
+    run of `passage_words` words is a window, and is compared as well.
     """
 
     sentences: int = 3
     min_words: int = 25
     enough_words: int = 35
+    passage_words: int = 51
 
     def __post_init__(self) -> None:
-        if min(self.sentences, self.min_words, self.enough_words) < 1:
+        if min(self.sentences, self.min_words, self.enough_words, self.passage_words) < 1:
             raise ValueError("a span needs at least one sentence and one word")
 
 
+def _run_hasher(parts: list[bytes]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from the starts and ends of runs of `parts` to their hashes."""
+    count = len(parts)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64, count)
+    sums = np.append(np.uint64(0), (hashes * np.full(count, _BASE, np.uint64).cumprod()).cumsum())
+    unshift = np.full(count, _INVERSE, np.uint64).cumprod()
+    return lambda starts, ends: scramble((sums[ends] - sums[starts]) * unshift[starts]).view(np.int64)
+
+
+class WordWindows:
+    """The `hashes` of all runs of `width` words in one text, in order."""
+
+    def __init__(self, words: list[bytes], width: int):
+        self._count, self._width, self._hash_runs = len(words), width, _run_hasher(words)
+        self.hashes = self._runs(width)
+
+    def anchors(self) -> np.ndarray:
+        """For each window, the least hash among its runs of half the width (Schleimer et al., 2003).
+
+        Equal windows have equal anchors, and so do most neighbours, which leaves a text few distinct ones.
+        """
+        half = (self._width + 1) // 2
+        least, reach, choices = self._runs(half), 1, self._width - half + 1
+        while step := min(reach, choices - reach):
+            least, reach = np.minimum(least[:-step], least[step:]), reach + step
+        return least
+
+    def covered(self, seen_elsewhere: np.ndarray | None) -> np.ndarray:
+        """Which words lie in one of the given windows, or in a window that this text has had before."""
+        repeated = np.ones(len(self.hashes), bool)
+        repeated[np.unique(self.hashes, return_index=True)[1]] = False
+        if seen_elsewhere is not None:
+            repeated |= np.isin(self.hashes, seen_elsewhere)
+        starts, edges = np.flatnonzero(repeated), np.zeros(self._count + 1, np.int64)
+        edges[starts] += 1
+        edges[starts + self._width] -= 1
+        return edges[:-1].cumsum() > 0
+
+    def _runs(self, width: int) -> np.ndarray:
+        starts = np.arange(self._count - width + 1)
+        return self._hash_runs(starts, starts + width)
+
+
 class SentenceSpans:
-    """One text's `sentences`, their `words`, and the shortest span that starts or ends with each sentence.
+    """One text's `sentences`, their `words`, its `windows`, and the shortest span that starts or ends with each sentence.
 
     Every longer run is covered by such spans. `starts` and `ends` count sentences, and `hashes` ignore spacing.
     """
@@ -66,11 +115,9 @@ class SentenceSpans:
         forward, backward = ends <= count, (starts >= 0) & (ends[starts] != cuts)
         starts, ends = np.append(cuts[forward], starts[backward]), np.append(ends[forward], cuts[backward])
 
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, count)
-        sums = np.append(np.uint64(0), (hashes * np.full(count, _BASE, np.uint64).cumprod()).cumsum())
-        unshift = np.full(count, _INVERSE, np.uint64).cumprod()
         self.starts, self.ends = starts, ends
-        self.hashes = scramble((sums[ends] - sums[starts]) * unshift[starts]).view(np.int64)
+        self.hashes = _run_hasher(spelled)(starts, ends)
+        self.windows = WordWindows(b" ".join(spelled).split(), rule.passage_words)
 
     def covered(self, seen_elsewhere: np.ndarray | None) -> np.ndarray:
         """Which sentences lie in one of the given spans, or in a span that this text has had before."""
@@ -82,54 +129,95 @@ class SentenceSpans:
             seen.add(span)
         return covered
 
+    def without(self, removed: np.ndarray) -> tuple[str, int]:
+        """The text without the marked words, and how many sentences lose all of theirs."""
+        firsts, kept = self.words.cumsum() - self.words, list(self.sentences)
+        lost = np.add.reduceat(removed, firsts)
+        for at in np.flatnonzero((lost > 0) & (lost < self.words)):
+            kept[at] = "".join(compress(WORD.findall(kept[at]), ~removed[firsts[at] : firsts[at] + self.words[at]]))
+        text = "".join(compress(kept, lost < self.words))
+        return text.rstrip() if removed[-1] else text, int((lost == self.words).sum())
+
+
+def _distinct(hashes: list[np.ndarray]) -> pa.ListArray:
+    own = [pa.array(values).unique() for values in hashes]
+    return lists(pa.concat_arrays(own), np.array([*map(len, own)]))
 
-def _distinct_spans(text: Column, rule: SpanRule) -> Column:
-    def hash_spans(texts: pa.Array) -> pa.Array:
-        spans = [np.unique(SentenceSpans(text, rule).hashes) for text in texts.to_pylist()]
-        return lists(np.concatenate(spans), np.array([len(hashes) for hashes in spans]))
 
-    return text_function(hash_spans, "array<long>")(text)
+def _marked_text_function(compute: Callable[[Iterator[tuple]], pa.Array], returns: str) -> Callable[..., Column]:
+    """A function of a text column and one of hashes, which gives `compute` some rows at a time. Nulls become None."""
+
+    def apply(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, marks in batches:
+            for start in range(0, len(texts), _ROWS_PER_OUTPUT):
+                rows = zip(texts.slice(start, _ROWS_PER_OUTPUT), marks.slice(start, _ROWS_PER_OUTPUT))
+                yield compute((text.as_py(), own.values.to_numpy() if own.is_valid else None) for text, own in rows)
+
+    return F.arrow_udf(apply, returns).asNondeterministic()
+
+
+def _spans_and_anchors(text: Column, rule: SpanRule) -> Column:
+    def hash_texts(texts: pa.Array) -> pa.Array:
+        parsed = (SentenceSpans(text, rule) for text in texts.to_pylist())
+        spans, anchors = map(list, zip(*((own.hashes, own.windows.anchors()) for own in parsed)))
+        return records(spans=_distinct(spans), anchors=_distinct(anchors))
+
+    return text_function(hash_texts, "spans array<long>, anchors array<long>")(text)
+
+
+def _anchored_windows(text: Column, anchors: Column, rule: SpanRule) -> Column:
+    def hash_windows(text: str | None, anchors: np.ndarray) -> np.ndarray:
+        windows = SentenceSpans(text or "", rule).windows
+        return windows.hashes[np.isin(windows.anchors(), anchors)]
+
+    hashed = _marked_text_function(lambda rows: _distinct([hash_windows(*row) for row in rows]), "array<long>")
+    return hashed(text, anchors)
 
 
 def _rewritten(text: Column, spans: Column, rule: SpanRule) -> Column:
     kinds = pa.struct({name: pa.string() if kind == "string" else pa.int64() for name, kind in COLUMNS.items()})
 
-    def rewrite(text: str | None, seen_elsewhere: pa.Array | None) -> tuple:
+    def rewrite(text: str | None, seen_elsewhere: np.ndarray | None) -> tuple:
         own = SentenceSpans(text or "", rule)
-        covered = own.covered(None if seen_elsewhere is None else seen_elsewhere.to_numpy())
-        if covered.any():
-            text = "".join(compress(own.sentences, ~covered))
-            text = text.rstrip() if covered[-1] else text
-        return text, len(covered), int(covered.sum()), int(own.words[covered].sum())
-
-    def apply(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, seen in batches:
-            for start in range(0, len(texts), _ROWS_PER_OUTPUT):
-                rows = zip(texts.slice(start, _ROWS_PER_OUTPUT), seen.slice(start, _ROWS_PER_OUTPUT))
-                yield pa.array([rewrite(text.as_py(), hashes.values) for text, hashes in rows], kinds)
+        removed = own.covered(seen_elsewhere).repeat(own.words) | own.windows.covered(seen_elsewhere)
+        text, emptied = own.without(removed) if removed.any() else (text, 0)
+        return text, len(own.sentences), emptied, int(removed.sum())
 
     returns = ", ".join(f"{name} {kind}" for name, kind in COLUMNS.items())
-    return F.arrow_udf(apply, returns).asNondeterministic()(text, spans)
+    return _marked_text_function(lambda rows: pa.array([rewrite(*row) for row in rows], kinds), returns)(text, spans)
+
+
+def _shared(hashed: DataFrame, column: str) -> DataFrame:
+    """Each `doc_id` with each `hash` in its `column` that another row has too, and the `first_id` to have it."""
+    hashes = hashed.select("doc_id", F.explode(column).alias("hash"))
+    holders = hashes.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("holders"))
+    repeated = Saved(holders.where("holders > 1"), most=F.max("holders"))
+    hot = HotKeys.among(repeated.rows, "hash", "holders", repeated["most"])
+    return hot.join(hashes, repeated.rows.drop("holders"), "hash")
 
 
 @leaves_only_its_result
 def _spans_seen_earlier(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """Each `doc_id` with the hashes of its `spans` that a document with a lower id has too."""
-    hashes = _distinct_spans(F.col("text"), rule).alias("spans")
-    hashed = materialize(docs.select(document_key().alias("doc_id"), hashes))
-    spans = hashed.select("doc_id", F.explode("spans").alias("span"))
-    holders = spans.groupBy("span").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("holders"))
-    repeated = Saved(holders.where("holders > 1"), most=F.max("holders"))
-    hot = HotKeys.among(repeated.rows, "span", "holders", repeated["most"])
-    later = hot.join(spans, repeated.rows.drop("holders"), "span").where("doc_id > first_id")
-    return later.groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
+    """Each `doc_id` with the hashes of its `spans`, windows included, that a document with a lower id has too.
+
+    There is a window for nearly every word, but one can be shared only if its anchor is. Just those are shuffled.
+    """
+    texts = docs.select(document_key().alias("doc_id"), "text")
+    hashed = materialize(with_fields(texts, _spans_and_anchors(F.col("text"), rule), ["spans", "anchors"]).drop("text"))
+    anchors = _shared(hashed, "anchors").groupBy("doc_id").agg(F.collect_set("hash").alias("anchors"))
+    candidates = _anchored_windows(F.col("text"), F.col("anchors"), rule).alias("windows")
+    windows = materialize(texts.join(materialize(anchors), "doc_id").select("doc_id", candidates))
+    later = _shared(hashed, "spans").unionByName(_shared(windows, "windows")).where("doc_id > first_id")
+    return later.groupBy("doc_id").agg(F.collect_set("hash").alias("spans"))
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule(), counts: bool = True) -> DataFrame:
-    """Remove from each `text` the sentences covered by a span that occurs earlier in the corpus.
+    """Remove from each `text` the sentences of every span, and the words of every window, that the corpus has earlier.
 
     Earlier means in a document with a lower `doc_id`, or further up in the same one. Every row is returned, with
     `n_chars`, if present, brought up to date. `counts` adds `n_sentences`, `n_removed_sentences` and `n_removed_words`.
+    A sentence counts as removed if it loses all its words.
+
     What stays is unchanged, and a text that loses everything becomes empty. Only 64-bit hashes are compared, which
     takes one span in ten million for another in a corpus of four trillion spans. Counts are combined before the
     shuffle, and a span that very many documents share is split over tasks.

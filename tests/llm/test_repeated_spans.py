@@ -1,4 +1,4 @@
-"""Removing repeated passages, against a search of all runs of sentences."""
+"""Removing repeated passages, against a search of all runs of sentences and of words."""
 
 import random
 
@@ -12,8 +12,17 @@ from tests.support import assert_same_rows, frame
 pytestmark = pytest.mark.concurrent
 
 
+def in_repeated_windows(words: list[str], rule: SpanRule, seen: set[tuple]) -> set[int]:
+    covered = set()
+    for start in range(len(words) - rule.passage_words + 1):
+        window = tuple(words[start : start + rule.passage_words])
+        covered |= set(range(start, start + len(window))) if window in seen else set()
+        seen.add(window)
+    return covered
+
+
 def without_repeats(corpus: list[list[str]], rule: SpanRule) -> list[list[str]]:
-    seen, kept = set(), []
+    seen, seen_windows, kept = set(), set(), []
     for sentences in corpus:
         covered = set()
         for start in range(len(sentences)):
@@ -23,7 +32,12 @@ def without_repeats(corpus: list[list[str]], rule: SpanRule) -> list[list[str]]:
                 if words >= rule.enough_words or (len(run) >= rule.sentences and words >= rule.min_words):
                     covered |= set(range(start, end)) if run in seen else set()
                     seen.add(run)
-        kept.append([sentence for at, sentence in enumerate(sentences) if at not in covered])
+        owned = [(at, word) for at, sentence in enumerate(sentences) for word in sentence.split()]
+        repeated, left = in_repeated_windows([word for _, word in owned], rule, seen_windows), {}
+        for place, (at, word) in enumerate(owned):
+            if at not in covered and place not in repeated:
+                left.setdefault(at, []).append(word)
+        kept.append([*map(" ".join, left.values())])
     return kept
 
 
@@ -47,10 +61,37 @@ def test_a_passage_is_found_within_a_sentence_and_under_other_spacing(spark):
     respaced = "It starts so: " + "\n".join(passage).replace(" ", "  ") + " The end."
     corpus = [" ".join(passage), respaced, " ".join(passage)]
     found = by_id(remove_repeated_spans(documents(spark, corpus)))
-    expected = [corpus[0], "It starts so: " + passage[0].replace(" ", "  ") + "\nThe end.", ""]
+    expected = [corpus[0], "It starts so: The end.", ""]
     assert [found[n]["text"] for n in range(3)] == expected
 
 
+def test_a_long_passage_goes_whole_however_few_sentences_it_holds(session):
+    corpus, expected = [], []
+    for length in range(50, 61):
+        for stops in ([], [25], [15, 35], [16, 22, 28, 34]):
+            seed = 10 * len(corpus)
+            passage = [word + "." * (at in stops) for at, word in enumerate(texts.words(length, seed))]
+            for is_copy in (False, True):
+                before, after = f"Before {len(corpus)}", f"{len(corpus)} after."
+                corpus.append(" ".join([before, *passage, after]))
+                cut = [f"{before} {after}", len(stops) + 1, len(stops[1:]), length]
+                expected.append(cut if is_copy and length > 50 else [corpus[-1], len(stops) + 1, 0, 0])
+    found = by_id(remove_repeated_spans(documents(session, corpus)))
+    assert [list(found[n].values())[1:] for n in range(len(corpus))] == expected
+
+
+def test_texts_without_stops_equal_a_search_of_all_windows(spark):
+    draw, stock = random.Random(3), texts.words(6_000, 1)
+    starts = [draw.choices(range(5_900), k=2) for _ in range(60)]
+    corpus = [[word for at in (a, b, a) for word in stock[at : at + draw.randint(20, 90)]] for a, b in starts]
+    # Made-up spam of a single word.
+    corpus += [["spam"] * 51, ["buy", *["spam"] * 200, "now"], ["eggs"] * 80]
+    found, seen = by_id(remove_repeated_spans(documents(spark, map(" ".join, corpus)))), set()
+    for doc_id, words in enumerate(corpus):
+        covered = in_repeated_windows(words, SpanRule(), seen)
+        assert found[doc_id]["text"] == " ".join(word for at, word in enumerate(words) if at not in covered)
+
+
 def test_odd_short_and_unique_texts_stay_as_they_are(spark):
     corpus = [*ODD_TEXTS, "Yes. No. Maybe. So."] * 2 + [texts.prose(9_000, 1), "." * 50_000 + "x"]
     assert_same_rows(remove_repeated_spans(documents(spark, corpus), counts=False), enumerate(corpus))

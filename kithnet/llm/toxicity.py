@@ -24,12 +24,11 @@ class Training:
     """How the classifier is built.
 
     It learns from whole texts, at most `texts_per_label` of each label and `words_per_label` words in them. Words and
-    stems are hashed to 32 bits, and the `vocabulary` most widespread hashes that `min_texts` texts have get embeddings.
+    stems are hashed to 32 bits, and every hash that `min_texts` of these texts have gets an embedding.
     """
 
     texts_per_label: int = 8_000
     words_per_label: int = 4_000_000
-    vocabulary: int = 50_000
     min_texts: int = 2
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
@@ -80,7 +79,7 @@ def _word_evidence(texts: list[np.ndarray], labels: np.ndarray, training: Traini
     hashes, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
     seen = np.bincount(codes)
     toxic = np.bincount(codes[np.repeat(labels == 1, [*map(len, present)])], minlength=len(seen))
-    chosen = np.lexsort([hashes, -seen])[: min(training.vocabulary, np.count_nonzero(seen >= training.min_texts))]
+    chosen = np.flatnonzero(seen >= training.min_texts)
     chosen = chosen[hashes[chosen].argsort()]
     seen, toxic = seen[chosen], toxic[chosen]
     # The lower end of Wilson's interval, at three standard errors, for the share of toxic texts among a word's.

@@ -76,6 +76,16 @@ def test_the_network_learns_word_order_and_sees_the_end_of_a_long_text(spark):
     assert all(0 <= row["score"] <= 1 for row in found.values()) and found[4]["score"] == found[5]["score"]
 
 
+def test_a_rare_insult_counts_however_many_words_are_more_widespread(spark):
+    # "zorg" is a made-up insult, and the numbers stand for harmless words.
+    widespread = " ".join(map(str, range(40_000)))
+    corpus = [f"own{n} {'zorg' if n < 4 else widespread if n < 9 else 'fine'}" for n in range(30)]
+    labels = frame(spark, "doc_id long, label int", [(n, int(n < 4)) for n in range(30)])
+    model = toxicity.fit_toxicity_model(documents(spark, corpus), labels, toxicity.Training(steps=50))
+    found = by_id(toxicity.score_toxicity(documents(spark, ["you zorg", "you stranger"]), model))
+    assert found[0]["score"] >= 0.7 > found[1]["score"]
+
+
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(1)
     shapes = astuple(ConvolutionalNet.start(random.random(6), 3, (1, 2, 3), 2, random))

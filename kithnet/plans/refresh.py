@@ -36,10 +36,15 @@ def served_lists(served: Snapshot) -> DataFrame:
     return lists.select("user_id", "list_position", "recommended_user_id", "name", "pagerank_score", "score")
 
 
-def refresh(workspace: Workspace, as_of: date) -> DataFrame:
-    """Publish features, ranks and recommendations, load them and export the cache. Returns everyone's list."""
+def renew(workspace: Workspace, as_of: date) -> Snapshot:
+    """Publish features, ranks and recommendations, load them and export the cache. Returns the store's state."""
     publish_recommendations(workspace, as_of)
-    return served_lists(_serve(workspace))
+    return _serve(workspace)
+
+
+def refresh(workspace: Workspace, as_of: date) -> DataFrame:
+    """`renew` all that is published and served, and return everyone's list."""
+    return served_lists(renew(workspace, as_of))
 
 
 def release(workspace: Workspace, at: datetime, trials: Mapping[int, Weights]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kithnet import tables
 from kithnet.plans.ingest import ingest_edges
-from kithnet.plans.refresh import refresh, served_lists
+from kithnet.plans.refresh import renew, served_lists
 from kithnet.session import side_by_side
 from kithnet.sources.events import read_edge_stream
 from kithnet.sources.store import Snapshot
@@ -46,7 +46,7 @@ def refresh_beside_stream(workspace: Workspace, days: Iterable[date], pause_seco
     def refreshes() -> None:
         try:
             for as_of in days:
-                refresh(workspace, as_of)
+                renew(workspace, as_of)
         finally:
             refreshed.set()
 

@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing rows."""
 
+import io
 import math
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -40,6 +42,20 @@ def rows(result: DataFrame) -> list[tuple]:
     return tuples(result.toArrow())
 
 
+def plan_steps(result: DataFrame) -> list[str]:
+    """The steps of a physical plan, last one first. This borrows standard output, so not in concurrent tests."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return [line.lstrip(" :+-") for line in printed.getvalue().splitlines()]
+
+
+def shuffles_after(result: DataFrame, step: str) -> int:
+    """How many shuffles stand in a plan above the last step that begins with some words."""
+    steps = plan_steps(result)
+    place = next(place for place, line in enumerate(steps) if line.startswith(step))
+    return sum(line.startswith("Exchange") for line in steps[:place])
+
+
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write all of a dataset's tables; those not given are empty."""
     for name, schema in TABLES.items():

@@ -10,8 +10,8 @@ from kithnet.functions.hashing import SEED, draw_fraction
 from kithnet.graph.components import compose_labels, relabel_edges
 from kithnet.graph.edges import Links, linked, name_groups, with_self_loops
 from kithnet.graph.pagerank import NotConverged
-from kithnet.operators.skew import HotKeys, lookup
-from kithnet.sources.scratch import Saved, iterate, leaves_only_its_result, materialize
+from kithnet.operators.skew import HotKeys, lookup, task_count
+from kithnet.sources.scratch import Saved, iterate, leaves_only_its_result, materialize, row_count
 
 # Neighbours that move at the same time can undo each other's gain, so only this share of them does.
 MOVING_SHARE = 0.85
@@ -66,8 +66,10 @@ class _Division:
 
     def __init__(self, links: Links, labels: DataFrame, total_weight: int):
         members = lookup(labels, labels.groupBy("label").agg(F.sum("strength").alias("volume")), "label")
+        heard = links.send(members.selectExpr("user_id", "label", "volume"))
+        # Once all that a vertex hears is in one task, both groupings below need no further shuffle.
         offers = (
-            links.send(members.selectExpr("user_id", "label", "volume"))
+            links.hubs.gather(heard, "dst", "src", task_count(labels.sparkSession, row_count(links.edges)))
             .groupBy(F.col("dst").alias("user_id"), "strength", "label", "volume")
             .agg(
                 F.expr("max(src = dst) AS is_own"),

@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from kithnet.functions.hashing import SEED
 from kithnet.graph.edges import linked, with_self_loops
-from kithnet.sources.scratch import iterate, materialize
+from kithnet.operators.skew import task_count
+from kithnet.sources.scratch import iterate, materialize, row_count
+
+# Coordinates lie between -1 and 1, and travel as 32-bit multiples of one part in this many.
+_UNIT = (1 << 31) - 1
 
 
 def embed_accounts(edges: DataFrame, dimensions: int = 32, steps: int = 4, seed: int = SEED) -> DataFrame:
@@ -13,17 +17,26 @@ def embed_accounts(edges: DataFrame, dimensions: int = 32, steps: int = 4, seed:
 
     Everyone starts with a random vector and repeatedly takes the mean over themselves and their neighbours. That
     is a random projection of where a short random walk from the account ends (Chen et al., 2019). Unlike
-    skip-gram training, it never needs all the vectors in one place.
+    skip-gram training, it never needs all the vectors in one place. The random vectors are worked out where they
+    are received, so the first step moves only ids.
     """
-    axes = [f"x{axis}" for axis in range(dimensions)]
-    noise = (f"double(xxhash64('{seed}:{axis}', src)) / pow(2, 63) AS {axis}" for axis in axes)
-    means = [F.expr("count(*) - 1 AS degree"), *(F.expr(f"avg({axis}) AS {axis}") for axis in axes)]
-    with linked(with_self_loops(materialize(edges)), cost=dimensions) as links:
+    axes, edges = [f"x{axis}" for axis in range(dimensions)], materialize(edges)
+    noise = [f"double(xxhash64('{seed}:{axis}', src)) / pow(2, 63) AS {axis}" for axis in axes]
+    means = [F.expr("count(*) - 1 AS degree"), *(F.expr(f"sum({axis}) / count(*) AS {axis}") for axis in axes)]
+    packed = F.array(*(F.expr(f"int(rint({axis} * {_UNIT}))") for axis in axes)).alias("packed")
+    unpacked = [f"packed[{place}] / {_UNIT} AS {axis}" for place, axis in enumerate(axes)]
+    with linked(with_self_loops(edges), cost=dimensions) as links:
+        tasks = task_count(edges.sparkSession, row_count(links.edges) * dimensions)
+
+        def received(messages: DataFrame, coordinates: list[str]) -> DataFrame:
+            delivered = links.hubs.gather(messages, "dst", "src", tasks)
+            return delivered.selectExpr("dst AS user_id", *coordinates).groupBy("user_id").agg(*means)
 
         def smooth(vectors: DataFrame) -> DataFrame:
-            return links.send(vectors).groupBy(F.col("dst").alias("user_id")).agg(*means)
+            messages = links.send(vectors.select("user_id", packed))
+            return received(messages.select("src", "dst", "packed"), unpacked)
 
-        vectors = iterate(links.edges.where("src = dst").selectExpr("src AS user_id", *noise), smooth, steps)
+        vectors = iterate(received(links.edges, noise), smooth, steps - 1)
     return (
         vectors.select("user_id", "degree", F.array(*axes).alias("vector"))
         .withColumn("length", F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"))

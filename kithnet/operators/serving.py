@@ -13,7 +13,7 @@ from kithnet.functions.experiment import variant_of
 from kithnet.functions.scores import comparable
 from kithnet.graph.edges import complete
 from kithnet.operators.ranking import first_rows, running_sum, top_n
-from kithnet.operators.skew import HotKeys, lookup
+from kithnet.operators.skew import HotKeys, lookup, only_known
 
 PAIR = ["user_id", "recommended_user_id"]
 
@@ -101,7 +101,7 @@ def recommendations_for(
         recommendations = recommendations.where(F.col("user_id").isin(list(user_ids)))
     accounts = profiles.withColumnRenamed("user_id", "recommended_user_id")
     popular = HotKeys.of(recommendations, "recommended_user_id")
-    known = popular.join(recommendations, accounts, "recommended_user_id", "left_semi")
+    known = only_known(recommendations, accounts, "recommended_user_id")
     # Names are fetched last, so that they are not carried through the sort.
     named = popular.join(top_n_per_user(known, limit, decimals), accounts, "recommended_user_id")
     return named.select("user_id", "list_position", variant_of(), *accounts.columns, "score")

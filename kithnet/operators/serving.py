@@ -42,7 +42,7 @@ def influence_profiles(ranks: DataFrame, users: DataFrame) -> DataFrame:
 
 def restrict_to_users(recommendations: DataFrame, users: DataFrame) -> DataFrame:
     """Keep the rows whose receiver is known. The recommended id isn't checked."""
-    return lookup(recommendations, users.select("user_id"), "user_id", "left_semi")
+    return only_known(recommendations, users, "user_id")
 
 
 def _upsert(current: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:

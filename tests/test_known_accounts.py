@@ -20,3 +20,10 @@ def test_lists_are_trimmed_before_any_shuffle_by_recommended_account(pairs_and_p
     assert not any("SortMergeJoin" in step and "LeftSemi" in step for step in plan_steps(lists))
     offered = {user: {(3 * user + place) % 10_000 for place in range(3)} - {0, 1} for user in range(10_000)}
     assert_same_rows(lists.select(*serving.PAIR), [(user, min(others)) for user, others in offered.items()])
+
+
+def test_unknown_receivers_are_dropped_in_place(pairs_and_profiles):
+    pairs, profiles = pairs_and_profiles
+    kept = serving.restrict_to_users(pairs.replace(5, None, "user_id"), profiles)
+    assert not any(step.startswith("Exchange") for step in plan_steps(kept))
+    assert_same_rows(kept.groupBy("user_id").count(), [(user, 3) for user in range(2, 10_000) if user != 5])

@@ -1,28 +1,34 @@
-"""PageRank to convergence, where a few accounts settle long after the rest."""
+"""PageRank to convergence, without work done twice."""
 
 from itertools import pairwise
-from unittest.mock import Mock
+from threading import current_thread, main_thread
 
 import numpy as np
 
 from kithnet.graph import pagerank
 from kithnet.graph.edges import linked
+from kithnet.sources.scratch import Saved
 from tests.support import assert_same_rows, plan_steps
 from tests.test_graph import directed
 
 
-def test_a_slow_ring_does_not_keep_every_account_sending(spark, monkeypatch):
-    session, size = spark.newSession(), 30
+def test_measuring_the_change_does_not_repeat_the_iterations_before_it(spark, monkeypatch):
+    size, iterations = 30, []
     connections = [*pairwise([0, 1, 2, 3, 4, 0]), *((fan, 0) for fan in range(6, size)), (6, 5), (6, 5), (7, 7)]
     flow = np.zeros((size, size))
     for source, target in connections:
         flow[target, source] += 1
     exact = np.linalg.solve(np.eye(size) - pagerank.DAMPING * flow / np.maximum(flow.sum(axis=0), 1), np.ones(size))
 
-    monkeypatch.setattr(pagerank, "_advance", advance := Mock(wraps=pagerank._advance))
-    ranks = pagerank.pagerank_converged(directed(session, connections))
+    def counting_iterations(rows, **aggregates):
+        if "highest" in aggregates and current_thread() is main_thread():
+            iterations.append(plan_steps(rows).count("Union"))
+        return Saved(rows, **aggregates)
+
+    monkeypatch.setattr(pagerank, "Saved", counting_iterations)
+    ranks = pagerank.pagerank_converged(directed(spark, connections))
     assert_same_rows(ranks, enumerate(exact / exact.sum()), tolerance=1e-3)
-    assert 0 < sum(call.args[1].sparkSession is session for call in advance.call_args_list) <= 24
+    assert set(iterations) == {1}
 
 
 def test_values_follow_the_layout_of_the_edges_and_not_the_other_way_round(spark):

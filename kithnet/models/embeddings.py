@@ -8,8 +8,8 @@ from kithnet.graph.edges import linked, with_self_loops
 from kithnet.operators.skew import task_count
 from kithnet.sources.scratch import iterate, materialize, row_count
 
-# Coordinates lie between -1 and 1, and travel as 32-bit multiples of one part in this many.
-_UNIT = (1 << 31) - 1
+# Coordinates lie between -1 and 1, and travel in 48 bits, as multiples of one part in this many.
+_UNIT = (1 << 47) - 1
 
 
 def embed_accounts(edges: DataFrame, dimensions: int = 32, steps: int = 4, seed: int = SEED) -> DataFrame:
@@ -23,18 +23,20 @@ def embed_accounts(edges: DataFrame, dimensions: int = 32, steps: int = 4, seed:
     axes, edges = [f"x{axis}" for axis in range(dimensions)], materialize(edges)
     noise = [f"double(xxhash64('{seed}:{axis}', src)) / pow(2, 63) AS {axis}" for axis in axes]
     means = [F.expr("count(*) - 1 AS degree"), *(F.expr(f"sum({axis}) / count(*) AS {axis}") for axis in axes)]
-    packed = F.array(*(F.expr(f"int(rint({axis} * {_UNIT}))") for axis in axes)).alias("packed")
-    unpacked = [f"packed[{place}] / {_UNIT} AS {axis}" for place, axis in enumerate(axes)]
+    fixed = [F.expr(f"bigint(rint({axis} * {_UNIT}))") for axis in axes]
+    high = F.array(*(F.shiftright(value, 16).cast("int") for value in fixed)).alias("high")
+    low = F.array(*((value.bitwiseAND(65535) - 32768).cast("short") for value in fixed)).alias("low")
+    unpacked = [f"(high[{i}] * 65536L + low[{i}] + 32768) / {_UNIT} AS {axis}" for i, axis in enumerate(axes)]
     with linked(with_self_loops(edges), cost=dimensions) as links:
-        tasks = task_count(edges.sparkSession, row_count(links.edges) * dimensions)
+        tasks = task_count(edges.sparkSession, row_count(links.edges))
 
         def received(messages: DataFrame, coordinates: list[str]) -> DataFrame:
             delivered = links.hubs.gather(messages, "dst", "src", tasks)
             return delivered.selectExpr("dst AS user_id", *coordinates).groupBy("user_id").agg(*means)
 
         def smooth(vectors: DataFrame) -> DataFrame:
-            messages = links.send(vectors.select("user_id", packed))
-            return received(messages.select("src", "dst", "packed"), unpacked)
+            messages = links.send(vectors.select("user_id", high, low))
+            return received(messages.select("src", "dst", "high", "low"), unpacked)
 
         vectors = iterate(received(links.edges, noise), smooth, steps - 1)
     return (

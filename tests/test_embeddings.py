@@ -14,7 +14,7 @@ def test_vectors_travel_as_integers_and_keep_their_values(crowded, monkeypatch):
     connections, sent, send = SMALL + [(1, fan) for fan in range(7, 70)], [], Links.send
     monkeypatch.setattr(Links, "send", lambda links, values: sent.append(values.dtypes) or send(links, values))
     found = rows(embed_accounts(undirected(crowded, connections), dimensions=8, steps=3))
-    assert [("user_id", "bigint"), ("packed", "array<int>")] in sent
+    assert [("user_id", "bigint"), ("high", "array<int>"), ("low", "array<smallint>")] in sent
 
     noise = (f"xxhash64('{SEED}:x{axis}', id) / pow(2, 63)" for axis in range(8))
     vectors, graph = np.array(rows(crowded.range(70).selectExpr(*noise))), plain.neighbours(connections)
@@ -22,4 +22,4 @@ def test_vectors_travel_as_integers_and_keep_their_values(crowded, monkeypatch):
         vectors = {user: np.mean([vectors[v] for v in (user, *graph[user])], axis=0) for user in graph}
     assert {user: degree for user, degree, _ in found} == {user: len(graph[user]) for user in graph}
     for user, _, embedding in found:
-        np.testing.assert_allclose(embedding, vectors[user] / np.linalg.norm(vectors[user]), rtol=0, atol=1e-8)
+        np.testing.assert_allclose(embedding, vectors[user] / np.linalg.norm(vectors[user]), rtol=0, atol=1e-12)

@@ -1,5 +1,7 @@
 """A holdout tries any number of weight vectors without storing or shuffling its candidates."""
 
+import pytest
+
 from kithnet import schemas
 from kithnet.operators.candidates import per_trial
 from kithnet.operators.evaluation import Holdout
@@ -14,3 +16,22 @@ def test_all_trials_are_ranked_where_the_candidates_are_counted(spark):
     trials = per_trial({1: Weights(1, 0, 0, 0), 2: Weights(0, 0, 0, 0)})
     assert shuffles_after(holdout.candidates.best(trials, k=1), "Generate inline(arrays_zip") == 0
     assert_same_rows(holdout.measure(trials, k=1).select("trial_id", "target_count", "hits"), [(1, 4, 1), (2, 4, 2)])
+
+
+def test_hits_of_all_trials_are_counted_without_a_shuffle(spark):
+    hidden = frame(spark, "src long, dst long", [(1, 4), (1, 5)])
+    holdout = Holdout.of(directed(spark, SMALL), hidden, frame(spark, schemas.USER_METRICS, []))
+    measured = holdout.measure(per_trial({1: Weights(), 2: Weights(1, 0, 0, 0)}), k=1)
+    assert shuffles_after(measured, "Generate inline(arrays_zip") == 0
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("strangers", [1, 40])
+def test_ties_are_hits_and_targets_that_are_no_candidates_are_misses(crowded, strangers):
+    known = directed(crowded, [(1, 2), (2, 1), (2, 3), (2, 3), (2, 4), (2, 5), (2, 6)])
+    targets = [(1, 1), (1, 2), (1, 3), (1, 5), (1, 6), (9, 1), *((1, 100 + n) for n in range(strangers))]
+    hidden, metrics = frame(crowded, "src long, dst long", targets), frame(crowded, schemas.USER_METRICS, [])
+    trials = per_trial({1: Weights(1, 0, 0, 0), 2: Weights(-1, 0, 0, 0)})
+    measured = Holdout.of(known, hidden, metrics).measure(trials, k=1).drop("precision_at_k", "recall")
+    listed = [(1, 1, "treatment", 5 + strangers, 1), (2, 1, "treatment", 5 + strangers, 2)]
+    assert_same_rows(measured, [*listed, (1, 9, None, 1, 0), (2, 9, None, 1, 0)])

@@ -10,15 +10,17 @@ Small Spark jobs leave most cores idle, so queries, and tests marked `concurrent
 import inspect
 import os
 from concurrent.futures import Future, ThreadPoolExecutor
+from threading import Lock
 
 import pytest
 from pyspark.sql import SparkSession
 
 from kithnet.operators.skew import ROWS_PER_TASK_SETTING
 from kithnet.session import build_session
+from kithnet.sources import scratch
 from kithnet.workspace import Workspace
 from tests.awkward import awkward_tables
-from tests.support import Outcome, write_tables
+from tests.support import Outcome, Written, plan_steps, write_tables
 
 CONCURRENT_QUERIES = 7
 
@@ -84,6 +86,31 @@ def session(request) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def watched(spark) -> SparkSession:
+    """A session of the test's own, in which nothing counts as small and a few dozen rows take several tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(ROWS_PER_TASK_SETTING, "25")
+    return session
+
+
+@pytest.fixture
+def written(watched, monkeypatch) -> list[Written]:
+    """The intermediate tables that the `watched` session writes."""
+    tables, write, printing = [], scratch.write_measured, Lock()
+
+    def noting(rows, path, **aggregates):
+        measured = write(rows, path, **aggregates)
+        if rows.sparkSession is watched:
+            with printing:
+                tables.append(Written(rows.columns, measured["rows"], plan_steps(rows)))
+        return measured
+
+    monkeypatch.setattr(scratch, "write_measured", noting)
+    return tables
+
+
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace.under(spark, str(tmp_path)).create()

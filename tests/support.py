@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -56,6 +57,14 @@ def shuffles_after(result: DataFrame, step: str) -> int:
     return sum(line.startswith("Exchange") for line in steps[:place])
 
 
+class Written(NamedTuple):
+    """An intermediate table's columns, its number of rows, and the steps that made it."""
+
+    columns: list[str]
+    size: int
+    steps: list[str]
+
+
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write all of a dataset's tables; those not given are empty."""
     for name, schema in TABLES.items():

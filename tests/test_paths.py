@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from kithnet.graph.paths import PAGE_LENGTH, mutual_counts
+from kithnet.graph.paths import PAGE_LENGTH, mutual_counts, mutual_counts_by_target
 from kithnet.operators.ranking import top_n
 from kithnet.sources.scratch import materialize
 from tests.support import assert_same_rows, shuffles_after
@@ -29,3 +29,11 @@ def test_pairs_are_counted_and_ranked_without_being_shuffled(crowded):
 def test_counts_are_whole_through_an_account_with_several_pages_of_edges(session):
     counts = mutual_counts(materialize(directed(session, WIDE)))
     assert_same_rows(counts, [(*pair, count) for pair, count in plain_counts(WIDE).items()])
+
+
+@pytest.mark.concurrent
+def test_counts_by_target_are_whole_through_an_account_with_several_pages_of_followers(session):
+    connections = [(second, first) for first, second in WIDE]
+    facts = session.range(3 * PAGE_LENGTH).selectExpr("id AS dst", "-id AS fact")
+    counts = mutual_counts_by_target(materialize(directed(session, connections)), facts)
+    assert_same_rows(counts, [(*pair, count, -pair[1]) for pair, count in plain_counts(connections).items()])

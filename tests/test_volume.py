@@ -1,6 +1,10 @@
 """What recommending writes down and moves between tasks."""
 
+from itertools import takewhile
+
 from kithnet import schemas
+from kithnet.models.ranking_weights import labelled_candidates
+from kithnet.operators.evaluation import EdgeSplit
 from kithnet.operators.recommend import recommend
 from kithnet.sources.scratch import materialize
 from tests.support import assert_same_rows, frame
@@ -25,3 +29,13 @@ def test_the_best_are_found_without_writing_a_row_per_edge(watched, written):
     written.clear()
     assert_same_rows(recommend(*tables, limit=1).select(*COUNTS), CANDIDATES[::3])
     assert max(table.size for table in written) == ACCOUNTS
+
+
+def test_examples_are_labelled_without_being_shuffled(watched, written):
+    edges, _, metrics = ring(watched)
+    hidden = [(0, 0), (0, 1), (0, 4), (0, 10)]
+    labelled = labelled_candidates(EdgeSplit(edges, directed(watched, hidden), len(RING), len(hidden)), metrics)
+    expected = [(*row, row[:2] == (0, 4)) for row in CANDIDATES[:3]]
+    assert_same_rows(labelled.select("src", "dst", "mutual_friends", "hidden"), expected)
+    after_counting = takewhile(lambda step: not step.startswith("Generate inline(arrays_zip"), written[-1].steps)
+    assert not any(step.startswith("Exchange") for step in after_counting)

@@ -3,11 +3,12 @@
 from itertools import takewhile
 
 from kithnet import schemas
+from kithnet.graph.paths import exclude_connected
 from kithnet.models.ranking_weights import labelled_candidates
-from kithnet.operators.evaluation import EdgeSplit
+from kithnet.operators.evaluation import EdgeSplit, Holdout, evaluate_holdout
 from kithnet.operators.recommend import recommend
 from kithnet.sources.scratch import materialize
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, plan_steps
 from tests.test_graph import directed
 
 ACCOUNTS = 20
@@ -39,3 +40,12 @@ def test_examples_are_labelled_without_being_shuffled(watched, written):
     assert_same_rows(labelled.select("src", "dst", "mutual_friends", "hidden"), expected)
     after_counting = takewhile(lambda step: not step.startswith("Generate inline(arrays_zip"), written[-1].steps)
     assert not any(step.startswith("Exchange") for step in after_counting)
+
+
+def test_later_connections_are_checked_against_the_graph_once(watched, written):
+    edges, _, metrics = ring(watched)
+    later = exclude_connected(directed(watched, [(0, 1), (0, 4), (0, 10)]), edges)
+    measured = evaluate_holdout(Holdout.of(edges, later, metrics))
+    plans = [plan_steps(measured), *(table.steps for table in written)]
+    assert sum("LeftAnti" in step for steps in plans for step in steps) == 1
+    assert_same_rows(measured, [("control", 1, 0.1, 0.5)])

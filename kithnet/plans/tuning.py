@@ -8,7 +8,7 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
-from kithnet.graph.edges import directed_edges
+from kithnet.graph.edges import stored_edges
 from kithnet.operators.evaluation import EdgeSplit, Holdout, K, evaluate_holdout, split_edges, tune_weights
 from kithnet.sources.files import write_snapshot
 from kithnet.sources.filesystem import Location
@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 def hold_out(workspace: Workspace, edges: DataFrame | None = None) -> Holdout:
     """Hide a fifth of the connections and build candidates from the rest and the published user metrics."""
-    split = EdgeSplit.of(directed_edges(workspace.read_raw("connections")) if edges is None else edges)
+    split = EdgeSplit.of(stored_edges(workspace.read_raw("connections")) if edges is None else edges)
     log.info("Training on %d edges and testing on %d", split.train_count, split.test_count)
     return split.holdout(workspace.read_published(USER_METRICS))
 

@@ -7,8 +7,10 @@ from kithnet.graph.paths import exclude_connected
 from kithnet.models.ranking_weights import labelled_candidates
 from kithnet.operators.evaluation import EdgeSplit, Holdout, evaluate_holdout
 from kithnet.operators.recommend import recommend
+from kithnet.plans.scoring import read_edges
+from kithnet.sources.files import export_csv
 from kithnet.sources.scratch import materialize
-from tests.support import assert_same_rows, frame, plan_steps
+from tests.support import assert_same_rows, frame, plan_steps, rows
 from tests.test_graph import directed
 
 ACCOUNTS = 20
@@ -49,3 +51,18 @@ def test_later_connections_are_checked_against_the_graph_once(watched, written):
     plans = [plan_steps(measured), *(table.steps for table in written)]
     assert sum("LeftAnti" in step for steps in plans for step in steps) == 1
     assert_same_rows(measured, [("control", 1, 0.1, 0.5)])
+
+
+def test_a_split_writes_each_edge_once(watched, written):
+    edges, _, _ = ring(watched)
+    written.clear()
+    split = EdgeSplit.of(edges)
+    train, test = materialize(split.train), materialize(split.test)
+    assert sum(table.size for table in written) == split.train_count + split.test_count == len(RING)
+    assert_same_rows(train.union(test).select("src", "dst"), RING)
+
+
+def test_raw_connections_are_stored_in_order(workspace):
+    connections = frame(workspace.spark, schemas.CONNECTIONS, [*RING[::-1], *RING, (None, 1)])
+    export_csv(connections, workspace.raw_path("connections"))
+    assert rows(read_edges(workspace)) == [(*pair, 2) for pair in sorted(RING)]

@@ -38,11 +38,15 @@ def recommend(
     metrics: DataFrame,
     weights: ArmWeights | Weights = ArmWeights(),
     limit: int | None = None,
+    by_user: bool = False,
 ) -> DataFrame:
-    """Scored friend-of-friend recommendations: all of them, or each user's `limit` best with `list_position`."""
+    """Scored friend-of-friend recommendations: all of them, or each user's `limit` best with `list_position`.
+
+    Without a limit, `by_user` chooses how the rows are laid out, as in `all_candidates`.
+    """
     edges = materialize(edges)
     if limit is None:
-        return score_candidates(all_candidates(edges, ranks, metrics), weights)
+        return score_candidates(all_candidates(edges, ranks, metrics, by_user), weights)
     best = Candidates.of(edges, ranks, metrics).best(per_arm(weights), limit)
     return best.select(
         F.col("src").alias("user_id"),

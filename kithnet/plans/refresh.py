@@ -38,7 +38,7 @@ def served_lists(served: Snapshot) -> DataFrame:
 
 def renew(workspace: Workspace, as_of: date) -> Snapshot:
     """Publish features, ranks and recommendations, load them and export the cache. Returns the store's state."""
-    publish_recommendations(workspace, as_of)
+    publish_recommendations(workspace, as_of, by_user=True)
     return _serve(workspace)
 
 
@@ -54,7 +54,7 @@ def release(workspace: Workspace, at: datetime, trials: Mapping[int, Weights]) -
         publish_user_metrics(workspace, at.date(), edges)
         holdout = hold_out(workspace, edges)
         tune(workspace, trials, holdout=holdout)
-        publish_recommendations(workspace, edges=edges)
+        publish_recommendations(workspace, edges=edges, by_user=True)
         served = _serve(workspace)
         quality = evaluate(workspace, at, holdout=holdout)
 

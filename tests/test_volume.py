@@ -10,7 +10,7 @@ from kithnet.operators.recommend import recommend
 from kithnet.plans.scoring import read_edges
 from kithnet.sources.files import export_csv
 from kithnet.sources.scratch import materialize
-from tests.support import assert_same_rows, frame, plan_steps, rows
+from tests.support import assert_same_rows, frame, plan_steps, rows, shuffles_after
 from tests.test_graph import directed
 
 ACCOUNTS = 20
@@ -66,3 +66,12 @@ def test_raw_connections_are_stored_in_order(workspace):
     connections = frame(workspace.spark, schemas.CONNECTIONS, [*RING[::-1], *RING, (None, 1)])
     export_csv(connections, workspace.raw_path("connections"))
     assert rows(read_edges(workspace)) == [(*pair, 2) for pair in sorted(RING)]
+
+
+def test_features_do_not_travel_along_the_paths_of_all_recommendations(watched):
+    tables = ring(watched)
+    scored = recommend(*tables)
+    unpacked = next(step for step in plan_steps(scored) if step.startswith("Generate inline(arrays_zip"))
+    assert "pagerank" not in unpacked and shuffles_after(scored, "Generate inline(arrays_zip") == 0
+    assert_same_rows(scored.select(*COUNTS), CANDIDATES)
+    assert_same_rows(scored, rows(recommend(*tables, by_user=True)))

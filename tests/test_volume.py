@@ -8,9 +8,11 @@ from kithnet.models.ranking_weights import labelled_candidates
 from kithnet.operators.evaluation import EdgeSplit, Holdout, evaluate_holdout
 from kithnet.operators.recommend import recommend
 from kithnet.plans.scoring import read_edges
+from kithnet.queries.recommendations import edges_of
+from kithnet.sources.dataset import Dataset
 from kithnet.sources.files import export_csv
 from kithnet.sources.scratch import materialize
-from tests.support import assert_same_rows, frame, plan_steps, rows, shuffles_after
+from tests.support import assert_same_rows, frame, plan_steps, rows, shuffles_after, write_tables
 from tests.test_graph import directed
 
 ACCOUNTS = 20
@@ -75,3 +77,9 @@ def test_features_do_not_travel_along_the_paths_of_all_recommendations(watched):
     assert "pagerank" not in unpacked and shuffles_after(scored, "Generate inline(arrays_zip") == 0
     assert_same_rows(scored.select(*COUNTS), CANDIDATES)
     assert_same_rows(scored, rows(recommend(*tables, by_user=True)))
+
+
+def test_a_datasets_edges_are_stored_in_order_with_one_shuffle(watched, written, tmp_path):
+    edges = edges_of(Dataset(watched, write_tables(tmp_path, {"connections": RING[::-1]})))
+    assert rows(edges) == [(*pair, 1) for pair in sorted(RING)]
+    assert sum(step.startswith("Exchange") for table in written for step in table.steps) == 1

@@ -1,6 +1,8 @@
 """Communities in an undirected edge list without self-loops. Each is named by its smallest member."""
 
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -61,22 +63,43 @@ def community_profiles(edges: DataFrame, communities: DataFrame, profiles: DataF
     )
 
 
+def _heard(links: Links, labels: DataFrame | None) -> DataFrame:
+    """Each edge with the `label` and `volume` of its source's community. Without labels, all vertices are alone."""
+    if labels is None:
+        # Each edge is there in both directions, so read backwards it already lies with the vertex that hears it.
+        return links.by_source.selectExpr("dst AS src", "src AS dst", "dst AS label", "strength AS volume", "weight")
+    members = lookup(labels, labels.groupBy("label").agg(F.sum("strength").alias("volume")), "label")
+    return links.send(members.select("user_id", "label", "volume"))
+
+
+def _offers(links: Links, labels: DataFrame | None) -> Iterator[DataFrame]:
+    """Each vertex's `ties` to every community that it hears of, in tables that share no vertex.
+
+    All that an ordinary vertex hears is brought to one task, so grouping it needs no further shuffle. The sender's id
+    stays behind, and the hearer's `strength` joins it there. What hubs hear is added up across tasks instead.
+    """
+    heard = _heard(links, labels).selectExpr("dst AS user_id", "label", "volume", "weight", "src = dst AS is_own")
+    strengths = links.edges.where("weight = 0").selectExpr("dst AS user_id", "strength")
+
+    def added_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id", "strength", "label", "volume").agg(
+            F.max("is_own").alias("is_own"),
+            F.sum("weight").alias("weight"),
+            F.expr("sum(IF(is_own, 0, weight)) AS ties"),
+        )
+
+    if links.hubs.slices is not None:
+        hubs = F.broadcast(links.hubs.slices.selectExpr("src AS user_id"))
+        yield added_up(heard.join(F.broadcast(strengths.join(hubs, "user_id")), "user_id"))
+        heard = heard.join(hubs, "user_id", "left_anti")
+    gathered = heard.repartition(task_count(heard.sparkSession, row_count(links.edges)), "user_id")
+    yield added_up(gathered.join(strengths.hint("shuffle_hash"), "user_id"))
+
+
 class _Division:
     """A division of a weighted graph, its exact modularity, and the best move that each vertex could make."""
 
-    def __init__(self, links: Links, labels: DataFrame, total_weight: int):
-        members = lookup(labels, labels.groupBy("label").agg(F.sum("strength").alias("volume")), "label")
-        heard = links.send(members.selectExpr("user_id", "label", "volume"))
-        # Once all that a vertex hears is in one task, both groupings below need no further shuffle.
-        offers = (
-            links.hubs.gather(heard, "dst", "src", task_count(labels.sparkSession, row_count(links.edges)))
-            .groupBy(F.col("dst").alias("user_id"), "strength", "label", "volume")
-            .agg(
-                F.expr("max(src = dst) AS is_own"),
-                F.sum("weight").alias("weight"),
-                F.expr("sum(IF(src = dst, 0, weight)) AS ties"),
-            )
-        )
+    def __init__(self, links: Links, labels: DataFrame | None, total_weight: int):
         # A vertex's ties to the other members of a community, less those that chance would give it.
         surplus = f"ties - strength / {total_weight} * (volume - IF(is_own, strength, 0))"
         moves = (
@@ -87,9 +110,10 @@ class _Division:
                 F.expr("max(IF(is_own, struct(label, volume, weight, surplus), NULL)) AS own"),
             )
             .selectExpr("user_id", "strength", "own.*", "best.label AS target", "best.surplus - own.surplus AS gain")
+            for offers in _offers(links, labels)
         )
         self.moves = Saved(
-            moves,
+            reduce(lambda rows, more: rows.union(more), moves),
             inside=F.sum("weight"),
             expected=F.expr("sum(CAST(strength AS DECIMAL(18, 0)) * CAST(volume AS DECIMAL(18, 0)))"),
             gain=F.expr("sum(CAST(gain AS DECIMAL(28, 9)))"),
@@ -120,6 +144,13 @@ def _with_strengths(graph: DataFrame) -> DataFrame:
     return lookup(graph, strengths, "dst").unionByName(loops)
 
 
+def _contracted(links: Links, labels: DataFrame) -> DataFrame:
+    """The graph of the communities. Sources are relabelled where their edges lie."""
+    halfway = links.send(labels).where("weight > 0").selectExpr("src", "dst", "label AS origin", "weight")
+    ends = links.hubs.join(halfway, labels.toDF("dst", "label"), "dst")
+    return ends.groupBy("origin", "label").agg(F.sum("weight")).toDF("src", "dst", "weight")
+
+
 def _settled(
     links: Links, start: _Division, total_weight: int, level: int, max_steps: int, tolerance: float
 ) -> _Division:
@@ -157,14 +188,12 @@ def louvain_communities(
         if level == max_levels:
             raise NotConverged(f"the communities were still merging after {max_levels} levels")
         with linked(_with_strengths(graph.rows)) as links:
-            singletons = links.edges.where("weight = 0").selectExpr("dst AS user_id", "strength", "dst AS label")
-            start = _Division(links, singletons, total_weight)
+            start = _Division(links, None, total_weight)
             best = _settled(links, start, total_weight, level, max_steps, tolerance)
             if best is start and levels:
                 break
             modularity = best.modularity
             levels.append(best.moves.rows.select("user_id", "label"))
-            contracted = relabel_edges(graph.rows, levels[-1], links.hubs)
-            graph = graph.then(contracted.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+            graph = graph.then(_contracted(links, levels[-1]))
     labels = compose_labels(levels or [graph.rows.selectExpr("src AS user_id", "src AS label").distinct()])
     return name_groups(labels, "community_id", "community_size").withColumn("modularity", F.lit(float(modularity)))

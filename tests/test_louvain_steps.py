@@ -1,11 +1,14 @@
 """What one step of the Louvain method moves between tasks."""
 
 import re
+from itertools import takewhile
 from threading import current_thread, main_thread
 
+import pytest
+
 from kithnet.graph import communities
 from kithnet.sources.scratch import Saved
-from tests.support import plan_steps
+from tests.support import assert_same_rows, plan_steps, rows
 from tests.test_graph import undirected
 
 
@@ -21,3 +24,17 @@ def test_offers_are_not_shuffled_again_to_choose_the_best(crowded, monkeypatch):
     communities.louvain_communities(undirected(crowded, [(1, 2), (3, 4)]))
     by_offer = re.compile(r"Exchange hashpartitioning\(.*strength")
     assert plans and not any(by_offer.match(step) for plan in plans for step in plan)
+
+
+def test_the_first_moves_are_chosen_without_shuffling_the_edges(watched, written):
+    communities.louvain_communities(undirected(watched, [(user, user + 1) for user in range(0, 20, 2)]))
+    steps = next(table.steps for table in written if "gain" in table.columns)
+    above_the_edges = takewhile(lambda step: "InMemoryTableScan" not in step, steps)
+    assert not any(step.startswith("Exchange") for step in above_the_edges)
+
+
+@pytest.mark.concurrent
+def test_a_hub_that_is_split_over_tasks_gives_the_same_division(spark, crowded):
+    connections = [*((0, leaf) for leaf in range(1, 31)), (30, 40), (40, 41), (41, 42), (42, 40)]
+    whole, split = (communities.louvain_communities(undirected(session, connections)) for session in (spark, crowded))
+    assert_same_rows(split, rows(whole))

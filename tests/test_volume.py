@@ -83,3 +83,8 @@ def test_a_datasets_edges_are_stored_in_order_with_one_shuffle(watched, written,
     edges = edges_of(Dataset(watched, write_tables(tmp_path, {"connections": RING[::-1]})))
     assert rows(edges) == [(*pair, 1) for pair in sorted(RING)]
     assert sum(step.startswith("Exchange") for table in written for step in table.steps) == 1
+
+
+def test_pages_are_not_shuffled_again_to_meet_their_followers(watched):
+    steps = plan_steps(recommend(*ring(watched), limit=1))
+    assert sum(step.startswith("Exchange hashpartitioning(mid") for step in steps) == 1

Count and rank Jaccard pairs where their user is

Symptom: jaccard_recommendation_job shuffled 571 MB for 7 MB of connections (1,000,000 rows).
Evidence: 426 MB of it was in the two steps that list pairs, which were shuffled row by row to be counted and again to be ranked.
Fix: Send each neighbour list once to every group of nearby accounts that needs it, and count and cut the pairs there, in tasks sized by the number of pairs. Accounts too large for a task are still split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2000 -> 1314 s, shuffle 6.79 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.90 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 872 -> 237 MB; at 6 GB of input CPU 7378 -> 6513 s, shuffle 47.45 -> 22.80 GB, spill 0.02 -> 0.00 GB, read 12.23 -> 11.65 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 1005 -> 948 MB; with hot keys, at 1 GB of input CPU 1981 -> 2351 s, shuffle 7.94 -> 6.36 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 3.59 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 940 -> 604 MB.

@@ -4,24 +4,33 @@ Pairs that meet at an ordinary account are listed, which takes at most `hub_degr
 that they share are then added. Pairs that share nothing but hubs are far too many to list. But two accounts of
 degrees a and b that share c hubs score c / (a + b - c), so among a hub's neighbours only those of low degree
 can matter, and a bound says when to stop looking.
+
+Even the listed pairs far outnumber the edges, so they aren't shuffled. Neighbour lists travel to each account's `home`,
+where its pairs are made, counted and cut down to the few that matter.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kithnet.graph.edges import both_ways, neighbour_counts
-from kithnet.graph.paths import PAIR, exclude_connected
-from kithnet.operators.ranking import first_unseen_within, numbered
-from kithnet.operators.skew import HotKeys, fan_out, lookup, narrowed, task_count
+from kithnet.graph.paths import PAIR, exclude_connected, without_loops
+from kithnet.operators.ranking import first_unseen_within, numbered, top_n
+from kithnet.operators.skew import MIN_ROWS_PER_TASK, HotKeys, fan_out, lookup, narrowed, rows_per_task, task_count
 from kithnet.operators.threshold import best_by_merit, improve_from_lists, tier
 from kithnet.sources.scratch import Saved, leaves_only_its_result, materialize
 
 # An account with more neighbours than this is a hub. The value changes the cost, never the result.
 HUB_DEGREE = 256
 
+# A pair that a task counts and sorts takes about as much memory as this many plain rows.
+PAIR_COST = 8
+
+_PAIR_FACTS = ["connected", "src_degree", "degree_sum", "src_hubs", "dst_hubs"]
+
 
 def _jaccard(shared: Column, degree_sum: Column) -> Column:
     return shared / (degree_sum - shared)
@@ -31,8 +40,106 @@ def _scored(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("jaccard", _jaccard(F.col("shared"), F.col("degree_sum")))
 
 
-def _counting_pairs(circles: DataFrame) -> Saved:
-    return Saved(circles, pairs=F.expr("sum(pow(size(members), 2)) / 2"))
+def _tasks_for(spark: SparkSession, pairs: float, cost: int = 1) -> int:
+    """So many partitions that a task's share of the pairs stays the same however large the graph is."""
+    return max(task_count(spark, pairs), math.ceil(pairs / max(rows_per_task(spark) / cost, MIN_ROWS_PER_TASK)))
+
+
+def _accounts(edges: DataFrame, hub_edges: DataFrame) -> DataFrame:
+    """Each account's `hubs`, `degree` and `anchor`, a min-hash that accounts with common neighbours tend to share.
+
+    A hub is no anchor for its followers, as it would gather too many.
+    """
+    ends = edges.selectExpr("src AS user_id", "hash(dst) AS draw", "false AS is_hub")
+    ends = ends.union(hub_edges.selectExpr("user_id", "hash(hub)", "true"))
+    return ends.groupBy("user_id").agg(
+        F.count_if("is_hub").alias("hubs"),
+        F.count_if(~F.col("is_hub")).alias("degree"),
+        F.expr("least(hash(user_id), nullif(min(draw), min(IF(is_hub, draw, NULL)))) AS anchor"),
+    )
+
+
+def _counting_pairs(accounts: DataFrame, hub_degree: int) -> Saved:
+    """Save the accounts with their `highest` degree, the `widest` circle and the `pairs` that all circles make."""
+    circle = F.when(F.col("degree") <= hub_degree, F.col("degree")).otherwise(1)
+    figures = {"highest": F.max("degree"), "widest": F.max(circle), "pairs": F.sum(F.col("degree") * circle)}
+    return Saved(accounts, **{name: F.zeroifnull(value) for name, value in figures.items()})
+
+
+def _circle_load(everyone: Saved) -> float:
+    """The share of a task that one circle's pairs for one member take at most."""
+    return everyone["widest"] / rows_per_task(everyone.rows.sparkSession)
+
+
+def _part(account: str, load: Column) -> Column:
+    """Deal accounts out into enough parts for a load, which is given in tasks."""
+    return F.pmod(F.xxhash64(account), F.floor(load) + 1)
+
+
+def _with_homes(accounts: DataFrame, votes: DataFrame, circle_load: float) -> DataFrame:
+    """Give accounts of the same circles the same `home`, so that one copy of a circle serves them all.
+
+    `votes` has an `anchor` per neighbour of each ordinary `user_id`, who follows the commonest. Followers who might
+    overfill a task get several homes. An account that might do so alone gets null. Homes never change a result.
+    """
+    counts = votes.groupBy("user_id", "anchor").count()
+    chosen = top_n(counts, ["user_id"], [F.desc("count"), "anchor"], 1).select("user_id", "anchor")
+    followers = accounts.drop("anchor").join(chosen, "user_id", "left")
+    followers = followers.withColumn("anchor", F.coalesce("anchor", F.hash("user_id")))
+    load = F.col("degree") * circle_load
+    home = F.hash("anchor", _part("user_id", F.sum("degree").over(Window.partitionBy("anchor")) * circle_load))
+    return followers.withColumn("home", F.when(load <= 1, home)).drop("anchor")
+
+
+def _parcels(circles: DataFrame) -> DataFrame:
+    """Each circle once per `home` among its members, with the `places` of those who live there."""
+    columns = (f"members.{name} AS {name}" for name in ("user_id", "degree", "hubs"))
+    return (
+        circles.selectExpr("centre", *columns, "members.home AS homes")
+        .withColumn("home", F.explode(F.array_distinct("homes")))
+        .withColumn("places", F.expr("filter(sequence(0, size(homes) - 1), place -> homes[place] = home)"))
+        .drop("homes")
+    )
+
+
+def _meetings(parcels: DataFrame) -> DataFrame:
+    """Pair the member at each of a parcel's places with all others, and with the centre, to which it is `connected`."""
+    seats = parcels.withColumn("one", F.explode("places"))
+    pairs = seats.selectExpr("*", "posexplode(concat(user_id, array(centre))) AS (other, dst)").selectExpr(
+        "home",
+        "user_id[one] AS src",
+        "dst",
+        "int(other < size(user_id)) AS shared",
+        "other = size(user_id) AS connected",
+        "degree[one] AS src_degree",
+        "degree[one] + get(degree, other) AS degree_sum",
+        "hubs[one] AS src_hubs",
+        "get(hubs, other) AS dst_hubs",
+    )
+    return without_loops(pairs)
+
+
+def _shortlisted(meetings: DataFrame, matters: Column) -> DataFrame:
+    """Add up what each pair has `shared` in each home, and keep the pairs that matter."""
+    facts = (F.max(name).alias(name) for name in _PAIR_FACTS)
+    pairs = meetings.groupBy("home", *PAIR).agg(F.sum("shared").alias("shared"), *facts)
+    return _scored(pairs).withColumn("matters", matters).where("matters").drop("home", "jaccard", "matters")
+
+
+def _possible_hubs() -> Column:
+    return F.least("src_hubs", "dst_hubs")
+
+
+def _at_most() -> Column:
+    """A pair's similarity if, besides the ordinary neighbours that are `shared`, it shares all the hubs it can."""
+    return _jaccard(F.least(F.col("shared") + _possible_hubs(), F.col("degree_sum") / 2), F.col("degree_sum"))
+
+
+def _contends(k: int) -> Column:
+    """Whether a stranger is among a source's k best as counted so far, or common hubs could still lift it there."""
+    ranking = Window.partitionBy("src", "home").orderBy("connected", F.desc("jaccard"), "dst")
+    last = F.nth_value("jaccard", max(k, 1)).over(ranking.rowsBetween(Window.unboundedPreceding, 0))
+    return ~F.col("connected") & ((F.row_number().over(ranking) <= k) | ((_possible_hubs() > 0) & (_at_most() >= last)))
 
 
 @dataclass(frozen=True)
@@ -41,12 +148,14 @@ class _Neighbourhoods:
 
     `accounts` has those that may be paired: `user_id`, `degree`, `hubs` (how many neighbours are hubs) and
     `scope`, which a pair must share. `hub_edges` has `user_id`, `hub` and `hub_degree`. `circles` has the
-    neighbours of each ordinary account in one scope, as an array.
+    neighbours of each `centre` in one scope, as an array of `members`; those of a hub each sit in a circle alone.
+    `everyone` has the figures of `_counting_pairs`.
     """
 
     accounts: DataFrame
     hub_edges: Saved
-    circles: Saved
+    circles: DataFrame
+    everyone: Saved
 
     @classmethod
     def of(
@@ -55,52 +164,60 @@ class _Neighbourhoods:
         hot, sizes = HotKeys.of(edges, "src"), neighbour_counts(edges)
         hubs = sizes.where(F.col("degree") > hub_degree).toDF("src", "hub_degree")
         hub_edges = Saved(hot.join(edges, hubs, "src").selectExpr("dst AS user_id", "src AS hub", "hub_degree"))
-        ends = edges.selectExpr("src AS user_id", "false AS is_hub").union(hub_edges.rows.selectExpr("user_id", "true"))
-        counts = F.count_if("is_hub").alias("hubs"), F.count_if(~F.col("is_hub")).alias("degree")
-        everyone = materialize(ends.groupBy("user_id").agg(*counts))
-        accounts = everyone.where(F.col("degree") >= min_degree).withColumn("scope", F.lit(0))
+        everyone = _counting_pairs(_accounts(edges, hub_edges.rows), hub_degree)
+        accounts = everyone.rows.where(F.col("degree") >= min_degree).withColumn("scope", F.lit(0))
         if scopes is not None:
-            accounts = materialize(accounts.drop("scope").join(scopes, "user_id"))
-        hub_ids = everyone.where(F.col("degree") > hub_degree).selectExpr("user_id AS src")
-        ordinary = hot.join(edges, hub_ids, "src", "left_anti")
+            accounts = accounts.drop("scope").join(scopes, "user_id")
+
+        hubs = materialize(everyone.rows.where(F.col("degree") > hub_degree).selectExpr("user_id AS src", "degree"))
+        seats = hot.join(edges, hubs, "src", "left").selectExpr(
+            "src AS centre", "dst AS user_id", "IF(degree IS NULL, NULL, dst) AS alone"
+        )
+        tasks = _tasks_for(edges.sparkSession, everyone["pairs"])
+        votes = hot.join(seats.where("alone IS NULL").drop("alone"), everyone.rows, "user_id")
+        votes = votes.selectExpr("centre AS user_id", "anchor").repartition(tasks, "user_id")
+        accounts = materialize(_with_homes(accounts, votes, _circle_load(everyone)))
         circles = (
-            hot.join(ordinary.withColumnRenamed("dst", "user_id"), accounts, "user_id")
-            .groupBy("src", "scope")
-            .agg(F.expr("sort_array(collect_list(struct(hubs, user_id, degree))) AS members"))
-            .where("size(members) > 1")
+            hot.join(seats, accounts, "user_id")
+            .withColumn("home", F.coalesce("home", F.hash("centre")))
+            .repartition(tasks, "centre", "alone")
+            .groupBy("centre", "alone", "scope")
+            .agg(F.expr("sort_array(collect_list(struct(hubs, degree, user_id, home))) AS members"))
         )
-        return cls(accounts, hub_edges, _counting_pairs(circles))
+        return cls(accounts.drop("home"), hub_edges, circles, everyone)
 
     def around(self, user_ids: Sequence[int]) -> "_Neighbourhoods":
         """Keep only the circles that hold one of the given accounts."""
         relevant = F.exists("members", lambda member: member["user_id"].isin(list(user_ids)))
-        return replace(self, circles=_counting_pairs(self.circles.rows.where(relevant)))
+        return replace(self, circles=self.circles.where(relevant))
 
-    def close_pairs(self, at_least: float = 0.0) -> DataFrame:
-        """Each pair with an ordinary neighbour in common, once: `src`, `dst`, `shared` and `degree_sum`.
+    def close_pairs(self, matters: Column) -> DataFrame:
+        """Pairs with an ordinary neighbour in common: `src`, `dst`, `shared` and `degree_sum`.
 
-        Pairs that can't reach a similarity of `at_least` may be left out.
+        Before common hubs are counted, `matters` picks from both directions of each pair, as `_shortlisted` has them.
+        A pair that is picked in one direction may come out in both.
         """
-        spark = self.accounts.sparkSession
-        seats = self.circles.rows.repartition(task_count(spark, self.circles["pairs"] or 0), "src").selectExpr(
-            "members", "posexplode(members) AS (place, one)"
-        )
-
-        def counted(rows: DataFrame) -> DataFrame:
-            pairs = rows.selectExpr("one", "explode(slice(members, place + 2, size(members))) AS other")
-            return pairs.groupBy(F.col("one.user_id").alias("src"), F.col("other.user_id").alias("dst")).agg(
-                F.count("*").alias("shared"),
-                F.expr("max(one.degree + other.degree) AS degree_sum"),
-                F.max("one.hubs").alias("hubs"),
-            )
-
-        # Members are sorted by their number of hubs, so if the first of a pair has none, they share none.
-        finished = counted(seats.where("one.hubs = 0")).drop("hubs")
+        matters, circle_load = (F.col("shared") > 0) & matters, _circle_load(self.everyone)
+        tasks = _tasks_for(self.accounts.sparkSession, self.everyone["pairs"], PAIR_COST)
+        load, some_are_spread = F.col("src_degree") * circle_load, self.everyone["highest"] * circle_load > 1
+        pairs = _shortlisted(_meetings(_parcels(self.circles).repartition(tasks, "home")), (load > 1) | matters)
+        if some_are_spread or self.hub_edges.count:
+            pairs = materialize(pairs)
+        if some_are_spread:
+            # The circles of an account without a home went to many tasks. Its counts are added up, and cut in parts.
+            parts = pairs.where(load > 1).withColumn("home", _part("dst", load))
+            pairs = pairs.where(load <= 1).unionByName(materialize(_shortlisted(parts, matters)))
+
+        figures = ["shared", "degree_sum"]
+        finished = pairs.where(_possible_hubs() == 0).select(*PAIR, *figures)
         if not self.hub_edges.count:
             return finished
-        hopeful = _jaccard(F.least(F.col("shared") + F.col("hubs"), F.col("degree_sum") / 2), F.col("degree_sum"))
-        unfinished = counted(seats.where("one.hubs > 0")).where(hopeful >= at_least)
-        return finished.unionByName(self.plus_hubs(unfinished.withColumn("walker", F.col("src"))))
+        # Each of the others is completed once, from the end with fewer hubs.
+        leads = "(src_hubs, src) < (dst_hubs, dst)"
+        ends = f"IF({leads}, src, dst) AS src", f"IF({leads}, dst, src) AS dst"
+        unfinished = pairs.where(_possible_hubs() > 0).selectExpr(*ends, *figures).distinct()
+        completed = self.plus_hubs(unfinished.withColumn("walker", F.col("src")))
+        return finished.unionByName(completed.select(both_ways(*PAIR), *figures))
 
     def plus_hubs(self, pairs: DataFrame) -> DataFrame:
         """Add their common hubs to the `shared` of distinct pairs, by checking those of `walker`, one of the two."""
@@ -192,7 +309,7 @@ def recommend_jaccard(
     wanted = F.lit(True)
     if user_ids is not None:
         graph, wanted = graph.around(user_ids), F.col("src").isin(list(user_ids))
-    offers = _offers(graph.close_pairs(), edges).select(both_ways(*PAIR), "merit")
+    offers = _scored(graph.close_pairs(wanted & _contends(k))).selectExpr(*PAIR, "jaccard AS merit")
     lists = materialize(best_by_merit(offers.where(wanted), ["src"], k))
     if graph.hub_edges.count:
         lists = _add_hub_only_candidates(graph, edges, lists, wanted, k)
@@ -219,7 +336,7 @@ def similar_pairs(
     meets at its least popular common hub (prefix filtering; Bayardo, Ma and Srikant, 2007).
     """
     graph = _Neighbourhoods.of(materialize(edges), hub_degree, min_degree=min_degree)
-    pairs = graph.close_pairs(threshold)
+    pairs = graph.close_pairs((F.col("src") < F.col("dst")) & (_at_most() >= threshold))
     if graph.hub_edges.count:
         followers, left, degree = materialize(graph.hub_followers()), F.col("left"), F.col("degree")
         smaller = _as_end(followers.where(_jaccard(left, 2 * degree) >= threshold), "src", "hub")

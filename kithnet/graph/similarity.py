@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 from kithnet.graph.edges import both_ways, neighbour_counts
 from kithnet.graph.paths import PAIR, exclude_connected, without_loops
 from kithnet.operators.ranking import first_unseen_within, numbered, top_n
-from kithnet.operators.skew import MIN_ROWS_PER_TASK, HotKeys, fan_out, lookup, narrowed, rows_per_task, task_count
+from kithnet.operators.skew import (
+    MIN_ROWS_PER_TASK,
+    HotKeys,
+    fan_out,
+    is_small,
+    lookup,
+    narrowed,
+    rows_per_task,
+    task_count,
+)
 from kithnet.operators.threshold import best_by_merit, improve_from_lists, tier
 from kithnet.sources.scratch import Saved, leaves_only_its_result, materialize
 
@@ -149,30 +158,32 @@ class _Neighbourhoods:
     `accounts` has those that may be paired: `user_id`, `degree`, `hubs` (how many neighbours are hubs) and
     `scope`, which a pair must share. `hub_edges` has `user_id`, `hub` and `hub_degree`. `circles` has the
     neighbours of each `centre` in one scope, as an array of `members`; those of a hub each sit in a circle alone.
-    `everyone` has the figures of `_counting_pairs`.
+    `everyone` has the figures of `_counting_pairs`, and `hot` the accounts with too many edges for a task.
     """
 
     accounts: DataFrame
     hub_edges: Saved
     circles: DataFrame
     everyone: Saved
+    hot: HotKeys
 
     @classmethod
     def of(
         cls, edges: DataFrame, hub_degree: int, scopes: DataFrame | None = None, min_degree: int = 1
     ) -> "_Neighbourhoods":
         hot, sizes = HotKeys.of(edges, "src"), neighbour_counts(edges)
-        hubs = sizes.where(F.col("degree") > hub_degree).toDF("src", "hub_degree")
-        hub_edges = Saved(hot.join(edges, hubs, "src").selectExpr("dst AS user_id", "src AS hub", "hub_degree"))
+        # Written down, the hubs have a known size. Few are joined to the edges in place; many take one shuffle.
+        hubs = materialize(sizes.where(F.col("degree") > hub_degree).toDF("src", "hub_degree"))
+        marked = hot.join(edges, hubs, "src", "left")
+        if not is_small(hubs):
+            marked = materialize(marked)
+        hub_edges = Saved(marked.where("hub_degree > 0").selectExpr("dst AS user_id", "src AS hub", "hub_degree"))
         everyone = _counting_pairs(_accounts(edges, hub_edges.rows), hub_degree)
         accounts = everyone.rows.where(F.col("degree") >= min_degree).withColumn("scope", F.lit(0))
         if scopes is not None:
             accounts = accounts.drop("scope").join(scopes, "user_id")
 
-        hubs = materialize(everyone.rows.where(F.col("degree") > hub_degree).selectExpr("user_id AS src", "degree"))
-        seats = hot.join(edges, hubs, "src", "left").selectExpr(
-            "src AS centre", "dst AS user_id", "IF(degree IS NULL, NULL, dst) AS alone"
-        )
+        seats = marked.selectExpr("src AS centre", "dst AS user_id", "IF(hub_degree IS NULL, NULL, dst) AS alone")
         tasks = _tasks_for(edges.sparkSession, everyone["pairs"])
         votes = hot.join(seats.where("alone IS NULL").drop("alone"), everyone.rows, "user_id")
         votes = votes.selectExpr("centre AS user_id", "anchor").repartition(tasks, "user_id")
@@ -184,7 +195,7 @@ class _Neighbourhoods:
             .groupBy("centre", "alone", "scope")
             .agg(F.expr("sort_array(collect_list(struct(hubs, degree, user_id, home))) AS members"))
         )
-        return cls(accounts.drop("home"), hub_edges, circles, everyone)
+        return cls(accounts.drop("home"), hub_edges, circles, everyone, hot)
 
     def around(self, user_ids: Sequence[int]) -> "_Neighbourhoods":
         """Keep only the circles that hold one of the given accounts."""
@@ -267,9 +278,14 @@ def _add_hub_only_candidates(
     lists = entries.where("place = 1").groupBy("list.hub", "list.scope").agg(F.collect_list("list").alias("lists"))
     readers = _as_end(lookup(followers, lists, ["hub", "scope"]), "src", "explode(lists) AS list").where(wanted)
     bound = _jaccard(F.least("src_left", "list.tier"), F.col("src_degree") + F.col("dst_degree"))
-    return improve_from_lists(
-        best, ["src"], k, readers, entries, bound, lambda meetings: _offers(graph.hub_only_pairs(meetings), edges)
-    )
+
+    def appraise(meetings: DataFrame) -> DataFrame:
+        # Readers only ever drop out, so each pass needs just a part of the edges that the one before needed.
+        nonlocal edges
+        edges = materialize(graph.hot.join(edges, materialize(meetings.select("src").distinct()), "src", "left_semi"))
+        return _offers(graph.hub_only_pairs(meetings), edges)
+
+    return improve_from_lists(best, ["src"], k, readers, entries, bound, appraise)
 
 
 def _padded(accounts: DataFrame, edges: DataFrame, best: DataFrame, wanted: Column, k: int) -> DataFrame:

@@ -29,6 +29,18 @@ def test_pairs_are_cut_down_before_any_is_shuffled(watched, written):
     assert later[0].startswith("Window")
 
 
+def test_the_search_among_hub_followers_takes_only_the_edges_of_those_still_searching(watched, written):
+    watched.conf.unset(ROWS_PER_TASK_SETTING)
+    # Fan 1020 is connected to the first fans in the hub's list, so it reads on for longer than the others.
+    fans = [(fan, 1000) for fan in range(1001, 1021)] + [(1020, fan) for fan in range(1001, 1007)]
+    fans += [(fan, fan + 1000) for fan in range(1007, 1020)]
+    connections = circles(8, 10, density=0.6) + fans + fans + ODD
+    lists = recommend_jaccard(undirected(watched, connections, True), k=1, pad_zeros=False, hub_degree=18)
+    assert_same_rows(lists, expected_lists(connections, 1))
+    every_edge, *needed = (table.size for table in written if table.columns == ["src", "dst"])
+    assert len(needed) == 2 and every_edge / 5 > needed[0] > needed[1]
+
+
 @pytest.mark.concurrent
 @pytest.mark.parametrize("rows_per_task", [60, 2_000_000])
 def test_lists_are_exact_on_odd_rows_whether_or_not_an_account_fits_a_task(spark, rows_per_task):

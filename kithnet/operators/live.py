Cut a backlog into days once instead of rereading it daily

Symptom: live_update_daily_batches read 33.0 million rows for 942,000 input rows that span seven days.
Evidence: Each day read all events, all profiles and all stored lists twice, partly just to look for hot keys. It also wrote its additions twice and joined them to its lists twice.
Fix: Find hot keys and split the events and their accounts' stored rows by day once per backlog. A day reads its own share plus later commits, and reuses its additions and their join. Late events and reloaded tables still read the store in full.
Effect: at 1 GB of input CPU 1452 -> 1270 s, shuffle 1.97 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.87 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 191 -> 268 MB; at 6 GB of input CPU 6634 -> 3407 s, shuffle 35.58 -> 20.86 GB, spill 0.00 -> 0.00 GB, read 28.28 -> 15.97 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 839 -> 503 MB; with hot keys, at 1 GB of input CPU 1563 -> 1288 s, shuffle 1.97 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.87 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 191 -> 268 MB.

@@ -13,7 +13,7 @@ from kithnet.functions.times import DAY, EPOCH, instant, utc_date
 from kithnet.operators.parsing import OK
 from kithnet.operators.ranking import ranked
 from kithnet.operators.serving import PAIR, cache_key, top_n_per_user
-from kithnet.operators.skew import lookup
+from kithnet.operators.skew import HotKeys, is_small, lookup, narrowed
 from kithnet.sources.scratch import materialize
 from kithnet.weights import ArmWeights
 
@@ -25,7 +25,20 @@ INHERITED_ROWS = 5
 INHERITANCE_DECIMALS = 9
 
 
-def screen_events(events: DataFrame, profiles: DataFrame) -> DataFrame:
+def busy_accounts(recommendations: DataFrame, events: DataFrame, n: int = INHERITED_ROWS) -> HotKeys:
+    """The accounts with too many events for one task, or a list that is too long or may become so by the events."""
+    ends = events.select(F.explode(F.array("user_b", *["user_a"] * n)))
+    return HotKeys.of(recommendations.select("user_id").union(ends), "user_id")
+
+
+def account_lookup(many: DataFrame, one: DataFrame, key: str, how: str, busy: HotKeys | None) -> DataFrame:
+    """A `lookup` by account. If the `busy_accounts` are known, `many` needn't be read a second time to find them."""
+    if busy is None or is_small(one):
+        return lookup(many, one, key, how)
+    return busy.join(many, narrowed(one, many, key), key, how)
+
+
+def screen_events(events: DataFrame, profiles: DataFrame, busy: HotKeys | None = None) -> DataFrame:
     """Add a `status`: 'null_id', 'unknown_user' if `user_a` has no profile, or 'ok'."""
     known = profiles.selectExpr("user_id AS user_a", "true AS _known")
     status = (
@@ -33,7 +46,7 @@ def screen_events(events: DataFrame, profiles: DataFrame) -> DataFrame:
         .when(F.isnull("_known"), "unknown_user")
         .otherwise(OK)
     )
-    return lookup(events, known, "user_a", "left").select(*events.columns, status.alias("status"))
+    return account_lookup(events, known, "user_a", "left", busy).select(*events.columns, status.alias("status"))
 
 
 def bump_influence(profiles: DataFrame, events: DataFrame, delta: float = INFLUENCE_STEP) -> DataFrame:
@@ -61,9 +74,10 @@ def with_share(events: DataFrame, weights: ArmWeights = ArmWeights()) -> DataFra
     return events.withColumn("share", by_arm("user_a", weights.control.w_mutual, weights.treatment.w_mutual))
 
 
-def lists_read_by(events: DataFrame, recommendations: DataFrame) -> DataFrame:
+def lists_read_by(events: DataFrame, recommendations: DataFrame, busy: HotKeys | None = None) -> DataFrame:
     """The stored rows of the accounts that the events point at."""
-    return lookup(recommendations, events.selectExpr("user_b AS user_id").distinct(), "user_id", "left_semi")
+    targets = events.selectExpr("user_b AS user_id").distinct()
+    return account_lookup(recommendations, targets, "user_id", "left_semi", busy)
 
 
 def legacies(recommendations: DataFrame, n: int) -> DataFrame:
@@ -79,13 +93,15 @@ def inherit(heirs: DataFrame, *keep: str) -> DataFrame:
     return rows.where("user_id != recommended_user_id").selectExpr(*keep, *PAIR, "score * share AS score")
 
 
-def propagate_recommendations(recommendations: DataFrame, events: DataFrame, n: int = INHERITED_ROWS) -> DataFrame:
+def propagate_recommendations(
+    recommendations: DataFrame, events: DataFrame, n: int = INHERITED_ROWS, busy: HotKeys | None = None
+) -> DataFrame:
     """What events with a `share` add to each pair's score if all of them inherit from the lists as given.
 
     For events that should see each other's effect, use `inheritance.propagate_in_order`.
     """
     pairs = events.groupBy("user_a", "user_b").agg(F.sum("share").alias("share"))
-    heirs = lookup(pairs, legacies(lists_read_by(events, recommendations), n), "user_b")
+    heirs = account_lookup(pairs, legacies(lists_read_by(events, recommendations, busy), n), "user_b", "inner", busy)
     return inherit(heirs).groupBy(*PAIR).agg(total_score())
 
 
@@ -99,7 +115,9 @@ def landing_days(events: DataFrame) -> list[int]:
     return events.agg(F.sort_array(F.collect_set(landing_day()))).first()[0]
 
 
-def additions_by_day(recommendations: DataFrame, events: DataFrame, n: int = INHERITED_ROWS) -> DataFrame:
+def additions_by_day(
+    recommendations: DataFrame, events: DataFrame, n: int = INHERITED_ROWS, busy: HotKeys | None = None
+) -> DataFrame:
     """What each day's events with a `share` add if they inherit from the lists as that day began.
 
     Returns one row per day and pair: the day's start as `landed_at`, the pair, and the added `score`.
@@ -107,7 +125,7 @@ def additions_by_day(recommendations: DataFrame, events: DataFrame, n: int = INH
     additions = recommendations.limit(0).select(F.timestamp_seconds(F.lit(0)).alias("landed_at"), *PAIR, "score")
     for day in landing_days(events):
         morning = accumulate_recommendations(recommendations, additions.drop("landed_at"))
-        added = propagate_recommendations(morning, events.where(landing_day() == day), n)
+        added = propagate_recommendations(morning, events.where(landing_day() == day), n, busy)
         additions = materialize(additions.unionByName(added.withColumn("landed_at", instant(EPOCH + day * DAY))))
     return additions
 

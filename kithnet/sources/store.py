@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,6 +77,13 @@ class Part(NamedTuple):
     beside: str | None = None
 
 
+class Excerpt(NamedTuple):
+    """All the `rows` that one folder of a table has for some keys."""
+
+    part: Part
+    rows: DataFrame
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The store as one commit left it. It remembers which tables were read from it."""
@@ -99,6 +106,14 @@ class Snapshot:
         self.tables_read.add(table)
         return table.undeleted(self.store.scan(table, self.parts(table)))
 
+    def read_with(self, table: Table, excerpt: Excerpt | None) -> DataFrame:
+        """At least the current rows for an excerpt's keys. While its folder is the oldest, that folder isn't read."""
+        parts = self.parts(table)
+        if excerpt is None or parts[:1] != [excerpt.part]:
+            return self.read(table)
+        self.tables_read.add(table)
+        return table.undeleted(self.store.overlay(table, excerpt.rows, parts[1:]))
+
 
 @dataclass(frozen=True)
 class Change:
@@ -193,6 +208,20 @@ class Store:
             newer = newer.withColumn("_recency", recency).groupBy(*table.key).agg(*latest)
         return untouched.unionByName(newer).select(*names)
 
+    def overlay(self, table: Table, rows: DataFrame, parts: Sequence[Part]) -> DataFrame:
+        """Like `scan`, for `rows` that are few enough to shuffle and the folders after theirs, which are read once."""
+        if not parts:
+            return rows
+        newer = self.spark.read.schema(table.stored_schema).parquet(*self._paths(table, parts))
+        folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        recency = F.array_position(F.lit([part.folder for part in parts]), folder)
+        versions = rows.withColumn("_recency", F.lit(0)).unionByName(newer.withColumn("_recency", recency))
+        newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_recency"))
+        # As in `scan`, a key that a folder repeats is made distinct only among several newer folders.
+        keeps_repeats = (F.col("_recency") == 0) | F.lit(len(parts) == 1)
+        place = F.when(keeps_repeats, F.rank().over(newest_first)).otherwise(F.row_number().over(newest_first))
+        return versions.withColumn("_place", place).where("_place = 1").select(*table.stored_schema.names)
+
     def _commit_change(self, plan: Callable[[Snapshot], Change | None]) -> dict[Table, list[Part]]:
         while change := plan(basis := self.snapshot()):
             writes = (partial(self._write, table, rows) for table, rows in change.rows.items())

@@ -14,10 +14,11 @@ from kithnet.operators import live
 from kithnet.operators.inheritance import additions_in_order
 from kithnet.operators.parsing import is_ok
 from kithnet.operators.serving import PAIR, cache_key, upsert_recommendations
-from kithnet.operators.skew import lookup
+from kithnet.operators.skew import HotKeys
 from kithnet.schemas import DOUBLE, LONG, columns
 from kithnet.sources.scratch import Saved, materialize, row_count
 from kithnet.sources.store import Change, Snapshot, Table
+from kithnet.streaming.backlog import Delivery, daily_deliveries
 from kithnet.streaming.runner import Batch, Sink, merged
 from kithnet.tables import APPLIED_EVENTS, PROFILES, RECOMMENDATIONS, REJECTED_EVENTS, STALE_KEYS
 from kithnet.weights import ArmWeights
@@ -68,26 +69,28 @@ class _Updater:
 
     weights: Callable[[], ArmWeights]
     moment: Column
-    additions: Callable[[DataFrame, DataFrame], DataFrame]
+    additions: Callable[[DataFrame, DataFrame, HotKeys | None], DataFrame]
 
-    def change(self, stream_id: str, events: DataFrame, snapshot: Snapshot) -> Change:
-        name, profiles, version = f"{stream_id} journal", snapshot.read(PROFILES), F.lit(snapshot.version)
-        screened = live.with_share(live.screen_events(events, profiles), self.weights())
+    def change(self, stream_id: str, delivery: Delivery, snapshot: Snapshot) -> Change:
+        name, version = f"{stream_id} journal", F.lit(snapshot.version)
+        profiles = snapshot.read_with(PROFILES, delivery.profiles)
+        screened = live.with_share(live.screen_events(delivery.events, profiles, delivery.busy), self.weights())
         batch = Saved(screened, earliest=F.min(self.moment), latest=F.max(self.moment), ok=F.count_if(is_ok()))
         accepted = batch.rows.where(is_ok()).drop("status").withColumn("applied_to", version)
         earliest, revision = batch["earliest"], snapshot.revision(RECOMMENDATIONS) + 1
         note = {"earliest": earliest, "latest": batch["latest"], "events": batch["ok"]}
 
-        due, stale, restored = accepted, live.stale_keys(accepted), None
+        due, stale, restored = delivery._replace(events=accepted), live.stale_keys(accepted), None
         if overtaken := _batches_past(snapshot, name, earliest):
             again = snapshot.read(APPLIED_EVENTS).where(F.col("applied_to").isin(*overtaken))
             again = again.where(self.moment >= earliest)
             reworked = again.groupBy(cache_key("user_a")).agg(F.lit(0), F.max("landed_at"))
-            due, stale = materialize(accepted.unionByName(again)), stale.union(reworked)
+            # What was set aside for this delivery doesn't cover the accounts of earlier ones.
+            due, stale = Delivery(materialize(accepted.unionByName(again))), stale.union(reworked)
             restored = materialize(_scores_before(snapshot.read(SCORE_JOURNAL), overtaken, earliest))
-            note |= {"latest": max(batch["latest"], snapshot.progress[name]["latest"]), "events": row_count(due)}
+            note |= {"latest": max(batch["latest"], snapshot.progress[name]["latest"]), "events": row_count(due.events)}
 
-        changed, entries = self._apply(due, snapshot.read(RECOMMENDATIONS), restored)
+        changed, entries = self._apply(due, snapshot.read_with(RECOMMENDATIONS, due.lists), restored)
         rows = {
             RECOMMENDATIONS: changed,
             SCORE_JOURNAL: entries.withColumn("applied_to", version),
@@ -98,19 +101,21 @@ class _Updater:
         }
         return Change(rows, progress={name: {**note, "applied_to": snapshot.version, "revision": revision}})
 
-    def _apply(self, events: DataFrame, stored: DataFrame, restored: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    def _apply(self, due: Delivery, stored: DataFrame, restored: DataFrame | None) -> tuple[DataFrame, DataFrame]:
         """The changed rows of the lists, and the journal's new entries. The stored table is scanned once."""
-        users = events.selectExpr("explode(array(user_a, user_b)) AS user_id").distinct()
-        lists = lookup(stored, users, "user_id", "left_semi")
+        users = due.events.selectExpr("explode(array(user_a, user_b)) AS user_id").distinct()
+        lists = live.account_lookup(stored, users, "user_id", "left_semi", due.busy)
         if restored is not None:
             lists = upsert_recommendations(lists.withColumn("deleted", F.lit(False)), restored)
             lists = RECOMMENDATIONS.undeleted(lists)
         lists = materialize(lists)
-        added = materialize(self.additions(lists, events).select(self.moment.alias("moment"), *PAIR, "score"))
-        changed = live.accumulate_recommendations(lists, added.drop("moment"), changed_only=True)
+        added = materialize(self.additions(lists, due.events, due.busy))
+        added = added.select(self.moment.alias("moment"), *PAIR, "score")
+        before = materialize(lists.join(added, PAIR, "left_semi"))
+        changed = live.accumulate_recommendations(before, added.drop("moment"), changed_only=True)
         if restored is not None:
             changed = changed.unionByName(restored.join(added, PAIR, "left_anti"), allowMissingColumns=True)
-        return changed, added.unionByName(lists.join(added, PAIR, "left_semi"), allowMissingColumns=True)
+        return changed, added.unionByName(before, allowMissingColumns=True)
 
 
 def run_live_updates(events: DataFrame, sink: Sink, weights: Callable[[], ArmWeights]) -> StreamingQuery:
@@ -118,22 +123,22 @@ def run_live_updates(events: DataFrame, sink: Sink, weights: Callable[[], ArmWei
 
     `weights` is called for every batch. A batch's changes, rejects included, are one commit.
     """
-    updater = _Updater(weights, F.unix_micros("landed_at"), additions_in_order)
+    updater = _Updater(weights, F.unix_micros("landed_at"), lambda lists, due, _: additions_in_order(lists, due))
 
     def handle(batch: Batch) -> None:
-        batch.commit(sink.store, partial(updater.change, batch.stream_id, batch.rows))
+        batch.commit(sink.store, partial(updater.change, batch.stream_id, Delivery(batch.rows)))
 
     return sink.for_each_batch(events, handle)
 
 
 def run_daily_updates(events: DataFrame, sink: Sink, weights: Callable[[], ArmWeights]) -> StreamingQuery:
     """Like `run_live_updates`, but each UTC day is a batch whose events inherit from the lists as it began."""
-    updater = _Updater(weights, F.unix_micros(slot_start("landed_at", DAY)), live.additions_by_day)
+    midnight = F.unix_micros(slot_start("landed_at", DAY))
+    updater = _Updater(weights, midnight, lambda lists, due, busy: live.additions_by_day(lists, due, busy=busy))
 
     def handle(batch: Batch) -> None:
-        for day in live.landing_days(batch.rows):
-            of_day = batch.rows.where(live.landing_day() == day)
-            batch.commit(sink.store, partial(updater.change, batch.stream_id, of_day), step=day)
+        for day, delivery in daily_deliveries(batch.rows, sink.store.snapshot()):
+            batch.commit(sink.store, partial(updater.change, batch.stream_id, delivery), step=day)
 
     return sink.for_each_batch(events, handle)
 
